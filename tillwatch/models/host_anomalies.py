@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.dates import utc_day
-from tillwatch.models.training import run_folder
+from tillwatch.models.training import newest_run, run_folder
 from tillwatch.operators.frames import overall
 from tillwatch.operators.messages import parse_host_lines, well_formed
 from tillwatch.operators.windows import HOST_INTERVAL, time_buckets
@@ -22,6 +22,8 @@ from tillwatch.sinks.scratch import materialize
 from tillwatch.sources.warehouse import read_feed
 from tillwatch.streaming.runner import LiveJob, LiveSettings, replay
 
+MODEL_NAME = "host_profiles"
+
 PERCENTAGES = ("cpuPercent", "memoryPercent")
 RATES = ("tps", "rxkb", "txkb")
 LOAD = (*PERCENTAGES, *RATES)
@@ -76,8 +78,9 @@ def score_windows(loads: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def start_host_anomalies(spark: SparkSession, settings: LiveSettings, folder: str) -> StreamingQuery:
-    """Score every host's five-second windows against the profiles saved in a folder."""
+def start_host_anomalies(spark: SparkSession, settings: LiveSettings, folder: str | None = None) -> StreamingQuery:
+    """Score every host's five-second windows against saved profiles, by default the newest ones in the target."""
+    folder = folder or newest_run(spark, settings.target, MODEL_NAME)
     job = LiveJob(spark, settings, "host_anomalies", HOST_INTERVAL)
     profiles = spark.read.parquet(f"{folder}/model")
 
@@ -90,7 +93,7 @@ def start_host_anomalies(spark: SparkSession, settings: LiveSettings, folder: st
 
 def host_anomaly_detection(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Learn the hosts' profiles from an archived feed, then replay it and return every window's score."""
-    folder = run_folder(spark, target, "host_profiles")
+    folder = run_folder(spark, target, MODEL_NAME)
     fit_host_profiles(read_feed(spark, source, "host"), folder)
     return WINDOW_SCORES.read(spark, replay(spark, source, partial(start_host_anomalies, folder=folder))).drop("day")
 

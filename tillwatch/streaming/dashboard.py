@@ -4,14 +4,17 @@ import datetime as dt
 from collections import Counter
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.operators.frames import stack
+from tillwatch.sinks.live_tables import LiveTable
 from tillwatch.streaming.accounts.active_users import DAU, start_dau
 from tillwatch.streaming.accounts.signups import REGISTRATIONS, start_registrations
 from tillwatch.streaming.hosts.monitor import HOST_MEANS, start_host_monitor
 from tillwatch.streaming.orders.best_sellers import PODIUMS, start_top_products
 from tillwatch.streaming.orders.totals import ORDER_TOTALS, start_order_totals
-from tillwatch.streaming.runner import LiveSettings, run
+from tillwatch.streaming.runner import LiveSettings, replay, run
 
 DASHBOARD_JOBS = (start_order_totals, start_top_products, start_dau, start_registrations, start_host_monitor)
 DASHBOARD_TABLES = (ORDER_TOTALS, PODIUMS, DAU, REGISTRATIONS, *HOST_MEANS.values())
@@ -29,3 +32,18 @@ def run_dashboard_by_wall_clock(spark: SparkSession, settings: LiveSettings) ->
     newest = replace(settings.subscription, start="latest")
     newest.require_topics_per_feed()
     return run(spark, replace(settings, subscription=newest, wall_clock=True, lateness=CLOCK_TOLERANCE), *DASHBOARD_JOBS)
+
+
+def dashboard_documents(spark: SparkSession, target: str) -> DataFrame:
+    """Every current dashboard ``document`` as JSON, with the ``metric`` and ``day`` that it is filed under."""
+
+    def documents(table: LiveTable) -> DataFrame:
+        document = F.to_json(F.struct(*table.columns))
+        return table.read(spark, target).select(F.lit(table.name).alias("metric"), "day", document.alias("document"))
+
+    return stack(*map(documents, DASHBOARD_TABLES))
+
+
+def registration_documents(spark: SparkSession, source: str) -> DataFrame:
+    """What a dashboard finds in the store after the registrations job has read an archived feed."""
+    return dashboard_documents(spark, replay(spark, source, start_registrations))
