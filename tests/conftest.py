@@ -1,4 +1,6 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,7 +16,7 @@ def spark() -> SparkSession:
     session = build_session(
         "tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -43,3 +45,24 @@ def messy_shop(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def background():
+    with ThreadPoolExecutor(4) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def concurrently(request, background) -> Callable[[Callable], None]:
+    """Runs a check with this case's parameters. The first case starts all the others, as tiny jobs leave cores idle."""
+    pool, started = background
+
+    def run(check: Callable) -> None:
+        if request.node not in started:
+            cases = (item for item in request.session.items if item.function is request.function)
+            started.update({case: pool.submit(check, **case.callspec.params) for case in cases})
+        started[request.node].result()
+
+    return run

@@ -21,7 +21,9 @@ def add_rows(folder: Path | str, table: str, rows: Iterable[tuple]) -> None:
     schema, path = to_arrow_schema(SCHEMAS[table]), Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(content, path / f"part-{len(list(path.iterdir())):04}.parquet")
+    # The file gets its name only when it is whole, since a running stream may be watching the folder.
+    pq.write_table(content, path / "_writing")
+    (path / "_writing").rename(path / f"part-{len(list(path.iterdir())):04}.parquet")
 
 
 def write_shop(folder: Path, **tables: Iterable[tuple]) -> str:
@@ -79,15 +81,15 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         sent = some(count, lambda: (instant(), value(), key()))
         return [message(*content, topic=rng.choice("aab"), part=rng.choice([0, 0, 1, 9])) for content in sent]
 
-    names = ["guest"] * 8 + ["u1", "U1", "", "é", "é", "ｚ", "\U0001f600"] + [f"u{n}" for n in range(2, 12)]
-    goods = ["42"] * 8 + ["1043", "818", "", " 42", "042", "ｚ", "\U0001f600"] + [f"p{n}" for n in range(10)]
+    names = ["guest"] * 8 + ["u1", "U1", "", "\u00e9", "e\u0301", "\uff5a", "\U0001f600"] + [f"u{n}" for n in range(2, 12)]
+    goods = ["42"] * 8 + ["1043", "818", "", " 42", "042", "\uff5a", "\U0001f600"] + [f"p{n}" for n in range(10)]
     first_day = dt.date(2024, 1, 28)
     days = [f"{first_day + dt.timedelta(n):%Y%m%d}" for n in (0, 1, 2, 5, *range(22, 36), *range(38, 46), 45, 45)]
     order_days = {f"o{n}": rng.choice(days) for n in range(150)} | {"": "20240313"}
     orders = ["o0"] * 40 + list(order_days)
 
     def day(usual: str | None = None) -> str | None:
-        bad = [None, "", "20240230", "2024-03-13", "20240313 ", "20240313\n", "00000101", "２0240313"]
+        bad = [None, "", "20240230", "2024-03-13", "20240313 ", "20240313\n", "00000101", "\uff120240313"]
         return usually([usual] if usual else days, *bad, *days[-8:])
 
     def user() -> str | None:

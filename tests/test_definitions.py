@@ -11,13 +11,17 @@ from tillwatch.catalog import FINITE_JOBS
 WITH_DEFINITION = {path.stem for path in Path(tillwatch.__file__).parent.rglob("*.sql")}
 
 
-@pytest.mark.parametrize("shop", ["small_shop", "messy_shop", "empty_shop"])
+@pytest.mark.parametrize("shop", ["small", "messy", "empty"])
 @pytest.mark.parametrize("name", [name for name in FINITE_JOBS if name in WITH_DEFINITION])
-def test_job_matches_its_definition(spark, request, name, shop):
-    source = request.getfixturevalue(shop)
-    assert_same(FINITE_JOBS[name](spark, source), defined(source, name))
+def test_job_matches_its_definition(spark, concurrently, small_shop, messy_shop, empty_shop, name, shop):
+    sources = {"small": small_shop, "messy": messy_shop, "empty": empty_shop}
+    concurrently(lambda name, shop: assert_same(FINITE_JOBS[name](spark, sources[shop]), defined(sources[shop], name)))
 
 
 @pytest.mark.parametrize("name", [name for name in FINITE_JOBS if name not in WITH_DEFINITION])
-def test_other_jobs_give_nothing_for_an_empty_shop(spark, empty_shop, name):
-    assert FINITE_JOBS[name](spark, empty_shop).collect() == []
+def test_other_jobs_cope_with_an_empty_and_a_messy_shop(spark, concurrently, empty_shop, messy_shop, name):
+    def check(name):
+        assert FINITE_JOBS[name](spark, empty_shop).collect() == []
+        assert FINITE_JOBS[name](spark, messy_shop).collect() != []
+
+    concurrently(check)

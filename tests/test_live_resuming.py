@@ -62,11 +62,15 @@ def deliveries(messages):
 
 
 @pytest.mark.parametrize("job", CASES)
-def test_job_survives_late_messages_restarts_a_replay_and_compaction(spark, tmp_path: Path, job):
+def test_job_survives_late_messages_restarts_a_replay_and_compaction(spark, concurrently, tmp_path, job):
+    concurrently(lambda job: check_interrupted_run(spark, tmp_path / job, job))
+
+
+def check_interrupted_run(spark, folder: Path, job: str) -> None:
     tables = messy_tables()
     feeds = {name: deliveries(tables.pop(name)) for name in list(tables) if name.endswith("_messages")}
-    source = write_shop(tmp_path / "shop", **tables)
-    settings = draining(source, tmp_path)
+    source = write_shop(folder / "shop", **tables)
+    settings = draining(source, folder)
 
     for number in range(DELIVERIES):
         for name, parts in feeds.items():

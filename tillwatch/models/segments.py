@@ -27,7 +27,7 @@ def fit_segments(habits: DataFrame, folder: str, segments: int = 5) -> None:
     """Save the scaling and the k-means centres of the logarithms of the buyers' habits."""
     stages = [
         StandardScaler(inputCol="features", outputCol="point", withMean=True),
-        KMeans(featuresCol="point", predictionCol="segment", k=segments, maxIter=60, tol=5e-3, seed=1),
+        KMeans(featuresCol="point", predictionCol="segment", k=segments, maxIter=60, tol=5e-3, seed=1, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(_with_features(habits))
     model.save(f"{folder}/model")

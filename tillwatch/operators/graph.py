@@ -10,7 +10,10 @@ from tillwatch.operators.joins import lookup
 from tillwatch.sinks.scratch import materialize
 
 # Steps of the random walk that are planned as one job, in which the shuffled edges are reused.
-STEPS_PER_JOB = 8
+STEPS_PER_JOB = 4
+
+# Up to this many nodes, their scores (16 bytes each) are broadcast and the edges are never shuffled.
+BROADCAST_NODES = 1_000_000
 
 # The number of an extra node that dead ends lead to and that leads everywhere. It conserves the walk's total
 # without a global sum in every step, and leaves the proportions between the real nodes as they are.
@@ -54,27 +57,30 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     """Each distinct ``node``'s ``score``: its long-run share of the visits of a random walk.
 
     With probability ``damping`` the walk follows an edge (``source``, ``target``) in proportion to its
-    ``weight``; otherwise, and from dead ends, it jumps to any node. The scores' errors add up to less than
-    ``tolerance``. The edges are read twice.
+    ``weight``; otherwise, and from dead ends, it jumps to any node. It goes on until no score is still
+    moving by ``tolerance`` of itself. The edges are read twice.
     """
     numbered = materialize(nodes.select("node", F.monotonically_increasing_id().alias("origin")))
     count = numbered.count()
     if count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     moves = materialize(_moves(numbered, edges, count))
-    jump = F.when(F.col("origin") == HUB, 0.0).otherwise((1 - damping) / count)
+    jump = F.when(F.col("to") == HUB, 0.0).otherwise((1 - damping) / count)
 
     scores = moves.where(F.col("origin") == HUB).select(F.col("to").alias("origin"), F.col("chance").alias("score"))
     shrink = damping**STEPS_PER_JOB
-    for _ in range(math.ceil(math.log(tolerance / 8, shrink))):
+    # Every job shrinks the error by ``shrink`` or better, so this many are enough even for the smallest score.
+    for _ in range(math.ceil(math.log(tolerance * (1 - damping) / (8 * count), shrink))):
         earlier = scores
         for _ in range(STEPS_PER_JOB):
-            flow = F.col("chance") * F.col("score")
-            arrivals = lookup(moves, scores, ["origin"]).select(F.col("to").alias("origin"), flow.alias("flow"))
-            scores = arrivals.groupBy("origin").agg((jump + damping * F.sum("flow")).alias("score"))
+            if count <= BROADCAST_NODES:
+                weighted = moves.join(F.broadcast(scores), "origin")
+            else:
+                weighted = lookup(moves, scores, ["origin"])
+            arrivals = weighted.groupBy(F.col("to").alias("origin"))
+            scores = arrivals.agg((jump + damping * F.sum(F.col("chance") * F.col("score"))).alias("score"))
         scores = materialize(scores)
-        # Every job shrinks the error by at least ``shrink``; leaving out the hub at most quadruples it.
-        if 4 * _distance(earlier, scores) * shrink / (1 - shrink) < tolerance:
+        if _relative_change(earlier, scores) * shrink / (1 - shrink) < tolerance:
             break
 
     visits = overall(scores.where(F.col("origin") != HUB), F.sum("score"))
@@ -97,6 +103,6 @@ def _moves(numbered: DataFrame, edges: DataFrame, count: int) -> DataFrame:
     ).select("origin", "to", "chance")
 
 
-def _distance(earlier: DataFrame, later: DataFrame) -> float:
-    changes = stack(later, earlier.withColumn("score", -F.col("score"))).groupBy("origin")
-    return changes.agg(F.abs(F.sum("score")).alias("change")).agg(F.sum("change")).first()[0]
+def _relative_change(earlier: DataFrame, later: DataFrame) -> float:
+    both = later.join(earlier.withColumnRenamed("score", "earlier"), "origin").where(F.col("origin") != HUB)
+    return both.agg(F.max(F.abs(F.col("earlier") / F.col("score") - 1))).first()[0]

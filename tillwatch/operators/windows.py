@@ -1,12 +1,14 @@
 """Time windows and the aggregates over them. Every function takes a static table or a stream alike."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import DAY, stamp, utc_day
+from tillwatch.functions.dates import DAY, shifted, stamp, utc_day
 from tillwatch.functions.shop import total
 from tillwatch.operators.frames import stack
 from tillwatch.operators.messages import GAUGES
@@ -60,14 +62,48 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"time": stamp(start), "day": utc_day(start), "date": utc_day(start)}).drop("window")
 
 
-def first_sightings(rows: DataFrame, *columns: str) -> DataFrame:
-    """Each combination of values once, when it is first seen.
+def sliding_aggregate(
+    rows: DataFrame, keys: Sequence[str], length: int, slide: int, aggregates: Callable[[Column], list[Column]]
+) -> DataFrame:
+    """Aggregate by ``keys`` and ``window_start`` over windows of ``length`` seconds that start every ``slide``.
 
-    A stream's deduplication has no map-side step, so all copies of a hot value would meet in one task.
-    Deduplicating per input split first lets through only one copy from each.
+    Grouping by the sliding window itself would copy every row, and keep a state row, for each window that it
+    lies in. Here one state row holds all the windows that start within ``length`` seconds, so a row is copied
+    only twice. ``aggregates`` is given a row's whole seconds since a window's start, or null outside it. A
+    window may be returned although no row lies in it.
     """
-    by_split = rows.select(*columns, F.spark_partition_id().alias("split")).dropDuplicates()
-    return by_split.drop("split").dropDuplicates()
+    spans = rows.select("*", F.window("ts", f"{2 * length} seconds", f"{length} seconds"))
+    spans = spans.withColumn("elapsed", F.unix_seconds("ts") - F.unix_seconds("window.start"))
+
+    def window_at(offset: int) -> Column:
+        second = F.when(F.col("elapsed").between(offset, offset + length - 1), F.col("elapsed") - offset)
+        return F.struct(shifted("window.start", offset).alias("window_start"), *aggregates(second))
+
+    windows = F.array(*map(window_at, range(0, length, slide)))
+    return spans.groupBy("window", *keys).agg(windows.alias("windows")).select(*keys, F.inline("windows"))
+
+
+def thinned(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop most rows that repeat an earlier one in ``columns``, without a shuffle and without state.
+
+    A stream's deduplication has no map-side step, so all copies of a hot value would meet in one task. Ahead
+    of it, this leaves one copy per Arrow batch.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = pa.table(batch).select(columns).flatten()
+            numbered = values.append_column("row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(values.column_names, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
+def first_sightings(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each combination of values once, when it is first seen."""
+    values = rows.select(*columns)
+    return (thinned(values, columns) if rows.isStreaming else values).dropDuplicates()
 
 
 def distinct_tally(rows: DataFrame, keys: Sequence[str], member: str, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import day_key, parse_day
+from tillwatch.functions.dates import day_key
 from tillwatch.functions.shop import platform
 from tillwatch.operators.frames import on_valid_days, stack
 from tillwatch.operators.orders import lines_with_client, priced_lines
@@ -29,18 +29,19 @@ def load_daily_tables(spark: SparkSession, source: str, target: str | None = Non
 def _load(extract: DataFrame, table: str, target: str) -> DataFrame:
     spark, day_column = extract.sparkSession, DAY_COLUMNS[table]
     day_text = F.col(day_column)
-    first, last = (
-        on_valid_days(extract.select(day_column).distinct(), day_column).agg(F.min(day_text), F.max(day_text)).first()
-    )
+    valid_days = on_valid_days(extract.select(day_column).distinct(), day_column).select(day_column)
+    days = sorted(row[day_column] for row in valid_days.collect())
+    is_valid = day_text.isin(days)
 
     path = table_path(target, table)
-    replace_partitions(extract.where(parse_day(day_text).isNotNull()), path, day_column)
-    loaded = read_partitions(spark, path, extract.schema).where(day_text.between(first, last))
+    replace_partitions(extract.where(is_valid), path, day_column)
+    loaded = read_partitions(spark, path, extract.schema).where(is_valid)
 
     # Rejected rows have no day to be filed under, so they are filed under the range that their extract covers.
-    quarantine = f"{target}/quarantine/{table}/extract={first}-{last}"
+    covered = f"{days[0]}-{days[-1]}" if days else "undated"
+    quarantine = f"{target}/quarantine/{table}/extract={covered}"
     status = F.when(day_text.isNull(), "null_day").otherwise("bad_day")
-    rejected = extract.where(parse_day(day_text).isNull()).withColumn("load_status", status)
+    rejected = extract.where(day_text.isNull() | ~is_valid).withColumn("load_status", status)
     replace_partitions(rejected, quarantine, "load_status")
 
     written = stack(

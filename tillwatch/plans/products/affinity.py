@@ -3,16 +3,16 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.shop import or_zero
 from tillwatch.operators.frames import overall
 from tillwatch.operators.graph import connected_components
+from tillwatch.operators.itemsets import frequent_sets
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.orders import basket_contents, purchases
-from tillwatch.operators.overlap import in_both_directions, overlapping_pairs
+from tillwatch.operators.overlap import in_both_directions, overlapping_pairs, paired_items
 from tillwatch.operators.ranking import top_rows
 from tillwatch.sinks.scratch import materialize
 from tillwatch.sources.warehouse import read_table
@@ -22,10 +22,6 @@ def _baskets(spark: SparkSession, source: str) -> DataFrame:
     return materialize(basket_contents(read_table(spark, source, "order_lines")).toDF("group", "item"))
 
 
-def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("item_a", "item_b")).alias("item"))
-
-
 def products_bought_together(spark: SparkSession, source: str, n: int = 5, min_orders: int = 3) -> DataFrame:
     """For every product, the ``n`` products most often in the same order, with confidence and lift."""
     baskets = _baskets(spark, source)
@@ -45,26 +41,14 @@ def products_bought_together(spark: SparkSession, source: str, n: int = 5, min_o
 def frequent_baskets(
     spark: SparkSession, source: str, min_baskets: int = 10, min_share: Fraction = Fraction("0.0005")
 ) -> DataFrame:
-    """All sets of two or more products that are often ordered together, as candidates for bundles.
-
-    Every member of a frequent set belongs to a frequent pair. Baskets are first cut down to such products,
-    of which there are at most the mean basket size divided by ``min_share``, and FP-growth mines the rest.
-    """
+    """All sets of two or more products that are often ordered together, as candidates for bundles."""
     baskets = _baskets(spark, source)
     basket_count = baskets.select("group").distinct().count()
-    threshold = max(min_baskets, math.ceil(min_share * basket_count))
-
-    paired = _ends(overlapping_pairs(baskets, threshold)).distinct()
-    reduced = lookup(baskets, paired, ["item"]).groupBy("group").agg(F.collect_list("item").alias("items"))
-    reduced = materialize(reduced.where(F.size("items") > 1).select("items"))
-
-    # The miner rounds its support up to whole baskets; half a basket less makes that land on the threshold.
-    miner = FPGrowth(minSupport=(threshold - 0.5) / max(reduced.count(), threshold))
-    return miner.fit(reduced).freqItemsets.where(F.size("items") > 1).select(
-        F.sort_array("items").alias("product_ids"),
+    return frequent_sets(baskets, max(min_baskets, math.ceil(min_share * basket_count))).select(
+        F.col("items").alias("product_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / basket_count).alias("support"),
+        F.col("count").alias("baskets"),
+        (F.col("count") / basket_count).alias("support"),
     )
 
 
@@ -76,7 +60,7 @@ def product_families(
     links = materialize(overlapping_pairs(baskets, min_baskets, min_similarity).select("item_a", "item_b"))
     members = connected_components(links.toDF("a", "b")).toDF("item", "family_id")
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
-    linked = lookup(members, sizes, ["family_id"]).join(_ends(links).groupBy("item").count(), "item")
+    linked = lookup(members, sizes, ["family_id"]).join(paired_items(links).groupBy("item").count(), "item")
     return baskets.select("item").distinct().join(linked, "item", "left").select(
         F.col("item").alias("product_id"),
         F.coalesce("family_id", "item").alias("family_id"),

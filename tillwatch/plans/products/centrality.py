@@ -19,7 +19,7 @@ def cart_steps(picks: DataFrame) -> DataFrame:
     return steps.groupBy("source", "target").agg(F.count_distinct("order_id").alias("weight"))
 
 
-def product_centrality(spark: SparkSession, source: str, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def product_centrality(spark: SparkSession, source: str, damping: float = 0.85, tolerance: float = 5e-7) -> DataFrame:
     """Each product's PageRank over consecutive cart positions, and the number of products that lead to it."""
     lines = read_table(spark, source, "order_lines")
     picks = materialize(lines.select("order_id", "cart_position", "product_id").dropna().distinct())

@@ -1,19 +1,20 @@
 """Revenue by week, platform, category and order. All of it adds up to the nightly report's figures."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import day_key, week_start
-from tillwatch.functions.shop import PLATFORMS, money_total, or_zero
+from tillwatch.functions.shop import PLATFORMS, money_total, or_zero, total
 from tillwatch.operators.frames import days_spanned
 from tillwatch.operators.orders import credited, line_values, matched_orders, order_values
 from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.running import distribution, percentile
-from tillwatch.operators.windows import add_up
 from tillwatch.sinks.scratch import materialize
 from tillwatch.sources.warehouse import read_sales_tables
 
-SEGMENT = ["week", "platform", "category"]
+# The dimensions of a segment, and what leaving each one out adds to a subtotal's level.
+BITS = {"week": 4, "platform": 2, "category": 1}
+SEGMENT = list(BITS)
 
 
 def _segmented_lines(spark: SparkSession, source: str, *by: str) -> DataFrame:
@@ -27,25 +28,46 @@ def sales_cube(spark: SparkSession, source: str) -> DataFrame:
 
     ``rolled_up`` adds 4 for an omitted week, 2 for an omitted platform and 1 for an omitted category, which
     tells a subtotal from the null category.
+
+    A cube with two distinct counts would copy every line 24 times. Instead each order and each buyer is marked
+    in the first of its cells within every subtotal; the marks then add up like any other figure.
     """
-    sold = materialize(
-        _segmented_lines(spark, source, "user_name").select(*SEGMENT, "order_id", "user_name", "units", "money")
-    )
-    level = F.grouping_id().cast("int").alias("rolled_up")
+    sold = _segmented_lines(spark, source, "user_name")
+    members = sold.select("*", F.posexplode(F.array("order_id", "user_name")).alias("is_buyer", "member"))
     sums = [F.sum("units").alias("units"), F.sum("money").alias("money")]
+    cells = members.where(F.col("member").isNotNull()).groupBy("is_buyer", "member", *SEGMENT).agg(*sums)
+
+    marks = _first_cell_marks(Window.partitionBy("member", "is_buyer"))
+    counts = F.create_map(*(part for level in marks for part in (F.lit(level), F.count_if(f"first_{level}"))))
+    marked = cells.withColumns({f"first_{level}": mark for level, mark in marks.items()})
+    condensed = marked.groupBy("is_buyer", *SEGMENT).agg(*sums, counts.alias("counts"))
+
+    kept = (F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in BITS.items())
+    is_buyer = F.col("is_buyer") == 1
+    return (
+        condensed.select("*", F.explode("counts").alias("rolled_up", "members"))
+        .groupBy("rolled_up", *kept)
+        .agg(
+            total(F.when(~is_buyer, F.col("units"))).alias("units"),
+            total(F.when(~is_buyer, F.col("members"))).alias("order_count"),
+            total(F.when(is_buyer, F.col("members"))).alias("buyers"),
+            money_total(F.when(~is_buyer, F.col("money"))).alias("money_sum"),
+        )
+    )
 
-    # One cube with all the figures would copy every line 24 times. Each figure is condensed before its own cube.
-    def distinct_count(member: str, name: str) -> DataFrame:
-        members = sold.select(*SEGMENT, member).distinct()
-        return members.cube(SEGMENT).agg(level, F.count_distinct(member).alias(name))
 
-    cube = add_up(
-        ["rolled_up", *SEGMENT],
-        sold.groupBy(SEGMENT).agg(*sums).cube(SEGMENT).agg(level, *sums),
-        distinct_count("order_id", "order_count"),
-        distinct_count("user_name", "buyers"),
-    )
-    return cube.withColumn("money_sum", F.col("money").cast("double")).drop("money")
+def _first_cell_marks(member: WindowSpec) -> dict[int, Column]:
+    """For each ``rolled_up`` level, whether a cell is the member's first one in its subtotal.
+
+    Every subset of three dimensions starts one of their three rotations, so three sorts serve all levels.
+    """
+    marks = {0: F.lit(True), sum(BITS.values()): F.row_number().over(member.orderBy(SEGMENT)) == 1}
+    for turn in range(len(SEGMENT)):
+        order = SEGMENT[turn:] + SEGMENT[:turn]
+        for size in (1, 2):
+            subtotal, level = F.struct(*order[:size]), sum(BITS[name] for name in order[size:])
+            marks[level] = ~subtotal.eqNullSafe(F.lag(subtotal).over(member.orderBy(order)))
+    return marks
 
 
 def top_products_by_segment(spark: SparkSession, source: str, n: int = 3) -> DataFrame:

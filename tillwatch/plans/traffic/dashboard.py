@@ -74,6 +74,8 @@ def intraday_podium_history(spark: SparkSession, source: str, n: int = 3) -> Dat
     # Entries sort by their negated count, so that the ascending order of an array is the ranking.
     entry = F.struct((-F.col("sells")).alias("deficit"), "product_id")
     ticks = top_products(standings, ["day", "tick"], n).groupBy("day", "tick").agg(F.collect_list(entry).alias("best"))
+    # A day is few bytes but a long fold, so the number of tasks is fixed here rather than derived from size.
+    ticks = ticks.repartition(spark.sparkContext.defaultParallelism, "day")
     days = ticks.groupBy("day").agg(F.sort_array(F.collect_list(F.struct("tick", "best"))).alias("ticks"))
 
     def extend(podiums: Column, tick: Column) -> Column:

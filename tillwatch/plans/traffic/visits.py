@@ -70,7 +70,7 @@ def order_login_attribution(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("user_name", "ts")
         .agg(F.struct("ts", F.min("client").alias("client")).alias("login"))
     )
-    timeline = in_range_blocks(stack(orders, logins), ["user_name", "ts"])
+    timeline = in_range_blocks(stack(orders, logins), ["user_name", "ts", "order_id"])
     recent = F.col("login_so_far.ts") >= shifted("ts", -ATTRIBUTION_SECONDS)
     return (
         running_maxima(timeline, ["user_name"], ["ts"], "login")

@@ -11,6 +11,7 @@ from tillwatch.sinks.folders import Folder
 from tillwatch.sources.schemas import MESSAGE, require_columns
 from tillwatch.sources.warehouse import table_path
 
+KAFKA_FORMAT = "kafka"
 KAFKA_PREFIX = "kafka://"
 ALL_TOPICS = "*"
 START_POSITIONS = ("earliest", "latest")
@@ -89,7 +90,7 @@ def _kafka_stream(spark: SparkSession, subscription: Subscription, topics: list[
         "maxRecordsPerPartition": MESSAGES_PER_TASK,
         **subscription.options,
     }
-    records = spark.readStream.format("kafka").options(**options).load()
+    records = spark.readStream.format(KAFKA_FORMAT).options(**options).load()
     return records.select(
         "topic",
         F.col("partition").cast("long").alias("partition_id"),

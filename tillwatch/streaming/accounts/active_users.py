@@ -18,6 +18,7 @@ from tillwatch.operators.windows import (
     first_sightings,
     forgetting,
     labelled,
+    thinned,
 )
 from tillwatch.sinks.live_tables import LiveTable
 from tillwatch.streaming.runner import LiveJob, LiveSettings, replay
@@ -91,14 +92,13 @@ def start_dau_by_log_time(spark: SparkSession, settings: LiveSettings) -> Stream
     # Every login counts towards the users seen at all, and a punctual one also towards the active users.
     tallies = F.when(F.col("is_late"), F.lit(["seen"])).otherwise(F.lit(["seen", "dau"]))
     sightings = logins.select("day", "user_name", "ts", F.explode(tallies).alias("tally"))
+    identity = ["day", "user_name", "tally"]
     if settings.lateness is None:
-        users = first_sightings(sightings, "day", "user_name", "tally")
+        users = first_sightings(sightings, *identity)
     else:
         # A line may name any day, so the written day can't move the watermark; users expire by ``ts`` instead.
-        timed = forgetting(sightings, settings.lateness + dt.timedelta(seconds=DAY + GRACE))
-        by_split = timed.withColumn("split", F.spark_partition_id())
-        users = by_split.dropDuplicatesWithinWatermark(["day", "user_name", "tally", "split"])
-        users = users.dropDuplicatesWithinWatermark(["day", "user_name", "tally"])
+        memory = settings.lateness + dt.timedelta(seconds=DAY + GRACE)
+        users = forgetting(thinned(sightings, identity), memory).dropDuplicatesWithinWatermark(identity)
     counts = add_up(
         ["day"],
         users.select("day", *((F.col("tally") == name).cast("int").alias(name) for name in ("seen", "dau"))),

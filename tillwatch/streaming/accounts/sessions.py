@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,12 +11,13 @@ from tillwatch.operators.frames import stack
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.messages import is_action, is_failure, parse_logins
 from tillwatch.operators.stretches import login_sessions
-from tillwatch.operators.windows import ACCOUNT_INTERVAL, forgetting
+from tillwatch.operators.windows import ACCOUNT_INTERVAL, forgetting, sliding_aggregate
 from tillwatch.sinks.live_tables import LiveTable
 from tillwatch.streaming.rebuilding import days_from
 from tillwatch.streaming.runner import LiveJob, LiveSettings, replay
 
 SESSION_PAUSE = 30 * MINUTE
+ALERT_WINDOW = 5 * MINUTE
 MIN_FAILURES = 5
 
 SESSION_EVENTS = LiveTable("session_events", "user_name string, ts timestamp, logged_out boolean")
@@ -73,14 +74,18 @@ def start_failed_login_alerts(spark: SparkSession, settings: LiveSettings) -> St
     """Alert on accounts with five or more failed logins in five minutes, and say whether one then succeeded."""
     job = LiveJob(spark, settings, "failed_login_alerts", ACCOUNT_INTERVAL)
     attempts = forgetting(job.events("login", parse_logins).where(is_action("LOGIN")), settings.lateness)
-    failed, succeeded = ~F.col("successful"), F.col("successful")
-    last_failure, last_success = (F.max(F.when(outcome, F.col("ts"))) for outcome in (failed, succeeded))
-    windows = attempts.groupBy(F.window("ts", "5 minutes", "1 minute"), "user_name").agg(
-        F.count_if(failed).alias("failures"),
-        F.count_if(succeeded).alias("successes"),
-        F.coalesce(last_success > last_failure, F.lit(False)).alias("ended_in_success"),
-    )
-    alerts = windows.where(F.col("failures") >= MIN_FAILURES).withColumn("window_start", F.col("window.start"))
+
+    def outcomes(second: Column) -> list[Column]:
+        failed_at = F.when(second.isNotNull() & ~F.col("successful"), F.col("ts"))
+        succeeded_at = F.when(second.isNotNull() & F.col("successful"), F.col("ts"))
+        return [
+            F.count(failed_at).alias("failures"),
+            F.count(succeeded_at).alias("successes"),
+            F.coalesce(F.max(succeeded_at) > F.max(failed_at), F.lit(False)).alias("ended_in_success"),
+        ]
+
+    windows = sliding_aggregate(attempts, ["user_name"], ALERT_WINDOW, MINUTE, outcomes)
+    alerts = windows.where(F.col("failures") >= MIN_FAILURES)
     return job.start_publishing(alerts.withColumn("day", utc_day("window_start")), FAILED_LOGIN_ALERTS)
 
 

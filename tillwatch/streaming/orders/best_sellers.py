@@ -1,6 +1,6 @@
 """What is selling today: counts per product, the podium, trending products and notable shares."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,7 @@ from tillwatch.operators.ranking import (
     top_products,
     top_rows,
 )
-from tillwatch.operators.windows import ORDER_INTERVAL, forgetting, labelled
+from tillwatch.operators.windows import ORDER_INTERVAL, forgetting, labelled, sliding_aggregate
 from tillwatch.session import cached
 from tillwatch.sinks.live_tables import LiveTable
 from tillwatch.streaming.runner import LiveJob, LiveSettings, days_of, replay
@@ -88,18 +88,17 @@ def start_trending_products(spark: SparkSession, settings: LiveSettings) -> Stre
     """
     job = LiveJob(spark, settings, "trending_products", ORDER_INTERVAL)
     sales = forgetting(job.events("order", parse_sales), settings.lateness)
-    second_hour = shifted("window.start", HOUR)
-    hours = (
-        sales.select("product_id", "ts", F.window("ts", f"{2 * HOUR} seconds", f"{TREND_SLIDE} seconds"))
-        .groupBy("window", "product_id")
-        .agg(
-            F.count_if(F.col("ts") >= second_hour).alias("sells"),
-            F.count_if(F.col("ts") < second_hour).alias("previous_sells"),
-        )
+
+    def by_hour(second: Column) -> list[Column]:
+        return [F.count_if(second >= HOUR).alias("sells"), F.count_if(second < HOUR).alias("previous_sells")]
+
+    rows = (
+        sliding_aggregate(sales, ["product_id"], 2 * HOUR, TREND_SLIDE, by_hour)
         .where(F.col("sells") >= TREND_MIN_SELLS)
+        .withColumn("withdrawn", F.col("sells") < TREND_FACTOR * F.col("previous_sells"))
+        .withColumn("window_start", shifted("window_start", HOUR))
+        .withColumn("day", utc_day("window_start"))
     )
-    fading = F.col("sells") < TREND_FACTOR * F.col("previous_sells")
-    rows = hours.withColumns({"window_start": second_hour, "day": utc_day(second_hour), "withdrawn": fading})
     return job.start_publishing(rows, TRENDING)
 
 

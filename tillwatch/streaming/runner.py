@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+import threading
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -36,6 +37,9 @@ STATE_SETTINGS = {
 
 REPORT_SECONDS = 10
 
+# A query copies the session's settings as it starts, so only one thread at a time may change them for that.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LiveSettings:
@@ -131,7 +135,7 @@ class LiveJob:
                 on_batch(batch, batch_id)
 
         trigger = {"availableNow": True} if self.settings.drain else {"processingTime": f"{self.interval} seconds"}
-        with configured(self.spark, self._state_settings()):
+        with _starting, configured(self.spark, self._state_settings()):
             return (
                 rows.writeStream.queryName(f"{self.name} into {self.settings.target}")
                 .outputMode("update")
