@@ -42,7 +42,9 @@ def message(ts: dt.datetime | str, value: str | None, key: str | None = None, to
     return topic, part, next(_offsets), at(ts) if isinstance(ts, str) else ts, key, value
 
 
-def login_line(user: str, action: str = "login", level: str = "INFO", client: str = "pc", day: str = "2024-03-13") -> str:
+def login_line(
+    user: str, action: str = "login", level: str = "INFO", client: str = "pc", day: str = "2024-03-13"
+) -> str:
     return f"{day} 08:00:00,000 - account - {level} - {action} status:done,name:{user},{client}"
 
 
@@ -81,7 +83,8 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         sent = some(count, lambda: (instant(), value(), key()))
         return [message(*content, topic=rng.choice("aab"), part=rng.choice([0, 0, 1, 9])) for content in sent]
 
-    names = ["guest"] * 8 + ["u1", "U1", "", "\u00e9", "e\u0301", "\uff5a", "\U0001f600"] + [f"u{n}" for n in range(2, 12)]
+    look_alikes = ["u1", "U1", "", "\u00e9", "e\u0301", "\uff5a", "\U0001f600"]
+    names = ["guest"] * 8 + look_alikes + [f"u{n}" for n in range(2, 12)]
     goods = ["42"] * 8 + ["1043", "818", "", " 42", "042", "\uff5a", "\U0001f600"] + [f"p{n}" for n in range(10)]
     first_day = dt.date(2024, 1, 28)
     days = [f"{first_day + dt.timedelta(n):%Y%m%d}" for n in (0, 1, 2, 5, *range(22, 36), *range(38, 46), 45, 45)]
@@ -120,12 +123,18 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return usually([sound], None, "", ",,,", order, f"{order},{product},", f"{sound},x", f"{sound},,", f"{sound}\n")
 
     def corrupted(sound: str) -> str | None:
-        variants = [sound.replace("name:", "name: "), sound.replace(",name", ", name"), sound.replace(",name", " ,name")]
+        variants = [
+            sound.replace("name:", "name: "),
+            sound.replace(",name", ", name"),
+            sound.replace(",name", " ,name"),
+        ]
         return usually([sound], None, "", " ", sound[:30], f"{sound},,", f"{sound}: ", *variants)
 
     def login_value() -> str | None:
         action = usually(["login", "login", "login", "logout"], "LOGIN", "Logout", "refresh")
-        written = usually(["2024-03-09", "2024-03-12", "2024-03-13"], "0000-00-00", "2024-02-30", "2024-3-9", "9999-12-31")
+        written = usually(
+            ["2024-03-09", "2024-03-12", "2024-03-13"], "0000-00-00", "2024-02-30", "2024-3-9", "9999-12-31"
+        )
         name = rng.choice(names)
         outcome = rng.choice(["ERROR", level()]) if name == "guest" else level()
         return corrupted(login_line(name, action, outcome, rng.choice(["pc", "iOS", "ios"]), written))
@@ -135,7 +144,9 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return start + dt.timedelta(seconds=rng.randrange(30), microseconds=usually([0], -1, 1))
 
     def host_value() -> str | None:
-        number = usually(["90", "90.00", "93.5", "97.25", "+9.9e1", "85."], "NaN", "inf", "1e999", "9,5", "%user", "1d", ".5")
+        number = usually(
+            ["90", "90.00", "93.5", "97.25", "+9.9e1", "85."], "NaN", "inf", "1e999", "9,5", "%user", "1d", ".5"
+        )
         sound = rng.choice([cpu_line, cpu_line, memory_line, memory_line, disk_line, network_line])(number)
         return usually([sound], None, "", sound.replace(" ", "\t"), f"{sound} extra")
 
@@ -151,6 +162,14 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "order_messages": feed(700, near_midnight, order_value),
         "login_messages": feed(900, near_midnight, login_value),
         "registration_messages": feed(120, near_midnight, lambda: corrupted(signup_line(rng.choice(names), level()))),
-        "host_messages": feed(900, host_instant, host_value, lambda: usually(["h1", "h1", "h2"], None, "H1", "", "h3", "h4")),
-        "topic_partitions": [("a", 0, "login"), ("a", 1, "login"), ("a", 2, "login"), ("b", 0, "login"), ("b", 1, "order")],
+        "host_messages": feed(
+            900, host_instant, host_value, lambda: usually(["h1", "h1", "h2"], None, "H1", "", "h3", "h4")
+        ),
+        "topic_partitions": [
+            ("a", 0, "login"),
+            ("a", 1, "login"),
+            ("a", 2, "login"),
+            ("b", 0, "login"),
+            ("b", 1, "order"),
+        ],
     }

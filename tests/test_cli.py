@@ -23,7 +23,16 @@ def test_nightly_and_backfill(small_shop, tmp_path):
 
 def test_live_compact_and_show(small_shop, tmp_path, capsys):
     target = ["--target", str(tmp_path)]
-    subscription = ["--source", small_shop, "--consumer", "me", "--start", "earliest", "--topics", "registration=signup"]
+    subscription = [
+        "--source",
+        small_shop,
+        "--consumer",
+        "me",
+        "--start",
+        "earliest",
+        "--topics",
+        "registration=signup",
+    ]
     main(["live", "registrations", *subscription, *target, "--drain", "--lateness", "48"])
     main(["compact", *target])
     main(["show", "today_reg", *target])

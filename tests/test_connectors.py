@@ -40,7 +40,9 @@ def stand_ins(spark):
             return self.readBetweenOffsets(start, {"offset": 1}), {"offset": 1}
 
         def readBetweenOffsets(self, start, end):
-            record = b"h1", json.dumps(dict(self.options)).encode(), "web", 3, 7, dt.datetime(2024, 3, 13, tzinfo=dt.UTC)
+            record = b"h1", json.dumps(dict(self.options)).encode(), "web", 3, 7, dt.datetime(
+                2024, 3, 13, tzinfo=dt.UTC
+            )
             return iter([record][start["offset"] : end["offset"]])
 
     class Index(DataSource, DataSourceWriter):
@@ -71,7 +73,9 @@ def indexed(folder: Path) -> list[dict]:
 
 def test_kafka_records_become_messages(spark, tmp_path):
     # The broker names are made up; nothing connects to them.
-    subscription = Subscription("kafka://one:9092,two:9092", "web, app", "reports", "latest", {"maxOffsetsPerTrigger": "5"})
+    subscription = Subscription(
+        "kafka://one:9092,two:9092", "web, app", "reports", "latest", {"maxOffsetsPerTrigger": "5"}
+    )
     run(spark, LiveSettings(subscription, str(tmp_path), drain=True), LIVE_JOBS["order_archive"])
     [stored] = read_feed(spark, str(tmp_path), "order").collect()
     assert (stored.topic, stored.partition_id, stored.msg_offset, stored.msg_key) == ("web", 3, 7, "h1")

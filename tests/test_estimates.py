@@ -18,11 +18,15 @@ from tillwatch.streaming.accounts.active_users import approx_live_dau
 
 @pytest.mark.parametrize("shop", ["medium_shop", "messy_shop"])
 @pytest.mark.parametrize(
-    ("job", "truth"), [(approx_live_dau, "exact_platform_dau"), (approx_period_active_users, "exact_period_active_users")]
+    ("job", "truth"), [
+        (approx_live_dau, "exact_platform_dau"),
+        (approx_period_active_users, "exact_period_active_users"),
+    ]
 )
 def test_user_estimates(spark, request, shop, job, truth):
     source = request.getfixturevalue(shop)
-    for (*found, estimate), (*expected, users) in zip(rows_of(job(spark, source)), rows_of(defined(source, truth)), strict=True):
+    estimated, exact = rows_of(job(spark, source)), rows_of(defined(source, truth))
+    for (*found, estimate), (*expected, users) in zip(estimated, exact, strict=True):
         assert found == expected
         assert estimate == pytest.approx(users, rel=0.03)
 

@@ -46,10 +46,16 @@ def test_log_tokens_of_every_short_text(spark):
         (tokens.log_tokens, {None: None, "a: b": ["a", "b"], "a, b": ["a", "", "b"]}),
         (tokens.host_tokens, {None: None, "": [], "  a  b\tc ": ["a", "b\tc"]}),
         (tokens.finite_number, {"1": 1.0, "-1.5": -1.5, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01}),
-        (tokens.finite_number, dict.fromkeys(["", ".", "NaN", "inf", "1e999", "1,5", "1d", "0x1p3", "1\n", "1\t", "１"])),
+        (
+            tokens.finite_number,
+            dict.fromkeys(["", ".", "NaN", "inf", "1e999", "1,5", "1d", "0x1p3", "1\n", "1\t", "１"]),
+        ),
         (tokens.small_integer, {"007": 7, "999999999": 999_999_999, "1000000000": None, "+1": None, "1\n": None}),
         (dates.parse_day, {"20240229": dt.date(2024, 2, 29), "99991231": dt.date(9999, 12, 31)}),
-        (dates.parse_day, dict.fromkeys(["", "20230229", "2024-03-1", "20240301 ", "20240301\n", "2024031T", "00000101"])),
+        (
+            dates.parse_day,
+            dict.fromkeys(["", "20230229", "2024-03-1", "20240301 ", "20240301\n", "2024031T", "00000101"]),
+        ),
         (dates.parse_dashed_day, {"2024-03-01": dt.date(2024, 3, 1), "2024-3-1": None, "0000-00-00": None}),
         (lambda _: platform("value"), {"pc": "pc", "iOS": "iOS", "ios": "android", "pc ": "android", None: "android"}),
     ],
@@ -59,5 +65,10 @@ def test_reading_text(spark, function, expected):
 
 
 def test_stamps_are_utc_whatever_the_session_zone(spark):
-    expected = {0: 19700101000000, -1: 19691231235959, 1710374399999999: 20240313235959, 1710374400000000: 20240314000000}
+    expected = {
+        0: 19700101000000,
+        -1: 19691231235959,
+        1710374399999999: 20240313235959,
+        1710374400000000: 20240314000000,
+    }
     assert evaluated(spark, expected, lambda micros: dates.stamp(F.timestamp_micros(micros))) == expected

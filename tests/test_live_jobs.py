@@ -20,7 +20,9 @@ from tillwatch.streaming.orders.best_sellers import latest_podiums
 from tillwatch.streaming.orders.totals import ORDER_TOTALS, start_order_totals
 from tillwatch.streaming.runner import replay, run
 
-PRICES = {"products": [("p1", None, None, Decimal(10)), ("p2", None, None, Decimal("2.5")), ("p3", None, None, Decimal(4))]}
+PRICES = {
+    "products": [("p1", None, None, Decimal(10)), ("p2", None, None, Decimal("2.5")), ("p3", None, None, Decimal(4))]
+}
 TEN_MINUTES = dt.timedelta(minutes=10)
 
 
@@ -68,7 +70,9 @@ def test_a_running_job_keeps_the_prices_that_it_started_with(spark, tmp_path, mo
     settings = replace(draining(source, tmp_path), drain=False)
     query = start_order_totals(spark, settings)
     try:
-        spark.createDataFrame([("p1", 99)], "productid string, price int").write.parquet(f"{source}/products.parquet", "overwrite")
+        spark.createDataFrame([("p1", 99)], "productid string, price int").write.parquet(
+            f"{source}/products.parquet", "overwrite"
+        )
         add_rows(source, "order_messages", orders("13 10:00", "o1,p1,1"))
         deadline = time.monotonic() + 120
         while not any(progress.numInputRows for progress in query.recentProgress) and time.monotonic() < deadline:
@@ -117,7 +121,9 @@ WINDOWED_JOBS = {
 @pytest.mark.parametrize("name", WINDOWED_JOBS)
 def test_with_a_lateness_state_does_not_grow_with_the_days(spark, concurrently, tmp_path, name):
     def check(name):
-        job, feed, sizes = SteppedJob(spark, tmp_path / name, name, PRICES, lateness=TEN_MINUTES), WINDOWED_JOBS[name], []
+        job, feed, sizes = SteppedJob(
+            spark, tmp_path / name, name, PRICES, lateness=TEN_MINUTES
+        ), WINDOWED_JOBS[name], []
         for day in ("12", "16"):
             lines = {"order": "o1,p1,1", "registration": signup_line("u1"), "host": cpu_line(95)}
             job.deliver(feed, message(f"{day} 10:00", lines.get(feed, login_line("u1", day=f"2024-03-{day}")), "h1"))
@@ -189,7 +195,9 @@ def test_late_sales_in_the_hour_before_end_a_trend(spark, tmp_path):
 
 def test_logins_after_their_written_day_closed_are_set_aside(spark, tmp_path):
     job = SteppedJob(spark, tmp_path, "late_logins")
-    job.deliver("login", login("14 00:09:59", "punctual"), login("14 00:10", "late"), login("14 09:00", day="0000-00-00"))
+    job.deliver(
+        "login", login("14 00:09:59", "punctual"), login("14 00:10", "late"), login("14 09:00", day="0000-00-00")
+    )
     assert job.rows("late_logins", "day", "user_name") == [(20240313, "late")]
 
 
@@ -200,7 +208,9 @@ def test_the_wall_clock_dashboard_counts_new_messages_under_today(spark, tmp_pat
     add_rows(source, "order_messages", orders("02 10:00", "o1,p1,1") + orders("09 10:00", "o2,p2,1"))
     add_rows(source, "login_messages", [login("03 10:00"), login("04 10:00")])
     add_rows(source, "registration_messages", [message("05 10:00", signup_line("u1"))])
-    add_rows(source, "host_messages", [message("06 10:00", cpu_line(10), "h1"), message("07 10:00", cpu_line(30), "h1")])
+    add_rows(
+        source, "host_messages", [message("06 10:00", cpu_line(10), "h1"), message("07 10:00", cpu_line(30), "h1")]
+    )
     started = int(f"{dt.datetime.now(dt.UTC):%Y%m%d}")
     run_dashboard_by_wall_clock(spark, settings)
 

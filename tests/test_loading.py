@@ -56,7 +56,12 @@ def test_rollups_and_sketches_replace_only_the_days_they_cover(spark, tmp_path):
 
 
 def test_a_merge_rewrites_only_touched_days_and_survives_a_stop(spark, tmp_path, monkeypatch):
-    lines = [("o1", "p1", 1, "20240301"), ("o2", "p1", 1, "20240312"), ("o2", "p2", 1, "20240312"), (None, "p1", 1, "bad")]
+    lines = [
+        ("o1", "p1", 1, "20240301"),
+        ("o2", "p1", 1, "20240312"),
+        ("o2", "p2", 1, "20240312"),
+        (None, "p1", 1, "bad"),
+    ]
     source, target = write_shop(tmp_path / "shop", order_lines=lines), str(tmp_path / "out")
     table = VersionedTable(spark, f"{target}/merged_order_lines", MERGED_LINES)
     before = rows_of(merge_order_feed(spark, source, target))

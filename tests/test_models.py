@@ -134,7 +134,9 @@ def test_the_held_out_week_has_no_influence(spark, concurrently, messy_shop, tmp
     other_week = write_shop(tmp_path, **tables | thinner)
 
     def check(name):
-        first, second = (rows_of(MODELS[name](spark, shop).select(PREDICTIONS[name])) for shop in (messy_shop, other_week))
+        first, second = (
+            rows_of(MODELS[name](spark, shop).select(PREDICTIONS[name])) for shop in (messy_shop, other_week)
+        )
         assert [row[:-1] for row in first] == [row[:-1] for row in second] != []
         assert [row[-1] for row in first] == pytest.approx([row[-1] for row in second])
 
@@ -168,15 +170,23 @@ def test_host_anomalies_are_judged_jointly_and_per_host(spark, tmp_path):
     def ordinary(start: str, count: int) -> list[tuple]:
         """On the web host the CPU follows the traffic; the batch host is always busy on a quiet network."""
         loads = [rng.uniform(10, 80) for _ in range(count)]
-        return [m for n, load in enumerate(loads) for m in report("web", start, n, load, load) + report("batch", start, n, 80, 10)]
+        return [
+            m
+            for n, load in enumerate(loads)
+            for m in report("web", start, n, load, load) + report("batch", start, n, 80, 10)
+        ]
 
     job = SteppedJob(spark, tmp_path, "host_anomalies")
-    history = write_shop(tmp_path / "history", host_messages=ordinary("12 08:00", 300) + report("web", "12 12:00", 0, 99, 10))
+    history = write_shop(
+        tmp_path / "history", host_messages=ordinary("12 08:00", 300) + report("web", "12 12:00", 0, 99, 10)
+    )
     fit_host_profiles(read_feed(spark, history, "host"), run_folder(spark, job.settings.target, MODEL_NAME))
 
     busy_but_quiet = report("web", "13 12:00", 0, 75, 15)
     idle_and_only_cpu = report("batch", "13 13:00", 0, 20, 10)[:1]
-    job.deliver("host", *ordinary("13 08:00", 200), *busy_but_quiet, *idle_and_only_cpu, *report("new", "13 08:00", 0, 50, 50))
+    job.deliver(
+        "host", *ordinary("13 08:00", 200), *busy_but_quiet, *idle_and_only_cpu, *report("new", "13 08:00", 0, 50, 50)
+    )
     scores = job.rows("host_window_scores", "anomalous", "hostname", "window_start")
     assert len(scores) == 403
     assert [row[1:] for row in scores if row[0]] == [("batch", at("13 13:00")), ("web", at("13 12:00"))]

@@ -36,7 +36,9 @@ def test_running_figures_carry_across_blocks_and_include_ties(spark, operator, c
         return combine(value for other, at, value in rows if other == key and at <= until)
 
     found = operator(blocked, ["key"], ["at"], "value").select("key", "at", "value_so_far", "value_overall")
-    assert Counter(rows_of(found)) == Counter((key, at, brute_force(key, at), brute_force(key, 60)) for key, at, _ in rows)
+    assert Counter(rows_of(found)) == Counter(
+        (key, at, brute_force(key, at), brute_force(key, 60)) for key, at, _ in rows
+    )
 
 
 def test_percentiles_are_exact_across_blocks(spark):
@@ -44,13 +46,19 @@ def test_percentiles_are_exact_across_blocks(spark):
     groups = {"hot": [rng.randrange(500) for _ in range(1000)], "one": [5], None: list(range(1, 101))}
     rows = frame(spark, "key value", [(key, value) for key, values in groups.items() for value in values])
     with configured(spark, MANY_BLOCKS):
-        found = distribution(rows, ["key"], "value").groupBy("key").agg(F.array(*(percentile("value", p) for p in (7, 50, 99))))
-    expected = {key: [sorted(values)[-(-len(values) * p // 100) - 1] for p in (7, 50, 99)] for key, values in groups.items()}
+        found = distribution(rows, ["key"], "value").groupBy("key").agg(
+            F.array(*(percentile("value", p) for p in (7, 50, 99)))
+        )
+    expected = {
+        key: [sorted(values)[-(-len(values) * p // 100) - 1] for p in (7, 50, 99)] for key, values in groups.items()
+    }
     assert dict(found.collect()) == expected
 
 
 def test_lookup_lets_adaptive_execution_split_a_hot_key(spark):
-    facts = spark.range(0, 60_000, numPartitions=6).withColumn("key", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")))
+    facts = spark.range(0, 60_000, numPartitions=6).withColumn(
+        "key", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id"))
+    )
     summary = spark.range(9000).groupBy((F.col("id") % 5000).alias("key")).count()
     settings = {
         "spark.sql.shuffle.partitions": "20",
@@ -78,11 +86,14 @@ def test_tiled_and_salted_joins_give_the_plain_join(spark):
     left = frame(spark, "key a", [(n % 2 or n, n) for n in range(40)]).repartition(5)
     right = frame(spark, "key b", [(n % 2 or n, n) for n in range(30)])
     assert rows_of(join_in_tiles(left, right, ["key"], tile=3)) == rows_of(left.join(right, "key"))
-    assert rows_of(join_static(left, right, ["key"], "left", broadcast_bytes=10)) == rows_of(left.join(right, "key", "left"))
+    salted = join_static(left, right, ["key"], "left", broadcast_bytes=10)
+    assert rows_of(salted) == rows_of(left.join(right, "key", "left"))
 
 
 def test_thinning_leaves_one_copy_of_a_hot_value_per_task(spark):
-    rows = spark.range(0, 4000, numPartitions=4).select(F.struct(F.lit(1)).alias("window"), (F.col("id") % 2).alias("user"))
+    rows = spark.range(0, 4000, numPartitions=4).select(
+        F.struct(F.lit(1)).alias("window"), (F.col("id") % 2).alias("user")
+    )
     assert thinned(rows, ["window", "user"]).count() == 8
 
 
@@ -90,7 +101,9 @@ def test_thinning_leaves_one_copy_of_a_hot_value_per_task(spark):
 def test_overlapping_pairs_are_exact_with_large_groups(spark, min_shared, min_similarity):
     rng, similarity = random.Random(min_shared), Fraction(min_similarity)
     sizes = [60, 60, 50, 30, 30, 30, *(rng.randrange(1, 14) for _ in range(150))]
-    members = {(group, item) for group, size in enumerate(sizes) for item in rng.choices(range(40), range(1, 41), k=size)}
+    members = {
+        (group, item) for group, size in enumerate(sizes) for item in rng.choices(range(40), range(1, 41), k=size)
+    }
     groups = defaultdict(set)
     for group, item in members:
         groups[item].add(group)
@@ -100,7 +113,8 @@ def test_overlapping_pairs_are_exact_with_large_groups(spark, min_shared, min_si
         if (shared := len(groups[a] & groups[b])) >= max(min_shared, similarity * len(groups[a] | groups[b]))
     ]
     assert expected
-    assert rows_of(overlap.overlapping_pairs(frame(spark, "group item", members), min_shared, similarity, tile=4)) == expected
+    found = overlap.overlapping_pairs(frame(spark, "group item", members), min_shared, similarity, tile=4)
+    assert rows_of(found) == expected
 
 
 def test_groups_holding_every_item_are_never_paired(spark):

@@ -37,11 +37,15 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, small_shop):
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
 
 
-@pytest.mark.parametrize(("view", "step"), [(feed_logins, "flatten(transform(flatten("), (cpu_means, "array_remove(split(")])
+@pytest.mark.parametrize(
+    ("view", "step"), [(feed_logins, "flatten(transform(flatten("), (cpu_means, "array_remove(split(")]
+)
 def test_a_message_is_tokenised_once(spark, small_shop, view, step):
     assert plan_of(view(spark, small_shop)).count(step) == 1
 
 
-@pytest.mark.parametrize("name", ["sales_cube", "login_streaks", "signup_funnel", "intraday_podium_history", "cohort_retention"])
+@pytest.mark.parametrize(
+    "name", ["sales_cube", "login_streaks", "signup_funnel", "intraday_podium_history", "cohort_retention"]
+)
 def test_analyses_have_no_cross_join_and_no_python(spark, small_shop, name):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow|InPandas", plan_of(BATCH_JOBS[name](spark, small_shop)))

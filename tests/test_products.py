@@ -17,7 +17,12 @@ def frequent_sets(holders: dict[str, set], threshold: int) -> dict[tuple, int]:
     """Grow sets one product at a time, intersecting the baskets that hold them."""
     level, found = {(product,): orders for product, orders in holders.items() if len(orders) >= threshold}, {}
     while level:
-        grown = {(*known, new): orders & holders[new] for known, orders in level.items() for new in holders if new > known[-1]}
+        grown = {
+            (*known, new): orders & holders[new]
+            for known, orders in level.items()
+            for new in holders
+            if new > known[-1]
+        }
         level = {products: orders for products, orders in grown.items() if len(orders) >= threshold}
         found |= {products: len(orders) for products, orders in level.items()}
     return found
@@ -49,12 +54,15 @@ def test_a_basket_with_the_whole_catalogue_counts_towards_every_set(spark, tmp_p
 @pytest.mark.parametrize("shop", ["small_shop", "messy_shop"])
 def test_product_centrality(spark, request, shop):
     source, carts = request.getfixturevalue(shop), defaultdict(set)
-    for order, position, product in rows_of(query(source, "SELECT order_id, cart_position, product_id FROM order_lines")):
+    lines = query(source, "SELECT order_id, cart_position, product_id FROM order_lines")
+    for order, position, product in rows_of(lines):
         if None not in (order, position, product):
             carts[order].add((position, product))
     steps = Counter()
     for cart in carts.values():
-        steps.update({(a, b) for (here, a), (there, b) in itertools.permutations(cart, 2) if there == here + 1 and a != b})
+        steps.update(
+            {(a, b) for (here, a), (there, b) in itertools.permutations(cart, 2) if there == here + 1 and a != b}
+        )
 
     products = sorted({product for cart in carts.values() for _, product in cart})
     weights = np.array([[steps[a, b] for b in products] for a in products], dtype=float)

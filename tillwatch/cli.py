@@ -165,5 +165,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"tillwatch {arguments.command.__name__}", hive=arguments.hive)
+    spark = SparkSession.getActiveSession() or build_session(
+        f"tillwatch {arguments.command.__name__}", hive=arguments.hive
+    )
     arguments.command(spark, arguments)

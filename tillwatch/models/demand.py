@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import day_key
 from tillwatch.functions.shop import or_zero, total
-from tillwatch.models.training import PRIOR_WEIGHT, WEEK, aged, as_features, fading, hold_out_week, report_quality, run_folder
+from tillwatch.models.training import (
+    PRIOR_WEIGHT,
+    WEEK,
+    aged,
+    as_features,
+    fading,
+    hold_out_week,
+    report_quality,
+    run_folder,
+)
 from tillwatch.operators.frames import overall, stack
 from tillwatch.operators.ranking import product_sales
 from tillwatch.sinks.scratch import materialize
@@ -71,7 +80,9 @@ def fit_demand(history: DataFrame, folder: str) -> None:
         (F.col("id") * 2).alias("label"),
         F.lit(PRIOR_WEIGHT).alias("weight"),
     )
-    regression = GeneralizedLinearRegression(family="poisson", offsetCol="offset", weightCol="weight", regParam=1e-3, tol=1e-4)
+    regression = GeneralizedLinearRegression(
+        family="poisson", offsetCol="offset", weightCol="weight", regParam=1e-3, tol=1e-4
+    )
     regression.fit(materialize(stack(examples, prior))).save(f"{folder}/model")
 
 

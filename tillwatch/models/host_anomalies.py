@@ -46,7 +46,9 @@ WINDOW_SCORES = LiveTable(
 
 def window_loads(bucketed_samples: DataFrame) -> DataFrame:
     """Each named host's ``load`` per window, with null for an unreported gauge. Rates are on a log scale."""
-    percentages = (F.avg(F.when(F.col(name) < 0, 0).when(F.col(name) > 100, 100).otherwise(F.col(name))) for name in PERCENTAGES)
+    percentages = (
+        F.avg(F.when(F.col(name) < 0, 0).when(F.col(name) > 100, 100).otherwise(F.col(name))) for name in PERCENTAGES
+    )
     rates = (F.log1p(F.avg(F.abs(name))) for name in RATES)
     named = bucketed_samples.where(F.col("hostname").isNotNull())
     loads = named.groupBy("window", "hostname").agg(F.array(*percentages, *rates).alias("load"))
@@ -70,7 +72,9 @@ def score_windows(loads: DataFrame, profiles: DataFrame) -> DataFrame:
     def in_deviations(place: int) -> Column:
         return F.abs(F.col("deviation")[place]) / F.sqrt(F.col("profile.covariance")[place * (len(LOAD) + 1)])
 
-    furthest = F.greatest(*(F.struct(in_deviations(n).alias("off"), F.lit(name).alias("gauge")) for n, name in enumerate(LOAD)))
+    furthest = F.greatest(
+        *(F.struct(in_deviations(n).alias("off"), F.lit(name).alias("gauge")) for n, name in enumerate(LOAD))
+    )
     limit = F.get(F.lit(list(CHI_SQUARED_LIMITS)), F.size(F.array_compact("load")) - 1)
     distance = F.pandas_udf(_mahalanobis, "double")("deviation", "profile.covariance")
     return deviations.where(F.col("profile").isNotNull()).withColumn("score", distance).select(

@@ -32,7 +32,9 @@ def fit_segments(habits: DataFrame, folder: str, segments: int = 5) -> None:
     model = Pipeline(stages=stages).fit(_with_features(habits))
     model.save(f"{folder}/model")
     summary = model.stages[-1].summary
-    report_quality(habits.sparkSession, folder, {"squared_distances": summary.trainingCost, "iterations": summary.numIter})
+    report_quality(
+        habits.sparkSession, folder, {"squared_distances": summary.trainingCost, "iterations": summary.numIter}
+    )
 
 
 def assign_segments(habits: DataFrame, folder: str) -> DataFrame:

@@ -6,7 +6,8 @@ WITH arrivals AS (
     UNION ALL SELECT 'host', topic, partition_id, msg_offset, epoch_us(ts) FROM host_messages
 ),
 lateness AS (
-    SELECT *, (max(sent) OVER (PARTITION BY feed, topic, partition_id ORDER BY msg_offset) - sent) / 1e6 AS behind FROM arrivals
+    SELECT *, (max(sent) OVER (PARTITION BY feed, topic, partition_id ORDER BY msg_offset) - sent) / 1e6 AS behind
+    FROM arrivals
 )
 SELECT feed, topic, partition_id, count(*) AS messages,
        count(*) / sum(count(*)) OVER (PARTITION BY feed, topic) AS topic_share,

@@ -52,6 +52,11 @@ def feed_lateness_profile(spark: SparkSession, source: str) -> DataFrame:
     )
     share = F.col("messages") / F.sum("messages").over(Window.partitionBy("feed", "topic"))
     return profile.select(
-        *partition, "messages", share.alias("topic_share"), "late_messages", "over_ten_minutes", "p99_seconds",
+        *partition,
+        "messages",
+        share.alias("topic_share"),
+        "late_messages",
+        "over_ten_minutes",
+        "p99_seconds",
         "max_seconds",
     )

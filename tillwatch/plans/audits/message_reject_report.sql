@@ -7,7 +7,8 @@ WITH outcomes AS (
                                      WHEN upper(log_action) <> 'LOGIN' THEN 'other_action' ELSE status END
     FROM ingest_login_messages
     UNION ALL
-    SELECT 'registration', reg_time, if(upper(log_level) = 'ERROR', 'error_level', status) FROM ingest_registration_messages
+    SELECT 'registration', reg_time, if(upper(log_level) = 'ERROR', 'error_level', status)
+    FROM ingest_registration_messages
     UNION ALL
     SELECT 'host', strftime(ts, '%Y%m%d')::BIGINT, status FROM ingest_host_messages
 )

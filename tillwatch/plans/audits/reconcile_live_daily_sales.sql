@@ -13,5 +13,6 @@ documents AS (
     FROM live_order_totals
     GROUP BY order_date
 )
-SELECT date, window_orders, live_orders, daily_orders, only_live, only_daily, live_money, coalesce(money_sum, 0) AS daily_money
+SELECT date, window_orders, live_orders, daily_orders, only_live, only_daily, live_money,
+       coalesce(money_sum, 0) AS daily_money
 FROM documents JOIN sides USING (date) LEFT JOIN daily_revenue USING (date)

@@ -7,7 +7,9 @@ sides AS (
     FROM live FULL JOIN (SELECT *, 1 AS in_daily FROM active_days) USING (day, user_name)
     GROUP BY day
 ),
-signups AS (SELECT strftime(ts, '%Y%m%d')::BIGINT AS date, count(*) AS live_registrations FROM feed_registrations GROUP BY ALL),
+signups AS (
+    SELECT strftime(ts, '%Y%m%d')::BIGINT AS date, count(*) AS live_registrations FROM feed_registrations GROUP BY ALL
+),
 figures AS (
     SELECT date, live_dau, dau AS daily_dau, distinct_users AS daily_users, only_live, only_daily,
            live_registrations, regCnt AS daily_registrations

@@ -1,7 +1,8 @@
 -- All four nightly reports for every day of the history.
 -- uses: valid_days, daily_order_counts, daily_revenue, active_user_history, registration_history, podium_history
 WITH days AS (
-    SELECT strftime(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)), '%Y%m%d')::BIGINT AS date FROM valid_days
+    SELECT strftime(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)), '%Y%m%d')::BIGINT AS date
+    FROM valid_days
 ),
 figures AS (
     SELECT * EXCLUDE (distinct_users)

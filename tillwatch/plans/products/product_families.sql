@@ -1,7 +1,9 @@
 -- The products that each product can reach over links.
 -- uses: basket_contents, basket_pairs
 WITH RECURSIVE links AS (
-    SELECT product_id, partner_id FROM basket_pairs WHERE shared >= 5 AND shared * 10 >= baskets + partner_baskets - shared
+    SELECT product_id, partner_id
+    FROM basket_pairs
+    WHERE shared >= 5 AND shared * 10 >= baskets + partner_baskets - shared
 ),
 reach AS (
     SELECT product_id, product_id AS reached FROM basket_contents

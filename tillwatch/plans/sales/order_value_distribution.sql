@@ -1,6 +1,8 @@
 -- The sizes and values of each day's orders.
 -- uses: valid_days, counted_orders, sales_facts
-WITH sizes AS (SELECT date, order_id, count(*) AS size FROM order_lines JOIN valid_days ON day_text = order_date GROUP BY ALL),
+WITH sizes AS (
+    SELECT date, order_id, count(*) AS size FROM order_lines JOIN valid_days ON day_text = order_date GROUP BY ALL
+),
 amounts AS (SELECT date, order_id, sum(money) AS money FROM sales_facts GROUP BY ALL),
 days AS (
     SELECT date, count(*) AS n, avg(size) AS mean_size, list_sort(list(coalesce(money, 0)::DOUBLE)) AS amounts

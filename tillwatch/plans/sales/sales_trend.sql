@@ -3,7 +3,8 @@
 WITH days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM sales_facts),
 series AS (
     SELECT day, platform, coalesce(sum(money), 0) AS money
-    FROM (SELECT day, unnest(['pc', 'iOS', 'android']) AS platform FROM days) LEFT JOIN sales_facts USING (day, platform)
+    FROM (SELECT day, unnest(['pc', 'iOS', 'android']) AS platform FROM days)
+    LEFT JOIN sales_facts USING (day, platform)
     GROUP BY ALL
 )
 SELECT strftime(day, '%Y%m%d')::BIGINT AS date, platform, money::DOUBLE AS money_sum,

@@ -6,7 +6,9 @@ WITH days AS (
     UNION SELECT ts::DATE FROM feed_registrations
 ),
 ticks AS (SELECT day, unnest(range(day::TIMESTAMP, day + INTERVAL 1 DAY, INTERVAL 30 SECOND)) AS tick FROM days),
-signups AS (SELECT time_bucket(INTERVAL 30 SECOND, ts) AS tick, count(*) AS signups FROM feed_registrations GROUP BY ALL),
+signups AS (
+    SELECT time_bucket(INTERVAL 30 SECOND, ts) AS tick, count(*) AS signups FROM feed_registrations GROUP BY ALL
+),
 arrivals AS (
     SELECT time_bucket(INTERVAL 30 SECOND, first_login) AS tick, count(*) AS arrivals
     FROM (SELECT min(ts) AS first_login FROM feed_logins GROUP BY ts::DATE, user_name)

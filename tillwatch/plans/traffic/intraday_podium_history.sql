@@ -3,7 +3,8 @@
 WITH sales AS (SELECT ts::DATE AS day, time_bucket(INTERVAL 30 SECOND, ts) AS tick, product_id FROM order_feed_sales),
 ticks AS (SELECT DISTINCT day, tick FROM sales),
 ranked AS (
-    SELECT t.tick, product_id, count(*) AS sells, row_number() OVER (PARTITION BY t.tick ORDER BY count(*) DESC, product_id) AS rank
+    SELECT t.tick, product_id, count(*) AS sells,
+           row_number() OVER (PARTITION BY t.tick ORDER BY count(*) DESC, product_id) AS rank
     FROM ticks t JOIN sales s ON s.day = t.day AND s.tick <= t.tick
     GROUP BY t.tick, product_id
     QUALIFY rank <= 3

@@ -13,6 +13,7 @@ online AS (
 ),
 probes AS (SELECT ts AS probe FROM online UNION SELECT date_trunc('hour', ends) FROM online),
 counted AS (SELECT probe, count(*) AS users FROM probes JOIN online ON probe >= ts AND probe < ends GROUP BY probe)
-SELECT date_trunc('hour', probe) AS hour_start, max(users) AS peak_users, first(probe ORDER BY users DESC, probe) AS peak_at
+SELECT date_trunc('hour', probe) AS hour_start, max(users) AS peak_users,
+       first(probe ORDER BY users DESC, probe) AS peak_at
 FROM counted
 GROUP BY ALL

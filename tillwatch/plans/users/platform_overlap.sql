@@ -8,6 +8,7 @@ WITH users AS (
     WHERE log_level = 'INFO' AND user_name IS NOT NULL
     GROUP BY ALL
 )
-SELECT month, on_pc, on_ios, on_android, count(*) AS user_count, count(*) / sum(count(*)) OVER (PARTITION BY month) AS share
+SELECT month, on_pc, on_ios, on_android, count(*) AS user_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY month) AS share
 FROM users
 GROUP BY month, on_pc, on_ios, on_android

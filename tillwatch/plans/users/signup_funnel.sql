@@ -1,7 +1,9 @@
 -- How far each cohort's users get in their first 14 days.
 -- uses: cohorts, active_days, fulfilled_headers
 WITH activated AS (
-    SELECT *, (SELECT min(day) FROM active_days a WHERE a.user_name = c.user_name AND day - cohort_day BETWEEN 0 AND 13) AS first_day
+    SELECT *, (
+        SELECT min(day) FROM active_days a WHERE a.user_name = c.user_name AND day - cohort_day BETWEEN 0 AND 13
+    ) AS first_day
     FROM cohorts c
 ),
 users AS (

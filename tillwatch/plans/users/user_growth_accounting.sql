@@ -7,7 +7,8 @@ linked AS (
     WINDOW history AS (PARTITION BY user_name ORDER BY monday)
 ),
 moves AS (
-    SELECT monday, CASE WHEN since IS NULL THEN 'new' WHEN since = 7 THEN 'retained' ELSE 'returning' END AS move FROM linked
+    SELECT monday, CASE WHEN since IS NULL THEN 'new' WHEN since = 7 THEN 'retained' ELSE 'returning' END AS move
+    FROM linked
     UNION ALL SELECT monday + 7, 'lost' FROM linked WHERE until_next IS DISTINCT FROM 7
 ),
 weeks AS (SELECT unnest(generate_series(min(monday), max(monday), INTERVAL 7 DAY))::DATE AS monday FROM active)

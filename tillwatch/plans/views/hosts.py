@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators.messages import GAUGES, HOST_GAUGES, gauge_readings, parse_host_lines, samples_of_kind, well_formed
+from tillwatch.operators.messages import (
+    GAUGES,
+    HOST_GAUGES,
+    gauge_readings,
+    parse_host_lines,
+    samples_of_kind,
+    well_formed,
+)
 from tillwatch.operators.windows import HOST_INTERVAL, host_means, time_buckets
 from tillwatch.sources.schemas import MESSAGE_ID
 from tillwatch.sources.warehouse import read_feed

@@ -32,6 +32,7 @@ class DailyReport:
     def read(self, spark: SparkSession, target: str, day: int | None = None) -> DataFrame:
         """The published documents of one day, or of all days."""
         store = Folder(spark, target)
-        folders = (store / f"day={number}" / f"report={self.name}" for number in ([day] if day else store.numbers("day")))
+        days = [day] if day else store.numbers("day")
+        folders = (store / f"day={number}" / f"report={self.name}" for number in days)
         paths = [folder.path for folder in folders if folder.exists()]
         return spark.read.json(paths, self.schema, mode="FAILFAST") if paths else no_rows(spark, self.schema)

@@ -54,12 +54,16 @@ def start_dau(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
     return job.start(labelled(users), publish)
 
 
-def start_market_dau(spark: SparkSession, settings: LiveSettings, zones: Sequence[str] = MARKET_ZONES) -> StreamingQuery:
+def start_market_dau(
+    spark: SparkSession, settings: LiveSettings, zones: Sequence[str] = MARKET_ZONES
+) -> StreamingQuery:
     """Count today's users and logins for several markets, each with the day turning at its own midnight."""
     job = LiveJob(spark, settings, "market_dau", ACCOUNT_INTERVAL)
     in_every_zone = _logins(job).withColumn("time_zone", F.explode(F.lit(list(zones))))
     logins, keys = day_scoped(in_every_zone, F.col("time_zone"), settings.lateness), ["window", "time_zone"]
-    counts = add_up(keys, distinct_tally(logins, keys, "user_name", "dau"), logins.select(*keys, F.lit(1).alias("logins")))
+    counts = add_up(
+        keys, distinct_tally(logins, keys, "user_name", "dau"), logins.select(*keys, F.lit(1).alias("logins"))
+    )
     return job.start_publishing(labelled(counts), MARKET_DAU)
 
 

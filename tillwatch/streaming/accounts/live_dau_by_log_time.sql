@@ -13,7 +13,8 @@ users AS (
     FROM dated
     GROUP BY day, user_name
 )
-SELECT strftime(day, '%Y%m%d')::BIGINT AS date, count(*) FILTER (late < logins) AS dau, sum(late)::BIGINT AS late_logins,
+SELECT strftime(day, '%Y%m%d')::BIGINT AS date, count(*) FILTER (late < logins) AS dau,
+       sum(late)::BIGINT AS late_logins,
        count(*) FILTER (late = logins) AS missed_users
 FROM users
 GROUP BY day

@@ -31,7 +31,8 @@ def run_dashboard_by_wall_clock(spark: SparkSession, settings: LiveSettings) ->
     """
     newest = replace(settings.subscription, start="latest")
     newest.require_topics_per_feed()
-    return run(spark, replace(settings, subscription=newest, wall_clock=True, lateness=CLOCK_TOLERANCE), *DASHBOARD_JOBS)
+    clocked = replace(settings, subscription=newest, wall_clock=True, lateness=CLOCK_TOLERANCE)
+    return run(spark, clocked, *DASHBOARD_JOBS)
 
 
 def dashboard_documents(spark: SparkSession, target: str) -> DataFrame:

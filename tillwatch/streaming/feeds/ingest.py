@@ -28,7 +28,9 @@ REGISTRATION_EVENTS = LiveTable(
     "registration_events", f"{ENVELOPE}, user_name string, log_level string, client string, successful boolean"
 )
 HOST_SAMPLES = {
-    kind: LiveTable(f"{kind}_samples", f"{ENVELOPE}, hostname string, " + ", ".join(f"{name} double" for name in gauges))
+    kind: LiveTable(
+        f"{kind}_samples", f"{ENVELOPE}, hostname string, " + ", ".join(f"{name} double" for name in gauges)
+    )
     for kind, gauges in messages.HOST_GAUGES.items()
 }
 QUARANTINES = {

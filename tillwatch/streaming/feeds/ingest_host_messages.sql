@@ -1,7 +1,8 @@
 -- Every host message with its kind, its status and, if it is sound, its gauges.
 WITH split AS (
     SELECT *, [
-        if(regexp_full_match(t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(t AS DOUBLE)),
+        if(regexp_full_match(t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+           AND isfinite(TRY_CAST(t AS DOUBLE)),
            TRY_CAST(t AS DOUBLE), NULL)
         FOR t IN string_split(msg_value, ' ') IF t <> ''
     ] AS n

@@ -9,6 +9,9 @@ WITH overloaded AS (
 )
 SELECT hostname, gauge, min(tick) AS started_at, max(tick) + INTERVAL 5 SECOND AS ended_at, count(*) AS windows,
        max(mean) AS peak_mean
-FROM (SELECT *, tick - to_seconds(5 * row_number() OVER (PARTITION BY hostname, gauge ORDER BY tick)) AS run FROM overloaded)
+FROM (
+    SELECT *, tick - to_seconds(5 * row_number() OVER (PARTITION BY hostname, gauge ORDER BY tick)) AS run
+    FROM overloaded
+)
 GROUP BY hostname, gauge, run
 HAVING count(*) >= 3

@@ -41,7 +41,9 @@ def start_host_monitor(spark: SparkSession, settings: LiveSettings) -> Streaming
     def publish(means: DataFrame, batch_id: int) -> None:
         with cached(means):
             kinds = [row.kind for row in means.select("kind").distinct().collect()]
-            side_by_side(spark, lambda kind: job.publish(HOST_MEANS[kind], samples_of_kind(means, kind), batch_id), kinds)
+            side_by_side(
+                spark, lambda kind: job.publish(HOST_MEANS[kind], samples_of_kind(means, kind), batch_id), kinds
+            )
 
     return job.start(host_means(job.in_windows(job.events("host", parse_host_lines))), publish)
 

@@ -25,7 +25,8 @@ BASKETS = LiveTable(
 def start_order_baskets(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
     """Keep a table of baskets, each of which ends after ten quiet minutes. A late line may join two into one."""
     job = LiveJob(spark, settings, "order_baskets", MINUTE)
-    keeper = StretchKeeper(BASKET_LINES, BASKETS, ["order_id"], BASKET_PAUSE, partial(order_baskets, pause=BASKET_PAUSE))
+    assemble = partial(order_baskets, pause=BASKET_PAUSE)
+    keeper = StretchKeeper(BASKET_LINES, BASKETS, ["order_id"], BASKET_PAUSE, assemble)
     lines = job.events("order", parse_orders).select(BASKET_LINES.columns)
     return job.start(lines, partial(keeper.advance, settings.target))
 

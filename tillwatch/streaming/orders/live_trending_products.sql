@@ -2,7 +2,10 @@
 -- uses: order_feed_sales
 WITH hours AS (
     SELECT window_start, product_id, count(*) AS sells
-    FROM (SELECT product_id, time_bucket(INTERVAL 15 MINUTE, ts) - to_minutes(unnest([0, 15, 30, 45])) AS window_start FROM order_feed_sales)
+    FROM (
+        SELECT product_id, time_bucket(INTERVAL 15 MINUTE, ts) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+        FROM order_feed_sales
+    )
     GROUP BY ALL
 )
 SELECT h.*, coalesce(earlier.sells, 0) AS previous_sells

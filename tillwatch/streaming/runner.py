@@ -188,7 +188,8 @@ def run(spark: SparkSession, settings: LiveSettings, *starters: Starter) -> Coun
 
 def replay(spark: SparkSession, source: str, *starters: Starter) -> str:
     """Run jobs over everything in an archive folder, into a target of their own, which is returned."""
-    settings = LiveSettings(Subscription(source, ALL_TOPICS, "replay", "earliest"), new_target(spark, "live"), drain=True)
+    everything = Subscription(source, ALL_TOPICS, "replay", "earliest")
+    settings = LiveSettings(everything, new_target(spark, "live"), drain=True)
     run(spark, settings, *starters)
     return settings.target
 
