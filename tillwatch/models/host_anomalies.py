@@ -76,7 +76,7 @@ def score_windows(loads: DataFrame, profiles: DataFrame) -> DataFrame:
         *(F.struct(in_deviations(n).alias("off"), F.lit(name).alias("gauge")) for n, name in enumerate(LOAD))
     )
     limit = F.get(F.lit(list(CHI_SQUARED_LIMITS)), F.size(F.array_compact("load")) - 1)
-    distance = F.pandas_udf(_mahalanobis, "double")("deviation", "profile.covariance")
+    distance = _mahalanobis("deviation", "profile.covariance")
     return deviations.where(F.col("profile").isNotNull()).withColumn("score", distance).select(
         *loads.columns, "score", (F.pow("score", 2) > limit).alias("anomalous"), furthest["gauge"].alias("main_gauge")
     )
@@ -115,13 +115,19 @@ def _profiles(complete_loads: DataFrame) -> DataFrame:
     return profiles.where(F.isnull("hostname") | (F.col("windows") >= MIN_WINDOWS))
 
 
-def _mahalanobis(deviations: pd.Series, covariances: pd.Series) -> pd.Series:
-    """Distances over the reported gauges; an unreported one gets no deviation and no correlations."""
+def _mahalanobis(deviation_column: str, covariance_column: str) -> Column:
+    """The distance over the reported gauges; an unreported one gets no deviation and no correlations."""
     size = len(LOAD)
-    deviation = np.array(deviations.tolist(), dtype=float).reshape(-1, size)
-    reported = ~np.isnan(deviation)
-    deviation = np.nan_to_num(deviation, posinf=1e6, neginf=-1e6)
-    covariance = np.array(covariances.tolist(), dtype=float).reshape(-1, size, size)
-    covariance = np.where(reported[:, :, None] & reported[:, None, :], covariance, np.eye(size))
-    whitened = np.linalg.solve(np.linalg.cholesky(covariance), deviation[:, :, None])
-    return pd.Series(np.linalg.norm(whitened, axis=(1, 2)))
+
+    # Nested, so that it is shipped by value and the executors need not have this package.
+    @F.pandas_udf("double")
+    def distances(deviations: pd.Series, covariances: pd.Series) -> pd.Series:
+        deviation = np.array(deviations.tolist(), dtype=float).reshape(-1, size)
+        reported = ~np.isnan(deviation)
+        deviation = np.nan_to_num(deviation, posinf=1e6, neginf=-1e6)
+        covariance = np.array(covariances.tolist(), dtype=float).reshape(-1, size, size)
+        covariance = np.where(reported[:, :, None] & reported[:, None, :], covariance, np.eye(size))
+        whitened = np.linalg.solve(np.linalg.cholesky(covariance), deviation[:, :, None])
+        return pd.Series(np.linalg.norm(whitened, axis=(1, 2)))
+
+    return distances(deviation_column, covariance_column)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.frames import on_valid_days
 
 PLACES = ("first", "second", "third")
+UNFILLED = {"product_id": "", "sells": 0}
 PODIUM_DOCUMENT = "date bigint, " + ", ".join(f"{place}_info map<string, string>" for place in PLACES)
 
 
@@ -38,14 +39,18 @@ def top_products(sales: DataFrame, keys: Sequence[str], n: int = len(PLACES)) ->
 def pad_ranking(ranked: DataFrame, groups: DataFrame, n: int = len(PLACES)) -> DataFrame:
     """Exactly ``n`` places for each row of ``groups``; an unfilled place has the product '' and 0 sells."""
     places = groups.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(n))))
-    return places.join(ranked, places.columns, "left").fillna({"product_id": "", "sells": 0})
+    return places.join(ranked, places.columns, "left").fillna(UNFILLED)
 
 
-def product_podium(padded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Three padded places as one row: ``first_product``, ``first_sells`` and so on."""
-    return padded.groupBy(*keys).agg(
+def product_podium(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's three places as one row: ``first_product``, ``first_sells`` and so on."""
+
+    def at_rank(rank: int, column: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col("rank") == rank, F.col(column))), F.lit(UNFILLED[column]))
+
+    return ranked.groupBy(*keys).agg(
         *(
-            F.max(F.when(F.col("rank") == rank, F.col(column))).alias(f"{place}_{suffix}")
+            at_rank(rank, column).alias(f"{place}_{suffix}")
             for rank, place in enumerate(PLACES, start=1)
             for column, suffix in (("product_id", "product"), ("sells", "sells"))
         )

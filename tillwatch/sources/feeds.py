@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import join_static
 from tillwatch.sinks.folders import Folder
 from tillwatch.sources.schemas import MESSAGE, require_columns
 from tillwatch.sources.warehouse import table_path
@@ -119,7 +120,7 @@ def _after_backlog(messages: DataFrame, archive: Folder, start: Folder) -> DataF
         backlog.groupBy(partition).agg(F.max("msg_offset").alias("skip_to")).write.parquet(start.path, "append")
     newest = spark.read.parquet(start.path).groupBy(partition).agg(F.max("skip_to").alias("skip_to"))
     return (
-        messages.join(newest, partition, "left")
+        join_static(messages, newest, partition, "left")
         .where(F.col("skip_to").isNull() | (F.col("msg_offset") > F.col("skip_to")))
         .select(*MESSAGE.names)
     )

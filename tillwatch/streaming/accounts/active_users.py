@@ -35,7 +35,8 @@ LOG_TIME_DAU = LiveTable(
     "log_time_dau", "date bigint, dau bigint, late_logins bigint, missed_users bigint", whole_days=True
 )
 LATE_LOGINS = LiveTable(
-    "late_logins", "topic string, partition_id bigint, msg_offset bigint, ts timestamp, user_name string, msg_value string"
+    "late_logins",
+    "topic string, partition_id bigint, msg_offset bigint, ts timestamp, user_name string, msg_value string",
 )
 
 

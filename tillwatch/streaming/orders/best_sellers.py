@@ -11,7 +11,6 @@ from tillwatch.operators.joins import lookup
 from tillwatch.operators.messages import parse_sales
 from tillwatch.operators.ranking import (
     PODIUM_DOCUMENT,
-    pad_ranking,
     podium_columns,
     podium_maps,
     product_podium,
@@ -73,8 +72,7 @@ def start_top_products(spark: SparkSession, settings: LiveSettings) -> Streaming
             earlier = LEADERS.read(spark, settings.target, days_of(risers), before_batch=batch_id)
             contenders = stack(risers, earlier).groupBy("day", "product_id").agg(F.max("sells").alias("sells"))
             LEADERS.write(top_products(contenders, ["day"]), settings.target, batch_id)
-        leaders = LEADERS.read_batch(spark, settings.target, batch_id)
-        podiums = product_podium(pad_ranking(leaders, leaders.select("day").distinct()), ["day"])
+        podiums = product_podium(LEADERS.read_batch(spark, settings.target, batch_id), ["day"])
         job.publish(PODIUMS, podiums.select("day", job.now().alias("date"), *podium_maps(PODIUM_ID_KEY)), batch_id)
 
     return job.start(_sales_so_far(job), publish)
