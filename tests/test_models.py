@@ -160,7 +160,7 @@ def test_a_history_too_short_to_learn_from_still_gives_finite_scores(spark, conc
     concurrently(check)
 
 
-def test_host_anomalies_are_judged_jointly_and_per_host(spark, tmp_path):
+def test_host_anomalies_are_judged_jointly_per_host_and_despite_past_incidents(spark, tmp_path):
     rng = random.Random(6)
 
     def report(host: str, start: str, number: int, cpu: float, traffic: float) -> list[tuple]:
@@ -177,9 +177,8 @@ def test_host_anomalies_are_judged_jointly_and_per_host(spark, tmp_path):
         ]
 
     job = SteppedJob(spark, tmp_path, "host_anomalies")
-    history = write_shop(
-        tmp_path / "history", host_messages=ordinary("12 08:00", 300) + report("web", "12 12:00", 0, 99, 10)
-    )
+    incidents = [line for number in range(40) for line in report("batch", "12 12:00", number, 20, 10)]
+    history = write_shop(tmp_path / "history", host_messages=ordinary("12 08:00", 300) + incidents)
     fit_host_profiles(read_feed(spark, history, "host"), run_folder(spark, job.settings.target, MODEL_NAME))
 
     busy_but_quiet = report("web", "13 12:00", 0, 75, 15)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.dates import utc_day
 from tillwatch.models.training import newest_run, run_folder
 from tillwatch.operators.frames import overall
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.messages import parse_host_lines, well_formed
 from tillwatch.operators.windows import HOST_INTERVAL, time_buckets
 from tillwatch.sinks.live_tables import LiveTable
@@ -34,6 +35,9 @@ NOISE = (1.0, 1.0, 0.1, 0.1, 0.1)
 # The 99.99% quantiles of the chi-squared distribution with 1 to 5 degrees of freedom.
 CHI_SQUARED_LIMITS = (15.137, 18.421, 21.108, 23.513, 25.745)
 
+# How many interquartile ranges beyond its quartiles a gauge may lie in a window that is learned from.
+FENCE = 2
+
 # A host with fewer complete windows than this is judged by the profile of the whole cluster.
 MIN_WINDOWS = 20
 
@@ -56,11 +60,20 @@ def window_loads(bucketed_samples: DataFrame) -> DataFrame:
 
 
 def fit_host_profiles(messages: DataFrame, folder: str) -> None:
-    """Save each host's profile. It is fitted a second time without the outliers, so past incidents don't widen it."""
+    """Save each host's profile, learned from its ordinary windows.
+
+    Past incidents would widen a profile until they looked normal. A window therefore counts only if every
+    gauge lies within fences around the host's quartiles, which incidents hardly move.
+    """
     loads = window_loads(time_buckets(well_formed(parse_host_lines(messages)), HOST_INTERVAL))
     complete = materialize(loads.where(F.forall("load", lambda gauge: gauge < float("inf"))))
-    ordinary = score_windows(complete, materialize(_profiles(complete))).where(~F.col("anomalous"))
-    _profiles(ordinary).write.parquet(f"{folder}/model")
+    quartiles = F.array(*(F.percentile_approx(F.col("load")[place], [0.25, 0.75]) for place in range(len(LOAD))))
+    fenced = lookup(complete, complete.groupBy("hostname").agg(quartiles.alias("quartiles")), ["hostname"])
+    for place, noise in enumerate(NOISE):
+        low, high = (F.col("quartiles")[place][end] for end in (0, 1))
+        reach = FENCE * (high - low + noise)
+        fenced = fenced.where(F.col("load")[place].between(low - reach, high + reach))
+    _profiles(fenced).write.parquet(f"{folder}/model")
 
 
 def score_windows(loads: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import day_key, week_start
 from tillwatch.functions.shop import PLATFORMS, money_total, or_zero, total
 from tillwatch.operators.frames import days_spanned
-from tillwatch.operators.orders import credited, line_values, matched_orders, order_values
+from tillwatch.operators.orders import ORDER, credited, line_values, matched_orders, order_values
 from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.running import distribution, percentile
 from tillwatch.sinks.scratch import materialize
@@ -17,10 +17,8 @@ BITS = {"week": 4, "platform": 2, "category": 1}
 SEGMENT = list(BITS)
 
 
-def _segmented_lines(spark: SparkSession, source: str, *by: str) -> DataFrame:
-    lines, headers, products = read_sales_tables(spark, source)
-    sold = credited(line_values(lines, products), headers, "platform", *by)
-    return sold.withColumn("week", day_key(week_start("day")))
+def _segmented(values: DataFrame, headers: DataFrame, *by: str) -> DataFrame:
+    return credited(values, headers, "platform", *by).withColumn("week", day_key(week_start("day")))
 
 
 def sales_cube(spark: SparkSession, source: str) -> DataFrame:
@@ -32,9 +30,10 @@ def sales_cube(spark: SparkSession, source: str) -> DataFrame:
     A cube with two distinct counts would copy every line 24 times. Instead each order and each buyer is marked
     in the first of its cells within every subtotal; the marks then add up like any other figure.
     """
-    sold = _segmented_lines(spark, source, "user_name")
-    members = sold.select("*", F.posexplode(F.array("order_id", "user_name")).alias("is_buyer", "member"))
+    lines, headers, products = read_sales_tables(spark, source)
     sums = [F.sum("units").alias("units"), F.sum("money").alias("money")]
+    sold = _segmented(line_values(lines, products).groupBy(*ORDER, "category").agg(*sums), headers, "user_name")
+    members = sold.select("*", F.posexplode(F.array("order_id", "user_name")).alias("is_buyer", "member"))
     cells = members.where(F.col("member").isNotNull()).groupBy("is_buyer", "member", *SEGMENT).agg(*sums)
 
     marks = _first_cell_marks(Window.partitionBy("member", "is_buyer"))
@@ -72,7 +71,8 @@ def _first_cell_marks(member: WindowSpec) -> dict[int, Column]:
 
 def top_products_by_segment(spark: SparkSession, source: str, n: int = 3) -> DataFrame:
     """The products that earn most in each week, platform and category."""
-    earnings = _segmented_lines(spark, source).groupBy(*SEGMENT, "product_id").agg(
+    lines, headers, products = read_sales_tables(spark, source)
+    earnings = _segmented(line_values(lines, products), headers).groupBy(*SEGMENT, "product_id").agg(
         F.sum("units").alias("units"), F.sum("money").alias("money")
     )
     ranked = top_rows(earnings, SEGMENT, [F.desc("money"), "product_id"], n)
