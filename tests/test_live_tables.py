@@ -51,8 +51,7 @@ def test_a_replayed_batch_adds_nothing(spark, target):
 
 def test_compaction_leaves_one_file_to_read_and_a_rerun_changes_nothing(spark, target):
     rows, open_files = rows_of(COUNTS.read(spark, target)), files(target, OPEN)
-    superseded = compact_closed_days(spark, RUN_DATE, target, [COUNTS])
-    assert superseded == [f"{target}/counts/day={CLOSED}/revision={number}" for number in (0, 2)]
+    compact_closed_days(spark, RUN_DATE, target, [COUNTS])
     assert len(COUNTS.read(spark, target, lambda day: day == CLOSED).inputFiles()) == 1
     assert rows_of(COUNTS.read(spark, target)) == rows
     assert files(target, OPEN) == open_files
@@ -65,6 +64,13 @@ def test_compaction_leaves_one_file_to_read_and_a_rerun_changes_nothing(spark, t
     assert closed_day(spark, target) == [(0, 2), (1, 1), (3, 1)]
 
 
+def test_folders_may_be_expired_only_once_no_replay_can_need_them(spark, target):
+    assert compact_closed_days(spark, RUN_DATE, target, [COUNTS]) == []
+    write(spark, target, 2, range(0, 1))
+    superseded = compact_closed_days(spark, RUN_DATE, target, [COUNTS])
+    assert superseded == [f"{target}/counts/day={CLOSED}/revision={number}" for number in (0, 2)]
+
+
 def test_a_half_written_copy_is_ignored_and_then_redone(spark, target):
     rows = closed_day(spark, target)
     copy = Path(target, f"counts/day={CLOSED}/revision=3")

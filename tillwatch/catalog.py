@@ -5,7 +5,7 @@ from functools import partial
 from tillwatch.models import churn, demand, host_anomalies, recommendations, reorders, segments
 from tillwatch.plans.audits import feeds as feed_audits
 from tillwatch.plans.audits import orders as order_audits
-from tillwatch.plans.audits import reconciliation
+from tillwatch.plans.audits import reconciliation, warehouse
 from tillwatch.plans.hosts import capacity, statistics
 from tillwatch.plans.loading import daily_tables, order_merge, user_profiles
 from tillwatch.plans.nightly import backfill, reports
@@ -53,6 +53,9 @@ BATCH_JOBS = _by_name(
     user_profiles.user_activity_upsert,
     feed_audits.message_reject_report,
     feed_audits.feed_lateness_profile,
+    feed_audits.feed_resend_report,
+    warehouse.warehouse_day_gaps,
+    warehouse.price_list_audit,
     order_audits.order_integrity_audit,
     order_audits.revenue_overcount_audit,
     reconciliation.reconcile_live_daily_sales,
@@ -81,7 +84,9 @@ BATCH_JOBS = _by_name(
     centrality.product_centrality,
     dashboard_history.dashboard_ticks,
     dashboard_history.intraday_podium_history,
+    dashboard_history.intraday_sales_pace,
     anomalies.hourly_traffic_anomalies,
+    anomalies.robot_accounts,
     visits.peak_concurrent_users,
     visits.order_login_attribution,
     statistics.host_hourly_rollup,

@@ -1,9 +1,10 @@
 """Small general helpers for shaping DataFrames."""
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import parse_day
@@ -41,3 +42,20 @@ def days_spanned(rows: DataFrame) -> DataFrame:
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One figure about all the rows, as a scalar subquery that any expression can use."""
     return rows.agg(aggregate).scalar()
+
+
+def applying(conditions: Mapping[str, Column]) -> Column:
+    """Generates a row with the name of each condition that holds."""
+    names = (F.when(holds, name).otherwise("") for name, holds in conditions.items())
+    return F.explode(F.array_remove(F.array(*names), ""))
+
+
+def with_trailing_median(
+    series: DataFrame, value: str, in_order: WindowSpec, rows: int = 7, min_rows: int = 3
+) -> DataFrame:
+    """Add ``expected``: the median of a value over the preceding ``rows``, or null with fewer than ``min_rows``."""
+    earlier = F.sort_array(F.collect_list(value).over(in_order.rowsBetween(-rows, -1)))
+    count = F.size("earlier")
+    median = (F.get("earlier", F.shiftright(count - 1, 1)) + F.get("earlier", F.shiftright(count, 1))) / 2
+    expected = F.when(count >= min_rows, median)
+    return series.withColumn("earlier", earlier).withColumn("expected", expected).drop("earlier")

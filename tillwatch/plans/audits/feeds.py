@@ -1,9 +1,9 @@
-"""How usable and how punctual the message feeds are."""
+"""How usable, how punctual and how repetitive the message feeds are."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import MICROS, MINUTE, utc_day
+from tillwatch.functions.dates import MICROS, MINUTE, seconds_between, utc_day
 from tillwatch.functions.shop import total
 from tillwatch.operators import messages
 from tillwatch.operators.frames import stack
@@ -12,6 +12,10 @@ from tillwatch.sources.schemas import FEEDS
 from tillwatch.sources.warehouse import read_feed
 
 
+def _all_messages(spark: SparkSession, source: str) -> DataFrame:
+    return stack(*(read_feed(spark, source, feed).withColumn("feed", F.lit(feed)) for feed in FEEDS))
+
+
 def message_reject_report(spark: SparkSession, source: str) -> DataFrame:
     """For each feed and day, how many messages the live jobs use and why they drop the others."""
     malformed = F.when(~messages.is_ok(), F.col("status"))
@@ -38,8 +42,7 @@ def feed_lateness_profile(spark: SparkSession, source: str) -> DataFrame:
     A message is as late as its ``ts`` lies behind the greatest one that its partition had delivered by then.
     """
     partition = ["feed", "topic", "partition_id"]
-    arrivals = stack(*(read_feed(spark, source, feed).withColumn("feed", F.lit(feed)) for feed in FEEDS))
-    arrivals = arrivals.select(*partition, "msg_offset", F.unix_micros("ts").alias("sent"))
+    arrivals = _all_messages(spark, source).select(*partition, "msg_offset", F.unix_micros("ts").alias("sent"))
     scanned = running_maxima(in_range_blocks(arrivals, [*partition, "msg_offset"]), partition, ["msg_offset"], "sent")
     lateness = scanned.withColumn("seconds", (F.col("sent_so_far") - F.col("sent")) / MICROS)
 
@@ -60,3 +63,25 @@ def feed_lateness_profile(spark: SparkSession, source: str) -> DataFrame:
         "p99_seconds",
         "max_seconds",
     )
+
+
+def feed_resend_report(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each feed's non-empty messages repeat what their machine had already sent that day.
+
+    Most live figures count a resent message again, so ``resent_share`` is how far they run high. The longest
+    delay is how long a job would have to remember a message to recognise every copy.
+    """
+    contents = (
+        _all_messages(spark, source)
+        .where(F.col("msg_value") != "")
+        .groupBy("feed", utc_day("ts").alias("date"), "msg_key", "msg_value")
+        .agg(F.count("*").alias("copies"), seconds_between(F.min("ts"), F.max("ts")).alias("delay"))
+    )
+    resent = F.sum(F.col("copies") - 1)
+    return contents.groupBy("feed", "date").agg(
+        F.sum("copies").alias("messages"),
+        resent.alias("resent"),
+        (resent / F.sum("copies")).alias("resent_share"),
+        F.max("copies").alias("most_copies"),
+        F.max("delay").alias("longest_delay_seconds"),
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import day_key
 from tillwatch.functions.shop import money_total
-from tillwatch.operators.frames import on_valid_days
+from tillwatch.operators.frames import applying, on_valid_days
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.orders import ORDER, identified, order_headings, price_list
 from tillwatch.operators.windows import add_up
@@ -38,11 +38,8 @@ def order_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
         "repeated_position": F.col("shared_positions") > 0,
         "unpriced_line": F.col("unpriced") > 0,
     }
-    fault = F.explode(F.array(*(F.when(applies, name) for name, applies in faults.items())))
-    listed = orders.select(
-        day_key("day").alias("order_date"), "order_id", fault.alias("fault"), "line_rows", "header_rows"
-    )
-    return listed.where(F.col("fault").isNotNull())
+    fault = applying(faults).alias("fault")
+    return orders.select(day_key("day").alias("order_date"), "order_id", fault, "line_rows", "header_rows")
 
 
 def revenue_overcount_audit(spark: SparkSession, source: str) -> DataFrame:

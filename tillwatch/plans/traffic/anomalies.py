@@ -1,16 +1,15 @@
-"""Hours whose traffic is out of line with the same hour on the days before."""
+"""Traffic that is out of line: unusual hours, and accounts that never sleep."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import HOUR, slot
-from tillwatch.operators.frames import stack
+from tillwatch.functions.dates import HOUR, slot, utc_day
+from tillwatch.operators.frames import stack, with_trailing_median
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.messages import parse_logins, parse_orders, successful, well_formed
+from tillwatch.sinks.scratch import materialize
 from tillwatch.sources.warehouse import read_feed
 
-LOOKBACK_DAYS = 7
-MIN_DAYS = 3
-
 
 def hourly_traffic_anomalies(spark: SparkSession, source: str, factor: float = 2.0) -> DataFrame:
     """Judge each hour's order lines and logins against the median of that hour over the week before.
@@ -31,15 +30,29 @@ def hourly_traffic_anomalies(spark: SparkSession, source: str, factor: float = 2
     )
 
     same_hour = Window.partitionBy("metric", F.pmod("hour", F.lit(24))).orderBy("hour")
-    earlier = F.sort_array(F.collect_list("observed").over(same_hour.rowsBetween(-LOOKBACK_DAYS, -1)))
-    days = F.size("earlier")
-    median = (F.get("earlier", F.shiftright(days - 1, 1)) + F.get("earlier", F.shiftright(days, 1))) / 2
     verdict = (
         F.when(F.isnull("expected"), "unknown")
         .when(F.col("observed") > F.col("expected") * factor, "high")
         .when(F.col("observed") < F.col("expected") / factor, "low")
         .otherwise("normal")
     )
-    judged = hours.withColumn("earlier", earlier).withColumn("expected", F.when(days >= MIN_DAYS, median))
+    judged = with_trailing_median(hours, "observed", same_hour)
     hour_start = F.timestamp_seconds(F.col("hour") * HOUR)
     return judged.select("metric", hour_start.alias("hour_start"), "observed", "expected", verdict.alias("verdict"))
+
+
+def robot_accounts(spark: SparkSession, source: str, min_hours: int = 20) -> DataFrame:
+    """The accounts that are active in nearly every hour of a day, with their share of that day's account log.
+
+    These are probes, scripts and shared logins. They inflate the login traffic and never leave a session.
+    """
+    events = well_formed(parse_logins(read_feed(spark, source, "login")))
+    hour_bit = F.pow(2, F.pmod(slot("ts", HOUR), F.lit(24))).cast("int")
+    accounts = materialize(
+        events.groupBy(utc_day("ts").alias("date"), "user_name").agg(
+            F.bit_count(F.bit_or(hour_bit)).cast("long").alias("active_hours"), F.count("*").alias("messages")
+        )
+    )
+    days = accounts.groupBy("date").agg(F.sum("messages").alias("day_messages"))
+    robots = lookup(accounts.where(F.col("active_hours") >= min_hours), days, ["date"])
+    return robots.select(*accounts.columns, (F.col("messages") / F.col("day_messages")).alias("day_share"))

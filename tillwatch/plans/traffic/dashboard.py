@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import DAY, slot, stamp
+from tillwatch.functions.dates import DAY, HOUR, slot, stamp
 from tillwatch.functions.shop import or_zero
+from tillwatch.operators.frames import overall
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.messages import (
     parse_logins,
@@ -31,13 +32,17 @@ def _tick_stamp() -> Column:
     return stamp(F.timestamp_seconds(F.col("tick") * ORDER_INTERVAL)).alias("time")
 
 
+def _priced_feed(spark: SparkSession, source: str) -> DataFrame:
+    lines = well_formed(parse_orders(read_feed(spark, source, "order")))
+    return lookup(lines, price_list(read_table(spark, source, "products")), ["product_id"], "left")
+
+
 def dashboard_ticks(spark: SparkSession, source: str) -> DataFrame:
     """A row for every 30 seconds of each active day: registrations, orders, revenue and users so far that day."""
-    lines = _ticked(well_formed(parse_orders(read_feed(spark, source, "order"))))
+    priced = _ticked(_priced_feed(spark, source))
     logins = _ticked(successful(parse_logins(read_feed(spark, source, "login"))))
     signups = _ticked(successful(parse_registrations(read_feed(spark, source, "registration"))))
 
-    priced = lookup(lines, price_list(read_table(spark, source, "products")), ["product_id"], "left")
     orders = priced.groupBy("day", "tick", "order_id").agg(F.sum("price").alias("money"))
     arrivals = logins.groupBy("day", "user_name").agg(F.min("tick").alias("tick"))
     figures = materialize(
@@ -92,3 +97,32 @@ def intraday_podium_history(spark: SparkSession, source: str, n: int = 3) -> Dat
         F.coalesce(place["product_id"], F.lit("")).alias("product_id"),
         or_zero(-place["deficit"]).alias("sells"),
     )
+
+
+def intraday_sales_pace(spark: SparkSession, source: str) -> DataFrame:
+    """Each day's revenue up to the end of every hour against the same time of the day before.
+
+    ``pace`` is their ratio, and ``projected_money`` is where the day ends if it keeps that pace.
+    """
+    earned = materialize(
+        _priced_feed(spark, source).groupBy(slot("ts", HOUR).alias("hour")).agg(F.sum("price").alias("money"))
+    )
+    first_hour = F.col("hour") - F.pmod("hour", F.lit(24))
+    days = earned.select(first_hour.alias("first_hour"), overall(earned, F.max("hour")).alias("feed_end")).distinct()
+    grid = days.withColumn("hour", F.explode(F.sequence("first_hour", F.least(F.col("first_hour") + 23, "feed_end"))))
+
+    day = Window.partitionBy("first_hour")
+    running = grid.join(earned, "hour", "left").select(
+        "hour",
+        or_zero(F.sum("money").over(day.orderBy("hour"))).cast("double").alias("money_so_far"),
+        or_zero(F.sum("money").over(day)).cast("double").alias("whole_day"),
+    )
+    day_before = running.withColumn("hour", F.col("hour") + 24).toDF("hour", "day_before_so_far", "day_before")
+    pace = F.try_divide("money_so_far", "day_before_so_far")
+    return running.join(day_before, "hour", "left").select(
+        F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
+        "money_so_far",
+        "day_before_so_far",
+        pace.alias("pace"),
+        (pace * F.col("day_before")).alias("projected_money"),
+    )

@@ -112,12 +112,17 @@ class LiveTable:
         return list(copies)
 
     def superseded(self, spark: SparkSession, target: str, days: DayFilter) -> list[str]:
-        """The folders that readers no longer open. Removing them is left to the storage's retention rules."""
+        """The folders that nothing opens any more. Removing them is left to the storage's retention rules.
+
+        The newest batch may yet be replayed, so the folders that it read from still count as needed.
+        """
         root = Folder(spark, target) / self.name
+        stored = {day: (root / f"day={day}").numbers("revision") for day in root.numbers("day")}
+        newest_batch = max((number // 2 for numbers in stored.values() for number in numbers), default=0)
         return [
             _folder(root, day, number).path
-            for day, needed in self._revisions(root, days).items()
-            for number in (root / f"day={day}").numbers("revision")
+            for day, needed in self._revisions(root, days, before_batch=newest_batch).items()
+            for number in stored[day]
             if number < needed[0]
         ]
 

@@ -13,11 +13,12 @@ from tillwatch.operators.joins import lookup
 from tillwatch.operators.messages import parse_logins, parse_registrations, successful
 from tillwatch.operators.windows import ACCOUNT_INTERVAL, labelled
 from tillwatch.session import cached
-from tillwatch.sinks.live_tables import DayFilter, LiveTable
+from tillwatch.sinks.live_tables import LiveTable
 from tillwatch.sources.schemas import MESSAGE_ID
 from tillwatch.streaming.runner import LiveJob, LiveSettings, days_of, replay
 
 ACTIVATION_SECONDS = 30 * MINUTE
+SIGNUP = [*MESSAGE_ID, "user_name", "registered_at"]
 
 REGISTRATIONS = LiveTable("today_reg", "time bigint, date bigint, regCnt bigint", key=("time",), documents=True)
 LOGIN_TIMES = LiveTable("login_times", "user_name string, ts timestamp, logins bigint")
@@ -58,30 +59,35 @@ def logins_soon_after(signups: DataFrame, login_times: DataFrame, seconds: int)
 
 
 def advance_activations(target: str, events: DataFrame, batch_id: int) -> None:
-    """Store a batch's logins, and recount the sign-ups of the users that it names."""
+    """Match a batch's sign-ups with all stored logins, and its logins with the sign-ups stored before."""
     spark = events.sparkSession
     with cached(events):
-        logins = events.where(~F.col("is_signup")).groupBy("user_name", "ts").agg(F.count("*").alias("logins"))
-        LOGIN_TIMES.write(logins.withColumn("day", utc_day("ts")), target, batch_id)
-
-        def days_near(*shifts: int) -> DayFilter:
-            return days_of(events.select(F.explode(F.array(*(utc_day(shifted("ts", n)) for n in shifts))).alias("day")))
-
-        signup = [*MESSAGE_ID, "user_name", "registered_at"]
-        fresh = events.where("is_signup").withColumnRenamed("ts", "registered_at").select(signup)
-        all_logins = LOGIN_TIMES.read(spark, target, days_near(0, ACTIVATION_SECONDS))
-        theirs = lookup(all_logins, fresh.select("user_name").distinct(), ["user_name"])
-        counted = logins_soon_after(fresh, theirs, ACTIVATION_SECONDS)
-
-        # A sign-up that is already stored only gains this batch's logins.
-        stored = ACTIVATIONS.read(spark, target, days_near(-ACTIVATION_SECONDS, 0), before_batch=batch_id)
-        waiting = lookup(stored, logins.select("user_name").distinct(), ["user_name"]).select(
-            *signup, F.col("logins").alias("known"), F.col("first_login_at").alias("known_first")
-        )
-        gained = logins_soon_after(waiting, logins, ACTIVATION_SECONDS).where(F.col("logins") > 0).withColumns(
-            {"logins": F.col("logins") + F.col("known"), "first_login_at": F.least("first_login_at", "known_first")}
+        new_signups = events.where("is_signup").withColumnRenamed("ts", "registered_at").select(SIGNUP)
+        new_logins = events.where(~F.col("is_signup")).groupBy("user_name", "ts").agg(F.count("*").alias("logins"))
+        LOGIN_TIMES.write(new_logins.withColumn("day", utc_day("ts")), target, batch_id)
+
+        nearby = F.array(*(utc_day(shifted("ts", reach)) for reach in (-ACTIVATION_SECONDS, ACTIVATION_SECONDS)))
+        days = days_of(events.select(F.explode(nearby).alias("day")))
+        all_logins = _of_users(LOGIN_TIMES.read(spark, target, days), new_signups)
+        old_signups = _of_users(ACTIVATIONS.read(spark, target, days, before_batch=batch_id), new_logins)
+
+        changed = stack(
+            logins_soon_after(new_signups, all_logins, ACTIVATION_SECONDS), _gaining_logins(old_signups, new_logins)
         )
-        ACTIVATIONS.write(stack(counted, gained).withColumn("day", utc_day("registered_at")), target, batch_id)
+        ACTIVATIONS.write(changed.withColumn("day", utc_day("registered_at")), target, batch_id)
+
+
+def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    return lookup(rows, users.select("user_name").distinct(), ["user_name"])
+
+
+def _gaining_logins(activations: DataFrame, new_logins: DataFrame) -> DataFrame:
+    """The stored activations that new logins fall into, with those added."""
+    known = activations.select(*SIGNUP, F.col("logins").alias("known"), F.col("first_login_at").alias("known_first"))
+    gained = logins_soon_after(known, new_logins, ACTIVATION_SECONDS).where(F.col("logins") > 0)
+    return gained.withColumns(
+        {"logins": F.col("logins") + F.col("known"), "first_login_at": F.least("first_login_at", "known_first")}
+    )
 
 
 def start_signup_activation(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
