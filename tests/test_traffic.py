@@ -14,8 +14,8 @@ def login(time: str, user: str, **line) -> tuple:
 
 def test_being_online_lasts_half_an_hour_and_a_logout_wins_a_tie(spark, tmp_path):
     feed = [
-        *(login("13 23:30", "lapses at midnight"), login("13 23:40", "stays"), login("13 23:45", "stays")),
-        *(login("13 23:50", "never on"), login("13 23:50", "never on", action="logout")),
+        *(login("13 23:30", "lapses_at_midnight"), login("13 23:40", "stays"), login("13 23:45", "stays")),
+        *(login("13 23:50", "never_on"), login("13 23:50", "never_on", action="logout")),
     ]
     assert rows_of(peak_concurrent_users(spark, write_shop(tmp_path, login_messages=feed))) == [
         (at("13 23:00"), 2, at("13 23:40")),

@@ -109,9 +109,13 @@ def start_host_anomalies(spark: SparkSession, settings: LiveSettings, folder: st
 
 
 def host_anomaly_detection(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Learn the hosts' profiles from an archived feed, then replay it and return every window's score."""
-    folder = run_folder(spark, target, MODEL_NAME)
-    fit_host_profiles(read_feed(spark, source, "host"), folder)
+    """Learn the hosts' profiles from an archived feed, then replay it and return every window's score.
+
+    The newest day is left out of the learning, as today would be in a live run, unless it is the only one.
+    """
+    folder, messages = run_folder(spark, target, MODEL_NAME), read_feed(spark, source, "host")
+    first_day, newest_day = messages.agg(utc_day(F.min("ts")), utc_day(F.max("ts"))).first()
+    fit_host_profiles(messages if first_day == newest_day else messages.where(utc_day("ts") < newest_day), folder)
     return WINDOW_SCORES.read(spark, replay(spark, source, partial(start_host_anomalies, folder=folder))).drop("day")
 
 
