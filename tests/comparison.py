@@ -48,7 +48,7 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
 
 def _plain(value: object) -> object:
     if isinstance(value, dt.datetime) and value.tzinfo:
-        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value.astimezone(dt.UTC).replace(tzinfo=None)
     return value
 
 

@@ -21,7 +21,7 @@ def test_nightly_and_backfill(small_shop, tmp_path):
     assert len(list(tmp_path.glob("day=*/report=*"))) == 9
 
 
-def test_live_compact_and_show(small_shop, tmp_path, capsys):
+def test_live_recount_compact_and_show(small_shop, tmp_path, capsys):
     target = ["--target", str(tmp_path)]
     subscription = [
         "--source",
@@ -34,10 +34,11 @@ def test_live_compact_and_show(small_shop, tmp_path, capsys):
         "registration=signup",
     ]
     main(["live", "registrations", *subscription, *target, "--drain", "--lateness", "48"])
+    main(["recount", "registrations", "--source", small_shop, "--topics", "*", "--day", "2024-03-10", *target])
     main(["compact", *target])
     main(["show", "today_reg", *target])
     printed = capsys.readouterr().out
-    assert "'malformed'" in printed and "|202403" in printed
+    assert "'malformed'" in printed and "restated 2024-03-10 in today_reg" in printed and "|202403" in printed
 
 
 def test_a_batch_result_can_be_stored(spark, small_shop, tmp_path):
@@ -46,7 +47,7 @@ def test_a_batch_result_can_be_stored(spark, small_shop, tmp_path):
     assert_same(spark.read.parquet(output), defined(small_shop, "platform_overlap"))
 
 
-@pytest.mark.parametrize("command", ["nightly", "backfill", "live", "dashboard", "compact", "show", "batch"])
+@pytest.mark.parametrize("command", ["nightly", "backfill", "live", "dashboard", "recount", "compact", "show", "batch"])
 def test_missing_arguments_are_rejected(command):
     with pytest.raises(SystemExit) as stopped:
         main([command])

@@ -109,7 +109,7 @@ def test_with_a_lateness_users_are_remembered_all_day_and_then_forgotten(spark,
     assert rows_of(latest_dau(spark, job.settings.target)) == [(20240313, 3), (20240314, 2)]
 
 
-WINDOWED_JOBS = {
+FORGETFUL_JOBS = {
     **dict.fromkeys(["order_totals", "sales_today", "sales_by_category", "top_products", "trending_products"], "order"),
     **dict.fromkeys(["market_dau", "estimated_dau", "failed_login_alerts", "login_partition_activity"], "login"),
     **dict.fromkeys(["host_monitor", "overload_alerts"], "host"),
@@ -118,12 +118,12 @@ WINDOWED_JOBS = {
 }
 
 
-@pytest.mark.parametrize("name", WINDOWED_JOBS)
+@pytest.mark.parametrize("name", FORGETFUL_JOBS)
 def test_with_a_lateness_state_does_not_grow_with_the_days(spark, concurrently, tmp_path, name):
     def check(name):
         job, feed, sizes = SteppedJob(
             spark, tmp_path / name, name, PRICES, lateness=TEN_MINUTES
-        ), WINDOWED_JOBS[name], []
+        ), FORGETFUL_JOBS[name], []
         for day in ("12", "16"):
             lines = {"order": "o1,p1,1", "registration": signup_line("u1"), "host": cpu_line(95)}
             job.deliver(feed, message(f"{day} 10:00", lines.get(feed, login_line("u1", day=f"2024-03-{day}")), "h1"))

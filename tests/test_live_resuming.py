@@ -6,15 +6,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparison import assert_same, defined
+from tests.comparison import assert_same, defined, rows_of
 from tests.live import draining, forget_last_commit
-from tests.shops import add_rows, messy_tables, write_shop
+from tests.shops import add_rows, login_line, message, messy_tables, write_shop
 from tillwatch.catalog import LIVE_JOBS, LIVE_TABLES
 from tillwatch.streaming.accounts.active_users import latest_dau
 from tillwatch.streaming.compaction import compact_closed_days
 from tillwatch.streaming.feeds import ingest
 from tillwatch.streaming.hosts.monitor import published_means
 from tillwatch.streaming.orders.best_sellers import latest_podiums
+from tillwatch.streaming.recount import recount_closed_day
 from tillwatch.streaming.runner import run
 
 
@@ -84,3 +85,23 @@ def check_interrupted_run(spark, folder: Path, job: str) -> None:
     expected = defined(source, definition)
     assert expected.num_rows > 0
     assert_same(read(spark, settings.target), expected)
+
+
+@pytest.mark.parametrize("job", ["order_totals", "top_products", "dau", "market_dau", "trending_products"])
+def test_recounting_restores_what_a_lateness_dropped(spark, concurrently, tmp_path, job):
+    concurrently(lambda job: check_recount(spark, tmp_path / job, job))
+
+
+def check_recount(spark, folder: Path, job: str) -> None:
+    source = write_shop(folder / "shop", **messy_tables())
+    settings = draining(source, folder, lateness=dt.timedelta(hours=1))
+    run(spark, settings, LIVE_JOBS[job])
+    add_rows(source, "order_messages", [message("10 12:00", "late,p1,1") for _ in range(200)])
+    add_rows(source, "login_messages", [message("10 12:00", login_line("late"))])
+    assert run(spark, settings, LIVE_JOBS[job])["too_late"] > 0
+
+    read, definition = CASES[job]
+    assert rows_of(read(spark, settings.target)) != rows_of(defined(source, definition))
+    for _ in range(2):
+        recount_closed_day(spark, settings, dt.date(2024, 3, 10), LIVE_TABLES.values(), LIVE_JOBS[job])
+        assert_same(read(spark, settings.target), defined(source, definition))

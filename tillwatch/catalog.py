@@ -1,5 +1,6 @@
 """The jobs and live tables that the command line offers, by name."""
 
+from collections.abc import Callable
 from functools import partial
 
 from tillwatch.models import churn, demand, host_anomalies, recommendations, reorders, segments
@@ -27,7 +28,7 @@ from tillwatch.streaming.orders import baskets, totals
 from tillwatch.streaming.orders import best_sellers as live_best_sellers
 
 
-def _by_name(*jobs, prefix: str = "") -> dict:
+def _by_name(*jobs: Callable, prefix: str = "") -> dict[str, Callable]:
     return {job.__name__.removeprefix(prefix): job for job in jobs}
 
 
@@ -168,24 +169,32 @@ REPLAYS = _by_name(
 )
 FINITE_JOBS = {**BATCH_JOBS, **MODELS, **VIEWS, **REPLAYS}
 
-# Each takes a session and live settings, and returns a running query.
-LIVE_JOBS = {
+# Each takes a session and live settings, and returns a running query. A windowed job's rows for a day depend
+# only on the messages of about that day, so they can be recounted.
+WINDOWED_JOBS = {
     **_by_name(
         *dashboard.DASHBOARD_JOBS,
         totals.start_sales_today,
         totals.start_sales_by_category,
-        totals.start_priced_lines,
         live_best_sellers.start_product_sales,
         live_best_sellers.start_trending_products,
-        live_best_sellers.start_notable_products,
-        baskets.start_order_baskets,
         active_users.start_market_dau,
         active_users.start_estimated_dau,
+        sessions.start_failed_login_alerts,
+        prefix="start_",
+    ),
+    **{f"{feed}_partition_activity": partial(delivery.start_partition_activity, feed=feed) for feed in FEEDS},
+}
+LIVE_JOBS = {
+    **WINDOWED_JOBS,
+    **_by_name(
+        totals.start_priced_lines,
+        live_best_sellers.start_notable_products,
+        baskets.start_order_baskets,
         active_users.start_dau_by_log_time,
         active_users.start_late_logins,
         signups.start_signup_activation,
         sessions.start_login_sessions,
-        sessions.start_failed_login_alerts,
         monitor.start_host_status,
         alerts.start_overload_alerts,
         alerts.start_host_silences,
@@ -196,7 +205,6 @@ LIVE_JOBS = {
         ingest.start_host_ingest,
         prefix="start_",
     ),
-    **{f"{feed}_partition_activity": partial(delivery.start_partition_activity, feed=feed) for feed in FEEDS},
     **{f"{feed}_archive": partial(archive.start_archive, feed=feed) for feed in FEEDS},
 }
 

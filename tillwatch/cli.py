@@ -17,6 +17,7 @@ from tillwatch.sinks.search_index import SearchIndex
 from tillwatch.sources.feeds import START_POSITIONS, Subscription
 from tillwatch.streaming.compaction import compact_closed_days
 from tillwatch.streaming.dashboard import run_dashboard_by_wall_clock
+from tillwatch.streaming.recount import recount_closed_day
 from tillwatch.streaming.runner import LiveSettings, run
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -35,6 +36,7 @@ OPTIONS = {
     "--run-date": dict(type=dt.date.fromisoformat, help="today's date in --zone by default"),
     "--zone": dict(default=UTC, help="the time zone in which days turn"),
     "--es-nodes": dict(help="also index the documents in Elasticsearch at these host:port pairs"),
+    "--es-option": dict(type=_pair, action="append", default=[], metavar="NAME=VALUE", help="for its connector"),
     "--topics": dict(required=True, nargs="+", help="a,b or * for one feed; feed=a,b for each of several feeds"),
     "--consumer": dict(required=True, help="the name under which progress is kept"),
     "--start": dict(required=True, choices=START_POSITIONS, help="where a new consumer begins"),
@@ -44,7 +46,8 @@ OPTIONS = {
     "--option": dict(type=_pair, action="append", default=[], metavar="NAME=VALUE", help="for Spark's source"),
     "--rows": dict(type=int, default=20, help="how many rows to print"),
 }
-STREAM_OPTIONS = ("--source", "--topics", "--consumer", "--target", "--warehouse", "--drain", "--option", "--zone")
+INDEX_OPTIONS = ("--es-nodes", "--es-option")
+STREAM_OPTIONS = ("--source", "--topics", "--target", "--warehouse", "--option", "--zone", *INDEX_OPTIONS)
 
 
 def _run_date(arguments: argparse.Namespace) -> dt.date:
@@ -52,7 +55,7 @@ def _run_date(arguments: argparse.Namespace) -> dt.date:
 
 
 def _index(arguments: argparse.Namespace) -> SearchIndex | None:
-    return SearchIndex(arguments.es_nodes) if arguments.es_nodes else None
+    return SearchIndex(arguments.es_nodes, dict(arguments.es_option)) if arguments.es_nodes else None
 
 
 def _live_settings(arguments: argparse.Namespace) -> LiveSettings:
@@ -94,6 +97,13 @@ def dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(dict(run_dashboard_by_wall_clock(spark, _live_settings(arguments))))
 
 
+def recount(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Recount a closed day from an archived feed, to take in the messages that came too late for the live jobs."""
+    jobs = (catalog.WINDOWED_JOBS[name] for name in arguments.jobs)
+    tables = recount_closed_day(spark, _live_settings(arguments), arguments.day, catalog.LIVE_TABLES.values(), *jobs)
+    print(f"restated {arguments.day} in {', '.join(tables)}")
+
+
 def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Compact the closed days of all live tables, and print the folders that can be expired."""
     for folder in compact_closed_days(spark, _run_date(arguments), arguments.target, catalog.LIVE_TABLES.values()):
@@ -140,17 +150,23 @@ def build_parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         return own
 
-    own = add(nightly, "--source", "--target", "--run-date", "--zone", "--es-nodes", jobs=catalog.NIGHTLY_JOBS)
+    own = add(nightly, "--source", "--target", "--run-date", "--zone", *INDEX_OPTIONS, jobs=catalog.NIGHTLY_JOBS)
     own.add_argument("--reports", nargs="+", choices=catalog.NIGHTLY_JOBS, metavar="JOB", help="all by default")
 
-    own = add(backfill, "--source", "--target", "--es-nodes")
+    own = add(backfill, "--source", "--target", *INDEX_OPTIONS)
     own.add_argument("--first", type=dt.date.fromisoformat, help="the earliest day in the tables by default")
     own.add_argument("--last", type=dt.date.fromisoformat, help="the latest day in the tables by default")
 
-    own = add(live, *STREAM_OPTIONS, "--start", "--lateness", "--es-nodes", jobs=catalog.LIVE_JOBS)
+    own = add(live, *STREAM_OPTIONS, "--consumer", "--start", "--drain", "--lateness", jobs=catalog.LIVE_JOBS)
     own.add_argument("jobs", nargs="+", choices=catalog.LIVE_JOBS, metavar="JOB")
 
-    add(dashboard, *STREAM_OPTIONS, "--es-nodes").set_defaults(start="latest", lateness=None)
+    add(dashboard, *STREAM_OPTIONS, "--consumer", "--drain").set_defaults(start="latest", lateness=None)
+
+    own = add(recount, *STREAM_OPTIONS, jobs=catalog.WINDOWED_JOBS)
+    own.add_argument("jobs", nargs="+", choices=catalog.WINDOWED_JOBS, metavar="JOB")
+    own.add_argument("--day", type=dt.date.fromisoformat, required=True, help="a day that has passed the lateness")
+    own.set_defaults(consumer="recount", start="earliest", drain=True, lateness=None)
+
     add(compact, "--target", "--run-date", "--zone")
     add(show, "--target", "--rows").add_argument("table", choices=catalog.LIVE_TABLES)
 

@@ -95,10 +95,12 @@ def parse_host_lines(messages: DataFrame) -> DataFrame:
             for name, gauges in HOST_GAUGES.items()
         )
     )
+    # Nulls sort first. Unlike ``exists``, this test leaves the whole parser in generated code.
+    lacks_a_number = F.isnull(F.get(F.sort_array("numbers"), 0))
     status = (
         F.when(F.isnull("msg_value"), NULL_VALUE)
         .when(F.isnull("kind"), WRONG_LENGTH)
-        .when(F.isnull(F.get(F.sort_array("numbers"), 0)), BAD_NUMBER)
+        .when(lacks_a_number, BAD_NUMBER)
         .otherwise(OK)
     )
     readings = {

@@ -66,7 +66,7 @@ def signup_funnel(spark: SparkSession, source: str, days: int = 14) -> DataFrame
     orders = fulfilled_headers(read_table(spark, source, "order_lines"), read_table(spark, source, "order_headers"))
     in_period = F.datediff("day", "cohort").between(0, days - 1)
 
-    # Every step keys on the user, so the rows are shuffled by user once and then stay where they are.
+    # Logins and orders are both cut down to a user's distinct days before they are joined.
     users = (
         members.join(active_days(read_table(spark, source, "logins")), "user_name", "left")
         .groupBy("user_name", "cohort")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.sinks.folders import Folder
+from tillwatch.sinks.search_index import SearchIndex
 from tillwatch.sinks.tables import no_rows, replace_partitions
 
 DayFilter = Callable[[int], bool]
@@ -53,6 +54,9 @@ class LiveTable:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def exists(self, spark: SparkSession, target: str) -> bool:
+        return (Folder(spark, target) / self.name).exists()
+
     def write(self, rows: DataFrame, target: str, batch_id: int) -> None:
         """Store a batch's new and changed rows. A row with ``withdrawn`` set removes its key instead."""
         marks = [name for name in rows.columns if name == "withdrawn"]
@@ -101,15 +105,29 @@ class LiveTable:
         """
         root = Folder(spark, target) / self.name
         scattered = {day: numbers for day, numbers in self._revisions(root, days).items() if len(numbers) > 1}
-        if not scattered:
-            return []
-        copies = {day: numbers[-1] + 1 for day, numbers in scattered.items()}
-        revision = F.create_map(*(F.lit(number) for pair in copies.items() for number in pair))[F.col("day")]
-        rows = self._current(root, scattered).select(*self.columns, "day", revision.alias("revision"))
-        replace_partitions(rows, root.path, "day", "revision", file_format=self.file_format)
-        for day, number in copies.items():
-            _folder(root, day, number).mark_complete()
-        return list(copies)
+        if scattered:
+            copies = {day: numbers[-1] + 1 for day, numbers in scattered.items()}
+            self._write_copies(self._current(root, scattered), root, copies)
+        return list(scattered)
+
+    def restate(self, rows: DataFrame, target: str, day: int) -> DataFrame:
+        """Put rows in the place of a day that no batch will revise again; returns them with their revision.
+
+        In a table whose rows only accumulate, they are added to the day instead.
+        """
+        spark = rows.sparkSession
+        root = Folder(spark, target) / self.name
+        newest = max((root / f"day={day}").numbers("revision"), default=0)
+        revision = newest + 1 + newest % 2
+        accumulates = not self.key and not self.whole_days
+        kept = self.read(spark, target, lambda key: accumulates and key == day)
+        self._write_copies(kept.unionByName(rows), root, {day: revision})
+        return rows.withColumn("revision", F.lit(revision))
+
+    def mirror(self, revised: DataFrame, index: SearchIndex) -> None:
+        """Index rows that carry their revision, if they are documents. A key's newer row overwrites its older one."""
+        if self.documents:
+            index.put(revised, f"{self.name}-{{day}}", ["day", *(self.key or ["revision"])])
 
     def superseded(self, spark: SparkSession, target: str, days: DayFilter) -> list[str]:
         """The folders that nothing opens any more. Removing them is left to the storage's retention rules.
@@ -126,6 +144,14 @@ class LiveTable:
             if number < needed[0]
         ]
 
+    def _write_copies(self, rows: DataFrame, root: Folder, revisions: dict[int, int]) -> None:
+        """Write whole days under the given odd revisions, and only then mark them complete."""
+        revision = F.create_map(*(F.lit(number) for pair in revisions.items() for number in pair))[F.col("day")]
+        copies = rows.select(*self.columns, "day", revision.alias("revision"))
+        replace_partitions(copies, root.path, "day", "revision", file_format=self.file_format)
+        for day, number in revisions.items():
+            _folder(root, day, number).mark_complete()
+
     def _revisions(self, root: Folder, days: DayFilter, before_batch: int | None = None) -> Revisions:
         needed = {day: self._needed(root, day, before_batch) for day in root.numbers("day") if days(day)}
         return {day: numbers for day, numbers in needed.items() if numbers}

@@ -53,6 +53,7 @@ class LiveSettings:
         it, state is kept for good and every row counts.
     :param zone: the time zone whose clock the day keys and stamps follow.
     :param index: where dashboard documents are mirrored to.
+    :param days: the first and last UTC day of the messages to use, for recounting part of an archive.
     """
 
     subscription: Subscription
@@ -63,6 +64,7 @@ class LiveSettings:
     lateness: dt.timedelta | None = None
     zone: str = UTC
     index: SearchIndex | None = None
+    days: tuple[dt.date, dt.date] | None = None
 
     def __post_init__(self) -> None:
         if not self.target:
@@ -80,6 +82,9 @@ class LiveJob:
 
     def messages(self, feed: str) -> DataFrame:
         messages = message_stream(self.spark, self.settings.subscription, feed, self._progress().path)
+        if self.settings.days:
+            first, last = (dt.datetime.combine(day, dt.time(), dt.UTC) for day in self.settings.days)
+            messages = messages.where((F.col("ts") >= first) & (F.col("ts") < last + dt.timedelta(days=1)))
         # The batch's clock is part of its checkpoint, so a replayed batch gets the same time again.
         return messages.withColumn("ts", F.current_timestamp()) if self.settings.wall_clock else messages
 
@@ -118,9 +123,8 @@ class LiveJob:
 
     def publish(self, table: LiveTable, rows: DataFrame, batch_id: int) -> None:
         table.write(rows, self.settings.target, batch_id)
-        if table.documents and self.settings.index:
-            documents = table.read_batch(self.spark, self.settings.target, batch_id)
-            self.settings.index.put(documents, f"{table.name}-{{day}}", ["day", *(table.key or ["revision"])])
+        if self.settings.index:
+            table.mirror(table.read_batch(self.spark, self.settings.target, batch_id), self.settings.index)
 
     def start_publishing(self, rows: DataFrame, table: LiveTable) -> StreamingQuery:
         """Run the query, storing the rows that each batch changes."""
