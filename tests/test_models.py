@@ -160,7 +160,7 @@ def test_a_history_too_short_to_learn_from_still_gives_finite_scores(spark, conc
     concurrently(check)
 
 
-def test_host_anomalies_are_judged_jointly_per_host_and_despite_past_incidents(spark, tmp_path):
+def test_host_anomalies_are_found_jointly_per_host_and_despite_past_incidents(spark, tmp_path):
     rng = random.Random(6)
 
     def report(host: str, start: str, number: int, cpu: float, traffic: float) -> list[tuple]:

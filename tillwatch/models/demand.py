@@ -5,25 +5,23 @@ A Poisson regression, fitted to how such estimates fared in the history's last w
 shop's growth, for the luck of rare products and for short-lived bursts.
 """
 
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import day_key
-from tillwatch.functions.shop import or_zero, total
+from tillwatch.functions.shop import total
 from tillwatch.models.training import (
-    PRIOR_WEIGHT,
     WEEK,
     aged,
-    as_features,
     fading,
+    fit_regression,
     hold_out_week,
+    predict,
     report_quality,
     run_folder,
 )
-from tillwatch.operators.frames import overall, stack
+from tillwatch.operators.frames import overall
 from tillwatch.operators.ranking import product_sales
-from tillwatch.sinks.scratch import materialize
 from tillwatch.sinks.tables import read_partitions, replace_partitions
 from tillwatch.sources.warehouse import read_table
 
@@ -68,29 +66,14 @@ def fit_demand(history: DataFrame, folder: str) -> None:
     # A day without any sale is a gap in the data, not a lack of demand, so nothing is expected of it.
     volume = sum(volumes[day.age] for day in last_week.select("age").distinct().collect())
     outcomes = last_week.groupBy("product_id").agg(F.sum("sells").alias("label"))
-    examples = products.where(F.lit(volume > 0)).join(outcomes, "product_id", "left").select(
-        as_features(*_features()),
-        F.log(F.col("share") * volume).alias("offset"),
-        or_zero("label").alias("label"),
-        F.lit(1.0).alias("weight"),
-    )
-    prior = history.sparkSession.range(2, numPartitions=1).select(
-        as_features(*(F.lit(0) for _ in _features())),
-        F.lit(0.0).alias("offset"),
-        (F.col("id") * 2).alias("label"),
-        F.lit(PRIOR_WEIGHT).alias("weight"),
-    )
-    regression = GeneralizedLinearRegression(
-        family="poisson", offsetCol="offset", weightCol="weight", regParam=1e-3, tol=1e-4
-    )
-    regression.fit(materialize(stack(examples, prior))).save(f"{folder}/model")
+    examples = products.where(F.lit(volume > 0)).join(outcomes, "product_id", "left").fillna({"label": 0})
+    fit_regression(examples.withColumn("offset", F.log(F.col("share") * volume)), _features(), "poisson", folder)
 
 
 def forecast_week(history: DataFrame, folder: str) -> DataFrame:
     """Each product's ``forecast`` for the seven days after the history; ``age`` 6 is the first and 0 the last."""
     products, volumes = _first_estimates(history)
-    cases = products.select("product_id", as_features(*_features()), F.log("share").alias("offset"))
-    shares = GeneralizedLinearRegressionModel.load(f"{folder}/model").transform(cases)
+    shares = predict(products.withColumn("offset", F.log("share")), _features(), folder)
     days = shares.select("product_id", "prediction", F.posexplode(F.lit(volumes)).alias("age", "volume"))
     return days.select("product_id", "age", (F.col("prediction") * F.col("volume")).alias("forecast"))
 

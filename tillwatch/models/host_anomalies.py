@@ -38,7 +38,7 @@ CHI_SQUARED_LIMITS = (15.137, 18.421, 21.108, 23.513, 25.745)
 # How many interquartile ranges beyond its quartiles a gauge may lie in a window that is learned from.
 FENCE = 2
 
-# A host with fewer complete windows than this is judged by the profile of the whole cluster.
+# A host with fewer complete windows than this is scored by the profile of the whole cluster.
 MIN_WINDOWS = 20
 
 WINDOW_SCORES = LiveTable(

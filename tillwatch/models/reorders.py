@@ -27,8 +27,8 @@ def _pairs(history: DataFrame, next_week: DataFrame) -> DataFrame:
         F.count("*").alias("visits"), F.min("age").alias("idle_days"), F.max("age").alias("tenure")
     )
     products = pairs.groupBy("product_id").agg(F.sum("bought_days").alias("sales"), F.count("*").alias("buyers"))
-    judged = pairs.join(again, PAIR, "left").fillna({"reordered": False})
-    return lookup(lookup(judged, users, ["user_name"]), products, ["product_id"])
+    outcomes = pairs.join(again, PAIR, "left").fillna({"reordered": False})
+    return lookup(lookup(outcomes, users, ["user_name"]), products, ["product_id"])
 
 
 def _features() -> list[Column]:

@@ -12,9 +12,9 @@ from tillwatch.sources.warehouse import read_feed
 
 
 def hourly_traffic_anomalies(spark: SparkSession, source: str, factor: float = 2.0) -> DataFrame:
-    """Judge each hour's order lines and logins against the median of that hour over the week before.
+    """Compare each hour's order lines and logins with the median of that hour over the week before.
 
-    An hour is ``high`` or ``low`` if it is off by more than ``factor``. Hours without traffic are judged too,
+    An hour is ``high`` or ``low`` if it is off by more than ``factor``. Hours without traffic are rated too,
     since an outage shows as nothing at all.
     """
     events = stack(
@@ -36,9 +36,9 @@ def hourly_traffic_anomalies(spark: SparkSession, source: str, factor: float = 2
         .when(F.col("observed") < F.col("expected") / factor, "low")
         .otherwise("normal")
     )
-    judged = with_trailing_median(hours, "observed", same_hour)
+    compared = with_trailing_median(hours, "observed", same_hour)
     hour_start = F.timestamp_seconds(F.col("hour") * HOUR)
-    return judged.select("metric", hour_start.alias("hour_start"), "observed", "expected", verdict.alias("verdict"))
+    return compared.select("metric", hour_start.alias("hour_start"), "observed", "expected", verdict.alias("verdict"))
 
 
 def robot_accounts(spark: SparkSession, source: str, min_hours: int = 20) -> DataFrame:

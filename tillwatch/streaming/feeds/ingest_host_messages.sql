@@ -8,7 +8,7 @@ WITH split AS (
     ] AS n
     FROM host_messages
 ),
-judged AS (
+classified AS (
     SELECT *, CASE len(n) WHEN 9 THEN 'cpu' WHEN 12 THEN 'memory' WHEN 7 THEN 'diskio' WHEN 10 THEN 'netio' END AS kind,
            CASE len(n) WHEN 9 THEN [n[4]] WHEN 10 THEN [n[4], n[6], n[7]] ELSE n[3:5] END AS gauges,
            if(list_count(gauges) = len(gauges), kind, NULL) AS sound_kind
@@ -27,4 +27,4 @@ SELECT topic, partition_id, msg_offset, make_timestamp(epoch_us(ts)) AS ts, msg_
        if(sound_kind = 'netio', gauges[1], NULL) AS rxpck,
        if(sound_kind = 'netio', gauges[2], NULL) AS rxkb,
        if(sound_kind = 'netio', gauges[3], NULL) AS txkb
-FROM judged
+FROM classified

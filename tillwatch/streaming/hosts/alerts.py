@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,36 +72,49 @@ def start_overload_alerts(spark: SparkSession, settings: LiveSettings) -> Stream
     return job.start(windows, partial(keeper.advance, settings.target))
 
 
+def _extents(signs: DataFrame, *by: Column) -> DataFrame:
+    return signs.groupBy("hostname", *by).agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    )
+
+
+def remaining_silences(extents: DataFrame, silences: DataFrame, feed_end: Column) -> DataFrame:
+    """The long gaps between and after the hosts' extents of life, once known silences are cut out of those.
+
+    A silence is filed under the day on which it ends; an open one lasts until ``feed_end``.
+    """
+    edges = stack(
+        extents.select("hostname", interval_edges("first_seen", "last_seen")),
+        silences.where(F.col("back_at").isNotNull()).select("hostname", interval_edges("back_at", "last_seen")),
+    )
+    return (
+        uncovered(edges, ["hostname"])
+        .toDF("hostname", "last_seen", "back_at")
+        .withColumn("until", F.coalesce("back_at", feed_end))
+        .withColumns({"silent_seconds": seconds_between("last_seen", "until"), "day": utc_day("until")})
+        .where(F.col("silent_seconds") > SILENCE_SECONDS)
+    )
+
+
 def advance_silences(target: str, samples: DataFrame, batch_id: int) -> None:
-    """Cut a batch's signs of life out of the known silences, and extend the open ones to the feed's newest sample.
+    """Let a batch's samples shorten, split and close silences, and extend the open ones to the newest sample.
 
     No samples are kept. A host was alive from its first sample to its last except in its stored silences,
     which is all that a later sample has to be compared with.
     """
     spark = samples.sparkSession
-    extent = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     signs = samples.withColumns({"first_seen": F.col("ts"), "last_seen": F.col("ts")})
-    with cached(signs.groupBy("hostname", slot("ts", SILENCE_SECONDS).alias("cell")).agg(*extent)) as alive:
+    with cached(_extents(signs, slot("ts", SILENCE_SECONDS).alias("cell"))) as alive:
         # The list of hosts is restated by every batch, under the day of the feed's newest sample.
         known_day = KNOWN_HOSTS.newest_day(spark, target, before_batch=batch_id)
         known = KNOWN_HOSTS.read(spark, target, lambda day: day == known_day, before_batch=batch_id)
-        hosts = stack(alive, known).groupBy("hostname").agg(*extent)
+        hosts = _extents(stack(alive, known))
         KNOWN_HOSTS.write(hosts.withColumn("day", overall(hosts, utc_day(F.max("last_seen")))), target, batch_id)
         feed_end = overall(KNOWN_HOSTS.read_batch(spark, target, batch_id), F.max("last_seen"))
 
         is_recent = days_from(alive, "first_seen")
         reopened = SILENCES.read(spark, target, lambda day: is_recent(day) or day == known_day, before_batch=batch_id)
-        edges = stack(
-            stack(alive, known).select("hostname", interval_edges("first_seen", "last_seen")),
-            reopened.where(F.col("back_at").isNotNull()).select("hostname", interval_edges("back_at", "last_seen")),
-        )
-        gaps = uncovered(edges, ["hostname"]).toDF("hostname", "last_seen", "back_at")
-        silences = (
-            gaps.withColumn("until", F.coalesce("back_at", feed_end))
-            .withColumns({"silent_seconds": seconds_between("last_seen", "until"), "day": utc_day("until")})
-            .where(F.col("silent_seconds") > SILENCE_SECONDS)
-        )
-        SILENCES.replace(reopened, silences, target, batch_id)
+        SILENCES.replace(reopened, remaining_silences(stack(alive, known), reopened, feed_end), target, batch_id)
 
 
 def start_host_silences(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
