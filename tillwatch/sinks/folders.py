@@ -31,6 +31,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
+    def is_local(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The entries that Spark would read, sorted; none if the folder doesn't exist."""
         if not self.exists():

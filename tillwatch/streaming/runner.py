@@ -35,6 +35,19 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, Spark's default way of renaming checkpoint files starts several processes for each one.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+# Stateful streams switch adaptive execution off, but what a batch does after the state is an ordinary job.
+BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 REPORT_SECONDS = 10
 
 # A query copies the session's settings as it starts, so only one thread at a time may change them for that.
@@ -134,8 +147,7 @@ class LiveJob:
         """Run the query. ``on_batch`` may see a batch again after a stop and must then write the same."""
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
-            # Stateful streams switch adaptive execution off, but what follows the state is an ordinary job.
-            with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            with configured(batch.sparkSession, BATCH_SETTINGS):
                 on_batch(batch, batch_id)
 
         trigger = {"availableNow": True} if self.settings.drain else {"processingTime": f"{self.interval} seconds"}
@@ -161,6 +173,8 @@ class LiveJob:
         settings = dict(STATE_SETTINGS)
         if runs_on_one_machine(self.spark):
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        if self._progress().is_local():
+            settings |= LOCAL_DISK_SETTINGS
         return {name: value for name, value in settings.items() if self.spark.conf.get(name, None) is None}
 
 
