@@ -64,7 +64,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     count = numbered.count()
     if count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    moves = materialize(_moves(numbered, edges, count))
+    # With a node's incoming moves stored together, a step shuffles about one row per node, not one per task and node.
+    moves = materialize(_moves(numbered, edges, count).hint("rebalance", "to"))
     jump = F.when(F.col("to") == HUB, 0.0).otherwise((1 - damping) / count)
 
     scores = moves.where(F.col("origin") == HUB).select(F.col("to").alias("origin"), F.col("chance").alias("score"))
