@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.shop import or_zero
 from tillwatch.operators.graph import page_rank
 from tillwatch.operators.joins import join_in_tiles
-from tillwatch.sinks.scratch import materialize
+from tillwatch.sinks.scratch import distilled, materialize
 from tillwatch.sources.warehouse import read_table
 
 
@@ -24,7 +24,8 @@ def product_centrality(spark: SparkSession, source: str, damping: float = 0.85,
     lines = read_table(spark, source, "order_lines")
     picks = materialize(lines.select("order_id", "cart_position", "product_id").dropna().distinct())
     steps = materialize(cart_steps(picks))
-    scores = page_rank(picks.select(F.col("product_id").alias("node")).distinct(), steps, damping, tolerance)
+    products = picks.select(F.col("product_id").alias("node")).distinct()
+    scores = distilled(lambda: page_rank(products, steps, damping, tolerance))
     sources = steps.groupBy(F.col("target").alias("node")).count()
     return scores.join(sources, "node", "left").select(
         F.col("node").alias("product_id"), or_zero("count").alias("sources"), "score"

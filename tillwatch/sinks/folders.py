@@ -1,5 +1,7 @@
 """Listing and marking folders on whatever file system the session's Hadoop configuration reaches."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -38,7 +40,13 @@ class Folder:
         """The entries that Spark would read, sorted; none if the folder doesn't exist."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        if not paths:
+            return []
+        # One string, "{path,path,...}", crosses from the JVM instead of several calls per entry.
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def numbers(self, column: str) -> list[int]:
@@ -55,9 +63,23 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
-    def create_for_this_run(self) -> None:
-        """Make a new folder that goes away when the application ends. An existing folder is refused."""
+    def create_for_this_run(self) -> Callable[[], None]:
+        """Make a new folder that goes away when the application ends, or when the returned function is called.
+
+        An existing folder is refused.
+        """
+        self._create_new()
+        self._files.deleteOnExit(self._location)
+        return lambda: self._files.delete(self._location, True)
+
+    @contextmanager
+    def made_until_done(self) -> Iterator[None]:
+        """Make a new folder for a block, and remove it once that has succeeded. An existing folder is refused."""
+        self._create_new()
+        yield
+        self._files.delete(self._location, True)
+
+    def _create_new(self) -> None:
         if self.exists():
             raise FileExistsError(self.path)
         self.create()
-        self._files.deleteOnExit(self._location)

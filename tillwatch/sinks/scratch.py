@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.session import runs_on_one_machine
 from tillwatch.sinks.folders import Folder
 
+# Inside :func:`distilled`, how to remove each working table that has been made so far.
+_made: ContextVar[list[Callable[[], None]]] = ContextVar("made")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-machine session may do without the setting."""
@@ -34,6 +39,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = Folder(spark, new_target(spark, "working"))
-    folder.create_for_this_run()
+    _made.get([]).append(folder.create_for_this_run())
     rows.write.parquet(folder.path, "append")
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def distilled(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a function builds, and remove the working tables that it made on the way."""
+    removals = []
+    outer = _made.set(removals)
+    try:
+        rows = build()
+    finally:
+        _made.reset(outer)
+    result = materialize(rows)
+    for remove in removals:
+        remove()
+    return result
