@@ -124,6 +124,26 @@ def test_groups_holding_every_item_are_never_paired(spark):
     assert rows_of(overlap.overlapping_pairs(members, 3)) == [(7, 8, 3, 3, 3)]
 
 
+@pytest.mark.parametrize(("min_similarity", "best"), [("0", None), ("0.4", None), ("0", 2)])
+def test_pairs_that_share_only_giant_groups_are_exact(spark, min_similarity, best):
+    rng, similarity = random.Random(8), Fraction(min_similarity)
+    members = [(group, item) for group in range(5) for item in range(60) if rng.random() < 0.8]
+    members += [(group, item) for group in range(5, 45) for item in rng.sample(range(60), rng.randrange(2, 8))]
+    groups = [{group for group, member in members if member == item} for item in range(60)]
+    expected = [
+        (a, b, len(groups[a]), len(groups[b]), shared)
+        for a, b in itertools.combinations(range(60), 2)
+        if (shared := len(groups[a] & groups[b])) >= max(3, similarity * len(groups[a] | groups[b]))
+    ]
+    found = rows_of(overlap.overlapping_pairs(frame(spark, "group item", members), 3, similarity, tile=4, best=best))
+
+    def partners(pairs: list[tuple], item: int) -> list[tuple]:
+        return sorted((-shared, a + b - item) for a, b, *_, shared in pairs if item in (a, b))[:best]
+
+    assert set(found) <= set(expected) and (len(found) < len(expected) / 2) == bool(best)
+    assert all(partners(found, item) == partners(expected, item) for item in range(60))
+
+
 def test_connected_components_follow_long_chains(spark):
     rng = random.Random(4)
     nodes = rng.sample(range(1000), 300)

@@ -9,8 +9,11 @@ import pytest
 
 from tests.comparison import defined, query, rows_of
 from tests.shops import write_shop
-from tillwatch.plans.products.affinity import frequent_baskets
+from tillwatch.models.recommendations import product_recommendations
+from tillwatch.operators import itemsets
+from tillwatch.plans.products.affinity import frequent_baskets, products_bought_together
 from tillwatch.plans.products.centrality import product_centrality
+from tillwatch.sinks.scratch import materialize
 
 
 def frequent_sets(holders: dict[str, set], threshold: int) -> dict[tuple, int]:
@@ -43,6 +46,11 @@ def test_frequent_baskets(spark, request, shop, min_baskets, min_share):
     )
 
 
+def test_long_baskets_give_the_same_sets_by_joins(spark, messy_shop):
+    baskets = spark.createDataFrame(defined(messy_shop, "basket_contents")).toDF("group", "item")
+    assert rows_of(itemsets.frequent_sets(baskets, 4, short_tail=2)) == rows_of(itemsets.frequent_sets(baskets, 4))
+
+
 def test_a_basket_with_the_whole_catalogue_counts_towards_every_set(spark, tmp_path):
     pairs = [(f"a{n}", f"b{n}") for n in range(1500)]
     lines = [(f"{pair}-{copy}", product, 1, None) for pair in pairs for copy in range(9) for product in pair]
@@ -51,6 +59,24 @@ def test_a_basket_with_the_whole_catalogue_counts_towards_every_set(spark, tmp_p
     assert rows_of(found.select("product_ids", "baskets")) == sorted((list(pair), 10) for pair in pairs)
 
 
+def test_five_buyers_of_fifty_thousand_products_are_never_paired_in_full(spark, tmp_path):
+    # Pairing them would take six billion rows.
+    baskets = {f"robot{n}": range(50_000) for n in range(5)} | {"small": [70, 80]}
+    source = write_shop(
+        tmp_path,
+        order_lines=[(name, f"{n:05}", 1, "20240301") for name, basket in baskets.items() for n in basket]
+        + [("later", "00000", 1, "20240313")],
+        order_headers=[(name, name, "pc", "20240301") for name in baskets] + [("later", "small", "pc", "20240313")],
+    )
+    partners = materialize(products_bought_together(spark, source))
+    assert partners.count() == 250_000
+    assert rows_of(partners.where("product_id = '00070'").select("rank", "partner_id", "shared_orders")) == [
+        (1, "00080", 6),
+        *((n + 2, f"{n:05}", 5) for n in range(4)),
+    ]
+    assert product_recommendations(spark, source).count() == 10
+
+
 @pytest.mark.parametrize("shop", ["small_shop", "messy_shop"])
 def test_product_centrality(spark, request, shop):
     source, carts = request.getfixturevalue(shop), defaultdict(set)

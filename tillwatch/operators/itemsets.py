@@ -13,8 +13,11 @@ from tillwatch.operators.joins import lookup
 from tillwatch.operators.overlap import overlapping_pairs, paired_items
 from tillwatch.sinks.scratch import materialize
 
+# A tail up to this length is cut into all its suffixes, which takes the square of it.
+SHORT_TAIL = 256
 
-def frequent_sets(members: DataFrame, threshold: int) -> DataFrame:
+
+def frequent_sets(members: DataFrame, threshold: int, short_tail: int = SHORT_TAIL) -> DataFrame:
     """Every sorted set of two or more ``items`` that at least ``threshold`` groups hold, and that ``count``.
 
     ``members`` holds distinct ``group`` and ``item`` rows and is read several times. Groups are gathered only
@@ -23,23 +26,35 @@ def frequent_sets(members: DataFrame, threshold: int) -> DataFrame:
     pairs = materialize(overlapping_pairs(members, threshold))
     groups = lookup(members, paired_items(pairs).distinct(), ["item"]).groupBy("group")
     tails = groups.agg(F.sort_array(F.collect_list("item")).alias("tail"))
-    projections = _extended(tails.select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("weight")))
+    whole = tails.select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("weight"))
+    projections = _extended(materialize(whole), pairs, short_tail)
 
     levels = [pairs.select(F.array("item_a").alias("prefix"), "item_b", "shared").toDF("prefix", "item", "count")]
     while not levels[-1].isEmpty():
         extensions = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
         pruned = lookup(projections, extensions, ["prefix"]).withColumn("tail", F.array_intersect("tail", "frequent"))
-        projections = materialize(_extended(pruned))
+        merged = pruned.where(F.size("tail") > 1).groupBy("prefix", "tail").agg(F.sum("weight").alias("weight"))
+        projections = _extended(materialize(merged), pairs, short_tail)
         counts = projections.select("prefix", F.explode("tail").alias("item"), "weight").groupBy("prefix", "item")
         levels.append(materialize(counts.agg(F.sum("weight").alias("count")).where(F.col("count") >= threshold)))
     return stack(*levels).select(F.array_append("prefix", F.col("item")).alias("items"), "count")
 
 
-def _extended(projections: DataFrame) -> DataFrame:
-    """Merge equal projections, then move each item of a tail but the last into the prefix, keeping those after it."""
-    merged = projections.where(F.size("tail") > 1).groupBy("prefix", "tail").agg(F.sum("weight").alias("weight"))
-    return merged.select("*", F.posexplode(F.slice("tail", 1, F.size("tail") - 1)).alias("place", "item")).select(
-        F.array_append("prefix", F.col("item")).alias("prefix"),
-        F.slice("tail", F.col("place") + 2, F.size("tail")).alias("tail"),
-        "weight",
-    )
+def _extended(projections: DataFrame, pairs: DataFrame, short_tail: int) -> DataFrame:
+    """Move each item of a tail but the last into the prefix, keeping those after it.
+
+    In a long tail an item keeps only its partners in frequent ``pairs``. They are found by joins, so that work is
+    spread over tasks and follows the size of the result.
+    """
+    short = projections.where(F.size("tail").between(2, short_tail))
+    moved = short.select("*", F.posexplode(F.slice("tail", 1, F.size("tail") - 1)).alias("place", "item"))
+    moved = moved.withColumn("tail", F.slice("tail", F.col("place") + 2, F.size("tail")))
+
+    long = projections.where(F.size("tail") > short_tail)
+    if not long.isEmpty():
+        numbered = long.withColumn("projection", F.monotonically_increasing_id())
+        items = materialize(numbered.select("projection", "prefix", "weight", F.explode("tail").alias("item")))
+        present = items.select("projection", F.col("item").alias("item_b"))
+        partners = items.join(pairs.withColumnRenamed("item_a", "item"), "item").join(present, present.columns, "semi")
+        moved = stack(moved, partners.groupBy(items.columns).agg(F.sort_array(F.collect_list("item_b")).alias("tail")))
+    return moved.select(F.array_append("prefix", F.col("item")).alias("prefix"), "tail", "weight")

@@ -25,7 +25,7 @@ def _baskets(spark: SparkSession, source: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, source: str, n: int = 5, min_orders: int = 3) -> DataFrame:
     """For every product, the ``n`` products most often in the same order, with confidence and lift."""
     baskets = _baskets(spark, source)
-    partners = in_both_directions(overlapping_pairs(baskets, min_orders))
+    partners = in_both_directions(overlapping_pairs(baskets, min_orders, best=n))
     confidence = F.col("shared") / F.col("support")
     partner_share = F.col("partner_support") / overall(baskets, F.count_distinct("group"))
     return top_rows(partners, ["item"], [F.desc("shared"), "partner"], n).select(
