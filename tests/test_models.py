@@ -189,3 +189,21 @@ def test_host_anomalies_are_found_jointly_per_host_and_despite_past_incidents(sp
     scores = job.rows("host_window_scores", "anomalous", "hostname", "window_start")
     assert len(scores) == 403
     assert [row[1:] for row in scores if row[0]] == [("batch", at("13 13:00")), ("web", at("13 12:00"))]
+
+
+def test_every_window_is_scored_despite_junk_missing_kinds_and_short_histories(spark, tmp_path):
+    rng, start = random.Random(7), at("13 08:00")
+    loads = {number: (rng.gauss(30, 3), rng.gauss(50, 1)) for number in range(600)}
+    incidents = {100: (95, 50), 101: (96, 50), 300: (30, 97), 400: (-30, 50), 500: (1e300, 50)}
+    feed = [
+        message(start + dt.timedelta(seconds=5 * number), line, "h1")
+        for number, (cpu, memory) in (loads | incidents).items()
+        for line in (cpu_line(cpu), memory_line(memory), disk_line(5))[: 3 - number % 2]
+    ]
+    feed += [message("12 08:00", "junk from the day before", "h1"), message("13 09:00", disk_line(5), "seen once")]
+    scores = MODELS["host_anomaly_detection"](spark, write_shop(tmp_path, host_messages=feed))
+    assert scores.where("score < 'Infinity'").count() == 601
+    flagged = dict(rows_of(scores.where("anomalous").select("window_start", "main_gauge")))
+    causes = [flagged.pop(start + dt.timedelta(seconds=5 * number)) for number in incidents]
+    assert causes == ["cpuPercent", "cpuPercent", "memoryPercent", "cpuPercent", "cpuPercent"]
+    assert len(flagged) < 0.01 * len(loads)

@@ -2,9 +2,12 @@
 
 A host's profile is the mean and covariance of its load. A window's score is its Mahalanobis distance from
 that, so a combination such as a busy CPU on a quiet network stands out even if each gauge looks ordinary.
+Each gauge is learned from the windows that have it, and the less a host has shown of it, the more its profile
+leans on the whole cluster's.
 """
 
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -32,14 +35,15 @@ LOAD = (*PERCENTAGES, *RATES)
 # The variation that is always taken as normal: a percentage point, or a tenth of a rate.
 NOISE = (1.0, 1.0, 0.1, 0.1, 0.1)
 
-# The 99.99% quantiles of the chi-squared distribution with 1 to 5 degrees of freedom.
-CHI_SQUARED_LIMITS = (15.137, 18.421, 21.108, 23.513, 25.745)
+# The 99.9% quantiles of the chi-squared distribution with 1 to 5 degrees of freedom. Distances are measured in
+# these, so that a score of 1 means the same however many gauges a window has.
+CHI_SQUARED_UNITS = (10.828, 13.816, 16.266, 18.467, 20.515)
 
-# How many interquartile ranges beyond its quartiles a gauge may lie in a window that is learned from.
+# How many interquartile ranges beyond its quartiles a gauge may lie in a window that counts as ordinary.
 FENCE = 2
 
-# A host with fewer complete windows than this is scored by the profile of the whole cluster.
-MIN_WINDOWS = 20
+# The share of the ordinary training windows that the limit lets pass. It is never set below a score of 1.
+PASSING_SHARE = 0.998
 
 WINDOW_SCORES = LiveTable(
     "host_window_scores",
@@ -49,50 +53,43 @@ WINDOW_SCORES = LiveTable(
 
 
 def window_loads(bucketed_samples: DataFrame) -> DataFrame:
-    """Each named host's ``load`` per window, with null for an unreported gauge. Rates are on a log scale."""
-    percentages = (
-        F.avg(F.when(F.col(name) < 0, 0).when(F.col(name) > 100, 100).otherwise(F.col(name))) for name in PERCENTAGES
-    )
-    rates = (F.log1p(F.avg(F.abs(name))) for name in RATES)
+    """Each named host's ``load`` per window, with null for an unreported gauge.
+
+    Rates are on a logarithmic scale that keeps their sign, so an impossible reading stays impossible.
+    """
     named = bucketed_samples.where(F.col("hostname").isNotNull())
-    loads = named.groupBy("window", "hostname").agg(F.array(*percentages, *rates).alias("load"))
+    gauges = F.array(*map(F.avg, PERCENTAGES), *(F.avg(F.signum(name) * F.log1p(F.abs(name))) for name in RATES))
+    loads = named.groupBy("window", "hostname").agg(gauges.alias("load"))
     return loads.select("hostname", F.col("window.start").alias("window_start"), "load")
 
 
 def fit_host_profiles(messages: DataFrame, folder: str) -> None:
-    """Save each host's profile, learned from its ordinary windows.
+    """Save each host's profile, learned from its ordinary windows, and the limit that nearly all of those keep.
 
-    Past incidents would widen a profile until they looked normal. A window therefore counts only if every
-    gauge lies within fences around the host's quartiles, which incidents hardly move.
+    Past incidents would widen a profile until they looked normal. A window therefore counts only if every gauge
+    that it has lies within fences around the host's quartiles, which incidents hardly move.
     """
-    loads = window_loads(time_buckets(well_formed(parse_host_lines(messages)), HOST_INTERVAL))
-    complete = materialize(loads.where(F.forall("load", lambda gauge: gauge < float("inf"))))
+    loads = materialize(window_loads(time_buckets(well_formed(parse_host_lines(messages)), HOST_INTERVAL)))
     quartiles = F.array(*(F.percentile_approx(F.col("load")[place], [0.25, 0.75]) for place in range(len(LOAD))))
-    fenced = lookup(complete, complete.groupBy("hostname").agg(quartiles.alias("quartiles")), ["hostname"])
+    ordinary = lookup(loads, loads.groupBy("hostname").agg(quartiles.alias("quartiles")), ["hostname"])
     for place, noise in enumerate(NOISE):
-        low, high = (F.col("quartiles")[place][end] for end in (0, 1))
+        gauge, (low, high) = F.col("load")[place], (F.col("quartiles")[place][end] for end in (0, 1))
         reach = FENCE * (high - low + noise)
-        fenced = fenced.where(F.col("load")[place].between(low - reach, high + reach))
-    _profiles(fenced).write.parquet(f"{folder}/model")
+        ordinary = ordinary.where(gauge.isNull() | gauge.between(low - reach, high + reach))
 
+    profiles = materialize(_profiles(ordinary))
+    limit = F.greatest(F.percentile_approx("score", PASSING_SHARE), F.lit(1.0))
+    limit = _scored(ordinary, profiles).agg(limit).first()[0]
+    profiles.withColumn("limit", F.lit(limit)).write.parquet(f"{folder}/model")
 
-def score_windows(loads: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add each window's ``score``, whether it is ``anomalous``, and the ``main_gauge`` that is furthest off."""
-    cluster = overall(profiles.where(F.isnull("hostname")), F.first("profile"))
-    profiled = loads.join(profiles, "hostname", "left").withColumn("profile", F.coalesce("profile", cluster))
-    deviations = profiled.withColumn("deviation", F.zip_with("load", "profile.mean", lambda seen, mean: seen - mean))
 
-    def in_deviations(place: int) -> Column:
-        return F.abs(F.col("deviation")[place]) / F.sqrt(F.col("profile.covariance")[place * (len(LOAD) + 1)])
+def score_windows(loads: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add to every window its ``score``, whether it is ``anomalous``, and the ``main_gauge`` that is furthest off.
 
-    furthest = F.greatest(
-        *(F.struct(in_deviations(n).alias("off"), F.lit(name).alias("gauge")) for n, name in enumerate(LOAD))
-    )
-    limit = F.get(F.lit(list(CHI_SQUARED_LIMITS)), F.size(F.array_compact("load")) - 1)
-    distance = _mahalanobis("deviation", "profile.covariance")
-    return deviations.where(F.col("profile").isNotNull()).withColumn("score", distance).select(
-        *loads.columns, "score", (F.pow("score", 2) > limit).alias("anomalous"), furthest["gauge"].alias("main_gauge")
-    )
+    A gauge that no host had in training can't be judged; a window with only such gauges scores 0.
+    """
+    limit = F.coalesce(overall(profiles, F.max("limit")), F.lit(1.0))
+    return _scored(loads, profiles).withColumn("anomalous", F.col("score") > limit)
 
 
 def start_host_anomalies(spark: SparkSession, settings: LiveSettings, folder: str | None = None) -> StreamingQuery:
@@ -109,42 +106,46 @@ def start_host_anomalies(spark: SparkSession, settings: LiveSettings, folder: st
 
 
 def host_anomaly_detection(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Learn the hosts' profiles from an archived feed, then replay it and return every window's score.
-
-    The newest day is left out of the learning, as today would be in a live run, unless it is the only one.
-    """
-    folder, messages = run_folder(spark, target, MODEL_NAME), read_feed(spark, source, "host")
-    first_day, newest_day = messages.agg(utc_day(F.min("ts")), utc_day(F.max("ts"))).first()
-    fit_host_profiles(messages if first_day == newest_day else messages.where(utc_day("ts") < newest_day), folder)
+    """Learn the hosts' profiles from a whole archived feed, then replay it and score every window of a named host."""
+    folder = run_folder(spark, target, MODEL_NAME)
+    fit_host_profiles(read_feed(spark, source, "host"), folder)
     return WINDOW_SCORES.read(spark, replay(spark, source, partial(start_host_anomalies, folder=folder))).drop("day")
 
 
-def _profiles(complete_loads: DataFrame) -> DataFrame:
-    """The ``profile`` of each host with enough windows, and that of the whole cluster under a null hostname."""
+def _profiles(loads: DataFrame) -> DataFrame:
+    """Each host's ``profile``, and the cluster's under a null hostname: counts, means and covariances in a row."""
     gauges = [F.col("load")[place] for place in range(len(LOAD))]
-    covariance = (
-        F.covar_pop(first, second) + (NOISE[row] ** 2 if row == column else 0.0)
-        for row, first in enumerate(gauges)
-        for column, second in enumerate(gauges)
-    )
-    profile = F.struct(F.array(*map(F.avg, gauges)).alias("mean"), F.array(*covariance).alias("covariance"))
-    profiles = complete_loads.rollup("hostname").agg(profile.alias("profile"), F.count("*").alias("windows"))
-    return profiles.where(F.isnull("hostname") | (F.col("windows") >= MIN_WINDOWS))
-
-
-def _mahalanobis(deviation_column: str, covariance_column: str) -> Column:
-    """The distance over the reported gauges; an unreported one gets no deviation and no correlations."""
-    size = len(LOAD)
-
-    # Nested, so that it is shipped by value and the executors need not have this package.
-    @F.pandas_udf("double")
-    def distances(deviations: pd.Series, covariances: pd.Series) -> pd.Series:
-        deviation = np.array(deviations.tolist(), dtype=float).reshape(-1, size)
-        reported = ~np.isnan(deviation)
-        deviation = np.nan_to_num(deviation, posinf=1e6, neginf=-1e6)
-        covariance = np.array(covariances.tolist(), dtype=float).reshape(-1, size, size)
-        covariance = np.where(reported[:, :, None] & reported[:, None, :], covariance, np.eye(size))
-        whitened = np.linalg.solve(np.linalg.cholesky(covariance), deviation[:, :, None])
-        return pd.Series(np.linalg.norm(whitened, axis=(1, 2)))
-
-    return distances(deviation_column, covariance_column)
+    moments = *map(F.count, gauges), *map(F.avg, gauges), *(F.covar_pop(*pair) for pair in product(gauges, repeat=2))
+    return loads.rollup("hostname").agg(F.array(*moments).alias("profile"))
+
+
+def _scored(loads: DataFrame, profiles: DataFrame) -> DataFrame:
+    size, names, noise, units = len(LOAD), np.array(LOAD, object), np.array(NOISE), np.array((1, *CHI_SQUARED_UNITS))
+
+    # Nested, so that they are shipped by value and the executors need not have this package.
+    def moments(stored: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        numbers = np.array([np.zeros(size * (size + 2)) if row is None else row for row in stored], float)
+        counts, means, covariances = np.split(np.nan_to_num(numbers).clip(-1e100, 1e100), [size, 2 * size], axis=1)
+        return counts, means, covariances.reshape(-1, size, size)
+
+    @F.pandas_udf("score double, main_gauge string")
+    def judge(loads: pd.Series, own: pd.Series, cluster: pd.Series) -> pd.DataFrame:
+        (counts, own_mean, own_covariance), (known, mean, covariance) = moments(own), moments(cluster)
+        # The cluster's profile weighs as much as one window of the host's own.
+        trust = counts / (counts + 1)
+        mean = trust * own_mean + (1 - trust) * mean
+        own_share, cluster_share = (np.sqrt(share[:, :, None] * share[:, None, :]) for share in (trust, 1 - trust))
+        covariance = (own_share * own_covariance + cluster_share * covariance) / np.outer(noise, noise)
+
+        load = np.array(loads.tolist(), float)
+        judged = ~np.isnan(load) & (known > 0)
+        deviation = np.where(judged, load.clip(-1e100, 1e100) - mean, 0) / noise
+        spreads, axes = np.linalg.eigh(covariance * judged[:, :, None] * judged[:, None, :])
+        squared = (np.einsum("wg,wga->wa", deviation, axes) ** 2 / (spreads.clip(0) + 1)).sum(axis=1)
+        off = np.where(judged, deviation**2 / (np.einsum("wgg->wg", covariance) + 1), -1)
+        main_gauge = np.where(judged.any(axis=1), names[off.argmax(axis=1)], None)
+        return pd.DataFrame({"score": np.sqrt(squared / units[judged.sum(axis=1)]), "main_gauge": main_gauge})
+
+    cluster = overall(profiles.where(F.isnull("hostname")), F.first("profile"))
+    profiled = loads.join(profiles, "hostname", "left").withColumn("cluster", cluster)
+    return profiled.withColumn("verdict", judge("load", "profile", "cluster")).select(*loads.columns, "verdict.*")
