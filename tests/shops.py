@@ -165,11 +165,16 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "host_messages": feed(
             900, host_instant, host_value, lambda: usually(["h1", "h1", "h2"], None, "H1", "", "h3", "h4")
         ),
+        "inbox_messages": [
+            (*sent, usually(["order", "login"], "host", "ORDER"), host_instant())
+            for sent in feed(40, near_midnight, order_value)
+        ],
         "topic_partitions": [
             ("a", 0, "login"),
             ("a", 1, "login"),
             ("a", 2, "login"),
             ("b", 0, "login"),
             ("b", 1, "order"),
+            ("c", 0, "registration"),
         ],
     }

@@ -1,7 +1,9 @@
 """The command line."""
 
+import datetime as dt
 import importlib
 import pkgutil
+import re
 
 import pytest
 
@@ -34,11 +36,12 @@ def test_live_recount_compact_and_show(small_shop, tmp_path, capsys):
         "registration=signup",
     ]
     main(["live", "registrations", *subscription, *target, "--drain", "--lateness", "48"])
-    main(["recount", "registrations", "--source", small_shop, "--topics", "*", "--day", "2024-03-10", *target])
+    days = ["--first", "2024-03-10", "--run-date", "2024-03-12"]
+    main(["recount", "--jobs", "registrations", "--source", small_shop, "--topics", "*", *days, *target])
     main(["compact", *target])
     main(["show", "today_reg", *target])
     printed = capsys.readouterr().out
-    assert "'malformed'" in printed and "restated 2024-03-10 in today_reg" in printed and "|202403" in printed
+    assert "'malformed'" in printed and "up to 2024-03-11 in today_reg" in printed and "|202403" in printed
 
 
 def test_a_batch_result_can_be_stored(spark, small_shop, tmp_path):
@@ -47,6 +50,20 @@ def test_a_batch_result_can_be_stored(spark, small_shop, tmp_path):
     assert_same(spark.read.parquet(output), defined(small_shop, "platform_overlap"))
 
 
+def test_a_batch_job_goes_by_the_clock_or_by_the_given_dates(spark, small_shop, tmp_path, capsys):
+    main(["batch", "yesterday_registrations", "--source", small_shop, "--run-date", "2024-03-02"])
+    main(["batch", "yesterday_registrations", "--source", small_shop])
+    given, by_clock = map(dt.date.fromisoformat, re.findall(r"\|(\d{8})\|", capsys.readouterr().out))
+    assert given == dt.date(2024, 3, 1) and (dt.datetime.now(dt.UTC).date() - by_clock).days in (1, 2)
+
+    days = ["--first", "2024-03-11", "--last", "2024-03-13", "--target", str(tmp_path)]
+    main(["batch", "user_activity_upsert", "--source", small_shop, *days, "--output", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).agg({"first_active_day": "min"}).first()[0] == 20240311
+    assert len(list(tmp_path.glob("user_profiles/versions/*"))) == 1
+    with pytest.raises(SystemExit, match="takes no --first"):
+        main(["batch", "platform_overlap", "--source", small_shop, *days])
+
+
 @pytest.mark.parametrize("command", ["nightly", "backfill", "live", "dashboard", "recount", "compact", "show", "batch"])
 def test_missing_arguments_are_rejected(command):
     with pytest.raises(SystemExit) as stopped:

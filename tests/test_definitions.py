@@ -15,7 +15,13 @@ WITH_DEFINITION = {path.stem for path in Path(tillwatch.__file__).parent.rglob("
 @pytest.mark.parametrize("name", [name for name in FINITE_JOBS if name in WITH_DEFINITION])
 def test_job_matches_its_definition(spark, concurrently, small_shop, messy_shop, empty_shop, name, shop):
     sources = {"small": small_shop, "messy": messy_shop, "empty": empty_shop}
-    concurrently(lambda name, shop: assert_same(FINITE_JOBS[name](spark, sources[shop]), defined(sources[shop], name)))
+
+    def check(name, shop):
+        expected = defined(sources[shop], name)
+        assert expected.num_rows > 0 or shop != "messy"
+        assert_same(FINITE_JOBS[name](spark, sources[shop]), expected)
+
+    concurrently(check)
 
 
 @pytest.mark.parametrize("name", [name for name in FINITE_JOBS if name not in WITH_DEFINITION])

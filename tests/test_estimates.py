@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import defined, rows_of
+from tests.comparison import assert_same, defined, rows_of
 from tests.live import SteppedJob, forget_last_commit
 from tests.shops import message
 from tillwatch.functions.shop import user_sketch
+from tillwatch.plans.hosts.leaks import host_memory_leaks
 from tillwatch.plans.hosts.statistics import approx_host_percentiles
 from tillwatch.plans.users.sketches import approx_period_active_users
 from tillwatch.streaming.accounts.active_users import approx_live_dau
@@ -68,3 +69,8 @@ def test_notable_products_are_found_with_few_counters(spark, tmp_path):
         assert day_sells == truth.total()
         assert 0 <= truth[product] - sells <= day_sells / 1000
     assert len(job.rows("sales_counters")) < len(truth) / 100
+
+
+@pytest.mark.parametrize("slopes_at_once", [4, 200])
+def test_bracketing_the_median_slope_leaves_it_exact(spark, medium_shop, slopes_at_once):
+    assert_same(host_memory_leaks(spark, medium_shop, slopes_at_once), defined(medium_shop, "host_memory_leaks"))

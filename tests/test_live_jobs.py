@@ -5,19 +5,23 @@ import json
 import time
 from dataclasses import replace
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_same, defined, rows_of
-from tests.live import SteppedJob, draining
+from tests.live import SteppedJob, draining, forget_last_commit
 from tests.shops import add_rows, at, cpu_line, login_line, message, signup_line, write_shop
-from tillwatch.catalog import LIVE_JOBS
+from tillwatch.catalog import LIVE_JOBS, LIVE_TABLES
+from tillwatch.operators.joins import join_static
+from tillwatch.plans.views.events import delivery_history
 from tillwatch.sources.feeds import Subscription
 from tillwatch.streaming.accounts.active_users import latest_dau, live_dau
 from tillwatch.streaming.dashboard import dashboard_documents, run_dashboard_by_wall_clock
+from tillwatch.streaming.feeds.outages import feed_outages
 from tillwatch.streaming.orders.best_sellers import latest_podiums
-from tillwatch.streaming.orders.totals import ORDER_TOTALS, start_order_totals
+from tillwatch.streaming.orders.totals import ORDER_TOTALS, live_order_totals, live_sales_today, start_order_totals
 from tillwatch.streaming.runner import replay, run
 
 PRICES = {
@@ -82,6 +86,98 @@ def test_a_running_job_keeps_the_prices_that_it_started_with(spark, tmp_path, mo
     assert rows_of(ORDER_TOTALS.read(spark, settings.target).select("money_sum")) == [(10,)]
 
 
+def test_a_resumed_job_keeps_its_prices_until_asked_to_refresh_them(spark, tmp_path):
+    job = SteppedJob(spark, tmp_path, "order_totals", PRICES)
+    job.deliver("order", *orders("13 10:00", "o1,p1,1"))
+    add_rows(job.source, "products", [("p1", None, None, Decimal(89))])
+    forget_last_commit(job.settings, "order_totals")
+    refreshing = replace(job.settings, refresh_prices=True)
+    with pytest.raises(ValueError, match="must first replay"):
+        start_order_totals(spark, refreshing)
+    job.deliver("order", *orders("13 10:01", "o2,p1,1"))
+    job.deliver("order")
+    job.settings = refreshing
+    job.deliver("order", *orders("13 10:02", "o3,p1,1"))
+    assert [money for _, money in job.rows("today_order_count", "time", "money_sum")] == [10, 10, 99]
+
+
+@pytest.mark.parametrize("job", [live_order_totals, live_sales_today])
+def test_a_price_list_too_large_to_broadcast_gives_the_same_figures(spark, messy_shop, monkeypatch, job):
+    monkeypatch.setattr("tillwatch.streaming.runner.join_static", partial(join_static, broadcast_bytes=0))
+    assert_same(job(spark, messy_shop), defined(messy_shop, job.__name__))
+
+
+def test_a_user_whose_written_day_is_forgotten_is_reported_and_not_counted_as_missed(spark, tmp_path):
+    job = SteppedJob(spark, tmp_path, "dau_by_log_time", lateness=dt.timedelta(hours=1))
+    job.deliver("login", login("10 08:00", "a", day="2024-03-10"), login("13 08:00", "b"))
+    lines = [login("13 09:00", "a", day="2024-03-10"), login("13 09:00", "c", day="9999-12-31"), login("13 09:00", "d")]
+    add_rows(job.source, "login_messages", lines)
+    dropped = run(spark, job.settings, LIVE_JOBS["dau_by_log_time"])
+    assert dropped["too_late"] > 0 and dropped["too_early"] == 1
+    job.deliver("login", login("14 00:30", "b"), login("14 00:30", "e"))
+    assert job.rows("log_time_dau") == [(20240310, 1, 0, 0), (20240313, 2, 2, 1)]
+
+
+def test_sixty_thousand_partitions_are_reported_without_state_for_the_empty_ones(spark, tmp_path):
+    listed = {"topic_partitions": [("a", number, "login") for number in range(60_000)]}
+    job = SteppedJob(spark, tmp_path, "login_partition_activity", listed)
+    job.deliver("login", message("13 10:00:01", None, part=5))
+    job.deliver("login", message("13 10:00:02", None, part=7))
+    stored = LIVE_TABLES["partition_activity/login"].read(spark, job.settings.target)
+    for activity in (stored, delivery_history(spark, job.source)):
+        assert rows_of(activity.groupBy("is_empty").count()) == [(False, 2), (True, 59_998)]
+    assert job.progress[-1].stateOperators[0].numRowsTotal == 3
+
+
+def test_an_outage_grows_counts_its_blackouts_and_closes(spark, tmp_path):
+    def arrival(time: str, feed: str) -> tuple:
+        return *message("01 00:00", None), feed, at(time)
+
+    job = SteppedJob(spark, tmp_path, "feed_outages", {"topic_partitions": [("a", 0, "order")]})
+    job.deliver("inbox", arrival("13 21:59:59", "order"), arrival("13 22:00:20", "host"), arrival("13 23:59:50", "host"))
+    assert rows_of(feed_outages(spark, job.settings.target)) == [("order", at("13 22:00"), at("14 00:00"), 720, 718, True)]
+    job.deliver("inbox", arrival("14 00:00:35", "order"))
+    closed = ("order", at("13 22:00"), at("14 00:00:30"), 723, 721, False)
+    assert rows_of(feed_outages(spark, job.settings.target)) == [closed]
+
+
+def test_by_the_wall_clock_idle_intervals_are_published_too(spark, tmp_path, monkeypatch):
+    for module in ("accounts.signups", "accounts.active_users", "feeds.delivery", "feeds.outages"):
+        monkeypatch.setattr(f"tillwatch.streaming.{module}.ACCOUNT_INTERVAL", 1)
+    monkeypatch.setattr("tillwatch.streaming.orders.best_sellers.ORDER_INTERVAL", 1)
+    source = write_shop(
+        tmp_path / "shop",
+        order_messages=orders("01 10:00", "o1,p1,1"),
+        login_messages=[login("01 10:00")],
+        registration_messages=[message("01 10:00", signup_line("u1"))],
+        topic_partitions=[("a", 0, "login")],
+    )
+    # A zone in which it is about noon, so that no midnight falls into the test.
+    noon = f"{12 - dt.datetime.now(dt.UTC).hour:+03}:00"
+    settings = replace(draining(source, tmp_path), drain=False, wall_clock=True, zone=noon)
+    names = ["registrations", "dau", "top_products", "login_partition_activity", "feed_outages"]
+    queries, deadline = [LIVE_JOBS[name](spark, settings) for name in names], time.monotonic() + 240
+    try:
+        for query in queries:
+            while len(query.recentProgress) < 3 and time.monotonic() < deadline:
+                query.awaitTermination(0.2)
+    finally:
+        for query in queries:
+            query.stop()
+    run(spark, replace(settings, drain=True), *(LIVE_JOBS[name] for name in names))
+
+    def first_batches(table: str, figure: str) -> list:
+        stored = LIVE_TABLES[table].read_stored(spark, settings.target)
+        return [found for _, found in sorted(stored.selectExpr("revision", figure).collect())[:3]]
+
+    assert first_batches("today_reg", "regCnt") == [1, 0, 0]
+    assert first_batches("today_dau", "dau") == [1, 1, 1]
+    assert first_batches("today_topn_product", "array(first_info.productid, second_info.productid)") == [["p1", ""]] * 3
+    assert first_batches("partition_activity/login", "is_empty") == [False, True, True]
+    [outage] = feed_outages(spark, settings.target).collect()
+    assert outage.feed == "login" and outage.ongoing and outage.blackout_windows == outage.windows >= 2
+
+
 def test_an_idle_leader_stays_on_the_podium_until_midnight(spark, tmp_path):
     job = SteppedJob(spark, tmp_path, "top_products")
     job.deliver("order", *orders("13 23:58", "o1,p1,1", "o1,p1,2", "o2,p2,1,extra"))
@@ -109,12 +205,22 @@ def test_with_a_lateness_users_are_remembered_all_day_and_then_forgotten(spark,
     assert rows_of(latest_dau(spark, job.settings.target)) == [(20240313, 3), (20240314, 2)]
 
 
+def test_a_closed_day_keeps_its_users_figure_but_not_their_names(spark, tmp_path):
+    job = SteppedJob(spark, tmp_path, "bounded_dau")
+    job.deliver("login", login("10 08:00", "a"), login("11 00:09:59", "a"), login("10 09:00", "b"))
+    job.deliver("login", message("11 00:10", "junk"), login("10 09:00", "c"), login("13 08:00", "a"))
+    job.deliver("login", login("10 10:00", "a"))
+    assert job.rows("bounded_dau", "day", "dau", "late_logins") == [(20240310, 2, 2), (20240311, 1, 0), (20240313, 1, 0)]
+    assert job.rows("logins_after_closing", "user_name") == [("a",), ("c",)]
+    assert job.progress[-1].stateOperators[0].numRowsTotal == 1
+
+
 FORGETFUL_JOBS = {
     **dict.fromkeys(["order_totals", "sales_today", "sales_by_category", "top_products", "trending_products"], "order"),
     **dict.fromkeys(["market_dau", "estimated_dau", "failed_login_alerts", "login_partition_activity"], "login"),
     **dict.fromkeys(["host_monitor", "overload_alerts"], "host"),
     "registrations": "registration",
-    "dau_by_log_time": "login",
+    **dict.fromkeys(["dau_by_log_time", "bounded_dau"], "login"),
 }
 
 
@@ -128,8 +234,7 @@ def test_with_a_lateness_state_does_not_grow_with_the_days(spark, concurrently,
             lines = {"order": "o1,p1,1", "registration": signup_line("u1"), "host": cpu_line(95)}
             job.deliver(feed, message(f"{day} 10:00", lines.get(feed, login_line("u1", day=f"2024-03-{day}")), "h1"))
             sizes.append(sum(state.numRowsTotal for state in job.progress[-1].stateOperators))
-        # Counting by the written day keeps that day's one row of totals.
-        assert sizes[1] == sizes[0] + (name == "dau_by_log_time") > 0
+        assert sizes[1] == sizes[0] > 0
 
     concurrently(check)
 

@@ -11,16 +11,18 @@ from tests.live import draining, forget_last_commit
 from tests.shops import add_rows, login_line, message, messy_tables, write_shop
 from tillwatch.catalog import LIVE_JOBS, LIVE_TABLES
 from tillwatch.streaming.accounts.active_users import latest_dau
+from tillwatch.streaming.accounts.bounded_users import bounded_dau
 from tillwatch.streaming.compaction import compact_closed_days
 from tillwatch.streaming.feeds import ingest
-from tillwatch.streaming.hosts.monitor import published_means
+from tillwatch.streaming.feeds.outages import feed_outages
+from tillwatch.streaming.hosts.monitor import host_status, published_means
 from tillwatch.streaming.orders.best_sellers import latest_podiums
-from tillwatch.streaming.recount import recount_closed_day
+from tillwatch.streaming.recount import recount_days
 from tillwatch.streaming.runner import run
 
 
 def table(name):
-    return lambda spark, target: LIVE_TABLES[name].read(spark, target).drop("day")
+    return lambda spark, target: LIVE_TABLES[name].read(spark, target).drop(LIVE_TABLES[name].period)
 
 
 # Each job, how to read its result, and the definition of that result.
@@ -41,10 +43,11 @@ CASES = {
     "signup_activation": (table("signup_activations"), "live_signup_activation"),
     "login_sessions": (table("login_sessions"), "live_login_sessions"),
     "failed_login_alerts": (table("failed_login_alerts"), "live_failed_login_alerts"),
-    "host_status": (table("host_status"), "live_host_status"),
+    "host_status": (host_status, "live_host_status"),
     "overload_alerts": (table("overload_alerts"), "live_host_overload_alerts"),
     "host_silences": (table("host_silences"), "live_host_silences"),
     "login_partition_activity": (table("partition_activity/login"), "live_partition_activity"),
+    "feed_outages": (feed_outages, "live_feed_outages"),
     "order_ingest": (ingest.landed_orders, "ingest_order_messages"),
     "login_ingest": (ingest.landed_logins, "ingest_login_messages"),
     "registration_ingest": (ingest.landed_registrations, "ingest_registration_messages"),
@@ -87,6 +90,25 @@ def check_interrupted_run(spark, folder: Path, job: str) -> None:
     assert_same(read(spark, settings.target), expected)
 
 
+def test_days_close_by_offsets_wherever_the_batches_are_cut(spark, tmp_path):
+    rng = random.Random(5)
+    sent = sorted(messy_tables()["login_messages"], key=lambda row: row[3] + dt.timedelta(hours=rng.paretovariate(1)))
+    # Three partitions share each offset, and the cuts fall between them.
+    feed = [("a", place % 3, place // 3, *row[3:]) for place, row in enumerate(sent)]
+    source = write_shop(tmp_path / "shop")
+    settings = draining(source, tmp_path)
+    for start in range(0, len(feed), 250):
+        add_rows(source, "login_messages", reversed(feed[start : start + 250]))
+        run(spark, settings, LIVE_JOBS["bounded_dau"])
+        forget_last_commit(settings, "bounded_dau")
+
+    expected = defined(source, "live_dau_bounded_state")
+    assert_same(bounded_dau(spark, settings.target), expected)
+    assert rows_of(latest_dau(spark, settings.target)) == [row[:2] for row in rows_of(expected) if row[1]]
+    late = LIVE_TABLES["logins_after_closing"].read(spark, settings.target)
+    assert late.count() == sum(expected["late_logins"].to_pylist()) > 0
+
+
 @pytest.mark.parametrize("job", ["order_totals", "top_products", "dau", "market_dau", "trending_products"])
 def test_recounting_restores_what_a_lateness_dropped(spark, concurrently, tmp_path, job):
     concurrently(lambda job: check_recount(spark, tmp_path / job, job))
@@ -103,5 +125,5 @@ def check_recount(spark, folder: Path, job: str) -> None:
     read, definition = CASES[job]
     assert rows_of(read(spark, settings.target)) != rows_of(defined(source, definition))
     for _ in range(2):
-        recount_closed_day(spark, settings, dt.date(2024, 3, 10), LIVE_TABLES.values(), LIVE_JOBS[job])
+        recount_days(spark, settings, *[dt.date(2024, 3, 10)] * 2, LIVE_TABLES.values(), LIVE_JOBS[job])
         assert_same(read(spark, settings.target), defined(source, definition))

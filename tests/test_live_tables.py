@@ -1,16 +1,19 @@
 """Revising and compacting live tables, and the shared working folder."""
 
 import datetime as dt
+import itertools
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.comparison import rows_of
 from tillwatch.sinks.folders import Folder
 from tillwatch.sinks.live_tables import LiveTable
-from tillwatch.sinks.scratch import materialize, shared_folder
+from tillwatch.sinks.scratch import distilled, materialize, shared_folder
 from tillwatch.streaming.compaction import compact_closed_days
 
 COUNTS = LiveTable("counts", "id bigint, batch int", key=("id",), documents=True)
@@ -24,7 +27,7 @@ def write(spark, target: str, batch_id: int, ids: range, **columns) -> None:
 
 
 def closed_day(spark, target: str, **options) -> list[tuple]:
-    return rows_of(COUNTS.read(spark, target, lambda day: day == CLOSED, **options).drop("day"))
+    return rows_of(COUNTS.read(spark, target, [CLOSED], **options).drop("day"))
 
 
 def files(target: str, day: object = "*") -> dict[Path, int]:
@@ -49,26 +52,62 @@ def test_a_replayed_batch_adds_nothing(spark, target):
     assert rows_of(COUNTS.read_stored(spark, target)) == stored
 
 
-def test_compaction_leaves_one_file_to_read_and_a_rerun_changes_nothing(spark, target):
+def plain_read(target: str) -> list[tuple]:
+    """The closed day's documents as any reader of its files finds them."""
+    lines = [line for path in documents(target) for line in path.read_text().splitlines()]
+    return sorted(tuple(json.loads(line).values()) for line in lines)
+
+
+def documents(target: str) -> list[Path]:
+    return list(Path(target).glob(f"counts/day={CLOSED}/*/*.json"))
+
+
+def test_compaction_leaves_one_document_per_key_in_one_file_and_a_rerun_changes_nothing(spark, target):
     rows, open_files = rows_of(COUNTS.read(spark, target)), files(target, OPEN)
-    compact_closed_days(spark, RUN_DATE, target, [COUNTS])
-    assert len(COUNTS.read(spark, target, lambda day: day == CLOSED).inputFiles()) == 1
+    assert len(documents(target)) == 2
+    assert compact_closed_days(spark, RUN_DATE, target, [COUNTS]) == [f"{target}/counts/day={CLOSED}"]
+    assert plain_read(target) == [(0, 0), (1, 1), (3, 1)]
+    assert len(documents(target)) == 1 and len(list(Path(target).rglob("*.json"))) == 3
     assert rows_of(COUNTS.read(spark, target)) == rows
     assert files(target, OPEN) == open_files
 
     all_files = files(target)
-    compact_closed_days(spark, RUN_DATE, target, [COUNTS])
+    assert compact_closed_days(spark, RUN_DATE, target, [COUNTS]) == []
     assert files(target) == all_files
 
     write(spark, target, 2, range(0, 1))
     assert closed_day(spark, target) == [(0, 2), (1, 1), (3, 1)]
 
 
-def test_folders_may_be_expired_only_once_no_replay_can_need_them(spark, target):
+@pytest.mark.parametrize("revised_meanwhile", [False, True])
+@pytest.mark.parametrize("failing_write", [1, 2])
+def test_compaction_carries_on_after_a_stop_in_either_write(spark, target, monkeypatch, failing_write, revised_meanwhile):
+    save, writes = DataFrameWriter.save, itertools.count(1)
+
+    def stopping(writer, path, *arguments):
+        if next(writes) == failing_write:
+            writer = spark.range(1).select(F.raise_error(F.lit("stopped on purpose")).cast("int")).write
+        save(writer, path, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "save", stopping)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        compact_closed_days(spark, RUN_DATE, target, [COUNTS])
+    if revised_meanwhile:
+        write(spark, target, 2, range(0, 1))
+    compact_closed_days(spark, RUN_DATE, target, [COUNTS])
+    assert plain_read(target) == [(0, 2 * revised_meanwhile), (1, 1), (3, 1)] and len(documents(target)) == 1
+    all_files = files(target)
+    compact_closed_days(spark, RUN_DATE, target, [COUNTS])
+    assert files(target) == all_files
+
+
+def test_a_day_is_not_compacted_while_its_last_batch_may_be_replayed(spark, target):
+    checkpoint = Path(target, "_progress/job/consumer/checkpoint")
+    for entry in ("offsets/0", "commits/0", "offsets/1"):
+        (checkpoint / entry).mkdir(parents=True)
     assert compact_closed_days(spark, RUN_DATE, target, [COUNTS]) == []
-    write(spark, target, 2, range(0, 1))
-    superseded = compact_closed_days(spark, RUN_DATE, target, [COUNTS])
-    assert superseded == [f"{target}/counts/day={CLOSED}/revision={number}" for number in (0, 2)]
+    (checkpoint / "commits/1").touch()
+    assert compact_closed_days(spark, RUN_DATE, target, [COUNTS]) != []
 
 
 def test_a_half_written_copy_is_ignored_and_then_redone(spark, target):
@@ -88,6 +127,13 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_distilling_removes_only_the_tables_made_on_the_way(spark):
+    given, steps = materialize(spark.range(3)), []
+    result = distilled(lambda: steps.append(materialize(given)) or steps[0].where("id > 0"))
+    exists = [Folder(spark, rows.inputFiles()[0]).exists() for rows in (given, *steps, result)]
+    assert exists == [True, False, True] and rows_of(result) == [(1,), (2,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

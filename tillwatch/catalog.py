@@ -7,7 +7,7 @@ from tillwatch.models import churn, demand, host_anomalies, recommendations, reo
 from tillwatch.plans.audits import feeds as feed_audits
 from tillwatch.plans.audits import orders as order_audits
 from tillwatch.plans.audits import reconciliation, warehouse
-from tillwatch.plans.hosts import capacity, statistics
+from tillwatch.plans.hosts import capacity, leaks, statistics
 from tillwatch.plans.loading import daily_tables, order_merge, user_profiles
 from tillwatch.plans.nightly import backfill, reports
 from tillwatch.plans.products import affinity, centrality
@@ -21,8 +21,8 @@ from tillwatch.plans.views import hosts as host_views
 from tillwatch.plans.views import sales as sales_views
 from tillwatch.sources.schemas import FEEDS
 from tillwatch.streaming import dashboard
-from tillwatch.streaming.accounts import active_users, sessions, signups
-from tillwatch.streaming.feeds import archive, delivery, ingest
+from tillwatch.streaming.accounts import active_users, bounded_users, sessions, signups
+from tillwatch.streaming.feeds import archive, delivery, ingest, outages
 from tillwatch.streaming.hosts import alerts, monitor
 from tillwatch.streaming.orders import baskets, totals
 from tillwatch.streaming.orders import best_sellers as live_best_sellers
@@ -94,6 +94,7 @@ BATCH_JOBS = _by_name(
     statistics.approx_host_percentiles,
     capacity.cluster_load_vs_traffic,
     capacity.host_cpu_traffic_model,
+    leaks.host_memory_leaks,
 )
 MODELS = _by_name(
     churn.user_churn_scores,
@@ -151,6 +152,7 @@ REPLAYS = _by_name(
     active_users.live_dau_local_midnight,
     active_users.live_dau_by_log_time,
     active_users.approx_live_dau,
+    bounded_users.live_dau_bounded_state,
     signups.live_registrations,
     signups.live_signup_activation,
     sessions.live_login_sessions,
@@ -164,6 +166,7 @@ REPLAYS = _by_name(
     ingest.ingest_registration_messages,
     ingest.ingest_host_messages,
     delivery.live_partition_activity,
+    outages.live_feed_outages,
     archive.archived_order_messages,
     dashboard.registration_documents,
 )
@@ -193,6 +196,7 @@ LIVE_JOBS = {
         baskets.start_order_baskets,
         active_users.start_dau_by_log_time,
         active_users.start_late_logins,
+        bounded_users.start_bounded_dau,
         signups.start_signup_activation,
         sessions.start_login_sessions,
         monitor.start_host_status,
@@ -203,6 +207,7 @@ LIVE_JOBS = {
         ingest.start_login_ingest,
         ingest.start_registration_ingest,
         ingest.start_host_ingest,
+        outages.start_feed_outages,
         prefix="start_",
     ),
     **{f"{feed}_archive": partial(archive.start_archive, feed=feed) for feed in FEEDS},
@@ -221,20 +226,24 @@ LIVE_TABLES = {
         live_best_sellers.SALES_COUNTERS,
         live_best_sellers.NOTABLE_PRODUCTS,
         baskets.BASKET_LINES,
+        baskets.BASKET_PIECES,
         baskets.BASKETS,
         active_users.MARKET_DAU,
         active_users.ESTIMATED_DAU,
         active_users.LOG_TIME_DAU,
         active_users.LATE_LOGINS,
+        bounded_users.BOUNDED_DAU,
+        bounded_users.LOGINS_AFTER_CLOSING,
         signups.LOGIN_TIMES,
         signups.ACTIVATIONS,
         sessions.SESSION_EVENTS,
+        sessions.SESSION_PIECES,
         sessions.SESSIONS,
         sessions.FAILED_LOGIN_ALERTS,
-        monitor.HOST_STATUS,
         alerts.HIGH_LOAD_WINDOWS,
+        alerts.OVERLOAD_PIECES,
         alerts.OVERLOAD_ALERTS,
-        alerts.KNOWN_HOSTS,
+        alerts.ENDED_SILENCES,
         alerts.SILENCES,
         host_anomalies.WINDOW_SCORES,
         ingest.ORDER_EVENTS,
@@ -243,5 +252,10 @@ LIVE_TABLES = {
         *ingest.HOST_SAMPLES.values(),
         *ingest.QUARANTINES.values(),
         *delivery.PARTITION_ACTIVITY.values(),
+        outages.OUTAGES,
     )
 }
+SNAPSHOTS = {
+    table.name: table
+    for table in (monitor.HOST_STATUS, alerts.KNOWN_HOSTS, bounded_users.CLOSED_DAYS, outages.WATCHED_TIME)
+}

@@ -16,8 +16,8 @@ from tillwatch.session import build_session
 from tillwatch.sinks.search_index import SearchIndex
 from tillwatch.sources.feeds import START_POSITIONS, Subscription
 from tillwatch.streaming.compaction import compact_closed_days
-from tillwatch.streaming.dashboard import run_dashboard_by_wall_clock
-from tillwatch.streaming.recount import recount_closed_day
+from tillwatch.streaming.dashboard import SHOP_JOBS, run_dashboard_by_wall_clock
+from tillwatch.streaming.recount import recount_days
 from tillwatch.streaming.runner import LiveSettings, run
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -34,6 +34,8 @@ OPTIONS = {
     "--source": dict(required=True, help="a folder of tables, catalog://<database>, or kafka://<brokers> if live"),
     "--target": dict(required=True, help="the folder to write to"),
     "--run-date": dict(type=dt.date.fromisoformat, help="today's date in --zone by default"),
+    "--first": dict(type=dt.date.fromisoformat, help="the earliest day in the source by default"),
+    "--last": dict(type=dt.date.fromisoformat, help="the latest day in the source by default"),
     "--zone": dict(default=UTC, help="the time zone in which days turn"),
     "--es-nodes": dict(help="also index the documents in Elasticsearch at these host:port pairs"),
     "--es-option": dict(type=_pair, action="append", default=[], metavar="NAME=VALUE", help="for its connector"),
@@ -43,9 +45,12 @@ OPTIONS = {
     "--warehouse": dict(help="the source of the price and partition lists, if not --source"),
     "--drain": dict(action="store_true", help="stop once the messages that are there now are done"),
     "--lateness": dict(type=float, metavar="HOURS", help="forget closed windows after this long"),
+    "--wall-clock": dict(action="store_true", help="go by the machine's clock, and publish idle intervals too"),
+    "--refresh-prices": dict(action="store_true", help="replace the consumer's copy of the price list"),
     "--option": dict(type=_pair, action="append", default=[], metavar="NAME=VALUE", help="for Spark's source"),
     "--rows": dict(type=int, default=20, help="how many rows to print"),
 }
+RANGE_OPTIONS = ("--first", "--last")
 INDEX_OPTIONS = ("--es-nodes", "--es-option")
 STREAM_OPTIONS = ("--source", "--topics", "--target", "--warehouse", "--option", "--zone", *INDEX_OPTIONS)
 
@@ -66,9 +71,11 @@ def _live_settings(arguments: argparse.Namespace) -> LiveSettings:
         arguments.target,
         warehouse=arguments.warehouse,
         drain=arguments.drain,
+        wall_clock=arguments.wall_clock,
         lateness=None if arguments.lateness is None else dt.timedelta(hours=arguments.lateness),
         zone=arguments.zone,
         index=_index(arguments),
+        refresh_prices=arguments.refresh_prices,
     )
 
 
@@ -88,7 +95,7 @@ def backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def live(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run live jobs by the messages' own times."""
+    """Run live jobs, by the messages' own times unless told otherwise."""
     print(dict(run(spark, _live_settings(arguments), *(catalog.LIVE_JOBS[name] for name in arguments.jobs))))
 
 
@@ -98,29 +105,35 @@ def dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def recount(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Recount a closed day from an archived feed, to take in the messages that came too late for the live jobs."""
-    jobs = (catalog.WINDOWED_JOBS[name] for name in arguments.jobs)
-    tables = recount_closed_day(spark, _live_settings(arguments), arguments.day, catalog.LIVE_TABLES.values(), *jobs)
-    print(f"restated {arguments.day} in {', '.join(tables)}")
+    """Recount closed days from archived feeds, to take in the messages that came too late for the live jobs."""
+    jobs = [catalog.WINDOWED_JOBS[name] for name in arguments.jobs] if arguments.jobs else SHOP_JOBS
+    last = min(arguments.last or dt.date.max, _run_date(arguments) - dt.timedelta(days=1))
+    tables = recount_days(spark, _live_settings(arguments), arguments.first, last, catalog.LIVE_TABLES.values(), *jobs)
+    print(f"restated the days up to {last} in {', '.join(tables)}")
 
 
 def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Compact the closed days of all live tables, and print the folders that can be expired."""
+    """Compact the closed days of all live tables, and print their folders."""
     for folder in compact_closed_days(spark, _run_date(arguments), arguments.target, catalog.LIVE_TABLES.values()):
         print(folder)
 
 
 def show(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Print the current rows of a live table."""
-    catalog.LIVE_TABLES[arguments.table].read(spark, arguments.target).show(arguments.rows, truncate=False)
+    table = (catalog.LIVE_TABLES | catalog.SNAPSHOTS)[arguments.table]
+    table.read(spark, arguments.target).show(arguments.rows, truncate=False)
 
 
 def batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a load, an analysis, a model or a replay, and print or store its result."""
     job = catalog.FINITE_JOBS[arguments.job]
-    if arguments.target and "target" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{arguments.job} keeps no tables of its own; use --output to store its result")
-    result = job(spark, arguments.source, **({"target": arguments.target} if arguments.target else {}))
+    accepted = inspect.signature(job).parameters
+    given = {name: value for name in ("target", "run_date", "first", "last") if (value := getattr(arguments, name))}
+    if unused := sorted(given.keys() - accepted.keys()):
+        raise SystemExit(f"{arguments.job} takes no --{unused[0].replace('_', '-')}")
+    # The jobs' own default dates suit trial runs. A scheduled run goes by the clock, and is one load.
+    scheduled = {"run_date": _run_date(arguments), "load_starts": ()}
+    result = job(spark, arguments.source, **{name: scheduled[name] for name in scheduled if name in accepted} | given)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -153,24 +166,23 @@ def build_parser() -> argparse.ArgumentParser:
     own = add(nightly, "--source", "--target", "--run-date", "--zone", *INDEX_OPTIONS, jobs=catalog.NIGHTLY_JOBS)
     own.add_argument("--reports", nargs="+", choices=catalog.NIGHTLY_JOBS, metavar="JOB", help="all by default")
 
-    own = add(backfill, "--source", "--target", *INDEX_OPTIONS)
-    own.add_argument("--first", type=dt.date.fromisoformat, help="the earliest day in the tables by default")
-    own.add_argument("--last", type=dt.date.fromisoformat, help="the latest day in the tables by default")
+    add(backfill, "--source", "--target", *RANGE_OPTIONS, *INDEX_OPTIONS)
 
-    own = add(live, *STREAM_OPTIONS, "--consumer", "--start", "--drain", "--lateness", jobs=catalog.LIVE_JOBS)
+    running = (*STREAM_OPTIONS, "--consumer", "--drain", "--refresh-prices")
+    own = add(live, *running, "--start", "--lateness", "--wall-clock", jobs=catalog.LIVE_JOBS)
     own.add_argument("jobs", nargs="+", choices=catalog.LIVE_JOBS, metavar="JOB")
 
-    add(dashboard, *STREAM_OPTIONS, "--consumer", "--drain").set_defaults(start="latest", lateness=None)
+    add(dashboard, *running).set_defaults(start="latest", lateness=None, wall_clock=True)
 
-    own = add(recount, *STREAM_OPTIONS, jobs=catalog.WINDOWED_JOBS)
-    own.add_argument("jobs", nargs="+", choices=catalog.WINDOWED_JOBS, metavar="JOB")
-    own.add_argument("--day", type=dt.date.fromisoformat, required=True, help="a day that has passed the lateness")
+    own = add(recount, *STREAM_OPTIONS, "--run-date", *RANGE_OPTIONS, jobs=catalog.WINDOWED_JOBS)
+    own.add_argument("--jobs", nargs="+", choices=catalog.WINDOWED_JOBS, metavar="JOB", help="the first four by default")
     own.set_defaults(consumer="recount", start="earliest", drain=True, lateness=None)
+    own.set_defaults(wall_clock=False, refresh_prices=False)
 
     add(compact, "--target", "--run-date", "--zone")
-    add(show, "--target", "--rows").add_argument("table", choices=catalog.LIVE_TABLES)
+    add(show, "--target", "--rows").add_argument("table", choices=catalog.LIVE_TABLES | catalog.SNAPSHOTS)
 
-    own = add(batch, "--source", "--rows", jobs=catalog.FINITE_JOBS)
+    own = add(batch, "--source", "--rows", "--run-date", "--zone", *RANGE_OPTIONS, jobs=catalog.FINITE_JOBS)
     own.add_argument("job", choices=catalog.FINITE_JOBS, metavar="JOB")
     own.add_argument("--target", help="where the job keeps its tables or models; a new shared folder by default")
     own.add_argument("--output", help="a new folder for the result as Parquet")

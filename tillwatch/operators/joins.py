@@ -49,11 +49,14 @@ def join_static(
     """Join a stream to a static table.
 
     Stateful streams run without adaptive execution, so the choice is made here: the table is measured and
-    broadcast if it fits. If not, every key is spread over ``SALTS`` tasks.
+    broadcast if it fits. If not, every key is spread over ``SALTS`` tasks by a hash of the streamed row. The
+    table's copies are shuffled and sorted once and then stay cached, so a batch shuffles only its own rows.
     """
     size = static.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_bytes:
         return stream.join(F.broadcast(static), list(keys), how)
-    salted = stream.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
+    salted = stream.withColumn("salt", F.pmod(F.hash(*stream.columns), F.lit(SALTS)))
     copies = static.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, ["salt", *keys], how).drop("salt")
+    partitions = int(static.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = copies.repartition(partitions, "salt", *keys).sortWithinPartitions("salt", *keys).persist()
+    return salted.join(copies.hint("merge"), ["salt", *keys], how).drop("salt")

@@ -5,7 +5,7 @@ Each block is scanned on its own, starting from a seed row that sums up the bloc
 seeds, one per block, are computed per group.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,35 +29,49 @@ def running_sums(rows: DataFrame, keys: Sequence[str], order: Order, *columns: s
 
     The rows must have a ``block`` column that never falls along ``order`` within a group.
     """
-    return _running(rows, keys, order, columns, F.sum)
+    return running(rows, keys, order, dict.fromkeys(columns, F.sum))
 
 
 def running_maxima(rows: DataFrame, keys: Sequence[str], order: Order, *columns: str) -> DataFrame:
     """Like :func:`running_sums`, with the greatest value in the place of the sum."""
-    return _running(rows, keys, order, columns, F.max)
+    return running(rows, keys, order, dict.fromkeys(columns, F.max))
 
 
-def _running(
-    rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str], combine: Callable[[str], Column]
+def running(
+    rows: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Callable[[str], Column]]
 ) -> DataFrame:
+    """Like :func:`running_sums`, with an aggregate of its own for each column, such as ``sum`` or ``max``."""
     group = Window.partitionBy(*keys).orderBy("block")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = rows.groupBy(*keys, "block").agg(*(combine(name).alias(name) for name in columns))
+    blocks = rows.groupBy(*keys, "block").agg(*(combine(name).alias(name) for name, combine in columns.items()))
     seeds = blocks.select(
         *keys,
         "block",
         F.lit(True).alias("is_seed"),
-        *(combine(name).over(earlier).alias(name) for name in columns),
-        *(combine(name).over(whole).alias(f"{name}_overall") for name in columns),
+        *(combine(name).over(earlier).alias(name) for name, combine in columns.items()),
+        *(combine(name).over(whole).alias(f"{name}_overall") for name, combine in columns.items()),
     )
 
     block = Window.partitionBy(*keys, "block").orderBy(F.desc_nulls_last("is_seed"), *order)
-    so_far = {f"{name}_so_far": combine(name).over(block) for name in columns}
+    so_far = {f"{name}_so_far": combine(name).over(block) for name, combine in columns.items()}
     overall = {f"{name}_overall": F.first(f"{name}_overall").over(block) for name in columns}
     return stack(rows, seeds).withColumns(so_far | overall).where(F.isnull("is_seed")).drop("is_seed", "block")
 
 
+def with_next(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Add ``next_<column>``, the following value in the row's group, in which values are distinct.
+
+    The rows must have a ``block`` column that never falls as the value rises.
+    """
+    firsts = rows.groupBy(*keys, "block").agg(F.min(column).alias(column))
+    following = F.lead(column).over(Window.partitionBy(*keys).orderBy("block"))
+    seeds = firsts.withColumns({column: following, "is_seed": F.lit(True)}).where(F.col(column).isNotNull())
+    in_order = Window.partitionBy(*keys, "block").orderBy(column)
+    followed = stack(rows, seeds).withColumn(f"next_{column}", F.lead(column).over(in_order))
+    return followed.where(F.isnull("is_seed")).drop("is_seed", "block")
+
+
 def distribution(rows: DataFrame, keys: Sequence[str], value: str, *also: Column) -> DataFrame:
     """Each group's distinct values with their ``copies``, ``copies_so_far`` and ``copies_overall``.
 
@@ -70,3 +84,9 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, *also: Column
 def percentile(value: str, percent: int) -> Column:
     """Aggregates a :func:`distribution` to the smallest value that at least ``percent`` of rows don't exceed."""
     return F.min(F.when(F.col("copies_so_far") * 100 >= F.col("copies_overall") * percent, F.col(value)))
+
+
+def median(value: str) -> Column:
+    """Aggregates a :func:`distribution` to its middle value, or the mean of the middle two."""
+    upper = F.min(F.when(F.col("copies_so_far") * 2 > F.col("copies_overall"), F.col(value)))
+    return percentile(value, 50) / 2 + upper / 2

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import shifted, slot
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.running import running_sums
 
 
 def stitch(pieces: DataFrame, keys: Sequence[Column | str], pause: int, final: Column | None = None) -> DataFrame:
@@ -28,51 +29,60 @@ def stitch(pieces: DataFrame, keys: Sequence[Column | str], pause: int, final: C
     return starts.withColumn("started_at", F.max("started_at").over(in_order))
 
 
-def order_baskets(lines: DataFrame, pause: int) -> DataFrame:
-    """Assemble order lines into baskets that end after ``pause`` quiet seconds."""
-    cell, basket = ["order_id", "cell"], ["order_id", "started_at"]
-    lines = lines.withColumn("cell", slot("ts", pause))
-    cells = lines.groupBy(cell).agg(F.min("ts").alias("first_at"), F.max("ts").alias("last_at"))
-    starts = stitch(cells, ["order_id"], pause).select(*cell, "started_at")
-    products = lookup(lines, starts, cell).groupBy(*basket, "product_id").agg(
-        F.max("ts").alias("ended_at"), F.count("*").alias("messages"), F.count_distinct("position").alias("units")
+def basket_pieces(lines: DataFrame, pause: int) -> DataFrame:
+    """An order's lines per cell: their number as ``messages``, and their distinct ``units``."""
+    return lines.groupBy("order_id", slot("ts", pause).alias("cell")).agg(
+        F.min("ts").alias("first_at"),
+        F.max("ts").alias("last_at"),
+        F.count("*").alias("messages"),
+        F.sort_array(F.collect_set(F.struct("product_id", "position"))).alias("units"),
     )
-    return products.groupBy(basket).agg(
-        F.max("ended_at").alias("ended_at"),
-        F.sum("messages").alias("messages"),
-        F.sum("units").alias("units"),
-        F.array_join(F.sort_array(F.collect_list("product_id")), ",").alias("product_ids"),
+
+
+def whole_baskets(stitched: DataFrame) -> DataFrame:
+    """Sum up the pieces of each basket."""
+    baskets = stitched.select("*", F.posexplode("units").alias("place", "unit")).groupBy("order_id", "started_at")
+    return baskets.agg(
+        F.max("last_at").alias("ended_at"),
+        F.sum(F.when(F.col("place") == 0, F.col("messages"))).alias("messages"),
+        F.size(F.collect_set("unit")).cast("long").alias("units"),
+        F.array_join(F.sort_array(F.collect_set("unit.product_id")), ",").alias("product_ids"),
     )
 
 
-def login_sessions(events: DataFrame, pause: int) -> DataFrame:
-    """Group account events into sessions that end at a logout or after ``pause`` idle seconds.
+def session_pieces(events: DataFrame, pause: int) -> DataFrame:
+    """A user's events (``ts``, ``logged_out``) per cell, cut after each instant with a logout.
+
+    Logouts are counted in blocks of a second, which spreads even a single minute of a very busy user.
+    """
+    summary = [F.sum("messages").alias("messages"), F.bool_or("logged_out").alias("logged_out")]
+    instants = events.withColumn("messages", F.lit(1)).groupBy("user_name", "ts").agg(*summary)
+    blocks = {"cell": slot("ts", pause), "block": slot("ts", 1), "logouts": F.col("logged_out").cast("int")}
+    counted = running_sums(instants.withColumns(blocks), ["user_name", "cell"], ["ts"], "logouts")
+    pieces = counted.groupBy("user_name", "cell", (F.col("logouts_so_far") - F.col("logouts")).alias("piece"))
+    return pieces.agg(F.min("ts").alias("first_at"), F.max("ts").alias("last_at"), *summary)
+
+
+def stitch_sessions(pieces: DataFrame, pause: int) -> DataFrame:
+    """Sessions end at a logout or after ``pause`` idle seconds.
 
-    Events have ``user_name``, ``ts``, a number of ``messages`` and ``logged_out``. ``first_at`` is normally
-    ``ts``; an event that stands for the earlier part of a session carries that session's start there.
+    Only the first and the last piece of a cell can join another. Every piece between them is a whole session,
+    and giving it a key of its own leaves at most two per cell to be ordered per user.
     """
-    summary = [
-        F.min("first_at").alias("first_at"),
+    pieces, cell = pieces.withColumn("cell", slot("first_at", pause)), ["user_name", "cell"]
+    outer = pieces.groupBy(cell).agg(F.array(F.min("first_at"), F.max("first_at")).alias("outer"))
+    apart = F.when(~F.array_contains("outer", F.col("first_at")), F.col("first_at"))
+    return stitch(lookup(pieces, outer, cell), ["user_name", apart], pause, F.col("logged_out")).drop("cell", "outer")
+
+
+def whole_sessions(stitched: DataFrame) -> DataFrame:
+    """Sum up the pieces of each session."""
+    return stitched.groupBy("user_name", "started_at").agg(
+        F.max("last_at").alias("ended_at"),
         F.sum("messages").alias("messages"),
         F.bool_or("logged_out").alias("logged_out"),
-    ]
-    instants = events.groupBy("user_name", "ts").agg(*summary).withColumn("cell", slot("ts", pause))
-
-    earlier = Window.partitionBy("user_name", "cell").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = (
-        instants.withColumn("logouts_before", F.count_if("logged_out").over(earlier))
-        .groupBy("user_name", "cell", "logouts_before")
-        .agg(*summary, F.max("ts").alias("last_at"))
     )
 
-    # A piece between two logouts of one cell is a whole session. Giving it a key of its own leaves at most
-    # two pieces per cell to be ordered per user.
-    apart = F.when((F.col("logouts_before") > 0) & F.col("logged_out"), F.col("first_at"))
-    stitched = stitch(pieces.withColumn("apart", apart), ["user_name", "apart"], pause, F.col("logged_out"))
-    return stitched.groupBy("user_name", "apart", "started_at").agg(
-        F.max("last_at").alias("ended_at"), *summary[1:]
-    ).drop("apart")
-
 
 def uncovered(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The gaps between intervals that are given as edges: ``change`` is +1 at a start and -1 at an end.

@@ -12,6 +12,7 @@ from tillwatch.functions.dates import DAY, shifted, stamp, utc_day
 from tillwatch.functions.shop import total
 from tillwatch.operators.frames import stack
 from tillwatch.operators.messages import GAUGES
+from tillwatch.sources.schemas import MESSAGE_ID
 
 UTC = "UTC"
 
@@ -83,6 +84,22 @@ def sliding_aggregate(
     return spans.groupBy("window", *keys).agg(windows.alias("windows")).select(*keys, F.inline("windows"))
 
 
+def read_once(events: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of parsed messages, for a plan with several branches.
+
+    Each branch would fetch and parse the feed anew. Behind a shuffle they share its output instead, provided
+    that none can prune it differently, which is why every column is a key. The message ids spread hot values.
+    Only the first branch may keep state, because Spark passes no watermark through a shared shuffle.
+    """
+    return events.select(*MESSAGE_ID, *columns).repartition(*MESSAGE_ID, *columns)
+
+
+def aggregated_noting_new(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate a stream, and add ``is_new``: all of the group's rows came with this batch, whose clock they share."""
+    is_new = (F.min("read_at") == F.max("read_at")).alias("is_new")
+    return stream.withColumn("read_at", F.current_timestamp()).groupBy(*keys).agg(*aggregates, is_new)
+
+
 def thinned(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop most rows that repeat an earlier one in ``columns``, without a shuffle and without state.
 

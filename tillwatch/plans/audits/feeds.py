@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import MICROS, MINUTE, seconds_between, utc_day
-from tillwatch.functions.shop import total
+from tillwatch.functions.shop import or_zero, total
 from tillwatch.operators import messages
 from tillwatch.operators.frames import stack
 from tillwatch.operators.running import distribution, in_range_blocks, percentile, running_maxima
@@ -69,13 +69,25 @@ def feed_resend_report(spark: SparkSession, source: str) -> DataFrame:
     """How many of each feed's non-empty messages repeat what their machine had already sent that day.
 
     Most live figures count a resent message again, so ``resent_share`` is how far they run high. The longest
-    delay is how long a job would have to remember a message to recognise every copy.
+    delay is how long a job would have to remember a message to recognise every copy. It is taken from the
+    well-formed messages, since notices such as column headings recur all day without being resent.
     """
+    parsers = {
+        "order": messages.parse_orders,
+        "login": messages.parse_logins,
+        "registration": messages.parse_registrations,
+        "host": messages.parse_host_lines,
+    }
+    parsed = (
+        parse(read_feed(spark, source, feed)).select(F.lit(feed).alias("feed"), "ts", "msg_key", "msg_value", "status")
+        for feed, parse in parsers.items()
+    )
+    sent = F.when(messages.is_ok(), F.col("ts"))
     contents = (
-        _all_messages(spark, source)
+        stack(*parsed)
         .where(F.col("msg_value") != "")
         .groupBy("feed", utc_day("ts").alias("date"), "msg_key", "msg_value")
-        .agg(F.count("*").alias("copies"), seconds_between(F.min("ts"), F.max("ts")).alias("delay"))
+        .agg(F.count("*").alias("copies"), or_zero(seconds_between(F.min(sent), F.max(sent))).alias("delay"))
     )
     resent = F.sum(F.col("copies") - 1)
     return contents.groupBy("feed", "date").agg(

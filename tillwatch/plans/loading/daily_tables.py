@@ -1,5 +1,7 @@
 """Loading warehouse extracts into tables split by day."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,19 +16,23 @@ from tillwatch.sources.schemas import DAY_COLUMNS
 from tillwatch.sources.warehouse import read_sales_tables, read_table, table_path
 
 
-def load_daily_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_daily_tables(
+    spark: SparkSession, source: str, target: str | None = None, extract_name: str | None = None
+) -> DataFrame:
     """Validate the four dated extracts and store them by day; returns counts of what was written.
 
     The target has the layout of a warehouse source, in which a nightly job opens only its own day's files.
-    Rows without a valid day go to ``quarantine/<table>``. All four schemas are checked before anything is
-    written, and a rerun replaces the days it covers.
+    Rows without a valid day go to ``quarantine/<table>/extract=<name>``, where the name is by default a digest
+    of the source. All four schemas are checked before anything is written. A rerun replaces the days it covers
+    and its own quarantine, also if the extract has changed since.
     """
     target = target or new_target(spark, "warehouse")
     extracts = {table: read_table(spark, source, table, extra_columns=True) for table in DAY_COLUMNS}
-    return stack(*side_by_side(spark, lambda table: _load(extracts[table], table, target), extracts))
+    name = extract_name or f"source-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+    return stack(*side_by_side(spark, lambda table: _load(extracts[table], name, table, target), extracts))
 
 
-def _load(extract: DataFrame, table: str, target: str) -> DataFrame:
+def _load(extract: DataFrame, name: str, table: str, target: str) -> DataFrame:
     spark, day_column = extract.sparkSession, DAY_COLUMNS[table]
     day_text = F.col(day_column)
     valid_days = on_valid_days(extract.select(day_column).distinct(), day_column).select(day_column)
@@ -37,12 +43,10 @@ def _load(extract: DataFrame, table: str, target: str) -> DataFrame:
     replace_partitions(extract.where(is_valid), path, day_column)
     loaded = read_partitions(spark, path, extract.schema).where(is_valid)
 
-    # Rejected rows have no day to be filed under, so they are filed under the range that their extract covers.
-    covered = f"{days[0]}-{days[-1]}" if days else "undated"
-    quarantine = f"{target}/quarantine/{table}/extract={covered}"
+    quarantine = f"{target}/quarantine/{table}/extract={name}"
     status = F.when(day_text.isNull(), "null_day").otherwise("bad_day")
     rejected = extract.where(day_text.isNull() | ~is_valid).withColumn("load_status", status)
-    replace_partitions(rejected, quarantine, "load_status")
+    rejected.hint("rebalance").write.parquet(quarantine, "overwrite")
 
     written = stack(
         loaded.withColumn("load_status", F.lit("loaded")), read_partitions(spark, quarantine, rejected.schema)

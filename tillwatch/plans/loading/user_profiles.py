@@ -12,7 +12,7 @@ from tillwatch.operators.frames import on_valid_days
 from tillwatch.sinks.scratch import new_target
 from tillwatch.sinks.versions import VersionedTable
 from tillwatch.sources.schemas import DAY_COLUMNS
-from tillwatch.sources.warehouse import read_table
+from tillwatch.sources.warehouse import scan_days
 
 # A profile keeps its login count per day instead of a total. Merging a day again then overwrites that day's
 # entry, so loads can be repeated, regrouped and reordered freely. The map has at most one entry per date.
@@ -23,15 +23,21 @@ TRIAL_LOAD_STARTS = (dt.date(2024, 3, 12), dt.date(2024, 3, 13))
 
 
 def user_activity_upsert(
-    spark: SparkSession, source: str, target: str | None = None, load_starts: Sequence[dt.date] = TRIAL_LOAD_STARTS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+    load_starts: Sequence[dt.date] = TRIAL_LOAD_STARTS,
 ) -> DataFrame:
-    """Merge the source's logins and registrations into the stored user profiles, and return those.
+    """Merge the logins and registrations of a range of days, or of all, into the stored user profiles.
 
-    The source is cut into successive loads at ``load_starts``, and each load is committed on its own.
+    The range is cut into successive loads at ``load_starts``, and each load is committed on its own. Returns the
+    stored profiles.
     """
     table = profile_table(spark, target or new_target(spark, "warehouse"))
-    logs = {name: read_table(spark, source, name) for name in ("logins", "registrations")}
-    cuts = [text_of(day) for day in sorted(load_starts)]
+    logs = {name: scan_days(spark, source, name, first, last) for name in ("logins", "registrations")}
+    cuts = [text_of(day) for day in sorted(load_starts) if (first or dt.date.min) < day <= (last or dt.date.max)]
     for start, end in zip([None, *cuts], [*cuts, None]):
         merge_load(table, *(_between(log, DAY_COLUMNS[name], start, end) for name, log in logs.items()))
     return profiles(table)

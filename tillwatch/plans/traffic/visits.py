@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import DAY, HOUR, MINUTE, seconds_between, shifted, slot, slot_start
 from tillwatch.operators.frames import stack
 from tillwatch.operators.messages import is_action, is_failure, parse_logins, parse_orders, successful, well_formed
-from tillwatch.operators.running import in_range_blocks, running_maxima, running_sums
+from tillwatch.operators.running import in_range_blocks, running_maxima, running_sums, with_next
 from tillwatch.operators.stretches import interval_edges
 from tillwatch.sources.warehouse import read_feed, read_table
 
@@ -18,7 +18,7 @@ def online_intervals(account_events: DataFrame) -> DataFrame:
     """For each login, the time from ``ts`` ``until`` the user's next login or logout, or until it lapses.
 
     A user's intervals never overlap. The next event matters only within ``ONLINE_SECONDS``, so it is looked
-    for in cells of that length, each of which also sees the following cell; no window spans a user's history.
+    for in cells of that length, each of which also sees the following cell, and is sorted a second at a time.
     """
     instants = (
         well_formed(account_events)
@@ -27,12 +27,11 @@ def online_intervals(account_events: DataFrame) -> DataFrame:
         .agg(F.bool_or(is_action("LOGOUT")).alias("logged_out"))
     )
     own_cell = slot("ts", ONLINE_SECONDS)
-    next_event = F.lead("ts").over(Window.partitionBy("user_name", "cell").orderBy("ts"))
+    in_cells = instants.withColumn("cell", F.explode(F.array(own_cell, own_cell - 1)))
     return (
-        instants.withColumn("cell", F.explode(F.array(own_cell, own_cell - 1)))
-        .withColumn("until", F.least(next_event, shifted("ts", ONLINE_SECONDS)))
+        with_next(in_cells.withColumn("block", slot("ts", 1)), ["user_name", "cell"], "ts")
         .where((F.col("cell") == own_cell) & ~F.col("logged_out"))
-        .select("user_name", "ts", "until")
+        .select("user_name", "ts", F.least("next_ts", shifted("ts", ONLINE_SECONDS)).alias("until"))
     )
 
 

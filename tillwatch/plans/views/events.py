@@ -1,12 +1,13 @@
 """The events that the live jobs see in the archived order and account feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.operators import messages
 from tillwatch.operators.windows import ACCOUNT_INTERVAL, ORDER_INTERVAL, day_scoped, labelled, time_buckets
 from tillwatch.sources.schemas import MESSAGE_ID
 from tillwatch.sources.warehouse import read_feed, read_table
-from tillwatch.streaming.feeds.delivery import PARTITION_ACTIVITY, deliveries, expected_partitions
+from tillwatch.streaming.feeds.delivery import PARTITION_ACTIVITY, deliveries, expected_partitions, in_scopes
 
 
 def order_feed_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -58,5 +59,6 @@ def login_message_days(spark: SparkSession, source: str, zone: str = "America/Ne
 def delivery_history(spark: SparkSession, source: str, feed: str = "login") -> DataFrame:
     """Which of a feed's partitions delivered in every 10 seconds, as the live check would have reported it."""
     expected = expected_partitions(read_table(spark, source, "topic_partitions"), feed)
-    bucketed = time_buckets(read_feed(spark, source, feed), ACCOUNT_INTERVAL)
-    return deliveries(bucketed, expected).select(PARTITION_ACTIVITY[feed].columns)
+    scoped = in_scopes(time_buckets(read_feed(spark, source, feed), ACCOUNT_INTERVAL))
+    counts = scoped.groupBy("window", "scope").agg(F.count("*").alias("messages"), F.lit(True).alias("is_new"))
+    return deliveries(counts, expected, feed).select(PARTITION_ACTIVITY[feed].columns)

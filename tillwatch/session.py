@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+CONCURRENT_ACTIONS = 8
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -57,6 +59,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
     """Run a few independent Spark actions at once, so that one's tasks fill the cores while another commits."""
-    with ThreadPoolExecutor(len(items) or 1) as pool:
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [action.result() for action in started]

@@ -4,10 +4,10 @@ Each micro-batch writes only the rows it changed, into a folder of its own. A re
 that folder, so nothing is ever written twice, and readers take each key's newest revision.
 """
 
-from collections.abc import Callable
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,29 +15,27 @@ from tillwatch.sinks.folders import Folder
 from tillwatch.sinks.search_index import SearchIndex
 from tillwatch.sinks.tables import no_rows, replace_partitions
 
-DayFilter = Callable[[int], bool]
+# Chosen days, or whatever else a table is split by. None chooses all.
+Periods = Collection[int] | None
 Revisions = dict[int, list[int]]
 
-# The day under which a table files rows that belong to no day.
-UNDATED = 0
-
-
-def every_day(day: int) -> bool:
-    return True
+# A job folds a period that it reads back into one folder when that takes more than this many.
+FOLD_AFTER = 12
 
 
 def revision_of(batch_id: int) -> int:
-    """Batches take the even revisions, which leaves room for a compacted copy after each of them."""
+    """Batches take the even revisions, which leaves room for a folded copy after each of them."""
     return 2 * batch_id
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The layout of one live output. Rows carry a ``day`` key besides the columns in ``schema``.
+    """The layout of one live table. Rows carry their period, a number, besides the columns in ``schema``.
 
-    :param key: the columns that identify a row within its day. Without any, rows only accumulate.
+    :param key: the columns that identify a row within its period. Without any, rows only accumulate.
     :param whole_days: each batch restates the days that it touches, so only their newest folders are read.
     :param documents: the rows are dashboard documents, stored as JSON instead of Parquet.
+    :param period: the column that splits the table. Those that jobs read back are split finer than by day.
     """
 
     name: str
@@ -45,6 +43,7 @@ class LiveTable:
     key: tuple[str, ...] = ()
     whole_days: bool = False
     documents: bool = False
+    period: str = "day"
 
     @property
     def file_format(self) -> str:
@@ -57,121 +56,98 @@ class LiveTable:
     def exists(self, spark: SparkSession, target: str) -> bool:
         return (Folder(spark, target) / self.name).exists()
 
-    def write(self, rows: DataFrame, target: str, batch_id: int) -> None:
-        """Store a batch's new and changed rows. A row with ``withdrawn`` set removes its key instead."""
-        marks = [name for name in rows.columns if name == "withdrawn"]
-        revised = rows.select(*self.columns, *marks, "day", F.lit(revision_of(batch_id)).alias("revision"))
-        replace_partitions(revised, f"{target}/{self.name}", "day", "revision", file_format=self.file_format)
+    def write(self, rows: DataFrame, target: str, batch_id: int) -> list[int]:
+        """Store a batch's new and changed rows, and return their periods. A ``withdrawn`` row removes its key."""
+        marks, written = [name for name in rows.columns if name == "withdrawn"], Observation()
+        revised = rows.select(*self.columns, *marks, self.period, F.lit(revision_of(batch_id)).alias("revision"))
+        observed = written, F.collect_set(self.period).alias("periods")
+        path = f"{target}/{self.name}"
+        replace_partitions(revised, path, self.period, "revision", file_format=self.file_format, observing=observed)
+        return written.get["periods"]
 
     def replace(self, old: DataFrame, new: DataFrame, target: str, batch_id: int) -> None:
         """Store the difference that turns the ``old`` rows into the ``new`` ones, withdrawing vanished keys."""
-        identity = ["day", *self.key]
+        identity = F.struct(self.period, *self.key).alias("identity")
         figures = F.struct(*(name for name in self.columns if name not in self.key))
         changes = (
-            old.select(*identity, figures.alias("old"))
-            .join(new.select(*identity, figures.alias("new")), identity, "full")
+            old.select(identity, figures.alias("old"))
+            .join(new.select(identity, figures.alias("new")), "identity", "full")
             .where(~F.col("old").eqNullSafe(F.col("new")))
         )
-        self.write(changes.select(*identity, "new.*", F.isnull("new").alias("withdrawn")), target, batch_id)
+        self.write(changes.select("identity.*", "new.*", F.isnull("new").alias("withdrawn")), target, batch_id)
 
     def read(
-        self, spark: SparkSession, target: str, days: DayFilter = every_day, before_batch: int | None = None
+        self, spark: SparkSession, target: str, periods: Periods = None, before_batch: int | None = None
     ) -> DataFrame:
-        """The current rows of the chosen days, or the rows as they stood before a batch."""
-        root = Folder(spark, target) / self.name
-        return self._current(root, self._revisions(root, days, before_batch)).select(*self.columns, "day")
+        """The current rows of the chosen periods, or the rows as they stood before a batch."""
+        return self._current(Folder(spark, target) / self.name, self.revisions(spark, target, periods, before_batch))
 
-    def read_stored(self, spark: SparkSession, target: str) -> DataFrame:
-        """Every row that a reader has to go through, outdated ones included, with its revision."""
-        root = Folder(spark, target) / self.name
-        return self._load(root, self._revisions(root, every_day))
+    def recall(self, spark: SparkSession, target: str, periods: Periods, batch_id: int) -> DataFrame:
+        """What a job had stored before a batch. Scattered periods are folded first, so that this stays cheap.
 
-    def read_batch(self, spark: SparkSession, target: str, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        root, revision = Folder(spark, target) / self.name, revision_of(batch_id)
-        days = [day for day in root.numbers("day") if _folder(root, day, revision).exists()]
-        return self._load(root, {day: [revision] for day in days}).select(*self.columns, "day", "revision")
-
-    def newest_day(self, spark: SparkSession, target: str, before_batch: int) -> int | None:
-        """The latest day that had rows before a batch."""
-        root = Folder(spark, target) / self.name
-        return next((day for day in reversed(root.numbers("day")) if self._needed(root, day, before_batch)), None)
-
-    def compact(self, spark: SparkSession, target: str, days: DayFilter) -> list[int]:
-        """Rewrite the chosen days' current rows into one folder each; returns the days that needed it.
-
-        Readers switch to a copy only once it is marked complete, so a stop midway loses nothing, and a
-        live job may go on revising the same days meanwhile.
+        Readers switch to a folded copy only once it is marked complete, so a stop midway loses nothing.
         """
-        root = Folder(spark, target) / self.name
-        scattered = {day: numbers for day, numbers in self._revisions(root, days).items() if len(numbers) > 1}
-        if scattered:
-            copies = {day: numbers[-1] + 1 for day, numbers in scattered.items()}
-            self._write_copies(self._current(root, scattered), root, copies)
-        return list(scattered)
+        root, revisions = Folder(spark, target) / self.name, self.revisions(spark, target, periods, batch_id)
+        for period, numbers in revisions.items():
+            if len(numbers) > FOLD_AFTER:
+                copy = self.folder(root, period, numbers[-1] + 1)
+                self.write_whole(self._current(root, {period: numbers}), copy)
+                revisions[period] = [numbers[-1] + 1]
+        return self._current(root, revisions)
 
-    def restate(self, rows: DataFrame, target: str, day: int) -> DataFrame:
-        """Put rows in the place of a day that no batch will revise again; returns them with their revision.
+    def read_stored(self, spark: SparkSession, target: str) -> DataFrame:
+        """Every row that a reader has to go through, outdated ones included, with its revision."""
+        return self._load(Folder(spark, target) / self.name, self.revisions(spark, target))
 
-        In a table whose rows only accumulate, they are added to the day instead.
-        """
-        spark = rows.sparkSession
-        root = Folder(spark, target) / self.name
-        newest = max((root / f"day={day}").numbers("revision"), default=0)
-        revision = newest + 1 + newest % 2
-        accumulates = not self.key and not self.whole_days
-        kept = self.read(spark, target, lambda key: accumulates and key == day)
-        self._write_copies(kept.unionByName(rows), root, {day: revision})
-        return rows.withColumn("revision", F.lit(revision))
+    def read_batch(self, spark: SparkSession, target: str, batch_id: int, periods: Collection[int]) -> DataFrame:
+        """The rows that one batch wrote to the periods that :meth:`write` returned."""
+        rows = self._load(Folder(spark, target) / self.name, {period: [revision_of(batch_id)] for period in periods})
+        return rows.select(*self.columns, self.period, "revision")
 
     def mirror(self, revised: DataFrame, index: SearchIndex) -> None:
         """Index rows that carry their revision, if they are documents. A key's newer row overwrites its older one."""
         if self.documents:
             index.put(revised, f"{self.name}-{{day}}", ["day", *(self.key or ["revision"])])
 
-    def superseded(self, spark: SparkSession, target: str, days: DayFilter) -> list[str]:
-        """The folders that nothing opens any more. Removing them is left to the storage's retention rules.
+    def write_whole(self, rows: DataFrame, copy: Folder) -> None:
+        """Write all rows of one period to a folder, and only then mark it complete."""
+        writer = rows.select(self.columns).hint("rebalance").write.option("ignoreNullFields", False)
+        writer.save(copy.path, self.file_format, "overwrite")
+        copy.mark_complete()
 
-        The newest batch may yet be replayed, so the folders that it read from still count as needed.
-        """
+    def folder(self, root: Folder, period: int, revision: int) -> Folder:
+        return root / f"{self.period}={period}" / f"revision={revision}"
+
+    def revisions(
+        self, spark: SparkSession, target: str, periods: Periods = None, before_batch: int | None = None
+    ) -> Revisions:
+        """Each chosen period's revisions from its newest complete copy onwards, ascending."""
         root = Folder(spark, target) / self.name
-        stored = {day: (root / f"day={day}").numbers("revision") for day in root.numbers("day")}
-        newest_batch = max((number // 2 for numbers in stored.values() for number in numbers), default=0)
-        return [
-            _folder(root, day, number).path
-            for day, needed in self._revisions(root, days, before_batch=newest_batch).items()
-            for number in stored[day]
-            if number < needed[0]
-        ]
-
-    def _write_copies(self, rows: DataFrame, root: Folder, revisions: dict[int, int]) -> None:
-        """Write whole days under the given odd revisions, and only then mark them complete."""
-        revision = F.create_map(*(F.lit(number) for pair in revisions.items() for number in pair))[F.col("day")]
-        copies = rows.select(*self.columns, "day", revision.alias("revision"))
-        replace_partitions(copies, root.path, "day", "revision", file_format=self.file_format)
-        for day, number in revisions.items():
-            _folder(root, day, number).mark_complete()
-
-    def _revisions(self, root: Folder, days: DayFilter, before_batch: int | None = None) -> Revisions:
-        needed = {day: self._needed(root, day, before_batch) for day in root.numbers("day") if days(day)}
-        return {day: numbers for day, numbers in needed.items() if numbers}
-
-    def _needed(self, root: Folder, day: int, before_batch: int | None) -> list[int]:
-        """A day's revisions from its newest complete copy onwards, ascending."""
+        chosen = root.numbers(self.period) if periods is None else periods if root.exists() else ()
+        return {period: numbers for period in chosen if (numbers := self._needed(root, period, before_batch))}
+
+    def _needed(self, root: Folder, period: int, before_batch: int | None) -> list[int]:
         needed = []
-        for number in reversed((root / f"day={day}").numbers("revision")):
+        for number in self._newest_first(root, period, before_batch):
             is_copy = number % 2 == 1
-            too_new = before_batch is not None and number >= revision_of(before_batch)
-            if too_new or (is_copy and not _folder(root, day, number).is_complete()):
-                continue
-            needed.append(number)
-            if is_copy or self.whole_days:
-                break
+            if not is_copy or self.folder(root, period, number).is_complete():
+                needed.append(number)
+                if is_copy or self.whole_days:
+                    break
         return needed[::-1]
 
+    def _newest_first(self, root: Folder, period: int, before_batch: int | None) -> Iterator[int]:
+        """A period that every batch revises has many folders. Its newest are found by their numbers, unlisted."""
+        limit = float("inf") if before_batch is None else revision_of(before_batch)
+        while before_batch is not None and self.folder(root, period, limit - 2).exists():
+            yield from (limit - 1, limit - 2)
+            limit -= 2
+        stored = (root / f"{self.period}={period}").numbers("revision")
+        yield from (number for number in reversed(stored) if number < limit)
+
     def _load(self, root: Folder, revisions: Revisions) -> DataFrame:
-        schema = f"{self.schema}, withdrawn boolean, day bigint, revision bigint"
-        paths = [_folder(root, day, number).path for day, numbers in revisions.items() for number in numbers]
+        schema = f"{self.schema}, withdrawn boolean, {self.period} bigint, revision bigint"
+        paths = [self.folder(root, period, number).path for period, numbers in revisions.items() for number in numbers]
         if not paths:
             return no_rows(root.spark, schema)
         return root.spark.read.load(paths, self.file_format, schema, basePath=root.path, mode="FAILFAST")
@@ -179,10 +155,6 @@ class LiveTable:
     def _current(self, root: Folder, revisions: Revisions) -> DataFrame:
         rows = self._load(root, revisions)
         if self.key and any(len(numbers) > 1 for numbers in revisions.values()):
-            newest_first = Window.partitionBy("day", *self.key).orderBy(F.desc("revision"))
+            newest_first = Window.partitionBy(self.period, *self.key).orderBy(F.desc("revision"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
-        return rows.where(~F.col("withdrawn").eqNullSafe(True))
-
-
-def _folder(root: Folder, day: int, revision: int) -> Folder:
-    return root / f"day={day}" / f"revision={revision}"
+        return rows.where(~F.col("withdrawn").eqNullSafe(True)).select(*self.columns, self.period)

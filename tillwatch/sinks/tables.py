@@ -1,6 +1,6 @@
 """Partitioned tables in which a rerun replaces exactly the partitions that it covers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwatch.sinks.folders import Folder
@@ -11,13 +11,21 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def replace_partitions(rows: DataFrame, path: str, *columns: str, file_format: str = "parquet") -> None:
+def replace_partitions(
+    rows: DataFrame,
+    path: str,
+    *columns: str,
+    file_format: str = "parquet",
+    observing: tuple[Observation, Column] | None = None,
+) -> None:
     """Write rows split by ``columns``, replacing the partitions they fall in and leaving all others alone.
 
     Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
+    ``observing`` takes a figure about the rows as they are written.
     """
+    balanced = rows.hint("rebalance", *columns)
     (
-        rows.hint("rebalance", *columns)
+        (balanced.observe(*observing) if observing else balanced)
         .write.partitionBy(*columns)
         .options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
         .save(path, file_format, "overwrite")

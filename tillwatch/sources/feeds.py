@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import join_static
 from tillwatch.sinks.folders import Folder
-from tillwatch.sources.schemas import MESSAGE, require_columns
+from tillwatch.sources.schemas import MESSAGE, SCHEMAS, require_columns
 from tillwatch.sources.warehouse import table_path
 
 KAFKA_FORMAT = "kafka"
@@ -109,7 +109,8 @@ def _archive_stream(archive: Folder, feed: str, options: Mapping[str, str]) -> D
     # Spark streams from folders and patterns only, so a single file is named by a pattern that matches just it.
     parent, _, name = archive.path.rpartition("/")
     path = f"{parent}/{{{name}}}" if is_file else archive.path
-    return spark.readStream.schema(MESSAGE).options(**options).parquet(path).select(*MESSAGE.names)
+    schema = SCHEMAS[f"{feed}_messages"]
+    return spark.readStream.schema(schema).options(**options).parquet(path).select(schema.names)
 
 
 def _after_backlog(messages: DataFrame, archive: Folder, start: Folder) -> DataFrame:
@@ -122,5 +123,5 @@ def _after_backlog(messages: DataFrame, archive: Folder, start: Folder) -> DataF
     return (
         join_static(messages, newest, partition, "left")
         .where(F.col("skip_to").isNull() | (F.col("msg_offset") > F.col("skip_to")))
-        .select(*MESSAGE.names)
+        .select(messages.columns)
     )

@@ -24,6 +24,9 @@ def _columns(**types: DataType) -> StructType:
 
 FEEDS = ("order", "login", "registration", "host")
 
+# A recording of all feeds together, with the subscriber's clock as each message arrived.
+INBOX = "inbox"
+
 MESSAGE = _columns(
     topic=TEXT, partition_id=LongType(), msg_offset=LongType(), ts=TimestampType(), msg_key=TEXT, msg_value=TEXT
 )
@@ -37,6 +40,10 @@ SCHEMAS = {
     "registrations": _columns(user_name=TEXT, log_level=TEXT, client=TEXT, reg_time=TEXT),
     "topic_partitions": _columns(topic=TEXT, partition_id=LongType(), feed=TEXT),
     **{f"{feed}_messages": MESSAGE for feed in FEEDS},
+    f"{INBOX}_messages": StructType([*MESSAGE, *_columns(feed=TEXT, arrived_at=TimestampType())]),
+    "host_incidents": _columns(
+        incident_id=LongType(), hostname=TEXT, started_at=TimestampType(), ended_at=TimestampType(), cause=TEXT
+    ),
 }
 
 # The column of each dated table that holds its day as yyyyMMdd text.

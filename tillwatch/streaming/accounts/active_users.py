@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.dates import DAY, MINUTE, day_key, parse_dashed_day, utc_date
+from tillwatch.functions.dates import DAY, MINUTE, day_key, parse_dashed_day, shifted, utc_date
 from tillwatch.functions.shop import platform, user_sketch
 from tillwatch.operators.messages import parse_logins, successful
 from tillwatch.operators.windows import (
@@ -16,9 +16,8 @@ from tillwatch.operators.windows import (
     day_scoped,
     distinct_tally,
     first_sightings,
-    forgetting,
     labelled,
-    thinned,
+    read_once,
 )
 from tillwatch.sinks.live_tables import LiveTable
 from tillwatch.streaming.runner import LiveJob, LiveSettings, replay
@@ -45,9 +44,16 @@ def _logins(job: LiveJob) -> DataFrame:
 
 
 def start_dau(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
-    """Every 10 seconds, publish the exact number of users logged in so far on each day that gained one."""
+    """Every 10 seconds, publish the exact number of users logged in so far on each day that gained one.
+
+    By the wall clock, an idle interval publishes the same number again.
+    """
     job = LiveJob(spark, settings, "dau", ACCOUNT_INTERVAL)
-    users = add_up(["window"], distinct_tally(job.in_days(_logins(job)), ["window"], "user_name", "dau"))
+    logins = job.in_days(job.with_ticks(_logins(job)))
+    # Ticks have no user, so each is told from the others by its time.
+    logins = logins.withColumn("tick", F.when(F.isnull("user_name"), F.unix_micros("ts")))
+    users = first_sightings(logins, "window", "user_name", "tick").groupBy("window")
+    users = users.agg(F.count("user_name").alias("dau"))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         job.publish(DAU, changed.withColumn("time", job.now()), batch_id)
@@ -61,7 +67,8 @@ def start_market_dau(
     """Count today's users and logins for several markets, each with the day turning at its own midnight."""
     job = LiveJob(spark, settings, "market_dau", ACCOUNT_INTERVAL)
     in_every_zone = _logins(job).withColumn("time_zone", F.explode(F.lit(list(zones))))
-    logins, keys = day_scoped(in_every_zone, F.col("time_zone"), settings.lateness), ["window", "time_zone"]
+    keys = ["window", "time_zone"]
+    logins = read_once(day_scoped(in_every_zone, F.col("time_zone"), settings.lateness), *keys, "user_name")
     counts = add_up(
         keys, distinct_tally(logins, keys, "user_name", "dau"), logins.select(*keys, F.lit(1).alias("logins"))
     )
@@ -90,27 +97,30 @@ def under_written_day(logins: DataFrame) -> DataFrame:
 def start_dau_by_log_time(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
     """Count users under the day written in their log lines, and those missed because all their lines came late.
 
-    Whether a line is late depends on the line alone, so the figures don't depend on the order of reading.
+    Whether a line is late depends on the line alone, so the figures don't depend on the order of reading. With
+    a lateness, a written day's users and totals are forgotten together. Lines for such a day, and lines for a
+    day so far ahead that they would close the present, are then dropped and reported.
     """
     job = LiveJob(spark, settings, "dau_by_log_time", ACCOUNT_INTERVAL)
-    logins = under_written_day(_logins(job))
+    day_start = F.timestamp_seconds(F.unix_date("date").cast("long") * DAY)
+    within_day = F.greatest(day_start, F.least("ts", shifted(day_start, DAY - 1)))
+    logins, memory = under_written_day(_logins(job)), None
+    if settings.lateness is not None:
+        is_ahead = day_start > shifted("ts", DAY)
+        logins = logins.observe("written_ahead", F.count_if(is_ahead).alias("too_early")).where(~is_ahead)
+        memory = settings.lateness + dt.timedelta(seconds=DAY + GRACE)
+    logins = day_scoped(logins.withColumn("ts", within_day), lateness=memory)
+    logins = read_once(logins, "window", "user_name", "is_late")
+
     # Every login counts towards the users seen at all, and a punctual one also towards the active users.
     tallies = F.when(F.col("is_late"), F.lit(["seen"])).otherwise(F.lit(["seen", "dau"]))
-    sightings = logins.select("day", "user_name", "ts", F.explode(tallies).alias("tally"))
-    identity = ["day", "user_name", "tally"]
-    if settings.lateness is None:
-        users = first_sightings(sightings, *identity)
-    else:
-        # A line may name any day, so the written day can't move the watermark; users expire by ``ts`` instead.
-        memory = settings.lateness + dt.timedelta(seconds=DAY + GRACE)
-        users = forgetting(thinned(sightings, identity), memory).dropDuplicatesWithinWatermark(identity)
+    users = first_sightings(logins.withColumn("tally", F.explode(tallies)), "window", "user_name", "tally")
     counts = add_up(
-        ["day"],
-        users.select("day", *((F.col("tally") == name).cast("int").alias(name) for name in ("seen", "dau"))),
-        logins.where("is_late").select("day", F.lit(1).alias("late_logins")),
+        ["window"],
+        users.select("window", *((F.col("tally") == name).cast("int").alias(name) for name in ("seen", "dau"))),
+        logins.select("window", F.col("is_late").cast("int").alias("late_logins")),
     )
-    rows = counts.withColumns({"date": F.col("day"), "missed_users": F.col("seen") - F.col("dau")})
-    return job.start_publishing(rows, LOG_TIME_DAU)
+    return job.start_publishing(labelled(counts).withColumn("missed_users", F.col("seen") - F.col("dau")), LOG_TIME_DAU)
 
 
 def start_late_logins(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:

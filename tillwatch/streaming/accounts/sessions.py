@@ -6,21 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.dates import MINUTE, shifted, utc_day
-from tillwatch.operators.frames import stack
-from tillwatch.operators.joins import lookup
+from tillwatch.functions.dates import MINUTE, utc_day
 from tillwatch.operators.messages import is_action, is_failure, parse_logins
-from tillwatch.operators.stretches import login_sessions
+from tillwatch.operators.stretches import session_pieces, stitch_sessions, whole_sessions
 from tillwatch.operators.windows import ACCOUNT_INTERVAL, forgetting, sliding_aggregate
 from tillwatch.sinks.live_tables import LiveTable
-from tillwatch.streaming.rebuilding import days_from
+from tillwatch.streaming.rebuilding import StretchKeeper
 from tillwatch.streaming.runner import LiveJob, LiveSettings, replay
 
 SESSION_PAUSE = 30 * MINUTE
 ALERT_WINDOW = 5 * MINUTE
 MIN_FAILURES = 5
 
-SESSION_EVENTS = LiveTable("session_events", "user_name string, ts timestamp, logged_out boolean")
+SESSION_EVENTS = LiveTable("session_events", "user_name string, ts timestamp, logged_out boolean", period="hour")
+SESSION_PIECES = LiveTable(
+    "session_pieces",
+    "user_name string, first_at timestamp, last_at timestamp, messages bigint, logged_out boolean",
+    key=("user_name", "first_at"),
+    period="shelf",
+)
 SESSIONS = LiveTable(
     "login_sessions",
     "user_name string, started_at timestamp, ended_at timestamp, messages bigint, logged_out boolean",
@@ -32,32 +36,15 @@ FAILED_LOGIN_ALERTS = LiveTable(
     key=("user_name", "window_start"),
 )
 
-
-def advance_sessions(target: str, arrived: DataFrame, batch_id: int) -> None:
-    """Rebuild each user's sessions from their earliest event in a batch (``since``) onwards.
-
-    A robot's session may last for months, so its start is not read again. The part before ``since`` enters as
-    a message count: that of the reopened sessions, less the stored events that are read again.
-    """
-    spark = arrived.sparkSession
-    SESSION_EVENTS.write(arrived.withColumn("day", utc_day("ts")), target, batch_id)
-    arrived = SESSION_EVENTS.read_batch(spark, target, batch_id)
-    touched = arrived.groupBy("user_name").agg(F.min("ts").alias("since"))
-    recent_days = days_from(arrived, "ts", SESSION_PAUSE)
-
-    def stored(table: LiveTable) -> DataFrame:
-        return lookup(table.read(spark, target, recent_days, before_batch=batch_id), touched, ["user_name"])
-
-    open_until = F.when(F.col("logged_out"), F.col("ended_at")).otherwise(shifted("ended_at", SESSION_PAUSE))
-    reopened = stored(SESSIONS).where(open_until >= F.col("since"))
-    read_again = stored(SESSION_EVENTS).where(F.col("ts") >= F.col("since"))
-
-    events = stack(arrived, read_again).withColumns({"first_at": F.col("ts"), "messages": F.lit(1)})
-    earlier_parts = stack(reopened, read_again.withColumn("messages", F.lit(-1))).withColumns(
-        {"ts": F.col("since"), "first_at": F.least("started_at", "since"), "logged_out": F.lit(False)}
-    )
-    rebuilt = login_sessions(stack(events, earlier_parts), SESSION_PAUSE)
-    SESSIONS.replace(reopened, rebuilt.withColumn("day", utc_day("ended_at")), target, batch_id)
+SESSION_KEEPER = StretchKeeper(
+    SESSION_EVENTS,
+    SESSION_PIECES,
+    SESSIONS,
+    keys=["user_name"],
+    cut=partial(session_pieces, pause=SESSION_PAUSE),
+    stitch=partial(stitch_sessions, pause=SESSION_PAUSE),
+    sum_up=whole_sessions,
+)
 
 
 def start_login_sessions(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
@@ -67,7 +54,7 @@ def start_login_sessions(spark: SparkSession, settings: LiveSettings) -> Streami
     """
     job = LiveJob(spark, settings, "login_sessions", MINUTE)
     events = job.events("login", parse_logins).where(~is_failure()).withColumn("logged_out", is_action("LOGOUT"))
-    return job.start(events.select(SESSION_EVENTS.columns), partial(advance_sessions, settings.target))
+    return job.start(events.select(SESSION_EVENTS.columns), partial(SESSION_KEEPER.advance, settings.target))
 
 
 def start_failed_login_alerts(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:

@@ -2,92 +2,84 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.dates import MINUTE, shifted, slot, utc_day
-from tillwatch.functions.shop import or_zero
+from tillwatch.functions.dates import MICROS, MINUTE, shifted
+from tillwatch.functions.shop import total
 from tillwatch.operators.frames import stack
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.messages import parse_logins, parse_registrations, successful
+from tillwatch.operators.running import running
 from tillwatch.operators.windows import ACCOUNT_INTERVAL, labelled
 from tillwatch.session import cached
 from tillwatch.sinks.live_tables import LiveTable
 from tillwatch.sources.schemas import MESSAGE_ID
-from tillwatch.streaming.runner import LiveJob, LiveSettings, days_of, replay
+from tillwatch.streaming.rebuilding import hour_of
+from tillwatch.streaming.runner import LiveJob, LiveSettings, replay
 
 ACTIVATION_SECONDS = 30 * MINUTE
 SIGNUP = [*MESSAGE_ID, "user_name", "registered_at"]
 
 REGISTRATIONS = LiveTable("today_reg", "time bigint, date bigint, regCnt bigint", key=("time",), documents=True)
-LOGIN_TIMES = LiveTable("login_times", "user_name string, ts timestamp, logins bigint")
+LOGIN_TIMES = LiveTable("login_times", "user_name string, ts timestamp, logins bigint", period="hour")
 ACTIVATIONS = LiveTable(
     "signup_activations",
     "topic string, partition_id bigint, msg_offset bigint, user_name string, registered_at timestamp, "
     "logins bigint, first_login_at timestamp",
     key=MESSAGE_ID,
+    period="hour",
 )
 
 
 def start_registrations(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
-    """Publish the number of registrations in every 10 seconds. Resent messages and repeated users count again."""
+    """Publish the number of registrations in every 10 seconds. Resent messages and repeated users count again.
+
+    By the wall clock, an idle interval publishes 0.
+    """
     job = LiveJob(spark, settings, "registrations", ACCOUNT_INTERVAL)
-    signups = job.in_windows(successful(job.events("registration", parse_registrations)))
-    return job.start_publishing(labelled(signups.groupBy("window").agg(F.count("*").alias("regCnt"))), REGISTRATIONS)
+    signups = job.in_windows(job.with_ticks(successful(job.events("registration", parse_registrations))))
+    counts = signups.groupBy("window").agg(F.count("msg_offset").alias("regCnt"))
+    return job.start_publishing(labelled(counts), REGISTRATIONS)
 
 
 def logins_soon_after(signups: DataFrame, login_times: DataFrame, seconds: int) -> DataFrame:
     """Add to each sign-up the user's ``logins`` within ``seconds`` of ``registered_at``, and the first of them.
 
-    A range join would pair a busy user's every sign-up with their every login. Instead, time is cut into
-    cells of that length. A sign-up's range is the rest of its own cell and the start of the next, and both
-    are running sums once the next cell's logins are moved back by one cell.
+    A range join would pair a busy user's every sign-up with their every login. Instead, both ends of each range
+    look up the user's logins from there on, as running figures that go back in time in blocks of a second.
     """
-    instants = login_times.groupBy("user_name", "ts").agg(F.sum("logins").alias("logins"))
-    moved = instants.select("*", F.posexplode(F.array("ts", shifted("ts", -seconds))).alias("cells_back", "at"))
-    marks = signups.select("user_name", F.col("registered_at").alias("at")).distinct()
+    ago = -F.unix_micros("registered_at")
+    ends = F.posexplode(F.array(ago, ago - seconds * MICROS - 1)).alias("is_beyond", "ago")
+    logins = login_times.withColumn("ago", -F.unix_micros("ts")).withColumn("login", F.col("ago"))
+    rows = stack(signups.select(*SIGNUP, ends), logins.select("user_name", "ago", "logins", "login"))
+    rows = rows.withColumn("block", F.floor(F.col("ago") / MICROS))
+    swept = running(rows, ["user_name"], ["ago"], {"logins": F.sum, "login": F.max})
 
-    cell = Window.partitionBy("user_name", slot("at", seconds))
-    parts = [(F.col("cells_back") == 0, cell.orderBy(F.desc("at"))), (F.col("cells_back") == 1, cell.orderBy("at"))]
-    counts = (or_zero(F.sum(F.when(belongs, F.col("logins"))).over(frame)) for belongs, frame in parts)
-    firsts = (F.min(F.when(belongs, F.col("ts"))).over(frame) for belongs, frame in parts)
-    ranges = stack(marks, moved).withColumns({"logins": sum(counts), "first_login_at": F.least(*firsts)})
-
-    found = ranges.where(F.isnull("cells_back")).withColumnRenamed("at", "registered_at").drop("ts", "cells_back")
-    return signups.join(found, ["user_name", "registered_at"])
+    count = total(F.col("logins_so_far") * (1 - 2 * F.col("is_beyond")))
+    first = F.when(count > 0, F.timestamp_micros(-F.max("login_so_far")))
+    ranges = swept.where(F.col("is_beyond").isNotNull()).groupBy(SIGNUP)
+    return ranges.agg(count.alias("logins"), first.alias("first_login_at"))
 
 
 def advance_activations(target: str, events: DataFrame, batch_id: int) -> None:
-    """Match a batch's sign-ups with all stored logins, and its logins with the sign-ups stored before."""
-    spark = events.sparkSession
+    """Match again the sign-ups of a batch's users in the hours that it touches, with the logins stored around them."""
+    spark, user_and_hour = events.sparkSession, ["user_name", "hour"]
     with cached(events):
-        new_signups = events.where("is_signup").withColumnRenamed("ts", "registered_at").select(SIGNUP)
         new_logins = events.where(~F.col("is_signup")).groupBy("user_name", "ts").agg(F.count("*").alias("logins"))
-        LOGIN_TIMES.write(new_logins.withColumn("day", utc_day("ts")), target, batch_id)
-
-        nearby = F.array(*(utc_day(shifted("ts", reach)) for reach in (-ACTIVATION_SECONDS, ACTIVATION_SECONDS)))
-        days = days_of(events.select(F.explode(nearby).alias("day")))
-        all_logins = _of_users(LOGIN_TIMES.read(spark, target, days), new_signups)
-        old_signups = _of_users(ACTIVATIONS.read(spark, target, days, before_batch=batch_id), new_logins)
+        LOGIN_TIMES.write(new_logins.withColumn("hour", hour_of("ts")), target, batch_id)
 
-        changed = stack(
-            logins_soon_after(new_signups, all_logins, ACTIVATION_SECONDS), _gaining_logins(old_signups, new_logins)
-        )
-        ACTIVATIONS.write(changed.withColumn("day", utc_day("registered_at")), target, batch_id)
+        reached = F.array(hour_of(shifted("ts", -ACTIVATION_SECONDS)), hour_of("ts"))
+        touched = events.select("user_name", F.explode(reached).alias("hour")).distinct()
+        hours = {row.hour for row in touched.select("hour").distinct().collect()}
+        old = lookup(ACTIVATIONS.recall(spark, target, hours, batch_id), touched, user_and_hour)
+        signups = stack(old, events.where("is_signup").withColumnRenamed("ts", "registered_at")).select(SIGNUP)
 
-
-def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    return lookup(rows, users.select("user_name").distinct(), ["user_name"])
-
-
-def _gaining_logins(activations: DataFrame, new_logins: DataFrame) -> DataFrame:
-    """The stored activations that new logins fall into, with those added."""
-    known = activations.select(*SIGNUP, F.col("logins").alias("known"), F.col("first_login_at").alias("known_first"))
-    gained = logins_soon_after(known, new_logins, ACTIVATION_SECONDS).where(F.col("logins") > 0)
-    return gained.withColumns(
-        {"logins": F.col("logins") + F.col("known"), "first_login_at": F.least("first_login_at", "known_first")}
-    )
+        logins = LOGIN_TIMES.recall(spark, target, hours | {hour + 1 for hour in hours}, batch_id + 1)
+        logins = lookup(logins, signups.select("user_name").distinct(), ["user_name"])
+        new = logins_soon_after(signups, logins, ACTIVATION_SECONDS).withColumn("hour", hour_of("registered_at"))
+        ACTIVATIONS.replace(old, new, target, batch_id)
 
 
 def start_signup_activation(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
@@ -113,4 +105,4 @@ def live_registrations(spark: SparkSession, source: str) -> DataFrame:
 
 def live_signup_activation(spark: SparkSession, source: str) -> DataFrame:
     """The table that :func:`start_signup_activation` leaves after the archived feeds."""
-    return ACTIVATIONS.read(spark, replay(spark, source, start_signup_activation)).drop("day")
+    return ACTIVATIONS.read(spark, replay(spark, source, start_signup_activation)).drop("hour")

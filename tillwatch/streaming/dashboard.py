@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.frames import stack
+from tillwatch.operators.windows import add_up
 from tillwatch.sinks.live_tables import LiveTable
-from tillwatch.streaming.accounts.active_users import DAU, start_dau
+from tillwatch.streaming.accounts.active_users import DAU, latest_dau, start_dau
 from tillwatch.streaming.accounts.signups import REGISTRATIONS, start_registrations
 from tillwatch.streaming.hosts.monitor import HOST_MEANS, start_host_monitor
-from tillwatch.streaming.orders.best_sellers import PODIUMS, start_top_products
+from tillwatch.streaming.orders.best_sellers import PODIUMS, latest_podiums, start_top_products
 from tillwatch.streaming.orders.totals import ORDER_TOTALS, start_order_totals
 from tillwatch.streaming.runner import LiveSettings, replay, run
 
-DASHBOARD_JOBS = (start_order_totals, start_top_products, start_dau, start_registrations, start_host_monitor)
-DASHBOARD_TABLES = (ORDER_TOTALS, PODIUMS, DAU, REGISTRATIONS, *HOST_MEANS.values())
+SHOP_JOBS = (start_order_totals, start_top_products, start_dau, start_registrations)
+SHOP_TABLES = (ORDER_TOTALS, PODIUMS, DAU, REGISTRATIONS)
+DASHBOARD_JOBS = (*SHOP_JOBS, start_host_monitor)
+DASHBOARD_TABLES = (*SHOP_TABLES, *HOST_MEANS.values())
 
 # How far the machine's clock may be set back without a batch counting as late.
 CLOCK_TOLERANCE = dt.timedelta(minutes=10)
@@ -27,7 +30,8 @@ def run_dashboard_by_wall_clock(spark: SparkSession, settings: LiveSettings) ->
     """Run the dashboard's jobs from the newest offsets, counting each message in the interval that reads it.
 
     By that clock no message is ever late, so closed windows and days are forgotten without losing anything
-    and the jobs can run for good. A consumer that has run before resumes where it stopped.
+    and the jobs can run for good. Idle intervals publish too, which tells a quiet shop from a dead job. A
+    consumer that has run before resumes where it stopped.
     """
     newest = replace(settings.subscription, start="latest")
     newest.require_topics_per_feed()
@@ -45,6 +49,19 @@ def dashboard_documents(spark: SparkSession, target: str) -> DataFrame:
     return stack(*map(documents, DASHBOARD_TABLES))
 
 
+def daily_figures(spark: SparkSession, target: str) -> DataFrame:
+    """What each day's stored documents come to: users, registrations, orders, revenue and the podium."""
+    money = F.col("money_sum").cast("decimal(28, 2)")
+    totals = add_up(
+        ["date"],
+        latest_dau(spark, target),
+        REGISTRATIONS.read(spark, target).select("date", "regCnt"),
+        ORDER_TOTALS.read(spark, target).select(F.col("day").alias("date"), "order_count", money),
+    )
+    figures = totals.join(latest_podiums(spark, target), "date", "full").fillna(0).fillna("")
+    return figures.withColumn("money_sum", F.col("money_sum").cast("double"))
+
+
 def registration_documents(spark: SparkSession, source: str) -> DataFrame:
     """What a dashboard finds in the store after the registrations job has read an archived feed."""
     return dashboard_documents(spark, replay(spark, source, start_registrations))

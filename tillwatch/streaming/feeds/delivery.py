@@ -1,60 +1,67 @@
 """Checking that every partition of a feed is delivering."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.operators.windows import ACCOUNT_INTERVAL, add_up, first_sightings, labelled
+from tillwatch.operators.windows import ACCOUNT_INTERVAL, add_up, aggregated_noting_new, labelled
 from tillwatch.sinks.live_tables import LiveTable
 from tillwatch.sources.feeds import ALL_TOPICS
 from tillwatch.sources.schemas import FEEDS
 from tillwatch.streaming.runner import LiveJob, LiveSettings, replay
 
-# The list of expected partitions travels with every task, so its length is checked against this.
-MAX_PARTITIONS = 50_000
+PARTITION = ["topic", "partition_id"]
 
 PARTITION_ACTIVITY = {
     feed: LiveTable(
         f"partition_activity/{feed}",
         "time bigint, topic string, partition_id bigint, messages bigint, is_empty boolean",
-        key=("time", "topic", "partition_id"),
+        key=("time", *PARTITION),
     )
     for feed in FEEDS
 }
 
 
-def expected_partitions(topic_partitions: DataFrame, feed: str, topics: Sequence[str] = (ALL_TOPICS,)) -> list[dict]:
-    """The ``topic`` and ``partition_id`` of each partition that a subscription should hear from."""
+def expected_partitions(topic_partitions: DataFrame, feed: str, topics: Sequence[str] = (ALL_TOPICS,)) -> DataFrame:
+    """The partitions that a subscription should hear from."""
     listed = topic_partitions.where(F.col("feed") == feed)
-    if ALL_TOPICS not in topics:
-        listed = listed.where(F.col("topic").isin(list(topics)))
-    partitions = listed.select("topic", "partition_id").distinct().take(MAX_PARTITIONS + 1)
-    if len(partitions) > MAX_PARTITIONS:
-        raise ValueError(f"the {feed} feed has over {MAX_PARTITIONS} partitions; check its topics separately")
-    return [partition.asDict() for partition in partitions]
-
-
-def deliveries(bucketed_messages: DataFrame, expected: list[dict]) -> DataFrame:
-    """The number of messages from each expected partition, 0 included, in every window that has any message."""
-    partitions = F.from_json(F.lit(json.dumps(expected)), "array<struct<topic: string, partition_id: bigint>>")
-    keys = ["window", "topic", "partition_id"]
-    counts = add_up(
-        keys,
-        bucketed_messages.select(*keys, F.lit(1).alias("messages")),
-        first_sightings(bucketed_messages, "window").select("window", F.inline(partitions), F.lit(1).alias("listed")),
+    return listed if ALL_TOPICS in topics else listed.where(F.col("topic").isin(list(topics)))
+
+
+def in_scopes(messages: DataFrame) -> DataFrame:
+    """Each message twice: with its partition as ``scope``, and without one for its window as a whole."""
+    return messages.withColumn("scope", F.explode(F.array(F.struct(*PARTITION), F.lit(None))))
+
+
+def deliveries(counts: DataFrame, expected: DataFrame, feed: str) -> DataFrame:
+    """The ``messages`` counted for each expected partition, and 0 for the others in every window that ``is_new``."""
+    opens = F.when(F.isnull("scope") & F.col("is_new"), feed)
+    filled = counts.withColumn("feed", opens).join(expected, "feed", "left").select(
+        "window",
+        *(F.coalesce(name, f"scope.{name}").alias(name) for name in PARTITION),
+        F.when(F.isnull("feed"), F.col("messages")).alias("messages"),
     )
-    return labelled(counts.where(F.col("listed") > 0)).withColumn("is_empty", F.col("messages") == 0)
+    # An inner join with an empty list would be planned away, and a stream's batch must be read to be committed.
+    marked = filled.join(expected.select(*PARTITION, F.lit(1).alias("listed")), PARTITION, "left")
+    activity = add_up(["window", *PARTITION], marked).where(F.col("listed") > 0)
+    return labelled(activity).withColumn("is_empty", F.col("messages") == 0)
 
 
 def start_partition_activity(spark: SparkSession, settings: LiveSettings, feed: str = "login") -> StreamingQuery:
-    """Report for every 10 seconds which of a feed's partitions delivered anything, whatever it held."""
+    """Report for every 10 seconds which of a feed's partitions delivered anything, whatever it held.
+
+    Only partitions that delivered have state. The others get their row once, from the batch that opens a window.
+    """
     job = LiveJob(spark, settings, f"{feed}_partition_activity", ACCOUNT_INTERVAL)
     expected = expected_partitions(job.table("topic_partitions"), feed, settings.subscription.topics_of(feed))
-    activity = deliveries(job.in_windows(job.counted_messages(feed)), expected)
-    return job.start_publishing(activity, PARTITION_ACTIVITY[feed])
+    messages = in_scopes(job.in_windows(job.with_ticks(job.counted_messages(feed))))
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        job.publish(PARTITION_ACTIVITY[feed], deliveries(changed, expected, feed), batch_id)
+
+    return job.start(aggregated_noting_new(messages, ["window", "scope"], F.count("*").alias("messages")), publish)
 
 
 def live_partition_activity(spark: SparkSession, source: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Alerts on hosts that are overloaded or have fallen silent."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +12,11 @@ from tillwatch.operators.frames import overall, stack
 from tillwatch.operators.messages import gauge_readings
 from tillwatch.operators.stretches import interval_edges, stitch, uncovered
 from tillwatch.operators.windows import HOST_INTERVAL, time_buckets
-from tillwatch.session import cached
+from tillwatch.session import cached, side_by_side
 from tillwatch.sinks.live_tables import LiveTable
+from tillwatch.sinks.snapshots import Snapshots
 from tillwatch.streaming.hosts.monitor import named_samples
-from tillwatch.streaming.rebuilding import StretchKeeper, days_from
+from tillwatch.streaming.rebuilding import StretchKeeper, hour_of, shelf_of, shelves_near
 from tillwatch.streaming.runner import LiveJob, LiveSettings, replay
 
 ALERT_INTERVAL = 30
@@ -24,31 +26,54 @@ OVERLOAD_PERCENT = 90
 MIN_OVERLOADED_WINDOWS = 3
 SILENCE_SECONDS = 60
 
+SERIES = ("hostname", "gauge")
+
 HIGH_LOAD_WINDOWS = LiveTable(
-    "high_load_windows", "hostname string, gauge string, ts timestamp, mean double", key=("hostname", "gauge", "ts")
+    "high_load_windows", "hostname string, gauge string, ts timestamp, mean double", key=(*SERIES, "ts"), period="hour"
+)
+OVERLOAD_PIECES = LiveTable(
+    "overload_pieces",
+    "hostname string, gauge string, first_at timestamp, last_at timestamp, windows bigint, peak_mean double",
+    key=(*SERIES, "first_at"),
+    period="shelf",
 )
 OVERLOAD_ALERTS = LiveTable(
     "overload_alerts",
     "hostname string, gauge string, started_at timestamp, ended_at timestamp, windows bigint, peak_mean double",
-    key=("hostname", "gauge", "started_at"),
+    key=(*SERIES, "started_at"),
 )
-KNOWN_HOSTS = LiveTable("known_hosts", "hostname string, first_seen timestamp, last_seen timestamp", whole_days=True)
+KNOWN_HOSTS = Snapshots("known_hosts", "hostname string, first_seen timestamp, last_seen timestamp")
 SILENCES = LiveTable(
     "host_silences",
     "hostname string, last_seen timestamp, back_at timestamp, silent_seconds double",
     key=("hostname", "last_seen"),
 )
+ENDED_SILENCES = replace(SILENCES, name="ended_silences", period="shelf")
 
 
-def overload_episodes(windows: DataFrame) -> DataFrame:
-    """The long enough runs of directly adjacent windows, which start at ``ts``, whose ``mean`` is an overload."""
-    series = ["hostname", "gauge"]
-    overloaded = windows.where(F.round("mean", 6) >= OVERLOAD_PERCENT)
-    pieces = overloaded.withColumns({"first_at": F.col("ts"), "last_at": shifted("ts", HOST_INTERVAL)})
-    episodes = stitch(pieces, series, pause=0).groupBy(*series, "started_at").agg(
-        F.max("last_at").alias("ended_at"), F.count("*").alias("windows"), F.max("mean").alias("peak_mean")
+def _whole_runs(stitched: DataFrame) -> DataFrame:
+    return stitched.groupBy(*SERIES, "started_at").agg(
+        F.max("last_at").alias("ended_at"), F.sum("windows").alias("windows"), F.max("peak_mean").alias("peak_mean")
     )
-    return episodes.where(F.col("windows") >= MIN_OVERLOADED_WINDOWS)
+
+
+def overload_pieces(windows: DataFrame) -> DataFrame:
+    """Each hour's runs of directly adjacent windows, which start at ``ts``, whose ``mean`` is an overload."""
+    overloaded = windows.where(F.round("mean", 6) >= OVERLOAD_PERCENT).withColumnRenamed("mean", "peak_mean")
+    singles = {"first_at": F.col("ts"), "last_at": shifted("ts", HOST_INTERVAL), "windows": F.lit(1)}
+    runs = _whole_runs(stitch(overloaded.withColumns(singles), [*SERIES, "hour"], pause=0))
+    return runs.withColumnsRenamed({"started_at": "first_at", "ended_at": "last_at"})
+
+
+OVERLOAD_KEEPER = StretchKeeper(
+    HIGH_LOAD_WINDOWS,
+    OVERLOAD_PIECES,
+    OVERLOAD_ALERTS,
+    keys=SERIES,
+    cut=overload_pieces,
+    stitch=partial(stitch, keys=SERIES, pause=0),
+    sum_up=lambda stitched: _whole_runs(stitched).where(F.col("windows") >= MIN_OVERLOADED_WINDOWS),
+)
 
 
 def start_overload_alerts(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
@@ -66,10 +91,7 @@ def start_overload_alerts(spark: SparkSession, settings: LiveSettings) -> Stream
         .where(F.col("highest") > OVERLOAD_PERCENT - 1)
         .withColumn("ts", F.col("window.start"))
     )
-    # Reaching back this far takes in a run that was too short for an alert until now.
-    reach = (MIN_OVERLOADED_WINDOWS - 1) * HOST_INTERVAL
-    keeper = StretchKeeper(HIGH_LOAD_WINDOWS, OVERLOAD_ALERTS, ["hostname", "gauge"], reach, overload_episodes)
-    return job.start(windows, partial(keeper.advance, settings.target))
+    return job.start(windows, partial(OVERLOAD_KEEPER.advance, settings.target))
 
 
 def _extents(signs: DataFrame, *by: Column) -> DataFrame:
@@ -100,21 +122,21 @@ def advance_silences(target: str, samples: DataFrame, batch_id: int) -> None:
     """Let a batch's samples shorten, split and close silences, and extend the open ones to the newest sample.
 
     No samples are kept. A host was alive from its first sample to its last except in its stored silences,
-    which is all that a later sample has to be compared with.
+    and a later sample has to be compared only with those around its own hour.
     """
     spark = samples.sparkSession
     signs = samples.withColumns({"first_seen": F.col("ts"), "last_seen": F.col("ts")})
     with cached(_extents(signs, slot("ts", SILENCE_SECONDS).alias("cell"))) as alive:
-        # The list of hosts is restated by every batch, under the day of the feed's newest sample.
-        known_day = KNOWN_HOSTS.newest_day(spark, target, before_batch=batch_id)
-        known = KNOWN_HOSTS.read(spark, target, lambda day: day == known_day, before_batch=batch_id)
-        hosts = _extents(stack(alive, known))
-        KNOWN_HOSTS.write(hosts.withColumn("day", overall(hosts, utc_day(F.max("last_seen")))), target, batch_id)
-        feed_end = overall(KNOWN_HOSTS.read_batch(spark, target, batch_id), F.max("last_seen"))
-
-        is_recent = days_from(alive, "first_seen")
-        reopened = SILENCES.read(spark, target, lambda day: is_recent(day) or day == known_day, before_batch=batch_id)
-        SILENCES.replace(reopened, remaining_silences(stack(alive, known), reopened, feed_end), target, batch_id)
+        known = KNOWN_HOSTS.read(spark, target, before_batch=batch_id)
+        hosts = KNOWN_HOSTS.write(_extents(stack(alive, known)), target, batch_id)
+        hours = [row[0] for row in alive.select(hour_of("first_seen")).distinct().collect()]
+        nearby = ENDED_SILENCES.recall(spark, target, shelves_near(hours), batch_id)
+
+        old = remaining_silences(known, nearby, overall(known, F.max("last_seen")))
+        with cached(remaining_silences(stack(alive, known), nearby, overall(hosts, F.max("last_seen")))) as new:
+            ended = new.where(F.col("back_at").isNotNull()).withColumn("shelf", shelf_of("last_seen", "back_at"))
+            changes = {SILENCES: (old, new), ENDED_SILENCES: (nearby, ended)}
+            side_by_side(spark, lambda table: table.replace(*changes[table], target, batch_id), changes)
 
 
 def start_host_silences(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:

@@ -8,7 +8,8 @@ from tillwatch.operators.frames import stack
 from tillwatch.operators.messages import GAUGES, HOST_GAUGES, gauge_readings, parse_host_lines, samples_of_kind
 from tillwatch.operators.windows import HOST_INTERVAL, host_means
 from tillwatch.session import cached, side_by_side
-from tillwatch.sinks.live_tables import UNDATED, LiveTable
+from tillwatch.sinks.live_tables import LiveTable
+from tillwatch.sinks.snapshots import Snapshots
 from tillwatch.sources.schemas import MESSAGE_ID
 from tillwatch.streaming.runner import LiveJob, LiveSettings, replay
 
@@ -21,8 +22,10 @@ HOST_MEANS = {
     )
     for kind, gauges in HOST_GAUGES.items()
 }
-HOST_STATUS = LiveTable(
-    "host_status", "hostname string, gauge string, reading double, sampled_at timestamp", key=("hostname", "gauge")
+HOST_STATUS = Snapshots(
+    "host_status",
+    "hostname string, gauge string, reading double, sampled_at timestamp, "
+    "topic string, partition_id bigint, msg_offset bigint",
 )
 
 
@@ -51,10 +54,20 @@ def start_host_monitor(spark: SparkSession, settings: LiveSettings) -> Streaming
 def start_host_status(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
     """Keep every host's latest reading of each gauge. Latest goes by ``ts``, so a late message never rolls it back."""
     job = LiveJob(spark, settings, "host_status", HOST_INTERVAL)
-    newest = F.max(F.struct(F.col("ts").alias("sampled_at"), *MESSAGE_ID, *GAUGES))
-    samples = named_samples(job).groupBy("hostname", "kind").agg(newest.alias("newest")).select("hostname", "newest.*")
-    readings = gauge_readings(samples, "hostname", "sampled_at")
-    return job.start_publishing(readings.withColumn("day", F.lit(UNDATED)), HOST_STATUS)
+
+    def upsert(samples: DataFrame, batch_id: int) -> None:
+        readings = gauge_readings(samples.withColumnRenamed("ts", "sampled_at"), "hostname", "sampled_at", *MESSAGE_ID)
+        known = HOST_STATUS.read(samples.sparkSession, settings.target, before_batch=batch_id)
+        newest = F.max(F.struct("sampled_at", *MESSAGE_ID, "reading")).alias("newest")
+        status = stack(readings, known).groupBy("hostname", "gauge").agg(newest).select("hostname", "gauge", "newest.*")
+        HOST_STATUS.write(status, settings.target, batch_id)
+
+    return job.start(named_samples(job).select("hostname", "ts", *MESSAGE_ID, *GAUGES), upsert)
+
+
+def host_status(spark: SparkSession, target: str) -> DataFrame:
+    """The stored latest readings."""
+    return HOST_STATUS.read(spark, target).drop(*MESSAGE_ID)
 
 
 def published_means(spark: SparkSession, target: str) -> DataFrame:
@@ -70,4 +83,4 @@ def live_host_monitor(spark: SparkSession, source: str) -> DataFrame:
 
 def live_host_status(spark: SparkSession, source: str) -> DataFrame:
     """The table that :func:`start_host_status` leaves after an archived feed."""
-    return HOST_STATUS.read(spark, replay(spark, source, start_host_status)).drop("day")
+    return host_status(spark, replay(spark, source, start_host_status))

@@ -7,28 +7,44 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.dates import MINUTE
 from tillwatch.operators.messages import parse_orders
-from tillwatch.operators.stretches import order_baskets
+from tillwatch.operators.stretches import basket_pieces, stitch, whole_baskets
 from tillwatch.sinks.live_tables import LiveTable
 from tillwatch.streaming.rebuilding import StretchKeeper
 from tillwatch.streaming.runner import LiveJob, LiveSettings, replay
 
 BASKET_PAUSE = 10 * MINUTE
 
-BASKET_LINES = LiveTable("basket_lines", "order_id string, product_id string, position string, ts timestamp")
+BASKET_LINES = LiveTable(
+    "basket_lines", "order_id string, product_id string, position string, ts timestamp", period="hour"
+)
+BASKET_PIECES = LiveTable(
+    "basket_pieces",
+    "order_id string, first_at timestamp, last_at timestamp, messages bigint, "
+    "units array<struct<product_id: string, position: string>>",
+    key=("order_id", "first_at"),
+    period="shelf",
+)
 BASKETS = LiveTable(
     "order_baskets",
     "order_id string, started_at timestamp, ended_at timestamp, messages bigint, units bigint, product_ids string",
     key=("order_id", "started_at"),
 )
+BASKET_KEEPER = StretchKeeper(
+    BASKET_LINES,
+    BASKET_PIECES,
+    BASKETS,
+    keys=["order_id"],
+    cut=partial(basket_pieces, pause=BASKET_PAUSE),
+    stitch=partial(stitch, keys=["order_id"], pause=BASKET_PAUSE),
+    sum_up=whole_baskets,
+)
 
 
 def start_order_baskets(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
     """Keep a table of baskets, each of which ends after ten quiet minutes. A late line may join two into one."""
     job = LiveJob(spark, settings, "order_baskets", MINUTE)
-    assemble = partial(order_baskets, pause=BASKET_PAUSE)
-    keeper = StretchKeeper(BASKET_LINES, BASKETS, ["order_id"], BASKET_PAUSE, assemble)
     lines = job.events("order", parse_orders).select(BASKET_LINES.columns)
-    return job.start(lines, partial(keeper.advance, settings.target))
+    return job.start(lines, partial(BASKET_KEEPER.advance, settings.target))
 
 
 def live_order_baskets(spark: SparkSession, source: str) -> DataFrame:

@@ -48,34 +48,34 @@ NOTABLE_PRODUCTS = LiveTable(
 )
 
 
-def _sales_so_far(job: LiveJob) -> DataFrame:
-    sales = job.in_days(job.events("order", parse_sales))
-    return labelled(sales.groupBy("window", "product_id").agg(F.count("*").alias("sells")))
+def _sales_so_far(job: LiveJob, sales: DataFrame) -> DataFrame:
+    return labelled(job.in_days(sales).groupBy("window", "product_id").agg(F.count("product_id").alias("sells")))
 
 
 def start_product_sales(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
     """Keep a table of every product's sales so far today. Each batch writes only the counts that changed."""
     job = LiveJob(spark, settings, "product_sales", ORDER_INTERVAL)
-    return job.start_publishing(_sales_so_far(job), PRODUCT_SALES)
+    return job.start_publishing(_sales_so_far(job, job.events("order", parse_sales)), PRODUCT_SALES)
 
 
 def start_top_products(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
     """Every 30 seconds, publish the three best sellers so far of each day that had a sale.
 
     Counts only rise, so the new leaders are among the old ones and the products that just sold. A batch
-    therefore never ranks the whole catalogue.
+    therefore never ranks the whole catalogue. By the wall clock, an idle interval publishes the same podium
+    again: its tick counts as no product with no sales, which is what an unfilled place shows.
     """
     job = LiveJob(spark, settings, "top_products", ORDER_INTERVAL)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         with cached(top_products(changed, ["day"])) as risers:
-            earlier = LEADERS.read(spark, settings.target, days_of(risers), before_batch=batch_id)
+            earlier = LEADERS.recall(spark, settings.target, days_of(risers), batch_id)
             contenders = stack(risers, earlier).groupBy("day", "product_id").agg(F.max("sells").alias("sells"))
-            LEADERS.write(top_products(contenders, ["day"]), settings.target, batch_id)
-        podiums = product_podium(LEADERS.read_batch(spark, settings.target, batch_id), ["day"])
+            days = LEADERS.write(top_products(contenders, ["day"]), settings.target, batch_id)
+        podiums = product_podium(LEADERS.read_batch(spark, settings.target, batch_id, days), ["day"])
         job.publish(PODIUMS, podiums.select("day", job.now().alias("date"), *podium_maps(PODIUM_ID_KEY)), batch_id)
 
-    return job.start(_sales_so_far(job), publish)
+    return job.start(_sales_so_far(job, job.with_ticks(job.events("order", parse_sales))), publish)
 
 
 def start_trending_products(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
@@ -128,9 +128,9 @@ def start_notable_products(spark: SparkSession, settings: LiveSettings) -> Strea
     def publish(sales: DataFrame, batch_id: int) -> None:
         with_totals = sales.withColumn("product_id", F.explode(F.array("product_id", F.lit(None))))
         with cached(with_totals.groupBy("day", "product_id").agg(F.count("*").alias("sells"))) as counts:
-            earlier = SALES_COUNTERS.read(spark, settings.target, days_of(counts), before_batch=batch_id)
-            SALES_COUNTERS.write(count_lossily(earlier, counts), settings.target, batch_id)
-        current = SALES_COUNTERS.read_batch(spark, settings.target, batch_id)
+            earlier = SALES_COUNTERS.recall(spark, settings.target, days_of(counts), batch_id)
+            days = SALES_COUNTERS.write(count_lossily(earlier, counts), settings.target, batch_id)
+        current = SALES_COUNTERS.read_batch(spark, settings.target, batch_id, days)
         NOTABLE_PRODUCTS.replace(notable(earlier), notable(current), settings.target, batch_id)
 
     return job.start(labelled(job.in_days(job.events("order", parse_sales))).select("day", "product_id"), publish)

@@ -6,7 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.dates import MINUTE, utc_day
 from tillwatch.operators.messages import parse_orders
-from tillwatch.operators.windows import ORDER_INTERVAL, add_up, distinct_tally, first_sightings, labelled, time_buckets
+from tillwatch.operators.windows import (
+    ORDER_INTERVAL,
+    add_up,
+    distinct_tally,
+    first_sightings,
+    labelled,
+    read_once,
+    time_buckets,
+)
 from tillwatch.sinks.live_tables import LiveTable
 from tillwatch.streaming.runner import LiveJob, LiveSettings, replay
 
@@ -41,26 +49,22 @@ def start_order_totals(spark: SparkSession, settings: LiveSettings) -> Streaming
     An order counts in each window that holds one of its lines, priced or not, and resent lines count again.
     """
     job = LiveJob(spark, settings, "order_totals", ORDER_INTERVAL)
-    lines = job.in_windows(job.events("order", parse_orders))
-    totals = add_up(
-        ["window"],
-        distinct_tally(lines, ["window"], "order_id", "order_count"),
-        job.priced(lines).select("window", "price"),
-    )
+    lines = read_once(job.priced(job.in_windows(job.events("order", parse_orders))), "window", "order_id", "price")
+    orders = distinct_tally(lines, ["window"], "order_id", "order_count")
+    totals = add_up(["window"], orders, lines.select("window", "price"))
     return job.start_publishing(_with_money(totals).withColumnRenamed("date", "order_date"), ORDER_TOTALS)
 
 
 def start_sales_today(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
     """Keep each day's running orders, units and revenue, counting every order and every line only once."""
     job = LiveJob(spark, settings, "sales_today", ORDER_INTERVAL)
-    lines = job.in_days(job.events("order", parse_orders))
-    units = first_sightings(lines, "window", "order_id", "product_id", "position")
-    totals = add_up(
-        ["window"],
-        distinct_tally(lines, ["window"], "order_id", "order_count"),
-        job.priced(units).select("window", F.lit(1).alias("units"), "price"),
-        lines.select("window", F.lit(1).alias("lines")),
-    )
+    lines = read_once(job.in_days(job.events("order", parse_orders)), "window", "order_id", "product_id", "position")
+    # Every line is sighted as a unit, and once more without one, as its order.
+    units = lines.withColumn("unit", F.explode(F.array(F.struct("product_id", "position"), F.lit(None))))
+    firsts = first_sightings(units, "window", "order_id", "unit").select("window", "unit.product_id")
+    is_order = F.isnull("product_id").cast("int")
+    counted = job.priced(firsts).select("window", is_order.alias("order_count"), (1 - is_order).alias("units"), "price")
+    totals = add_up(["window"], counted, lines.select("window", F.lit(1).alias("lines")))
     return job.start_publishing(_with_money(totals).withColumn("resent", F.col("lines") - F.col("units")), SALES_TODAY)
 
 
@@ -68,8 +72,8 @@ def start_sales_by_category(spark: SparkSession, settings: LiveSettings) -> Stre
     """Report sales per category for every five minutes. Products missing from the price list show as unlisted."""
     job = LiveJob(spark, settings, "sales_by_category", ORDER_INTERVAL)
     lines = time_buckets(job.events("order", parse_orders), CATEGORY_WINDOW, lateness=settings.lateness)
-    priced = job.priced(lines, "category").withColumn("listed", F.col("listings").isNotNull())
-    keys = ["window", "listed", "category"]
+    priced = read_once(job.priced(lines, "category"), "window", "category", "listings", "order_id", "price")
+    priced, keys = priced.withColumn("listed", F.col("listings").isNotNull()), ["window", "listed", "category"]
     totals = add_up(
         keys,
         distinct_tally(priced, keys, "order_id", "order_count"),

@@ -1,55 +1,84 @@
-"""Keeping a table of stretches (baskets, episodes) right when events come late or out of order.
+"""Keeping a table of stretches (baskets, sessions, episodes) right when events come late or out of order.
 
-Spark's session windows emit a stretch only once a watermark has closed it, and drop events later than
-that. Here each batch stores its events, reopens the stretches that they could touch, rebuilds those from
-the stored events and writes the difference. Open stretches are visible at once, and no event is too late.
+Spark's session windows emit a stretch only once a watermark has closed it, and drop events later than that.
+Here events are stored by the hour and summed up in *pieces* that never cross an hour. A batch cuts the hours
+that it touches into pieces again, stitches them to the stored pieces around them and writes the difference.
+Open stretches are visible at once, no event is too late, and a batch reads only around its own hours.
+
+Pieces are stored on *shelves*. A stretch lies on the lowest level whose shelves are at least as long as it is,
+on the one in which it starts. All stretches near an hour are thus on a few shelves, however long they last.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import shifted, utc_day
+from tillwatch.functions.dates import HOUR, slot, utc_day
 from tillwatch.operators.frames import stack
 from tillwatch.operators.joins import lookup
-from tillwatch.session import cached
-from tillwatch.sinks.live_tables import DayFilter, LiveTable
+from tillwatch.session import cached, side_by_side
+from tillwatch.sinks.live_tables import LiveTable
+
+# The length of each level's shelves, in hours. A shelf's number is ten times its place plus its level.
+SHELF_HOURS = (1, 8, 64, 512, 4096, 10**8)
+
+
+def hour_of(ts: Column | str) -> Column:
+    """The hours since the epoch."""
+    return slot(ts, HOUR)
+
 
+def shelf_of(start: Column | str, end: Column | str) -> Column:
+    seconds = F.unix_seconds(end) - F.unix_seconds(start)
+    levels = enumerate(hours * HOUR for hours in SHELF_HOURS)
+    return F.coalesce(*(F.when(seconds < length, slot(start, length) * 10 + level) for level, length in levels))
 
-def days_from(rows: DataFrame, instant: str, margin: int = 0) -> DayFilter:
-    """Selects the days from ``margin`` seconds before the rows' earliest instant onwards; none without rows."""
-    first = rows.agg(utc_day(shifted(F.min(instant), -margin))).first()[0]
-    return lambda day: first is not None and day >= first
+
+def shelves_near(hours: Collection[int]) -> set[int]:
+    """The shelves of all stretches that reach into one of the hours, or into the hour before or after it."""
+    return {
+        place * 10 + level
+        for hour in hours
+        for level, length in enumerate(SHELF_HOURS)
+        for place in range((hour - 1) // length - 1, (hour + 1) // length + 1)
+    }
 
 
 @dataclass(frozen=True)
 class StretchKeeper:
-    """Maintains ``stretches``, which have ``started_at`` and ``ended_at``, from ``events``, which have ``ts``.
-
-    Stretches are filed under the day on which they end, so a batch opens no day before its oldest event.
+    """Maintains ``stretches``, filed under the day of their ``ended_at``, from ``events``, which have a ``ts``.
 
-    :param reach: how many seconds before an event a stretch may have ended and still be changed by it.
-    :param build: turns all of some keys' events from some instant on into their stretches.
+    :param cut: turns the events of whole hours into pieces from ``first_at`` to ``last_at``.
+    :param stitch: adds to each piece the ``started_at`` of its stretch. A pause of an hour always ends one.
+    :param sum_up: turns stitched pieces into stretches.
     """
 
     events: LiveTable
+    pieces: LiveTable
     stretches: LiveTable
     keys: Sequence[str]
-    reach: int
-    build: Callable[[DataFrame], DataFrame]
+    cut: Callable[[DataFrame], DataFrame]
+    stitch: Callable[[DataFrame], DataFrame]
+    sum_up: Callable[[DataFrame], DataFrame]
 
     def advance(self, target: str, arrived: DataFrame, batch_id: int) -> None:
-        spark = arrived.sparkSession
-        self.events.write(arrived.withColumn("day", utc_day("ts")), target, batch_id)
-        arrived = self.events.read_batch(spark, target, batch_id)
-
-        touched = arrived.groupBy(*self.keys).agg(shifted(F.min("ts"), -self.reach).alias("since"))
-        recent = self.stretches.read(spark, target, days_from(arrived, "ts", self.reach), before_batch=batch_id)
-        with cached(lookup(recent, touched, self.keys).where(F.col("ended_at") >= F.col("since"))) as reopened:
-            starts = stack(touched, reopened.select(*self.keys, F.col("started_at").alias("since")))
-            spans = starts.groupBy(*self.keys).agg(F.min("since").alias("since"))
-            events = lookup(self.events.read(spark, target, days_from(starts, "since")), spans, self.keys)
-            rebuilt = self.build(events.where(F.col("ts") >= F.col("since")))
-            self.stretches.replace(reopened, rebuilt.withColumn("day", utc_day("ended_at")), target, batch_id)
+        spark, key_and_hour = arrived.sparkSession, [*self.keys, "hour"]
+        hours = self.events.write(arrived.withColumn("hour", hour_of("ts")), target, batch_id)
+        if not hours:
+            return
+        touched = self.events.read_batch(spark, target, batch_id, hours).select(key_and_hour).distinct()
+        events = lookup(self.events.recall(spark, target, hours, batch_id + 1), touched, key_and_hour)
+        nearby = self.pieces.recall(spark, target, shelves_near(hours), batch_id)
+
+        def published(stitched: DataFrame) -> DataFrame:
+            return self.sum_up(stitched).withColumn("day", utc_day("ended_at"))
+
+        with cached(nearby.join(touched, list(self.keys), "semi")) as old:
+            untouched = old.withColumn("hour", hour_of("first_at")).join(touched, key_and_hour, "anti")
+            pieces = self.stitch(stack(untouched, self.cut(events)).select(self.pieces.columns))
+            ended_at = F.max("last_at").over(Window.partitionBy(*self.keys, "started_at"))
+            with cached(pieces.withColumn("shelf", shelf_of("started_at", ended_at))) as new:
+                changes = {self.pieces: (old, new), self.stretches: (published(self.stitch(old)), published(new))}
+                side_by_side(spark, lambda table: table.replace(*changes[table], target, batch_id), changes)

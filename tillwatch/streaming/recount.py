@@ -5,24 +5,36 @@ from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import key_of
+from tillwatch.session import side_by_side
 from tillwatch.sinks.live_tables import LiveTable
 from tillwatch.sinks.scratch import new_target
+from tillwatch.sinks.search_index import SearchIndex
+from tillwatch.sources.feeds import ALL_TOPICS, Subscription
+from tillwatch.streaming.compaction import finish_staged_days, newest_revision, replace_day
+from tillwatch.streaming.dashboard import SHOP_JOBS, SHOP_TABLES
 from tillwatch.streaming.runner import LiveSettings, Starter, run
 
 # Local days and sliding windows reach into the UTC days on either side.
 MARGIN = dt.timedelta(days=1)
 
 
-def recount_closed_day(
-    spark: SparkSession, settings: LiveSettings, day: dt.date, tables: Iterable[LiveTable], *starters: Starter
+def recount_days(
+    spark: SparkSession,
+    settings: LiveSettings,
+    first: dt.date | None,
+    last: dt.date,
+    tables: Iterable[LiveTable],
+    *starters: Starter,
 ) -> list[str]:
-    """Run windowed jobs over one day of an archived feed, and put the results in the place of the live ones.
+    """Run windowed jobs over closed days of an archived feed, and put the results in the place of the live ones.
 
     Run nightly for the day that has just passed the lateness, this makes the figures whole while the live
     jobs' state stays bounded. Revenue is recounted at today's prices, since the price list has no history.
-    Of ``tables``, those that the jobs write are restated, and their names returned.
+    Of ``tables``, those that the jobs write are restated, and their names returned. Other days aren't touched, a
+    stop midway loses none, and a rerun gives the same figures.
     """
     afresh = replace(
         settings,
@@ -30,14 +42,37 @@ def recount_closed_day(
         drain=True,
         lateness=None,
         index=None,
-        days=(day - MARGIN, day + MARGIN),
+        days=(first and first - MARGIN, last + MARGIN),
     )
     run(spark, afresh, *starters)
 
-    written = [table for table in tables if table.exists(spark, afresh.target)]
-    for table in written:
-        recounted = table.read(spark, afresh.target, lambda key: key == key_of(day))
-        restated = table.restate(recounted, settings.target, key_of(day))
+    def restate(table: LiveTable, day: int) -> None:
+        recounted = table.read(spark, afresh.target, [day])
+        newest = newest_revision(spark, settings.target, table, day)
+        if not replace_day(table, recounted, settings.target, day, after=newest):
+            raise RuntimeError(f"a live job is still revising {day} in {table.name}")
         if settings.index:
-            table.mirror(restated, settings.index)
+            table.mirror(recounted.withColumn("revision", F.lit(newest | 1)), settings.index)
+
+    written, chosen = [table for table in tables if table.exists(spark, afresh.target)], []
+    for table in written:
+        finish_staged_days(spark, settings.target, table)
+        days = table.revisions(spark, afresh.target)
+        chosen += [(table, day) for day in days if key_of(first or dt.date.min) <= day <= key_of(last)]
+    side_by_side(spark, lambda pair: restate(*pair), chosen)
     return [table.name for table in written]
+
+
+def recount_dashboard(
+    spark: SparkSession,
+    archive: str,
+    store: str,
+    run_date: dt.date,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+    index: SearchIndex | None = None,
+) -> list[str]:
+    """Recount the users, registrations, orders and best sellers of the days before the run date, or of some."""
+    settings = LiveSettings(Subscription(archive, ALL_TOPICS, "recount", "earliest"), store, index=index)
+    last = min(last or run_date, run_date - dt.timedelta(days=1))
+    return recount_days(spark, settings, first, last, SHOP_TABLES, *SHOP_JOBS)

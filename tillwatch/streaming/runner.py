@@ -13,14 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillwatch.functions.dates import stamp
+from tillwatch.operators.frames import stack
 from tillwatch.operators.joins import join_static
 from tillwatch.operators.messages import is_ok, well_formed
 from tillwatch.operators.orders import price_list
 from tillwatch.operators.windows import UTC, day_scoped, time_buckets
 from tillwatch.session import configured, runs_on_one_machine
 from tillwatch.sinks.folders import Folder
-from tillwatch.sinks.live_tables import DayFilter, LiveTable
-from tillwatch.sinks.scratch import materialize, new_target
+from tillwatch.sinks.live_tables import LiveTable
+from tillwatch.sinks.scratch import new_target
 from tillwatch.sinks.search_index import SearchIndex
 from tillwatch.sources.feeds import ALL_TOPICS, Subscription, message_stream
 from tillwatch.sources.warehouse import read_table
@@ -66,7 +67,8 @@ class LiveSettings:
         it, state is kept for good and every row counts.
     :param zone: the time zone whose clock the day keys and stamps follow.
     :param index: where dashboard documents are mirrored to.
-    :param days: the first and last UTC day of the messages to use, for recounting part of an archive.
+    :param days: the first (if any) and last UTC day of the messages to use, for recounting part of an archive.
+    :param refresh_prices: take a new copy of the price list. Otherwise a consumer keeps the one it has.
     """
 
     subscription: Subscription
@@ -77,7 +79,8 @@ class LiveSettings:
     lateness: dt.timedelta | None = None
     zone: str = UTC
     index: SearchIndex | None = None
-    days: tuple[dt.date, dt.date] | None = None
+    days: tuple[dt.date | None, dt.date] | None = None
+    refresh_prices: bool = False
 
     def __post_init__(self) -> None:
         if not self.target:
@@ -96,8 +99,9 @@ class LiveJob:
     def messages(self, feed: str) -> DataFrame:
         messages = message_stream(self.spark, self.settings.subscription, feed, self._progress().path)
         if self.settings.days:
-            first, last = (dt.datetime.combine(day, dt.time(), dt.UTC) for day in self.settings.days)
-            messages = messages.where((F.col("ts") >= first) & (F.col("ts") < last + dt.timedelta(days=1)))
+            first, last = (day and dt.datetime.combine(day, dt.time(), dt.UTC) for day in self.settings.days)
+            messages = messages.where(F.col("ts") < last + dt.timedelta(days=1))
+            messages = messages.where(F.col("ts") >= first) if first else messages
         # The batch's clock is part of its checkpoint, so a replayed batch gets the same time again.
         return messages.withColumn("ts", F.current_timestamp()) if self.settings.wall_clock else messages
 
@@ -114,6 +118,14 @@ class LiveJob:
         """A feed's well-formed messages."""
         return well_formed(self.parsed(feed, parse))
 
+    def with_ticks(self, events: DataFrame) -> DataFrame:
+        """By the wall clock, add a row with nothing but ``ts`` to every trigger, so that idle ones publish too."""
+        if not self.settings.wall_clock:
+            return events
+        ticks = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        # A draining run has no intervals, but a consumer's sources must stay the same from run to run.
+        return stack(events, ticks.where(F.lit(not self.settings.drain)).select(F.current_timestamp().alias("ts")))
+
     def table(self, name: str) -> DataFrame:
         subscription = self.settings.subscription
         if subscription.from_kafka and not self.settings.warehouse:
@@ -121,8 +133,17 @@ class LiveJob:
         return read_table(self.spark, self.settings.warehouse or subscription.source, name)
 
     def priced(self, lines: DataFrame, *by: str) -> DataFrame:
-        """Left-join order lines to a copy of the price list as it stands now, at the job's start."""
-        return join_static(lines, materialize(price_list(self.table("products"), *by)), ["product_id"], "left")
+        """Left-join order lines to the consumer's copy of the price list, which is taken at its first start."""
+        copies = self._progress() / "prices"
+        versions = copies.numbers("version")
+        newest = max((number for number in versions if (copies / f"version={number}").is_complete()), default=None)
+        if self.settings.refresh_prices and _unsettled_batch(self._progress()) is not None:
+            raise ValueError(f"{self.name} must first replay its last batch at the old prices; drain it once")
+        if newest is None or self.settings.refresh_prices:
+            newest = max(versions, default=0) + 1
+            price_list(self.table("products"), *by).write.parquet((copies / f"version={newest}").path)
+            (copies / f"version={newest}").mark_complete()
+        return join_static(lines, self.spark.read.parquet((copies / f"version={newest}").path), ["product_id"], "left")
 
     def in_windows(self, events: DataFrame, seconds: int | None = None) -> DataFrame:
         return time_buckets(events, seconds or self.interval, self.settings.zone, self.settings.lateness)
@@ -135,9 +156,9 @@ class LiveJob:
         return stamp(F.from_utc_timestamp(F.current_timestamp(), self.settings.zone))
 
     def publish(self, table: LiveTable, rows: DataFrame, batch_id: int) -> None:
-        table.write(rows, self.settings.target, batch_id)
+        days = table.write(rows, self.settings.target, batch_id)
         if self.settings.index:
-            table.mirror(table.read_batch(self.spark, self.settings.target, batch_id), self.settings.index)
+            table.mirror(table.read_batch(self.spark, self.settings.target, batch_id, days), self.settings.index)
 
     def start_publishing(self, rows: DataFrame, table: LiveTable) -> StreamingQuery:
         """Run the query, storing the rows that each batch changes."""
@@ -184,7 +205,8 @@ Starter = Callable[[SparkSession, LiveSettings], StreamingQuery]
 def run(spark: SparkSession, settings: LiveSettings, *starters: Starter) -> Counter:
     """Run jobs until they end, logging every batch. If one fails, the others are stopped.
 
-    Returns the total number of ``messages``, of ``malformed`` ones and of rows dropped as ``too_late``.
+    Returns the total number of ``messages``, of ``malformed`` ones and of rows dropped as ``too_late`` or
+    ``too_early``.
     """
     queries, totals, logged = [], Counter(), {}
     try:
@@ -212,24 +234,37 @@ def replay(spark: SparkSession, source: str, *starters: Starter) -> str:
     return settings.target
 
 
-def days_of(rows: DataFrame) -> DayFilter:
-    """Selects the ``day`` keys that occur in a batch."""
-    days = {row.day for row in rows.select("day").distinct().collect()}
-    return lambda day: day in days
+def days_of(rows: DataFrame) -> set[int]:
+    """The ``day`` keys that occur in a batch."""
+    return {row.day for row in rows.select("day").distinct().collect()}
+
+
+def unsettled_batches(spark: SparkSession, target: str) -> set[int]:
+    """The batches that any job of a target has begun and not committed. A restart runs them again."""
+    jobs = Folder(spark, target) / "_progress"
+    consumers = (jobs / job / consumer for job in jobs.names() for consumer in (jobs / job).names())
+    return set(map(_unsettled_batch, consumers)) - {None}
+
+
+def _unsettled_batch(consumer: Folder) -> int | None:
+    logs = ((consumer / "checkpoint" / name).names() for name in ("offsets", "commits"))
+    begun, committed = (max((int(name) for name in names if name.isdigit()), default=-1) for names in logs)
+    return begun if begun > committed else None
 
 
 def _report(progress: StreamingQueryProgress) -> Counter:
     counts = Counter(too_late=sum(state.numRowsDroppedByWatermark for state in progress.stateOperators))
     for observed in progress.observedMetrics.values():
         counts.update(observed.asDict())
+    dropped = counts["too_late"] + counts["too_early"]
     log.log(
-        logging.WARNING if counts["malformed"] or counts["too_late"] else logging.INFO,
-        "%s: batch %d took %d ms for %d messages, of which %d were malformed; %d rows came too late",
+        logging.WARNING if counts["malformed"] or dropped else logging.INFO,
+        "%s: batch %d took %d ms for %d messages, of which %d were malformed; %d rows came too late or too early",
         progress.name,
         progress.batchId,
         progress.batchDuration,
         counts["messages"],
         counts["malformed"],
-        counts["too_late"],
+        dropped,
     )
     return counts
