@@ -52,14 +52,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     A null or empty text is the end id alone, and a long one is encoded whole. Repeated rows and null ids give
     pieces like any others. Other columns are ignored, and an empty table gives no rows.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A worker keeps a broadcast from task to task, and with it the words that its encoder knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
         for batch in batches:
-            encoder = encoder or Encoder(definition.value)
             for rows in text_slices(batch["text"]):
-                ids, bounds = encoder.encode(batch["text"][rows])
+                ids, bounds = shared.value["encoder"].encode(batch["text"][rows])
                 yield _pieces(batch["doc_id"][rows], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
     return id_and_text(docs).mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")

@@ -12,7 +12,7 @@ from tillwatch.llm.words import NON_SPACE, split_words
 
 ID_TYPE = np.dtype("<u4")
 
-# A task remembers the ids of this many words, at about 150 bytes each. The common ones come early.
+# An encoder remembers the ids of this many words, at about 150 bytes each. The common ones come early.
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 512
 
