@@ -29,7 +29,8 @@ def expected_digests(turns: list[tuple]) -> list[tuple]:
             state = INSTRUCT.transitions.get(state, {}).get(role)
         learned = "".join(text for role, text in spoken if role == "assistant")
         whole = "".join(f"{role}\n{text}\n" for role, text in spoken)
-        digests.append((conv_id, len(spoken), sha256(whole), len(learned), sha256(learned), bool(state), state == "answered"))
+        verdicts = state is not None, state == "answered"
+        digests.append((conv_id, len(spoken), sha256(whole), len(learned), sha256(learned), *verdicts))
     return digests
 
 
@@ -42,10 +43,11 @@ def test_the_sample_conversations_with_built_in_expressions_only(spark, medium_s
 def test_a_conversation_segment_by_segment(spark):
     turns = [(1, 5, "assistant", "é </s>"), (1, 0, "system", "Be brief"), (1, 2, "user", "a\\b")]
     segments = chat_segments(table(spark, turns, TURNS))
-    texts = ["<s><<SYS>>\n", "Be brief", "\n<</SYS>>\n", "[INST] ", "a\\\\b", " [/INST]", "[REPLY] ", "é <\\/s>", "</s>"]
+    texts = ["<s><<SYS>>\n", "Be brief", "\n<</SYS>>\n", "[INST] ", "a\\\\b", " [/INST]"]
+    texts += ["[REPLY] ", "é <\\/s>", "</s>"]
     assert tuples(segments.select("position", "text", "loss")) == [(n, text, n == 7) for n, text in enumerate(texts)]
     start = len("".join(texts[:7]))
-    assert tuples(render_chats(segments)) == [(1, "".join(texts), [(start, start + 7)], True, True)]
+    assert tuples(render_chats(table(spark, turns, TURNS))) == [(1, "".join(texts), [(start, start + 7)], True, True)]
 
 
 def test_forged_markers_and_odd_rows_are_read_back_exactly(spark):

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.expressions import let, running
+from tillwatch.operators.frames import stack
 
 ESCAPE = "\\"
 
@@ -116,21 +117,27 @@ def chat_segments(turns: DataFrame, template: ChatTemplate = INSTRUCT, block_tur
     A null role or text is empty, and long texts stay whole. Rows without a ``conv_id`` form one conversation.
     Other columns are ignored, and an empty table gives no rows.
     """
+    return _formatted(turns, template, block_turns, spread_by=["conv_id", "block"])
+
+
+def _formatted(turns: DataFrame, template: ChatTemplate, block_turns: int, spread_by: list[str]) -> DataFrame:
+    """Shuffles the texts once. The state in which a block is entered joins its turns there, as a further row."""
     turns = turns.select(
         "conv_id",
         F.floor(F.col("turn").cast("long") / block_turns).alias("block"),
         F.col("turn").cast("long"),
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    blocks, entries = _blocks(turns, "role", "text"), _entries(_blocks(turns, "role"), template)
-    is_its_entry = F.col("conv_id").eqNullSafe(F.col("entered_conv")) & F.col("block").eqNullSafe(F.col("entered"))
+    entries = _entries(turns.groupBy("conv_id", "block").agg(_in_order("role")), template)
+    blocks = stack(turns, entries).repartition(*spread_by).groupBy("conv_id", "block")
+    blocks = blocks.agg(_in_order("role", "text"), F.max("state").alias("state"), F.max("before").alias("before"))
     states = F.aggregate(
         "turns.role",
         F.array("state"),
         lambda seen, role: F.array_append(seen, template.next_state(F.element_at(seen, -1), role)),
     )
     steps = F.arrays_zip("turns", F.slice(states, 2, F.size("turns")).alias("state"))
-    spoken = blocks.join(entries, is_its_entry).select("conv_id", "before", F.posexplode(steps).alias("place", "step"))
+    spoken = blocks.select("conv_id", "before", F.posexplode(steps).alias("place", "step"))
     spoken = spoken.select("conv_id", (F.col("before") + F.col("place")).alias("number"), "step.turns.*", "step.state")
 
     final = [number for number, name in enumerate(template.transitions) if name in template.final_states]
@@ -144,9 +151,9 @@ def chat_segments(turns: DataFrame, template: ChatTemplate = INSTRUCT, block_tur
     )
 
 
-def _blocks(turns: DataFrame, *columns: str) -> DataFrame:
-    ordered = F.sort_array(F.collect_list(F.struct("turn", *columns)))
-    return turns.repartition("conv_id", "block").groupBy("conv_id", "block").agg(ordered.alias("turns"))
+def _in_order(*columns: str) -> Column:
+    """Aggregates some columns of a block's turns."""
+    return F.sort_array(F.collect_list(F.when(F.col("role").isNotNull(), F.struct("turn", *columns)))).alias("turns")
 
 
 def _entries(blocks: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -169,8 +176,8 @@ def _entries(blocks: DataFrame, template: ChatTemplate) -> DataFrame:
     summary = F.struct("block", F.transform(every_state, leads_to).alias("leads_to"), F.size("turns").alias("size"))
     conversations = blocks.groupBy("conv_id").agg(F.sort_array(F.collect_list(summary)).alias("blocks"))
     entries = F.slice(F.aggregate("blocks", F.array(entry(F.lit(0), F.lit(0))), enter_next), 1, F.size("blocks"))
-    pairs = conversations.select("conv_id", F.inline(F.arrays_zip("blocks.block", entries)).alias("entered", "entry"))
-    return pairs.select(F.col("conv_id").alias("entered_conv"), "entered", "entry.*")
+    pairs = conversations.select("conv_id", F.inline(F.arrays_zip("blocks.block", entries)).alias("block", "entry"))
+    return pairs.select("conv_id", "block", "entry.*")
 
 
 def _segments(template: ChatTemplate) -> Column:
@@ -185,8 +192,8 @@ def _segments(template: ChatTemplate) -> Column:
     return segments
 
 
-def render_chats(segments: DataFrame) -> DataFrame:
-    """Join the segments into one training text per conversation, for conversations that fit into one value.
+def render_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+    """The :func:`chat_segments` as one training text per conversation, for conversations that fit into one value.
 
     The result has ``conv_id``, the ``formatted`` text, the ``loss_spans`` in it (code points, end exclusive),
     and whether the conversation as a whole is ``in_order`` and ``complete``.
@@ -198,7 +205,7 @@ def render_chats(segments: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("position", "text", "loss", "in_order", "complete"))).alias("parts")
     starts = running(F.transform("parts.text", lambda text: F.length(text)), lambda total, length: total + length)
     return (
-        segments.repartition("conv_id")
+        _formatted(turns, template, BLOCK_TURNS, spread_by=["conv_id"])
         .groupBy("conv_id")
         .agg(parts)
         .select(

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.chat import INSTRUCT, chat_segments, read_turns, render_chats
+from tillwatch.llm.chat import INSTRUCT, read_turns, render_chats
 from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.expressions import span_texts
 from tillwatch.llm.jaccard.join import jaccard_join
@@ -69,14 +69,14 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def formatted_chats(spark: SparkSession, source: str) -> DataFrame:
     """Every conversation as one training text, with the spans that count towards the loss."""
-    return render_chats(chat_segments(read_corpus_table(spark, source, "conversations")))
+    return render_chats(read_corpus_table(spark, source, "conversations"))
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the text under the loss as they are read back from that."""
     formatted = F.col("formatted")
     learned = F.transform(span_texts(formatted, F.col("loss_spans")), lambda text: INSTRUCT.unescaped(text))
-    chats = render_chats(chat_segments(turns, INSTRUCT))
+    chats = render_chats(turns, INSTRUCT)
     chats = chats.withColumns({"turns": read_turns(formatted, INSTRUCT), "learned": F.array_join(learned, "")})
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return chats.select(
