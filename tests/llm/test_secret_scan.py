@@ -27,7 +27,7 @@ BASE64 = string.ascii_letters + string.digits + "+/"
 
 def by_rules(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, shortest) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -95,10 +95,11 @@ def test_unlabelled_random_keys_are_found_even_inside_padding(spark):
 
 def test_the_allow_list_suppresses_entropy_findings_but_not_rules(spark):
     key = "".join(random.Random(3).sample(BASE64, 30))
-    harmless = [f"sha512-{key}", f"{key}EXAMPLE", "TheQuickBrownFoxJumpsOverLazyDogs", "usr/lib/python3/WHEEL_2024-backup"]
-    docs = list(enumerate(harmless))
+    names = "TheQuickBrownFoxJumpsOverLazyDogs", "usr/lib/python3/WHEEL_2024-backup"
+    docs = list(enumerate([f"sha512-{key}", f"{key}EXAMPLE", *names]))
     assert all(spans for _, spans in found_spans(spark, docs, allowed=()))
-    assert found_spans(spark, [*docs, (9, f"token={key}EXAMPLE")]) == [*((n, []) for n, _ in docs), (9, [("assign", 6, 43)])]
+    found = found_spans(spark, [*docs, (9, f"token={key}EXAMPLE")])
+    assert found == [*((n, []) for n, _ in docs), (9, [("assign", 0, 43)])]
 
 
 def test_redaction_replaces_overlapping_findings_once_and_nothing_else(spark):

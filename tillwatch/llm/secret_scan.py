@@ -78,7 +78,9 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace each secret in ``text``, or each run of overlapping ones, with a marker. All else is unchanged."""
     name = unused_name(docs, "secrets")
-    scanned = computed_once(docs, name, secret_spans(F.col("text"), classes, allowed))
+    found = secret_spans(F.col("text"), classes, allowed)
+    values = F.transform(found, lambda span: F.struct(span["value_start"].alias("start"), span["end"].alias("end")))
+    scanned = computed_once(docs, name, F.sort_array(values))
     return scanned.withColumn("text", replace_spans(F.col("text"), F.col(name), lambda _: F.lit(REDACTED))).drop(name)
 
 
@@ -87,8 +89,9 @@ def secret_spans(
 ) -> Column:
     """The secrets' ``start``, exclusive ``end`` (code points) and ``kind``, by start and then in the rules' order.
 
-    Those of kind ``entropy`` also name their ``character_class`` and the ``bits`` of their most random window.
-    ``allowed`` holds patterns that suppress such findings; it never hides what a rule matches.
+    A span is a whole match, and the secret itself begins at its ``value_start``, after any label. Those of kind
+    ``entropy`` also name their ``character_class`` and the ``bits`` of their most random window. ``allowed``
+    holds patterns that suppress such findings; it never hides what a rule matches.
     """
     text = F.coalesce(text, F.lit(""))
     found = [_by_rule(text, rule, place) for place, rule in enumerate(RULES)]
@@ -98,10 +101,11 @@ def secret_spans(
 
 def _span(match: Column, place: int, kind: str, character_class: str | None, bits: Column) -> Column:
     return F.struct(
-        (match["end"] - F.length(match["value"])).alias("start"),
+        (match["end"] - F.length(match["whole"])).alias("start"),
         F.lit(place).alias("place"),
         match["end"].alias("end"),
         F.lit(kind).alias("kind"),
+        (match["end"] - F.length(match["value"])).alias("value_start"),
         F.lit(character_class).cast("string").alias("character_class"),
         bits.cast("double").alias("bits"),
     )
@@ -125,14 +129,14 @@ def _by_entropy(text: Column, characters: CharacterClass, allowed: Sequence[str]
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """The ``value`` and ``end`` of each match. Spark tells no positions, so they are summed from the lengths."""
+    """Each ``whole`` match, its group's ``value`` and its ``end``. Spark tells no positions, so lengths are summed."""
 
     def placed(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.slice(running(steps, lambda total, step: total + step), 2, F.size(matches))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        found = F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
+        found = F.arrays_zip(matches.alias("whole"), values.alias("value"), ends.alias("end"))
         return F.when(F.size(matches) > 0, found).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
@@ -162,8 +166,8 @@ def peak_entropy(value: Column, window: int) -> Column:
     def least_sum(codes: Column) -> Column:
         nothing = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0).cast("long").alias("sum"))
         filled = F.aggregate(F.slice(codes, 1, window), nothing, lambda tally, code: counting(tally, code, 1))
-        slides = F.size(codes) - window
-        steps = F.arrays_zip(F.slice(codes, window + 1, slides).alias("enters"), F.slice(codes, 1, slides).alias("leaves"))
+        enters, leaves = (F.slice(codes, first, F.size(codes) - window) for first in (window + 1, 1))
+        steps = F.arrays_zip(enters.alias("enters"), leaves.alias("leaves"))
         return F.aggregate(steps, let(filled, lambda tally: with_least(tally, tally["sum"])), slide)["least"]
 
     codes = F.transform(F.regexp_extract_all(value, F.lit("(?s)."), 0), lambda character: F.ascii(character))
