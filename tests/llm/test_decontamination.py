@@ -50,7 +50,8 @@ def test_the_index_finds_every_occurrence(text, phrases):
 
 
 def test_the_sample_corpus(spark, medium_shop):
-    docs, items = stored(medium_shop, "documents", "doc_id", "text"), stored(medium_shop, "benchmark", "item_id", "text")
+    docs = stored(medium_shop, "documents", "doc_id", "text")
+    items = stored(medium_shop, "benchmark", "item_id", "text")
     expected = [
         (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), contaminated)
         for doc_id, n_words, n_hit, ids, contaminated in brute_force(docs, items)
@@ -64,7 +65,8 @@ def test_overlapping_short_repeated_and_odd_items_in_one_part_or_several(spark,
     rng = random.Random(2)
     docs = [(n, prose(rng, rng.randrange(60), 5)) for n in range(80)] + odd_documents()
     items = [(n, prose(rng, rng.randrange(2, 12), 5)) for n in range(2, 22)]
-    items += [items[0], (2, items[1][1]), (None, items[2][1]), (30, None), (31, "?!"), (32, "One"), (33, docs[-1][1][-99:])]
+    items += [items[0], (2, items[1][1]), (None, items[2][1])]
+    items += [(30, None), (31, "?!"), (32, "One"), (33, docs[-1][1][-99:])]
     sides = with_clashing_columns(table(spark, docs)), with_clashing_columns(table(spark, items, ITEMS))
     assert tuples(find_contamination(*sides, 4, part_bytes=part_bytes).drop("spans")) == brute_force(docs, items, 4)
 
@@ -72,7 +74,8 @@ def test_overlapping_short_repeated_and_odd_items_in_one_part_or_several(spark,
 def test_a_phrase_does_not_run_from_one_document_into_the_next(spark):
     docs = table(spark, [(1, "x a"), (2, "b x"), (3, "x a b"), (4, "a b x")]).coalesce(1).sortWithinPartitions("doc_id")
     found = find_contamination(docs, table(spark, [(1, "a b")], ITEMS))
-    assert tuples(found.select("doc_id", "spans.start", "spans.end")) == [(1, [], []), (2, [], []), (3, [2], [5]), (4, [0], [3])]
+    spans = tuples(found.select("doc_id", "spans.start", "spans.end"))
+    assert spans == [(1, [], []), (2, [], []), (3, [2], [5]), (4, [0], [3])]
 
 
 def test_contaminated_documents_go_and_the_others_lose_only_their_passages(spark):

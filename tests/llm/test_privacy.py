@@ -73,7 +73,8 @@ def test_what_only_resembles_personal_data_is_left_alone(text):
 
 
 def test_mentions_of_one_entity_corefer_across_formats_and_documents(spark):
-    texts = ["Maria Okafor met John Okafor. Later OKAFOR left, and Maria too.", "Dr. Okafor", "+1 (202) 555-0143, 202.555.0143"]
+    texts = ["Maria Okafor met John Okafor. Later OKAFOR left, and Maria too.", "Dr. Okafor"]
+    texts.append("+1 (202) 555-0143, 202.555.0143")
     (maria, okafor, john, *later), [doctor], phones = replaced(spark, texts)
     assert later == [okafor, okafor.upper(), maria] and doctor == okafor
     assert len({maria, okafor, john, "Maria", "Okafor", "John"}) == 6
@@ -98,7 +99,8 @@ def test_names_keep_their_gender_and_script(spark):
 
 
 def test_crowded_formats_still_give_distinct_surrogates_that_are_not_real(spark):
-    entities = [("ipv4", ".".join(f"{n:04}")) for n in range(1000, 7000)] + [("family_name", f"x{n}") for n in range(900)]
+    entities = [("ipv4", ".".join(f"{n:04}")) for n in range(1000, 7000)]
+    entities += [("family_name", f"x{n}") for n in range(900)]
     entities += [("female_name", name) for name in SCRIPTS["LATIN"].female.split()]
     given = tuples(assign_surrogates(table(spark, entities + entities[:1] * 3000, "kind string, value string"), KEY))
     assert [row[:2] for row in given] == sorted(entities)

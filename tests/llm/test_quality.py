@@ -38,7 +38,8 @@ def test_odd_rows_a_bounded_sample_and_a_stored_model(spark, tmp_path):
     rng = random.Random(0)
     # Every third text is spoiled on purpose.
     docs = [(n, prose(rng, 50, 200).replace(" ", " " if n % 3 else "### ")) for n in range(400)] + odd_documents()
-    labels = [(n, int(n % 3 > 0)) for n in range(300)] + [(0, 1), (1, 1), (2, None), (3, 7), (None, 0), (999, 0), (-7, 1)]
+    labels = [(n, int(n % 3 > 0)) for n in range(300)]
+    labels += [(0, 1), (1, 1), (2, None), (3, 7), (None, 0), (999, 0), (-7, 1)]
     rows = with_clashing_columns(table(spark, docs))
     model = train_quality_model(rows, with_clashing_columns(table(spark, labels, LABELS)), max_examples=150)
     scores = tuples(score_quality(rows, model))

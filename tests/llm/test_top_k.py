@@ -1,6 +1,7 @@
 """Top-k search against scoring every pair."""
 
 import math
+import operator
 import random
 
 import numpy as np
@@ -16,7 +17,7 @@ VECTORS = "vec_id long, vector array<long>"
 def brute_force(queries: list[tuple], rows: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, weights in queries:
-        scores = [(-sum(a * b for a, b in zip(weights, vector)), vec_id) for vec_id, vector in rows if vec_id != query_id]
+        scores = [(-sum(map(operator.mul, weights, vector)), vec_id) for vec_id, vector in rows if vec_id != query_id]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return in_order(found)
 

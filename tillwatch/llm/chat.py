@@ -165,19 +165,19 @@ def _entries(blocks: DataFrame, template: ChatTemplate) -> DataFrame:
     def leads_to(state: Column) -> Column:
         return F.aggregate("turns.role", state, lambda current, role: template.next_state(current, role))
 
-    def entry(state: Column, before: Column) -> Column:
-        return F.struct(state.alias("state"), before.cast("long").alias("before"))
+    def passage(moves: Column, turns: Column) -> Column:
+        return F.struct(moves.alias("moves"), turns.cast("long").alias("turns"))
 
-    def enter_next(entries: Column, block: Column) -> Column:
-        last = F.element_at(entries, -1)
-        return F.array_append(entries, entry(block["leads_to"][last["state"]], last["before"] + block["size"]))
+    def followed_by(first: Column, second: Column) -> Column:
+        moves = F.transform(first["moves"], lambda state: second["moves"][state])
+        return passage(moves, first["turns"] + second["turns"])
 
     every_state = F.sequence(F.lit(0), F.lit(len(template.transitions)))
-    summary = F.struct("block", F.transform(every_state, leads_to).alias("leads_to"), F.size("turns").alias("size"))
+    summary = F.struct("block", passage(F.transform(every_state, leads_to), F.size("turns")).alias("passage"))
     conversations = blocks.groupBy("conv_id").agg(F.sort_array(F.collect_list(summary)).alias("blocks"))
-    entries = F.slice(F.aggregate("blocks", F.array(entry(F.lit(0), F.lit(0))), enter_next), 1, F.size("blocks"))
-    pairs = conversations.select("conv_id", F.inline(F.arrays_zip("blocks.block", entries)).alias("block", "entry"))
-    return pairs.select("conv_id", "block", "entry.*")
+    so_far = F.slice(running(F.col("blocks.passage"), followed_by, passage(every_state, F.lit(0))), 1, F.size("blocks"))
+    pairs = conversations.select("conv_id", F.inline(F.arrays_zip("blocks.block", so_far)).alias("block", "so_far"))
+    return pairs.selectExpr("conv_id", "block", "so_far.moves[0] AS state", "so_far.turns AS before")
 
 
 def _segments(template: ChatTemplate) -> Column:

@@ -15,8 +15,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """For n integers, n + 1: zero, and then the first 1, 2, ... n of them under an associative ``combine``."""
+def running(values: Column, combine: Callable[[Column, Column], Column], neutral: Column | int = 0) -> Column:
+    """For n values, n + 1: the ``neutral`` one, and then the first 1, 2, ... n under an associative ``combine``."""
+    neutral = F.lit(neutral)
 
     def scan(items: Column, seed: Column) -> Column:
         return F.aggregate(
@@ -28,11 +29,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.transform(firsts, lambda first: F.slice(items, first, _CHUNK))
 
     def scan_chunks(chunks: Column) -> Column:
-        seeds = scan(F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), combine)), F.lit(0))
+        seeds = scan(F.transform(chunks, lambda chunk: F.aggregate(chunk, neutral, combine)), neutral)
         seeds = F.slice(seeds, 1, F.size(chunks))
         return F.flatten(F.zip_with(chunks, seeds, lambda chunk, seed: F.slice(scan(chunk, seed), 2, _CHUNK)))
 
-    return F.concat(F.array(F.lit(0)), let(let(values, in_chunks), scan_chunks))
+    return F.concat(F.array(neutral), let(let(values, in_chunks), scan_chunks))
 
 
 def span_texts(text: Column, spans: Column) -> Column:

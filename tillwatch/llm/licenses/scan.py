@@ -59,9 +59,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, ba
     index = TemplateIndex(templates, band)
     scanned = id_and_text(docs).select("doc_id", text_function(index.scan, _MATCHES)("text").alias("matches"))
     main = F.get("matches", F.array_position("matches.matched_words", F.array_max("matches.matched_words")) - 1)
-    return scanned.select(
-        "doc_id", main["license"].alias("license"), F.coalesce(main["coverage"], F.lit(0.0)).alias("coverage"), "matches"
-    )
+    coverage = F.coalesce(main["coverage"], F.lit(0.0))
+    return scanned.select("doc_id", main["license"].alias("license"), coverage.alias("coverage"), "matches")
 
 
 def winnow(grams: np.ndarray, window: int = WINNOW_WINDOW) -> np.ndarray:
@@ -107,9 +106,9 @@ class TemplateIndex:
     def _matches(self, words: Words) -> Iterator[_Match]:
         hashes = words.hashes()
         for text, number, low, high in self._candidates(words, ngram_hashes(hashes, GRAM_WORDS)):
-            template = self.words[number]
+            template, own = self.words[number], hashes[words.bounds[text] : words.bounds[text + 1]]
             slack = min(self.band, len(template) // 3)
-            found = align_in_band(template, hashes[words.bounds[text] : words.bounds[text + 1]], low - slack, high + slack)
+            found = align_in_band(template, own, low - slack, high + slack)
             if found.matched >= self.templates[number].min_coverage * len(template):
                 yield _Match(text, number, found)
 

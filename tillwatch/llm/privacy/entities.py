@@ -23,7 +23,7 @@ class Mention(NamedTuple):
 
 _HAN = SCRIPTS["CJK"]
 _HAN_TITLES = "先生|女士"
-_HAN_NAME = "({})(?:({})|{})".format("|".join(_HAN.family.split()), "|".join(f"{_HAN.female} {_HAN.male}".split()), _HAN_TITLES)
+_HAN_NAME = f"({_HAN.family})(?:({_HAN.female} {_HAN.male})|{_HAN_TITLES})".replace(" ", "|")
 _SPACED_TITLES = "|".join(title for title in TITLES if title not in _HAN_TITLES)
 _GIVEN = "|".join(form for name in GENDER_OF if name.islower() for form in (name.title(), name.upper()))
 
@@ -36,7 +36,8 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _PATTERNS = {
     "email": r"(?<![\w.%+-])[.%+-]*+(?P<it>\w[\w.%+-]*+@[\w-]++(?:\.[\w-]*\w)+)",
     "iban": r"\b(?P<it>[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?))\b",
-    "card": r"(?<![A-Za-z\d])(?<!\d\.)(?P<it>\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{5})(?![A-Za-z\d])",
+    "card": r"(?<![A-Za-z\d])(?<!\d\.)"
+    r"(?P<it>\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{5})(?![A-Za-z\d])",
     "ssn": r"(?<![A-Za-z\d-])(?P<it>\d{3}-\d{2}-\d{4})(?![A-Za-z\d]|-\d)",
     "ipv4": rf"(?<![A-Za-z\d])(?<!\d\.)(?P<it>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)",
     "ipv6": r"(?<![\w:])(?P<it>[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){1,6}:[0-9A-Fa-f]{1,4})(?![\w:])",

@@ -48,7 +48,8 @@ class QualityModel:
     def load(cls, spark: SparkSession, path: str) -> "QualityModel":
         stored = spark.read.parquet(path).select("name", "shape", "values").toArrow()
         arrays = {
-            name.as_py(): values.values.to_numpy().reshape(shape.as_py()) for name, shape, values in zip(*stored.columns)
+            name.as_py(): values.values.to_numpy().reshape(shape.as_py())
+            for name, shape, values in zip(*stored.columns)
         }
         return cls(arrays.pop("word_vectors").astype(np.float32), Network(**arrays))
 

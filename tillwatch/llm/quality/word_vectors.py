@@ -41,7 +41,7 @@ def learn_word_vectors(docs: DataFrame, seed: int = 0) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index_vectors = np.random.default_rng(seed).integers(DIMENSIONS, size=(2, _PAIRS, 2, TABLE_ROWS), dtype=np.uint8)
+        index_vectors = np.random.default_rng(seed).integers(0, DIMENSIONS, (2, _PAIRS, 2, TABLE_ROWS), np.uint8)
         sums, origin = np.zeros(TABLE_ROWS * DIMENSIONS, np.int64), None
         for batch in batches:
             origin = batch["origin"][0].as_py()
@@ -56,7 +56,8 @@ def learn_word_vectors(docs: DataFrame, seed: int = 0) -> np.ndarray:
 
     origin = (F.spark_partition_id() / _FAN_IN).cast("int").alias("origin")
     partial = docs.select(F.col("text").cast("string"), origin).mapInArrow(count, _PARTIAL)
-    stripes = partial.groupBy("stripe", "origin").applyInArrow(add, _PARTIAL).groupBy("stripe").applyInArrow(add, _PARTIAL)
+    subtotals = partial.groupBy("stripe", "origin").applyInArrow(add, _PARTIAL)
+    stripes = subtotals.groupBy("stripe").applyInArrow(add, _PARTIAL)
     table = np.zeros((_STRIPES, TABLE_ROWS * DIMENSIONS // _STRIPES), np.float32)
     for stripe in stripes.collect():
         table[stripe.stripe] = _unpacked(stripe.sums)

@@ -57,16 +57,17 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, ord
     if shards < 1:
         raise ValueError("there must be at least one shard")
     key = unused_name(rows, "sharding")
-    facts = F.struct(F.monotonically_increasing_id(), size.cast("long"), group, order)
-    stored = materialize(rows.withColumn(key, facts).drop("shard", "slot"))
-    members = stored.select(f"{key}.*").toDF("row", "size", "group", "order")
+    facts = {"row": F.monotonically_increasing_id(), "size": size.cast("long"), "group": group, "order": order}
+    described = rows.withColumn(key, F.struct(*(fact.alias(name) for name, fact in facts.items())))
+    stored = materialize(described.drop("shard", "slot"))
+    members = stored.select(f"{key}.*")
 
     groups = _boundaries(members)
     first_ranks = minimax_cuts(groups, shards)
     placed = groups.select("group", "rank", _shard_of(F.col("rank"), first_ranks, 0, shards).alias("shard"))
     slots = numbered(lookup(members, placed, ["group"]).drop("group"), ["shard"], ["rank", "order", "row"], "slot")
     slots = slots.select(F.col("row").alias(key), "shard", "slot")
-    return stored.withColumn(key, F.col(key)["col1"]).join(slots.hint("shuffle_hash"), key).drop(key)
+    return stored.withColumn(key, F.col(key)["row"]).join(slots.hint("shuffle_hash"), key).drop(key)
 
 
 def _boundaries(members: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ BLOCK_ROWS = 8192
 # Queries that read a block's lists together. Their bounds take this many numbers per candidate.
 _QUERIES_AT_ONCE = 64
 
+_FOUND = "query_id long, vec_id long, score long"
 _LONG = np.iinfo(np.int64)
 
 
@@ -51,7 +52,7 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int = 10, block_r
     candidates = candidates.withColumn("row_block", _own(row_blocks)).withColumn("query_block", _every(query_blocks))
 
     tiles = queries.groupBy("query_block", "row_block").cogroup(candidates.groupBy("query_block", "row_block"))
-    best = tiles.applyInArrow(lambda left, right: _search_tile(left, right, k), "query_id long, vec_id long, score long")
+    best = tiles.applyInArrow(lambda left, right: _search_tile(left, right, k), _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
