@@ -54,7 +54,8 @@ SHOP = {
     "registration_messages": [message("11 10:00:10", signup_line("cy"))],
     "host_messages": [message(f"11 {hour:02}:00", cpu_line(load), "h1") for hour, load in ((8, 10), (9, 30), (10, 80))]
     + [message(f"11 {hour:02}:00", memory_line(used), "h1") for hour, used in enumerate((50, 51, 99, 53, 54), 8)]
-    + [message("11 12:00:07", memory_line(54), "h1"), *(message(f"11 {hour}:00", "restarted", "h1") for hour in (10, 20))],
+    + [message("11 12:00:07", memory_line(54), "h1")]
+    + [message(f"11 {hour}:00", "restarted", "h1") for hour in (10, 20)],
 }
 
 # A job, the rows of its result to look at, and what they should be.
@@ -101,7 +102,10 @@ CASES = {
         [(MON, "android", 0, 1, 0, None), (MON, "iOS", 1, 1, 0, 0), (MON, "pc", 1, 1, 1, 1), (TUE, "pc", 2, 1, 1, 0.5)],
     ),
     "rolling_active_users": ("date >= 20240310", [(20240310, 0, 2, 2, 0), (NEXT_MON, 2, 3, 3, 2 / 3)]),
-    "cohort_retention": ("retained > 0", [(MON, 0, 2, 1, 0.5), (MON, 1, 2, 2, 1), (MON, 7, 2, 1, 0.5), (TUE, 6, 1, 1, 1)]),
+    "cohort_retention": (
+        "retained > 0",
+        [(MON, 0, 2, 1, 0.5), (MON, 1, 2, 2, 1), (MON, 7, 2, 1, 0.5), (TUE, 6, 1, 1, 1)],
+    ),
     "cohort_revenue": ("true", [(MON, 0, 2, 2, 42, 21), (MON, 1, 2, 1, 22, 32)]),
     "signup_funnel": ("true", [(MON, 2, 2, 1, 1), (TUE, 1, 1, 0, 0)]),
     "user_growth_accounting": ("true", [(MON, 2, 2, 0, 0, 0), (NEXT_MON, 2, 1, 1, 0, 1)]),
@@ -119,7 +123,8 @@ CASES = {
     ),
     "intraday_podium_history": (
         "rank <= 2",
-        [(20240311100000, 1, "A", 1), (20240311100000, 2, "", 0), (20240311100030, 1, "B", 2), (20240311100030, 2, "A", 1)],
+        [(20240311100000, 1, "A", 1), (20240311100000, 2, "", 0)]
+        + [(20240311100030, 1, "B", 2), (20240311100030, 2, "A", 1)],
     ),
     "order_login_attribution": (
         "true",
@@ -156,7 +161,7 @@ def test_job_gives_the_figures_worked_out_by_hand(spark, concurrently, tiny_shop
     def check(name):
         condition, expected = CASES[name]
         found = rows_of(FINITE_JOBS[name](spark, tiny_shop).where(condition))
-        assert [[pytest.approx(v) if isinstance(v, float) else v for v in row] for row in found] == [*map(list, expected)]
+        assert [tuple(pytest.approx(v) if isinstance(v, float) else v for v in row) for row in found] == expected
 
     concurrently(check)
 

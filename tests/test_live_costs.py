@@ -34,9 +34,10 @@ KEEPERS = {
 
 def events(spark, hours: range):
     """One event per hour, with the columns that any of the keepers needs."""
+    texts = "order_id", "product_id", "position", "user_name", "hostname", "gauge", "topic"
     return spark.range(hours.start, hours.stop, numPartitions=1).withColumns(
         {
-            **dict.fromkeys(["order_id", "product_id", "position", "user_name", "hostname", "gauge", "topic"], F.lit("x")),
+            **dict.fromkeys(texts, F.lit("x")),
             **{"partition_id": F.col("id"), "msg_offset": F.lit(len(hours)).cast("long"), "mean": F.lit(95.0)},
             **{"logged_out": F.lit(False), "is_signup": F.col("id") % 2 == 0},
             "ts": F.timestamp_seconds(START + F.col("id") * HOUR + 60 * len(hours) % 1800),

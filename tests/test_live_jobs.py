@@ -130,12 +130,13 @@ def test_sixty_thousand_partitions_are_reported_without_state_for_the_empty_ones
 
 
 def test_an_outage_grows_counts_its_blackouts_and_closes(spark, tmp_path):
-    def arrival(time: str, feed: str) -> tuple:
+    def arrival(time: str, feed: str = "host") -> tuple:
         return *message("01 00:00", None), feed, at(time)
 
     job = SteppedJob(spark, tmp_path, "feed_outages", {"topic_partitions": [("a", 0, "order")]})
-    job.deliver("inbox", arrival("13 21:59:59", "order"), arrival("13 22:00:20", "host"), arrival("13 23:59:50", "host"))
-    assert rows_of(feed_outages(spark, job.settings.target)) == [("order", at("13 22:00"), at("14 00:00"), 720, 718, True)]
+    job.deliver("inbox", arrival("13 21:59:59", "order"), arrival("13 22:00:20"), arrival("13 23:59:50"))
+    ongoing = ("order", at("13 22:00"), at("14 00:00"), 720, 718, True)
+    assert rows_of(feed_outages(spark, job.settings.target)) == [ongoing]
     job.deliver("inbox", arrival("14 00:00:35", "order"))
     closed = ("order", at("13 22:00"), at("14 00:00:30"), 723, 721, False)
     assert rows_of(feed_outages(spark, job.settings.target)) == [closed]
@@ -210,7 +211,8 @@ def test_a_closed_day_keeps_its_users_figure_but_not_their_names(spark, tmp_path
     job.deliver("login", login("10 08:00", "a"), login("11 00:09:59", "a"), login("10 09:00", "b"))
     job.deliver("login", message("11 00:10", "junk"), login("10 09:00", "c"), login("13 08:00", "a"))
     job.deliver("login", login("10 10:00", "a"))
-    assert job.rows("bounded_dau", "day", "dau", "late_logins") == [(20240310, 2, 2), (20240311, 1, 0), (20240313, 1, 0)]
+    figures = job.rows("bounded_dau", "day", "dau", "late_logins")
+    assert figures == [(20240310, 2, 2), (20240311, 1, 0), (20240313, 1, 0)]
     assert job.rows("logins_after_closing", "user_name") == [("a",), ("c",)]
     assert job.progress[-1].stateOperators[0].numRowsTotal == 1
 

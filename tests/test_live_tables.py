@@ -81,7 +81,9 @@ def test_compaction_leaves_one_document_per_key_in_one_file_and_a_rerun_changes_
 
 @pytest.mark.parametrize("revised_meanwhile", [False, True])
 @pytest.mark.parametrize("failing_write", [1, 2])
-def test_compaction_carries_on_after_a_stop_in_either_write(spark, target, monkeypatch, failing_write, revised_meanwhile):
+def test_a_stop_in_either_write_of_a_compaction_loses_nothing(
+    spark, target, monkeypatch, failing_write, revised_meanwhile
+):
     save, writes = DataFrameWriter.save, itertools.count(1)
 
     def stopping(writer, path, *arguments):
@@ -94,6 +96,7 @@ def test_compaction_carries_on_after_a_stop_in_either_write(spark, target, monke
         compact_closed_days(spark, RUN_DATE, target, [COUNTS])
     if revised_meanwhile:
         write(spark, target, 2, range(0, 1))
+    assert closed_day(spark, target) == [(0, 2 * revised_meanwhile), (1, 1), (3, 1)]
     compact_closed_days(spark, RUN_DATE, target, [COUNTS])
     assert plain_read(target) == [(0, 2 * revised_meanwhile), (1, 1), (3, 1)] and len(documents(target)) == 1
     all_files = files(target)

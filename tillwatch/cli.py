@@ -175,7 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(dashboard, *running).set_defaults(start="latest", lateness=None, wall_clock=True)
 
     own = add(recount, *STREAM_OPTIONS, "--run-date", *RANGE_OPTIONS, jobs=catalog.WINDOWED_JOBS)
-    own.add_argument("--jobs", nargs="+", choices=catalog.WINDOWED_JOBS, metavar="JOB", help="the first four by default")
+    own.add_argument("--jobs", nargs="+", choices=catalog.WINDOWED_JOBS, metavar="JOB", help="default: the first four")
     own.set_defaults(consumer="recount", start="earliest", drain=True, lateness=None)
     own.set_defaults(wall_clock=False, refresh_prices=False)
 

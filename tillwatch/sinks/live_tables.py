@@ -6,11 +6,13 @@ that folder, so nothing is ever written twice, and readers take each key's newes
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.operators.frames import stack
 from tillwatch.sinks.folders import Folder
 from tillwatch.sinks.search_index import SearchIndex
 from tillwatch.sinks.tables import no_rows, replace_partitions
@@ -22,12 +24,22 @@ Revisions = dict[int, list[int]]
 # A job folds a period that it reads back into one folder when that takes more than this many.
 FOLD_AFTER = 12
 
+# While a day is being replaced, its new rows lie in ``_staged/<day>-<revision>-<token>/rows`` inside the table.
+STAGING = "_staged"
+APPLIED = "_APPLIED"
+
 
 def revision_of(batch_id: int) -> int:
     """Batches take the even revisions, which leaves room for a folded copy after each of them."""
     return 2 * batch_id
 
 
+class StagedDay(NamedTuple):
+    day: int
+    revision: int
+    folder: Folder
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """The layout of one live table. Rows carry their period, a number, besides the columns in ``schema``.
@@ -80,7 +92,8 @@ class LiveTable:
         self, spark: SparkSession, target: str, periods: Periods = None, before_batch: int | None = None
     ) -> DataFrame:
         """The current rows of the chosen periods, or the rows as they stood before a batch."""
-        return self._current(Folder(spark, target) / self.name, self.revisions(spark, target, periods, before_batch))
+        root, revisions = Folder(spark, target) / self.name, self.revisions(spark, target, periods, before_batch)
+        return self._current(root, revisions, periods)
 
     def recall(self, spark: SparkSession, target: str, periods: Periods, batch_id: int) -> DataFrame:
         """What a job had stored before a batch. Scattered periods are folded first, so that this stays cheap.
@@ -91,13 +104,14 @@ class LiveTable:
         for period, numbers in revisions.items():
             if len(numbers) > FOLD_AFTER:
                 copy = self.folder(root, period, numbers[-1] + 1)
-                self.write_whole(self._current(root, {period: numbers}), copy)
+                self.write_whole(self._current(root, {period: numbers}, [period]), copy)
                 revisions[period] = [numbers[-1] + 1]
-        return self._current(root, revisions)
+        return self._current(root, revisions, periods)
 
     def read_stored(self, spark: SparkSession, target: str) -> DataFrame:
         """Every row that a reader has to go through, outdated ones included, with its revision."""
-        return self._load(Folder(spark, target) / self.name, self.revisions(spark, target))
+        root = Folder(spark, target) / self.name
+        return self._with_staged(self._load(root, self.revisions(spark, target)), self.staged_days(root))
 
     def read_batch(self, spark: SparkSession, target: str, batch_id: int, periods: Collection[int]) -> DataFrame:
         """The rows that one batch wrote to the periods that :meth:`write` returned."""
@@ -115,6 +129,17 @@ class LiveTable:
         writer.save(copy.path, self.file_format, "overwrite")
         copy.mark_complete()
 
+    def staged_days(self, root: Folder, days: Periods = None) -> list[StagedDay]:
+        """The whole copies that have yet to take their days' place. Readers use them meanwhile."""
+        folders = {name: root / STAGING / name for name in (root / STAGING).names()}
+        staged = (StagedDay(*map(int, name.split("-")[:2]), folder) for name, folder in folders.items())
+        chosen = (copy for copy in staged if days is None or copy.day in days)
+        return [copy for copy in chosen if copy.folder.is_complete() and not (copy.folder / APPLIED).exists()]
+
+    def staged_rows(self, copy: StagedDay) -> DataFrame:
+        rows = copy.folder.spark.read.load((copy.folder / "rows").path, self.file_format, self.schema, mode="FAILFAST")
+        return rows.withColumn("revision", F.lit(copy.revision))
+
     def folder(self, root: Folder, period: int, revision: int) -> Folder:
         return root / f"{self.period}={period}" / f"revision={revision}"
 
@@ -152,9 +177,16 @@ class LiveTable:
             return no_rows(root.spark, schema)
         return root.spark.read.load(paths, self.file_format, schema, basePath=root.path, mode="FAILFAST")
 
-    def _current(self, root: Folder, revisions: Revisions) -> DataFrame:
-        rows = self._load(root, revisions)
-        if self.key and any(len(numbers) > 1 for numbers in revisions.values()):
+    def _with_staged(self, rows: DataFrame, staged: list[StagedDay]) -> DataFrame:
+        for copy in staged:
+            others = rows.where((F.col("day") != copy.day) | (F.col("revision") > copy.revision))
+            rows = stack(others, self.staged_rows(copy).withColumn("day", F.lit(copy.day)))
+        return rows
+
+    def _current(self, root: Folder, revisions: Revisions, periods: Periods) -> DataFrame:
+        staged = self.staged_days(root, periods)
+        rows = self._with_staged(self._load(root, revisions), staged)
+        if self.key and (staged or any(len(numbers) > 1 for numbers in revisions.values())):
             newest_first = Window.partitionBy(self.period, *self.key).orderBy(F.desc("revision"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
         return rows.where(~F.col("withdrawn").eqNullSafe(True)).select(*self.columns, self.period)

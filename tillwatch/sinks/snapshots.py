@@ -37,7 +37,8 @@ class Snapshots:
         root = Folder(spark, target) / self.name
         if before_batch is None:
             slots = (root / f"slot={number}" for number in range(SLOTS))
-            batch_id = max((batch for slot in slots if slot.is_complete() for batch in slot.numbers("batch")), default=-1)
+            stored = (batch for slot in slots if slot.is_complete() for batch in slot.numbers("batch"))
+            batch_id = max(stored, default=-1)
         else:
             batch_id = before_batch - 1
         folder = root / f"slot={batch_id % SLOTS}" / f"batch={batch_id}"

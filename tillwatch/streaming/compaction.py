@@ -1,6 +1,6 @@
 """Housekeeping for the live tables, which gain a small folder with every batch.
 
-A closed day is replaced in two steps. Its new rows are first staged beside the table. Spark's writer then
+A closed day is replaced in two steps. Its new rows are first staged in a hidden folder. Spark's writer then
 overwrites the day's partition from there, so after a stop at any moment one of the two holds the whole day, and
 the next run carries on from it.
 """
@@ -10,25 +10,20 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import key_of
 from tillwatch.session import side_by_side
 from tillwatch.sinks.folders import Folder
-from tillwatch.sinks.live_tables import LiveTable, revision_of
+from tillwatch.sinks.live_tables import APPLIED, STAGING, LiveTable, StagedDay, revision_of
 from tillwatch.streaming.runner import unsettled_batches
 
-STAGING = "_staged"
-
-_APPLIED = "_APPLIED"
-
 
 def compact_closed_days(spark: SparkSession, run_date: dt.date, target: str, tables: Iterable[LiveTable]) -> list[str]:
     """Rewrite each day before the run date so that it holds every row once, in its newest form; returns those days.
 
     Open days aren't touched, and a rerun finds nothing to do. A day is left for the next run if a job revises it
-    meanwhile, or may still replay its last revision. Jobs with a lateness never return to a day beyond it; stop
-    those without one while compacting, since a day that is being overwritten can't take a new batch.
+    meanwhile, or may still replay its last revision. A day can't take a new batch in the moment that it is
+    overwritten, though, so stop the jobs that still write to closed days while compacting.
     """
 
     def compact(table: LiveTable, day: int, numbers: list[int]) -> list[str]:
@@ -49,42 +44,34 @@ def compact_closed_days(spark: SparkSession, run_date: dt.date, target: str, tab
 def replace_day(table: LiveTable, rows: DataFrame, target: str, day: int, after: int) -> bool:
     """Put rows in the place of a day, unless its newest revision is no longer ``after``; tells whether it did."""
     spark, revision = rows.sparkSession, after | 1
-    staged = Folder(spark, target) / STAGING / table.name / f"{day}-{revision}-{uuid.uuid4().hex}"
+    root = Folder(spark, target) / table.name
+    staged = root / STAGING / f"{day}-{revision}-{uuid.uuid4().hex}"
     with staged.made_until_done():
         table.write_whole(rows, staged / "rows")
         is_unchanged = newest_revision(spark, target, table, day) == after
         if is_unchanged:
             staged.mark_complete()
-            _overwrite_day(table, target, staged, day, revision)
+            _overwrite_day(table, root, StagedDay(day, revision, staged))
     return is_unchanged
 
 
 def finish_staged_days(spark: SparkSession, target: str, table: LiveTable) -> None:
     """Complete the replacements that a stop interrupted. Their staged copies stay, marked as applied."""
-    staging = Folder(spark, target) / STAGING / table.name
-    for name in staging.names():
-        if (staging / name).is_complete() and not (staging / name / _APPLIED).exists():
-            day, revision = map(int, name.split("-")[:2])
-            if newest_revision(spark, target, table, day) <= revision:
-                _overwrite_day(table, target, staging / name, day, revision)
-            else:
-                # A job has added to the day since, so the copy goes underneath its revisions.
-                copy = table.folder(Folder(spark, target) / table.name, day, revision)
-                table.write_whole(_staged_rows(table, staging / name), copy)
-            (staging / name / _APPLIED).create()
+    root = Folder(spark, target) / table.name
+    for copy in table.staged_days(root):
+        if newest_revision(spark, target, table, copy.day) <= copy.revision:
+            _overwrite_day(table, root, copy)
+        else:
+            # A job has added to the day since, so the copy goes underneath its revisions.
+            table.write_whole(table.staged_rows(copy), table.folder(root, copy.day, copy.revision))
+        (copy.folder / APPLIED).create()
 
 
 def newest_revision(spark: SparkSession, target: str, table: LiveTable, day: int) -> int:
     return table.revisions(spark, target, [day]).get(day, [0])[-1]
 
 
-def _staged_rows(table: LiveTable, staged: Folder) -> DataFrame:
-    return staged.spark.read.load((staged / "rows").path, table.file_format, table.schema, mode="FAILFAST")
-
-
-def _overwrite_day(table: LiveTable, target: str, staged: Folder, day: int, revision: int) -> None:
-    root = Folder(staged.spark, target) / table.name
-    writer = _staged_rows(table, staged).withColumn("revision", F.lit(revision)).write.partitionBy("revision")
-    writer = writer.options(partitionOverwriteMode="static", ignoreNullFields=False)
-    writer.save((root / f"day={day}").path, table.file_format, "overwrite")
-    table.folder(root, day, revision).mark_complete()
+def _overwrite_day(table: LiveTable, root: Folder, copy: StagedDay) -> None:
+    writer = table.staged_rows(copy).write.options(partitionOverwriteMode="static", ignoreNullFields=False)
+    writer.partitionBy("revision").save((root / f"day={copy.day}").path, table.file_format, "overwrite")
+    table.folder(root, copy.day, copy.revision).mark_complete()
