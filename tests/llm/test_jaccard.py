@@ -79,11 +79,11 @@ def test_related_and_odd_documents(spark, concurrently, width, percent, bundle_s
 
 def test_a_large_group_of_near_copies_is_linked_without_comparing_its_members(spark, monkeypatch):
     compared, bundle_pairs = [], join._bundle_pairs
-    monkeypatch.setattr(join, "_bundle_pairs", lambda *tables: compared.append(bundle_pairs(*tables)) or compared[0])
+    monkeypatch.setattr(join, "_bundle_pairs", lambda *t: compared.append(bundle_pairs(*t).count()) or bundle_pairs(*t))
     text = F.concat_ws(" ", F.lit(prose(random.Random(4), 100)), "id")
     found = jaccard_join(spark.range(5, 6005).select(F.col("id").alias("doc_id"), text.alias("text")), bundle_sets=100)
     assert tuples(found.groupBy("component_id", "n_links").count()) == [(5, 5999, 6000)]
-    assert compared[0].isEmpty()
+    assert compared == [0]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

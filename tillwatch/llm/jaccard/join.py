@@ -28,7 +28,7 @@ from tillwatch.llm.ragged import run_starts
 from tillwatch.llm.tables import id_and_text, unused_name
 from tillwatch.operators.graph import connected_components
 from tillwatch.operators.joins import lookup
-from tillwatch.sinks.scratch import materialize
+from tillwatch.sinks.scratch import distilled, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -51,7 +51,7 @@ def jaccard_join(
     Repeated rows are copies like any others. A row without an id takes part but never names a component. Other
     columns are ignored, and an empty table gives no rows.
     """
-    return _linked_rows(docs, width, similarity, bundle_sets).select("doc_id", "n_shingles", "component_id", "n_links")
+    return distilled(lambda: _linked_rows(docs, width, similarity, bundle_sets).drop("row_key", "component"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -129,7 +129,8 @@ def _bundles(parts: DataFrame, docs: DataFrame, width: int, threshold: Fraction)
     texts = docs.select(_row_key().alias("row_key"), "text").join(parts.hint("shuffle_hash"), "row_key").drop("row_key")
     in_parts = texts.repartition("family", "part").sortWithinPartitions("family", "part", "set_id")
     built = in_parts.mapInArrow(build, f"family long, team binary, tight boolean, bundle {LAYOUT}")
-    return built.withColumn("bundle_id", F.col("bundle.set_ids")[0])
+    weight = F.size("bundle.pivot") + F.size("bundle.changes")
+    return built.withColumn("bundle_id", F.struct(weight.alias("weight"), F.col("bundle.set_ids")[0].alias("first")))
 
 
 def _bundle_parts(rows: pa.RecordBatch, width: int, threshold: Fraction) -> pa.RecordBatch:
@@ -179,7 +180,10 @@ def _bundle_pairs(bundles: DataFrame, candidates: DataFrame) -> DataFrame:
         | ((F.col("team") == F.col("other_team")) & ~F.col("tight"))
     )
     opponents = lookup(facing, teams, ["other_family"]).where(wanted)
-    return opponents.join(_other(labels.select("team", "bundle_id")), "other_team").select("bundle_id", "other_bundle_id")
+    pairs = opponents.join(_other(labels.select("team", "bundle_id")), "other_team")
+    ids = "bundle_id", "other_bundle_id"
+    # Ids start with the bundle's weight. The lighter one comes first, since it is copied for each of its pairs.
+    return pairs.select(F.least(*ids), F.greatest(*ids)).toDF(*ids)
 
 
 def _other(rows: DataFrame) -> DataFrame:
