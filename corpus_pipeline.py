@@ -5,6 +5,8 @@ All but the last return the documents' own columns, further ones included. The o
 happens to nulls, empty texts and repeated rows; an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tillwatch.llm.queries import TOKENIZER, training_labels
 from tillwatch.llm.secret_scan import redact_secrets
 from tillwatch.llm.tables import read_corpus_table
 from tillwatch.llm.tokens import tokenizer_file
-from tillwatch.sinks.scratch import materialize
+from tillwatch.sinks.scratch import distilled
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read again by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = distilled(partial(stage, spark, docs, sf_dir))
     return docs

@@ -59,20 +59,25 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity
 
     If that row is repeated, one of the repeats stays. Rows without words are linked to nothing, so they all stay.
     """
+    affected = distilled(lambda: _verdicts(_linked_rows(docs, width, similarity, BUNDLE_SETS)))
     key = unused_name(docs, "row_key")
-    linked = _linked_rows(docs, width, similarity, BUNDLE_SETS).where(F.col("n_links") > 0)
-    rows = materialize(linked.groupBy("component", "row_key").count())
-    firsts = rows.groupBy("component").agg(F.min("row_key").alias("first"))
-    verdicts = lookup(rows, firsts, ["component"]).withColumn("stays", F.col("row_key") == F.col("first"))
-    affected = materialize(verdicts.where(~F.col("stays") | (F.col("count") > 1)).select("row_key", "stays"))
-
     keyed, named = docs.withColumn(key, _row_key()), F.col("row_key").alias(key)
-    kept, repeated = keyed.join(affected.select(named), key, "left_anti"), affected.where("stays").select(named)
+    # The keys grow with the corpus, so they are hashed per partition. That also spares sorting the texts.
+    kept = keyed.join(affected.select(named).hint("shuffle_hash"), key, "left_anti")
+    repeated = affected.where("stays").select(named)
     if not repeated.isEmpty():
         kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
     return kept.drop(key)
 
 
+def _verdicts(linked_rows: DataFrame) -> DataFrame:
+    """The keys of the rows that go, and of those that ``stay`` but are repeated."""
+    rows = materialize(linked_rows.where(F.col("n_links") > 0).groupBy("component", "row_key").count())
+    firsts = rows.groupBy("component").agg(F.min("row_key").alias("first"))
+    verdicts = lookup(rows, firsts, ["component"]).withColumn("stays", F.col("row_key") == F.col("first"))
+    return verdicts.where(~F.col("stays") | (F.col("count") > 1)).select("row_key", "stays")
+
+
 def _row_key() -> Column:
     """Tells rows apart even if ids repeat or are missing, and sorts like the ids with the missing ones last."""
     doc_id = F.col("doc_id").cast("long")
