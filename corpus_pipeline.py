@@ -5,6 +5,7 @@ All but the last return the documents' own columns, further ones included. The o
 happens to nulls, empty texts and repeated rows; an empty table stays empty.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +34,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth repeats the benchmark, and cut such passages out of the others."""
-    return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    return _with_lengths_updated(docs, partial(decontaminate, benchmark=read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a marker in the place of each credential."""
-    return redact_secrets(docs)
+    return _with_lengths_updated(docs, redact_secrets)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,6 +47,15 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack_documents(docs, tokenizer_file(TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
 
 
+def _with_lengths_updated(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rewrite the texts, and change ``n_chars`` by as much as each of them changed."""
+    if "n_chars" not in docs.columns:
+        return rewrite(docs)
+    length = F.coalesce(F.length("text"), F.lit(0))
+    rewritten = rewrite(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return rewritten.withColumn("n_chars", F.col("n_chars") + length)
+
+
 STAGES = [
     ("quality_classifier", filter_quality),
     ("near_duplicates", remove_near_duplicates),

@@ -1,6 +1,7 @@
 """The corpus pipeline on planted cases. The planted texts and the credential are made up."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ def test_each_stage_removes_its_planted_case_and_leaves_clean_documents_alone(sp
     docs = stored(medium_shop, "documents", "doc_id", "text")
     good = {doc_id for doc_id, quality in stored(medium_shop, "labels", "doc_id", "quality") if quality}
     lines = [line for doc_id, text in docs if doc_id in good and " the " in text for line in text.split("\n")]
-    lines = [line for line in lines if 40 < len(line) < 70 and line.replace(",", "").replace(".", "").replace(" ", "").isalpha()]
+    lines = [line for line in lines if re.fullmatch("[A-Za-z,. ]{40,70}", line)]
     rng = random.Random(0)
     clean, copied, leaking, secretive, spoiled = ("\n".join(rng.sample(lines, 20)) for _ in range(5))
     item = max((text for (text,) in stored(medium_shop, "benchmark", "text")), key=len)
@@ -27,13 +28,14 @@ def test_each_stage_removes_its_planted_case_and_leaves_clean_documents_alone(sp
         9006: f"{secretive}\npassword = made-up-for-this-test",
     }
     rows = with_clashing_columns(table(spark, [*docs, *planted.items(), *odd_documents()]))
+    rows = rows.withColumn("n_chars", F.length("text"))
     layout, lost = rows.dtypes, []
     for _, stage in STAGES[:-1]:
         rows = materialize(stage(spark, rows, medium_shop))
         kept = dict(rows.where(F.col("doc_id").isin(list(planted))).select("doc_id", "text").collect())
         lost.append(sorted(planted.keys() - kept.keys()))
         planted = kept
-        assert rows.dtypes == layout
+        assert rows.dtypes == layout and rows.where("n_chars != length(text)").isEmpty()
     assert lost == [[9001], [9003, 9004], [9005], []]
     assert planted == {9000: clean, 9002: copied, 9006: f"{secretive}\npassword = [REDACTED]"}
 
