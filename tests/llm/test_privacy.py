@@ -65,13 +65,19 @@ def test_an_identifier_is_found_and_its_surrogate_is_one_of_its_kind_and_format(
 @pytest.mark.parametrize(
     "text",
     ["Version 2.0, 10.1.2.3.4 and 999.1.1.1", "2024-03-13 08:00:00", "pi is 3.14159265358979", "General Public License"]
-    + ["a4111111111111111f", "GB00 WEST 1234 56", "Maria sings", "a" * 100_000 + "@", "1 " * 50_000],
+    + ["a4111111111111111f", "GB00 WEST 1234 56", "Maria sings", "a" * 100_000 + "@", "1 " * 50_000]
+    + ["Mr. " * 50_000],
     ids=lambda text: text[:20],
 )
 def test_what_only_resembles_personal_data_is_left_alone(text):
     assert find_mentions(text) == []
 
 
+def test_an_international_phone_number_keeps_its_country():
+    text = "+33 1 99 00 12 34, +44 20 7946 0958 or +49 (30) 23125 000"
+    assert [mention.value for mention in find_mentions(text)] == ["199001234", "2079460958", "3023125000"]
+
+
 def test_mentions_of_one_entity_corefer_across_formats_and_documents(spark):
     texts = ["Maria Okafor met John Okafor. Later OKAFOR left, and Maria too.", "Dr. Okafor"]
     texts.append("+1 (202) 555-0143, 202.555.0143")

@@ -42,7 +42,7 @@ _PATTERNS = {
     "ipv4": rf"(?<![A-Za-z\d])(?<!\d\.)(?P<it>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)",
     "ipv6": r"(?<![\w:])(?P<it>[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){1,6}:[0-9A-Fa-f]{1,4})(?![\w:])",
     "phone": r"(?<![A-Za-z\d])(?:\+(?:[17]|\d{2,3}(?=[ .(-])|\d\d)[ .-]?"
-    r"(?P<it>\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|(?:\(\d{1,4}\) ?|\d)\d(?:[ .-]?\d){5,9})"
+    r"(?P<it>\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,10})"
     r"|(?P<it>(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}))(?!\d)",
 }
 _STRUCTURED = {kind: regex.compile(pattern) for kind, pattern in _PATTERNS.items()}
@@ -53,7 +53,7 @@ _SUSPECT = regex.compile(r"(?<!\S)(?:[^\s\d@:]*+[\d@:]\S*+(?: [A-Z]{4}\b)*+ ?)++
 _CAPITALIZED = r"(?=[\p{Latin}\p{Cyrillic}\p{Greek}])\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]++"
 _NAME_WORD = regex.compile(rf"\b{_CAPITALIZED}")
 _PERSON = regex.compile(
-    rf"\b(?:(?P<title>{_SPACED_TITLES})\.? +)++(?P<names>{_CAPITALIZED}(?:[ -]{_CAPITALIZED}){{0,2}})"
+    rf"\b(?:(?P<title>{_SPACED_TITLES})\.? ++){{1,3}}+(?P<names>{_CAPITALIZED}(?:[ -]{_CAPITALIZED}){{0,2}})"
     rf"|\b(?P<names>(?:{_GIVEN})(?:[ -](?:{_GIVEN}))? (?:\p{{Lu}}\. )?{_CAPITALIZED}(?:-{_CAPITALIZED})?)"
 )
 _HAN_PERSON = regex.compile(_HAN_NAME)
@@ -101,7 +101,7 @@ def _names(text: str) -> Iterator[Mention]:
     """A title or a common given name introduces a person. The parts of their name then count wherever they recur."""
     introduced: dict[str, tuple[str, str]] = {}
     for person in _PERSON.finditer(text):
-        words = [word.lower() for word in _NAME_WORD.findall(person["names"])]
+        words = [word.lower() for word in _NAME_WORD.findall(person["names"]) if word not in TITLES]
         gender = max((TITLES[title] for title in person.captures("title")), default=UNKNOWN)
         for place, word in enumerate(words, 1):
             if word in GENDER_OF and (place < len(words) or len(words) == 1):
