@@ -8,11 +8,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import defined, rows_of
 from tests.live import SteppedJob
 from tests.shops import at, cpu_line, disk_line, memory_line, message, messy_tables, network_line, write_shop
 from tillwatch.catalog import MODELS
+from tillwatch.functions.dates import slot_start
 from tillwatch.models.churn import user_churn_scores
 from tillwatch.models.demand import product_demand_forecast
 from tillwatch.models.host_anomalies import MODEL_NAME, fit_host_profiles
@@ -20,7 +22,7 @@ from tillwatch.models.recommendations import product_recommendations
 from tillwatch.models.reorders import reorder_prediction
 from tillwatch.models.segments import HABITS, assign_segments, buyer_segments
 from tillwatch.models.training import run_folder
-from tillwatch.sources.warehouse import read_feed
+from tillwatch.sources.warehouse import read_feed, read_table
 
 CUTOFF = dt.date(2024, 3, 6)
 
@@ -207,3 +209,17 @@ def test_every_window_is_scored_despite_junk_missing_kinds_and_short_histories(s
     causes = [flagged.pop(start + dt.timedelta(seconds=5 * number)) for number in incidents]
     assert causes == ["cpuPercent", "cpuPercent", "memoryPercent", "cpuPercent", "cpuPercent"]
     assert len(flagged) < 0.01 * len(loads)
+
+
+def test_ticketed_incidents_are_flagged_and_ordinary_windows_are_not(spark, medium_shop):
+    tickets = read_table(spark, medium_shop, "host_incidents").withColumnRenamed("hostname", "ticketed")
+    during = F.expr("lower(hostname) = lower(ticketed) AND window_start BETWEEN started_at AND ended_at")
+    scores = MODELS["host_anomaly_detection"](spark, medium_shop)
+    # Tickets are rough and some faults have none, so a window that is plainly overloaded isn't ordinary either.
+    samples = spark.createDataFrame(defined(medium_shop, "host_samples"))
+    overloads = samples.where("greatest(cpuPercent, memoryPercent) > 85")
+    overloads = overloads.select("hostname", slot_start(F.expr("timestamp(concat(ts, 'Z'))"), 5).alias("window_start"))
+    ordinary = scores.join(tickets, during, "anti").join(overloads, overloads.columns, "anti")
+    flagged = F.avg(F.col("anomalous").cast("int"))
+    assert scores.join(tickets, during, "semi").agg(flagged).first()[0] > 0.8
+    assert ordinary.agg(flagged).first()[0] < 0.01

@@ -19,7 +19,7 @@ from tillwatch.functions.dates import utc_day
 from tillwatch.models.training import newest_run, run_folder
 from tillwatch.operators.frames import overall
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.messages import parse_host_lines, well_formed
+from tillwatch.operators.messages import is_loopback, parse_host_lines, well_formed
 from tillwatch.operators.windows import HOST_INTERVAL, time_buckets
 from tillwatch.sinks.live_tables import LiveTable
 from tillwatch.sinks.scratch import materialize
@@ -55,10 +55,12 @@ WINDOW_SCORES = LiveTable(
 def window_loads(bucketed_samples: DataFrame) -> DataFrame:
     """Each named host's ``load`` per window, with null for an unreported gauge.
 
-    Rates are on a logarithmic scale that keeps their sign, so an impossible reading stays impossible.
+    Rates are on a logarithmic scale that keeps their sign, so an impossible reading stays impossible. The loopback
+    interface is no load; counting it would make a window look unusual whenever one interface's line is missing.
     """
     named = bucketed_samples.where(F.col("hostname").isNotNull())
-    gauges = F.array(*map(F.avg, PERCENTAGES), *(F.avg(F.signum(name) * F.log1p(F.abs(name))) for name in RATES))
+    rates = (F.when(~is_loopback(), F.signum(name) * F.log1p(F.abs(name))) for name in RATES)
+    gauges = F.array(*map(F.avg, (*PERCENTAGES, *rates)))
     loads = named.groupBy("window", "hostname").agg(gauges.alias("load"))
     return loads.select("hostname", F.col("window.start").alias("window_start"), "load")
 

@@ -28,6 +28,7 @@ HOST_GAUGES = {
     "diskio": {"tps": 2, "rtps": 3, "wtps": 4},
     "netio": {"rxpck": 3, "rxkb": 5, "txkb": 6},
 }
+INTERFACE_TOKEN = 2
 GAUGES = [gauge for gauges in HOST_GAUGES.values() for gauge in gauges]
 
 
@@ -44,6 +45,11 @@ def is_action(action: str) -> Column:
     return F.upper("log_action") == action
 
 
+def is_loopback() -> Column:
+    """Whether a host sample is the network line of the interface over which a machine talks to itself."""
+    return (F.col("kind") == "netio") & (F.get(host_tokens(F.col("msg_value")), INTERFACE_TOKEN) == "lo")
+
+
 def well_formed(parsed: DataFrame) -> DataFrame:
     return parsed.where(is_ok())
 
