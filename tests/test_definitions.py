@@ -18,7 +18,8 @@ def test_job_matches_its_definition(spark, concurrently, small_shop, messy_shop,
 
     def check(name, shop):
         expected = defined(sources[shop], name)
-        assert expected.num_rows > 0 or shop != "messy"
+        if shop == "messy" and not expected.num_rows:
+            assert defined(small_shop, name).num_rows, "every shop would pass by giving no rows"
         assert_same(FINITE_JOBS[name](spark, sources[shop]), expected)
 
     concurrently(check)

@@ -88,7 +88,7 @@ def test_a_period_that_every_batch_revises_is_folded_and_not_listed(spark, tmp_p
     for batch_id in range(10):
         table.write(spark.range(2).withColumns({"batch": F.lit(batch_id), "hour": F.lit(7)}), target, batch_id)
         if batch_id == 4:
-            monkeypatch.delattr(Folder, "names")
+            monkeypatch.delattr(Folder, "numbers")
         recalled = table.recall(spark, target, [7], batch_id + 1)
         files.append(len(recalled.inputFiles()))
         assert rows_of(recalled) == [(0, batch_id, 7), (1, batch_id, 7)]
