@@ -14,7 +14,7 @@ from tillwatch.llm.jaccard import join
 from tillwatch.llm.jaccard.bundles import bundle_up, overlaps
 from tillwatch.llm.jaccard.index import reachable_entries
 from tillwatch.llm.jaccard.join import drop_near_duplicates, jaccard_join
-from tillwatch.llm.jaccard.sets import SHARED_IN_PREFIX, least_overlap
+from tillwatch.llm.jaccard.sets import least_overlap, shared_in_prefix
 from tillwatch.llm.queries import near_copy_components
 
 
@@ -102,10 +102,10 @@ def test_an_empty_table_and_bad_settings(spark):
 
 def test_skipping_blocks_reads_exactly_the_entries_that_pass():
     rng, threshold = random.Random(6), Fraction(4, 5)
-    entries = sorted((rng.randrange(3), rng.randrange(20, 40), rng.randrange(11)) for _ in range(300))
+    entries = sorted((rng.randrange(3), rng.randrange(25, 55), rng.randrange(15)) for _ in range(300))
 
     def passes(probe: tuple, entry: tuple) -> bool:
-        needed = least_overlap(probe[1], entry[1], threshold) - SHARED_IN_PREFIX + 1
+        needed = least_overlap(probe[1], entry[1], threshold) - shared_in_prefix(entry[1]) + 1
         fits = probe[0] == entry[0] and entry[1] >= threshold * probe[1]
         return fits and all(size - position >= needed for _, size, position in (probe, entry))
 

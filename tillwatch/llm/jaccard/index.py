@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import whole_groups
-from tillwatch.llm.jaccard.sets import SHARED_IN_PREFIX, least_overlap, least_size
+from tillwatch.llm.jaccard.sets import least_overlap, least_size, shared_in_prefix
 from tillwatch.llm.ragged import portions, ranges, run_starts
 
 # Blocks, or entries of blocks, that a task looks at in one step.
 _STEP = 1 << 19
 
+# A hit is worth its share of the hits that a similar pair must have, out of this many votes.
+_ENOUGH_VOTES = 1 << 20
+
 
 def candidate_families(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of ``family`` and a greater ``other_family``. Every link between two families lies in one of them."""
@@ -34,9 +37,9 @@ def candidate_families(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     layout = "shingle long, size int, position int, family long"
     entries = profiles.select("family", "size", "prefix").mapInArrow(_entries, layout)
     lists = entries.repartition("shingle").sortWithinPartitions("shingle", "size", "position")
-    votes = lists.mapInArrow(probe, "family long, other_family long, shared long")
-    pairs = votes.groupBy("family", "other_family").agg(F.sum("shared").alias("shared"))
-    return pairs.where(F.col("shared") >= SHARED_IN_PREFIX).drop("shared")
+    votes = lists.mapInArrow(probe, "family long, other_family long, votes long")
+    pairs = votes.groupBy("family", "other_family").agg(F.sum("votes").alias("votes"))
+    return pairs.where(F.col("votes") >= _ENOUGH_VOTES).drop("votes")
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,14 +75,14 @@ def _probe_lists(lists: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.Reco
     for probes, hits in reachable_entries(np.cumsum(run_starts(shingles)), sizes, positions, threshold):
         apart = families[probes] != families[hits]
         probes, hits = probes[apart], hits[apart]
-        too_small_to_vote = least_overlap(sizes[probes], sizes[hits], threshold) < SHARED_IN_PREFIX
+        needed = np.minimum(shared_in_prefix(sizes[hits]), least_overlap(sizes[probes], sizes[hits], threshold))
         votes = {
             "family": np.minimum(families[probes], families[hits]),
             "other_family": np.maximum(families[probes], families[hits]),
-            "shared": np.where(too_small_to_vote, SHARED_IN_PREFIX, 1),
+            "votes": -(-_ENOUGH_VOTES // needed),
         }
-        summed = pa.table(votes).group_by(["family", "other_family"], use_threads=False).aggregate([("shared", "sum")])
-        yield from summed.rename_columns({"shared_sum": "shared"}).to_batches()
+        summed = pa.table(votes).group_by(["family", "other_family"], use_threads=False).aggregate([("votes", "sum")])
+        yield from summed.rename_columns({"votes_sum": "votes"}).to_batches()
 
 
 def reachable_entries(
@@ -98,7 +101,7 @@ def reachable_entries(
         probes = np.repeat(np.arange(some.start, some.stop), block_counts[some])
         blocks = ranges(first_blocks[some], block_counts[some])
         starts = block_starts[blocks]
-        still_needed = least_overlap(sizes[probes], sizes[starts], threshold) - (SHARED_IN_PREFIX - 1)
+        still_needed = least_overlap(sizes[probes], sizes[starts], threshold) - shared_in_prefix(sizes[starts]) + 1
         skip_from = np.minimum(places.searchsorted((blocks << 32) + sizes[starts] - still_needed, "right"), probes)
         counts = np.where(sizes[probes] - positions[probes] >= still_needed, skip_from - starts, 0)
         for step in portions(counts, _STEP):

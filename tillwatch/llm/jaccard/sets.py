@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from tillwatch.llm.ragged import bounds_of, sorted_distinct
 from tillwatch.llm.words import NON_SPACE, ngram_hashes, split_words, text_function, text_slices
 
-# Prefixes are long enough for similar sets to share this many shingles there, which chance rarely achieves.
-SHARED_IN_PREFIX = 3
-
 # The broadcast table of commonness has this many one-byte cells, whatever the size of the corpus.
 COMMONNESS_CELLS = 1 << 22
 
@@ -49,6 +46,14 @@ def least_size(sizes: np.ndarray | int, threshold: Fraction) -> np.ndarray | int
     return -(-sizes * threshold.numerator // threshold.denominator)
 
 
+def shared_in_prefix(sizes: np.ndarray | int) -> np.ndarray | int:
+    """Prefixes are lengthened until a set shares this many shingles there with any similar one that is no smaller.
+
+    Chance, or a quoted line or passage, rarely achieves that.
+    """
+    return 3 + sizes // 40
+
+
 def commonness(docs: DataFrame, width: int) -> np.ndarray:
     """A hashed table of how common the shingles of all texts are, in powers of four.
 
@@ -87,7 +92,7 @@ def profile(docs: DataFrame, width: int, threshold: Fraction) -> Column:
         sizes, digests, families, prefixes = [], [], [], []
         for shingles in shingle_sets(texts, width):
             size, levels = len(shingles), shared.value.take(shingles & (COMMONNESS_CELLS - 1))
-            places = levels.argsort(kind="stable")[: size - least_size(size, threshold) + SHARED_IN_PREFIX]
+            places = levels.argsort(kind="stable")[: size - least_size(size, threshold) + shared_in_prefix(size)]
             sizes.append(size)
             prefixes.append(shingles.take(places))
             digests.append(xxhash.xxh3_128_digest(shingles))
