@@ -132,7 +132,7 @@ def test_working_tables_lie_in_the_shared_folder(spark):
 
 def test_distilling_removes_only_the_tables_made_on_the_way(spark):
     given, steps = materialize(spark.range(3)), []
-    result = distilled(lambda: steps.append(materialize(given)) or steps[0].where("id > 0"))
+    result = distilled(spark, lambda: steps.append(materialize(given)) or steps[0].where("id > 0"))
     exists = [Folder(spark, rows.inputFiles()[0]).exists() for rows in (given, *steps, result)]
     assert exists == [True, False, True] and rows_of(result) == [(1,), (2,)]
 

@@ -25,7 +25,7 @@ def product_centrality(spark: SparkSession, source: str, damping: float = 0.85,
     picks = materialize(lines.select("order_id", "cart_position", "product_id").dropna().distinct())
     steps = materialize(cart_steps(picks))
     products = picks.select(F.col("product_id").alias("node")).distinct()
-    scores = distilled(lambda: page_rank(products, steps, damping, tolerance))
+    scores = distilled(spark, lambda: page_rank(products, steps, damping, tolerance))
     sources = steps.groupBy(F.col("target").alias("node")).count()
     return scores.join(sources, "node", "left").select(
         F.col("node").alias("product_id"), or_zero("count").alias("sources"), "score"

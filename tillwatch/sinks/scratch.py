@@ -7,9 +7,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.session import runs_on_one_machine
+from tillwatch.session import configured, runs_on_one_machine
 from tillwatch.sinks.folders import Folder
 
+# Spark otherwise keeps a finished job's shuffle files until its next garbage collection.
+_PROMPT_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Inside :func:`distilled`, how to remove each working table that has been made so far.
 _made: ContextVar[list[Callable[[], None]]] = ContextVar("made")
 
@@ -44,15 +47,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def distilled(build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what a function builds, and remove the working tables that it made on the way."""
+def distilled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a function builds, and free the working tables and shuffles that it made on the way."""
     removals = []
-    outer = _made.set(removals)
-    try:
-        rows = build()
-    finally:
-        _made.reset(outer)
-    result = materialize(rows)
+    with configured(spark, {} if spark.conf.get(_PROMPT_CLEANUP, None) else {_PROMPT_CLEANUP: "true"}):
+        outer = _made.set(removals)
+        try:
+            rows = build()
+        finally:
+            _made.reset(outer)
+        result = materialize(rows)
     for remove in removals:
         remove()
     return result
