@@ -69,5 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read again by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = distilled(partial(stage, spark, docs, sf_dir))
+        docs = distilled(spark, partial(stage, spark, docs, sf_dir))
     return docs

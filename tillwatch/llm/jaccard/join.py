@@ -51,7 +51,8 @@ def jaccard_join(
     Repeated rows are copies like any others. A row without an id takes part but never names a component. Other
     columns are ignored, and an empty table gives no rows.
     """
-    return distilled(lambda: _linked_rows(docs, width, similarity, bundle_sets).drop("row_key", "component"))
+    internal = "row_key", "component"
+    return distilled(docs.sparkSession, lambda: _linked_rows(docs, width, similarity, bundle_sets).drop(*internal))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -59,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity
 
     If that row is repeated, one of the repeats stays. Rows without words are linked to nothing, so they all stay.
     """
-    affected = distilled(lambda: _verdicts(_linked_rows(docs, width, similarity, BUNDLE_SETS)))
+    affected = distilled(docs.sparkSession, lambda: _verdicts(_linked_rows(docs, width, similarity, BUNDLE_SETS)))
     key = unused_name(docs, "row_key")
     keyed, named = docs.withColumn(key, _row_key()), F.col("row_key").alias(key)
     # The keys grow with the corpus, so they are hashed per partition. That also spares sorting the texts.
