@@ -23,8 +23,9 @@ from tillwatch.sinks.scratch import distilled
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality model on these documents and their labels, and drop those that it rejects."""
-    return keep_good_documents(docs, train_quality_model(docs, training_labels(spark, sf_dir)))
+    """Drop the documents that the quality model rejects. It learns from the table that the labels refer to."""
+    model = train_quality_model(read_corpus_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return keep_good_documents(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ def chat_segments(turns: DataFrame, template: ChatTemplate = INSTRUCT, block_tur
 
     A segment has its ``conv_id``, a gapless ``position`` from 0, the ``role``, its ``text`` and its ``loss`` flag.
     ``in_order`` is false from a conversation's first forbidden turn on, and ``complete`` says that the machine
-    is in a final state after this turn. Faulty conversations are formatted all the same, for the caller to judge.
+    is in a final state after this turn. Faulty conversations are formatted all the same, for the caller to filter.
 
     Turns are ordered by number, nulls first, with ties and repeated rows all kept and ordered by role and text.
     A null role or text is empty, and long texts stay whole. Rows without a ``conv_id`` form one conversation.
