@@ -160,7 +160,8 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "logins": some(400, lambda: (user(), usually([level()], None, "INFO "), "login", client(), day())),
         "registrations": some(40, lambda: (user(), level(), client(), day())),
         "order_messages": feed(700, near_midnight, order_value),
-        "login_messages": feed(900, near_midnight, login_value),
+        "login_messages": feed(900, near_midnight, login_value)
+        + [message(f"11 {hour:02}:15", login_line("probe", "refresh")) for hour in range(24)],
         "registration_messages": feed(120, near_midnight, lambda: corrupted(signup_line(rng.choice(names), level()))),
         "host_messages": feed(
             900, host_instant, host_value, lambda: usually(["h1", "h1", "h2"], None, "H1", "", "h3", "h4")

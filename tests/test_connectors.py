@@ -95,6 +95,12 @@ def test_kafka_jobs_need_named_topics_and_a_warehouse(spark, tmp_path, job, topi
         LIVE_JOBS[job](spark, LiveSettings(Subscription("kafka://one:9092", topics, "me", "latest"), str(tmp_path)))
 
 
+def test_outages_on_kafka_need_the_wall_clock(spark, tmp_path, empty_shop):
+    settings = LiveSettings(Subscription("kafka://one:9092", "web", "me", "latest"), str(tmp_path), empty_shop)
+    with pytest.raises(ValueError, match="wall clock"):
+        LIVE_JOBS["feed_outages"](spark, settings)
+
+
 def test_a_rerun_indexes_a_report_under_the_same_id(spark, tmp_path):
     source = write_shop(tmp_path / "shop", registrations=[("u1", "INFO", "pc", "20240313")])
     for _ in range(2):

@@ -88,7 +88,7 @@ def fit_host_profiles(messages: DataFrame, folder: str) -> None:
 def score_windows(loads: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add to every window its ``score``, whether it is ``anomalous``, and the ``main_gauge`` that is furthest off.
 
-    A gauge that no host had in training can't be judged; a window with only such gauges scores 0.
+    A gauge that no host had in training can't be assessed; a window with only such gauges scores 0.
     """
     limit = F.coalesce(overall(profiles, F.max("limit")), F.lit(1.0))
     return _scored(loads, profiles).withColumn("anomalous", F.col("score") > limit)
@@ -131,7 +131,7 @@ def _scored(loads: DataFrame, profiles: DataFrame) -> DataFrame:
         return counts, means, covariances.reshape(-1, size, size)
 
     @F.pandas_udf("score double, main_gauge string")
-    def judge(loads: pd.Series, own: pd.Series, cluster: pd.Series) -> pd.DataFrame:
+    def assess(loads: pd.Series, own: pd.Series, cluster: pd.Series) -> pd.DataFrame:
         (counts, own_mean, own_covariance), (known, mean, covariance) = moments(own), moments(cluster)
         # The cluster's profile weighs as much as one window of the host's own.
         trust = counts / (counts + 1)
@@ -140,14 +140,14 @@ def _scored(loads: DataFrame, profiles: DataFrame) -> DataFrame:
         covariance = (own_share * own_covariance + cluster_share * covariance) / np.outer(noise, noise)
 
         load = np.array(loads.tolist(), float)
-        judged = ~np.isnan(load) & (known > 0)
-        deviation = np.where(judged, load.clip(-1e100, 1e100) - mean, 0) / noise
-        spreads, axes = np.linalg.eigh(covariance * judged[:, :, None] * judged[:, None, :])
+        usable = ~np.isnan(load) & (known > 0)
+        deviation = np.where(usable, load.clip(-1e100, 1e100) - mean, 0) / noise
+        spreads, axes = np.linalg.eigh(covariance * usable[:, :, None] * usable[:, None, :])
         squared = (np.einsum("wg,wga->wa", deviation, axes) ** 2 / (spreads.clip(0) + 1)).sum(axis=1)
-        off = np.where(judged, deviation**2 / (np.einsum("wgg->wg", covariance) + 1), -1)
-        main_gauge = np.where(judged.any(axis=1), names[off.argmax(axis=1)], None)
-        return pd.DataFrame({"score": np.sqrt(squared / units[judged.sum(axis=1)]), "main_gauge": main_gauge})
+        off = np.where(usable, deviation**2 / (np.einsum("wgg->wg", covariance) + 1), -1)
+        main_gauge = np.where(usable.any(axis=1), names[off.argmax(axis=1)], None)
+        return pd.DataFrame({"score": np.sqrt(squared / units[usable.sum(axis=1)]), "main_gauge": main_gauge})
 
     cluster = overall(profiles.where(F.isnull("hostname")), F.first("profile"))
     profiled = loads.join(profiles, "hostname", "left").withColumn("cluster", cluster)
-    return profiled.withColumn("verdict", judge("load", "profile", "cluster")).select(*loads.columns, "verdict.*")
+    return profiled.withColumn("outcome", assess("load", "profile", "cluster")).select(*loads.columns, "outcome.*")

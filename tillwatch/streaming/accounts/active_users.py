@@ -52,8 +52,8 @@ def start_dau(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
     logins = job.in_days(job.with_ticks(_logins(job)))
     # Ticks have no user, so each is told from the others by its time.
     logins = logins.withColumn("tick", F.when(F.isnull("user_name"), F.unix_micros("ts")))
-    users = first_sightings(logins, "window", "user_name", "tick").groupBy("window")
-    users = users.agg(F.count("user_name").alias("dau"))
+    sightings = first_sightings(logins, "window", "user_name", "tick")
+    users = sightings.groupBy("window").agg(F.count("user_name").alias("dau"))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         job.publish(DAU, changed.withColumn("time", job.now()), batch_id)

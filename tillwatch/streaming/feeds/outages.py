@@ -42,6 +42,8 @@ def start_feed_outages(spark: SparkSession, settings: LiveSettings) -> Streaming
         settings.subscription.require_topics_per_feed()
         messages = stack(*(job.counted_messages(feed).withColumn("feed", F.lit(feed)) for feed in FEEDS))
         arrivals = job.with_ticks(messages).withColumnRenamed("ts", "arrived_at")
+    elif settings.subscription.from_kafka:
+        raise ValueError("Kafka records no arrival times, so feed_outages must go by the wall clock")
     else:
         arrivals = job.counted_messages(INBOX)
     windows = arrivals.select("feed", _number("arrived_at").alias("window"))
