@@ -56,6 +56,14 @@ CASES = {
 DELIVERIES = 4
 
 
+@pytest.fixture(scope="module", autouse=True)
+def frequent_folding():
+    """Makes these few batches fold the periods that they read back."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tillwatch.sinks.live_tables.FOLD_AFTER", 2)
+        yield
+
+
 def deliveries(messages):
     """Cut a feed by time, then move a third of its messages to any delivery, earlier or later."""
     rng, parts = random.Random(3), [[] for _ in range(DELIVERIES)]
