@@ -111,6 +111,7 @@ def test_a_job_fetches_each_message_once(spark, concurrently, tmp_path, name):
     feeds["inbox_messages"] = [(*message("13 10:00", None), "order", at("13 10:00"))]
 
     def check(name):
+        # About half of the jobs get a lateness, so that plans with and without a watermark are covered.
         job = SteppedJob(spark, tmp_path / name, name, feeds, lateness=dt.timedelta(hours=1) if len(name) % 2 else None)
         job.deliver("order")
         assert sum(progress.numInputRows for progress in job.progress) == (2 if name == "signup_activation" else 1)
