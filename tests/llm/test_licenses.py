@@ -55,6 +55,15 @@ def test_an_edited_and_rewrapped_text_is_found_with_its_coverage(spdx):
     assert match["license"] == spdx and 0.78 < match["coverage"] < 0.93 and match["start"] == 0
 
 
+@pytest.mark.parametrize(
+    "spdx, word, other",
+    [("Apache-2.0", "apache", "acorn"), ("MPL-1.1", "mozilla", "acorn"), ("GPL-3.0", "3", "9"), ("GFDL-1.3", "3", "9")],
+)
+def test_borrowed_wording_under_another_name_or_version_is_not_that_license(spdx, word, other):
+    # These licenses are made up for the test.
+    assert matches_in(FULL_TEXTS[spdx].lower().replace(word, other)) == [[]]
+
+
 def test_texts_side_by_side_cut_short_and_repeated():
     mit = FULL_TEXTS["MIT"]
     several, most, little, repeated = matches_in(

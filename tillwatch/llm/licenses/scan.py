@@ -78,6 +78,7 @@ class TemplateIndex:
             raise ValueError(f"give templates of at least {GRAM_WORDS} words, and at most {MAX_TEMPLATE_BYTES} bytes")
         self.templates, self.band = tuple(templates), band
         self.words = np.split(words.hashes(), words.bounds[1:-1])
+        self.key_phrases = [_phrase_hashes(template.key_phrases) for template in templates]
         entries = []
         for number, hashes in enumerate(self.words):
             grams = ngram_hashes(hashes, GRAM_WORDS)
@@ -109,7 +110,8 @@ class TemplateIndex:
             template, own = self.words[number], hashes[words.bounds[text] : words.bounds[text + 1]]
             slack = min(self.band, len(template) // 3)
             found = align_in_band(template, own, low - slack, high + slack)
-            if found.matched >= self.templates[number].min_coverage * len(template):
+            covered = found.matched >= self.templates[number].min_coverage * len(template)
+            if covered and all(_holds(own[found.first : found.last + 1], key) for key in self.key_phrases[number]):
                 yield _Match(text, number, found)
 
     def _candidates(self, words: Words, grams: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
@@ -149,6 +151,16 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.replace_substring_regex(texts, _TYPOGRAPHY, " "), ALPHANUMERIC, lower=True)
 
 
+def _phrase_hashes(phrases: Sequence[str]) -> list[np.ndarray]:
+    """The word hashes of each phrase that has any words."""
+    words = _words(pa.array(phrases, pa.string()))
+    return [hashes for hashes in np.split(words.hashes(), words.bounds[1:-1]) if len(hashes)]
+
+
+def _holds(text: np.ndarray, phrase: np.ndarray) -> bool:
+    return ngram_hashes(phrase, len(phrase))[0] in ngram_hashes(text, len(phrase))
+
+
 def _without_overlaps(matches: list[_Match]) -> list[_Match]:
     """The best matches of one text that share no words, from left to right."""
     covered, kept = np.zeros(max(match.alignment.last for match in matches) + 1, bool), []

@@ -4,12 +4,16 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """``min_coverage`` is the share of the words that must be found. Short notices differ by one word."""
+    """``min_coverage`` is the share of the words that must be found. Short notices differ by one word.
+
+    Licenses borrow most of their wording from one another, so a match must also hold all the ``key_phrases``.
+    """
 
     license: str
     form: str
     text: str
     min_coverage: float = 0.6
+    key_phrases: tuple[str, ...] = ()
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -36,7 +40,10 @@ notice, this list of conditions and the following disclaimer. 2. Redistributions
 copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
 provided with the distribution."""
 
-_BSD_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+_BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the organization."""
+
+_BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
 _BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
@@ -61,18 +68,47 @@ implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+_OLD_MOZILLA = """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+may not use this file except in compliance with the License. You may obtain a copy of the License at
+https://www.mozilla.org/MPL/ Software distributed under the License is distributed on an "AS IS" basis, WITHOUT WARRANTY
+OF ANY KIND, either express or implied. See the License for the specific language governing rights and limitations under
+the License."""
+
+_GNU_DOCUMENTATION = """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU
+Free Documentation License, Version {version} or any later version published by the Free Software Foundation."""
+
+_BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software
+and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute,
+and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the
+Software is furnished to do so, all subject to the following: The copyright notices in the Software and this entire
+statement, including the above license grant, this restriction and the following disclaimer, must be included in all
+copies of the Software, in whole or in part, and all derivative works of the Software, unless such copies or derivative
+works are solely in the form of machine-executable object code generated by a source language processor."""
+
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software. Permission is granted to anyone to use this software
+for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following
+restrictions: 1. The origin of this software must not be misrepresented; you must not claim that you wrote the original
+software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but
+is not required. 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the
+original software. 3. This notice may not be removed or altered from any source distribution."""
+
 _UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
 publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
 purpose, commercial or non-commercial, and by any means."""
 
 _GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
 }
 
+_DOCUMENTATION_VERSIONS = ("1.1", "1.2", "1.3")
+
 _COMMONS_TERMS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -83,15 +119,28 @@ _COMMONS_TERMS = {
 }
 _COMMONS = [(code, terms, version) for code, terms in _COMMONS_TERMS.items() for version in ("3.0", "4.0")]
 
+# Each license's wording, followed by its key phrases.
 _TEXTS = [
     ("MIT", _MIT),
+    ("JSON", _MIT.replace("THE SOFTWARE IS", "The Software shall be used for Good, not Evil. THE SOFTWARE IS"), "Evil"),
     ("ISC", _ISC),
     ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
-    ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
-    ("Apache-2.0", _APACHE),
-    ("MPL-2.0", _MOZILLA),
+    ("BSD-3-Clause", f"{_BSD_CONDITIONS} 3. {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
+    ("BSD-4-Clause", f"{_BSD_CONDITIONS} 3. {_BSD_ADVERTISING} 4. {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}", "advertising"),
+    ("Apache-2.0", _APACHE, "Apache"),
+    ("MPL-1.1", _OLD_MOZILLA, "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", _MOZILLA, "Mozilla"),
+    ("Zlib", _ZLIB),
+    ("BSL-1.0", _BOOST, "machine-executable object code"),
     ("Unlicense", _UNLICENSE),
-    *((spdx, _GNU.format(name=name, version=version)) for spdx, (name, version) in _GNU_LICENSES.items()),
+    *(
+        (spdx, _GNU.format(name=name, version=version), name, f"version {version}")
+        for spdx, (name, version) in _GNU_LICENSES.items()
+    ),
+    *(
+        (f"GFDL-{version}", _GNU_DOCUMENTATION.format(version=version), f"Documentation License, Version {version}")
+        for version in _DOCUMENTATION_VERSIONS
+    ),
 ]
 
 _NOTICES = [
@@ -103,15 +152,24 @@ _NOTICES = [
     ("Apache-2.0", "Apache License 2.0"),
     ("MPL-2.0", "Mozilla Public License 2.0"),
     ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("MPL-1.1", "Mozilla Public License, version 1.1"),
+    ("EPL-1.0", "Eclipse Public License v1.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("PSF-2.0", "Python Software Foundation License Version 2"),
+    ("Artistic-2.0", "Artistic License 2.0"),
     ("CC0-1.0", "CC0 1.0"),
+    *((f"GFDL-{version}", f"GNU Free Documentation License, Version {version}") for version in _DOCUMENTATION_VERSIONS),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     *((spdx, f"{name}, version {version}") for spdx, (name, version) in _GNU_LICENSES.items()),
     *((f"CC-{code}-{version}", f"CC {code} {version}") for code, _, version in _COMMONS),
     *((f"CC-{code}-{version}", f"Creative Commons {terms} {version}") for code, terms, version in _COMMONS),
 ]
 
+_IDENTIFIERS = dict.fromkeys(spdx for spdx, *_ in _TEXTS + _NOTICES)
+
 TEMPLATES = (
-    *(Template(spdx, "text", text) for spdx, text in _TEXTS),
+    *(Template(spdx, "text", text, key_phrases=tuple(phrases)) for spdx, text, *phrases in _TEXTS),
     *(Template(spdx, "notice", text, 1.0) for spdx, text in _NOTICES),
-    *(Template(spdx, "tag", f"SPDX-License-Identifier: {spdx}", 1.0) for spdx in dict(_TEXTS + _NOTICES)),
+    *(Template(spdx, "tag", f"SPDX-License-Identifier: {spdx}", 1.0) for spdx in _IDENTIFIERS),
 )
