@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import CLASHING, in_order, odd_documents, prose, stored, table, tuples, with_clashing_columns
 from tillwatch.llm.decontamination import decontaminate, find_contamination
-from tillwatch.llm.fm_index import NO_SYMBOL, FMIndex, suffix_array
+from tillwatch.llm.fm_index import FMIndex, suffix_array
 from tillwatch.llm.queries import contamination_report
 
 ITEMS = "item_id long, text string"
@@ -43,8 +43,8 @@ def test_the_index_finds_every_occurrence(text, phrases):
     text = [*text, 0]
     assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda start: text[start:])
     index = FMIndex(np.array(text), alphabet=5)
-    padded = np.array([phrase + [NO_SYMBOL] * (4 - len(phrase)) for phrase in phrases], int).reshape(-1, 4)
-    for phrase, first, count in zip(phrases, *index.search(padded)):
+    symbols, lengths = np.array(sum(phrases, []), int), np.array([len(phrase) for phrase in phrases], int)
+    for phrase, first, count in zip(phrases, *index.search(symbols, lengths.cumsum() - lengths, lengths), strict=True):
         expected = [start for start in range(len(text)) if text[start : start + len(phrase)] == phrase]
         assert sorted(index.locate(np.arange(first, first + count))) == expected
 
@@ -71,6 +71,30 @@ def test_overlapping_short_repeated_and_odd_items_in_one_part_or_several(spark,
     assert tuples(find_contamination(*sides, 4, part_bytes=part_bytes).drop("spans")) == brute_force(docs, items, 4)
 
 
+@pytest.mark.parametrize("window", [1, 2, 5, 13])
+def test_a_phrase_is_found_wherever_it_lies_in_its_item_and_one_word_less_is_not(spark, window):
+    items = [(size, " ".join(f"i{size}w{place}" for place in range(size))) for size in range(1, 30)]
+    excerpts = {
+        " ".join(text.split()[start : start + length])
+        for size, text in items
+        for start in range(size)
+        for length in (window - 1, window)
+    }
+    docs = list(enumerate(sorted(excerpts)))
+    found = find_contamination(table(spark, docs), table(spark, items, ITEMS), window)
+    assert tuples(found.drop("spans")) == brute_force(docs, items, window)
+
+
+def test_a_benchmark_of_several_megabytes_whose_items_share_an_instruction(spark):
+    rng = random.Random(4)
+    instruction = prose(rng, 14)
+    items = [(n, f"{instruction if n % 3 == 0 else ''} {prose(rng, 60, 10**6)}") for n in range(6000)]
+    docs = [(n, f"{prose(rng, 20)} {items[n][1][-200:]}") for n in range(0, 6000, 100)]
+    docs += [(-1, f"{instruction} " * 5000), (-2, prose(rng, 100))]
+    found = find_contamination(table(spark, docs), table(spark, items, ITEMS))
+    assert tuples(found.drop("spans")) == brute_force(docs, items)
+
+
 def test_a_phrase_does_not_run_from_one_document_into_the_next(spark):
     docs = table(spark, [(1, "x a"), (2, "b x"), (3, "x a b"), (4, "a b x")]).coalesce(1).sortWithinPartitions("doc_id")
     found = find_contamination(docs, table(spark, [(1, "a b")], ITEMS))

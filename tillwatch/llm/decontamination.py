@@ -3,10 +3,13 @@
 Each task cuts its documents into shards of a few megabytes and builds an FM-index of every shard. It searches
 the benchmark's phrases backwards, locates their occurrences and merges them into removal spans. Documents are
 never shuffled. The benchmark is broadcast in parts of a bounded size, with one pass over the corpus per part.
+
+Nearly all phrases are absent from any one shard. Items are therefore cut into *anchors* of half a window, so that
+every phrase holds a whole one, and only the phrases of the anchors that occur are searched.
 """
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +18,20 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.expressions import replace_spans
-from tillwatch.llm.fm_index import NO_SYMBOL, FMIndex
+from tillwatch.llm.fm_index import FMIndex
 from tillwatch.llm.ragged import bounds_of, lists_by_owner, owners_of, ranges, sorted_distinct
 from tillwatch.llm.tables import id_and_text, unused_name
-from tillwatch.llm.words import ALPHANUMERIC, Words, split_words, text_function
+from tillwatch.llm.words import ALPHANUMERIC, SLICE_BYTES, Words, split_words, text_function
 from tillwatch.sinks.scratch import materialize
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-# Benchmark text per broadcast. Its table of phrases is about ten times as large.
-PART_BYTES = 4 << 20
+# Benchmark text per broadcast. As numbered words it takes about as much.
+PART_BYTES = 64 << 20
+
+# Every shard is asked for every anchor, so shards grow with the benchmark, up to this much text.
+_LARGEST_SHARD_BYTES = 8 << 20
 
 _HITS = "struct<n_words:long,items:array<string>,spans:array<struct<start:int,end:int,first_word:int,words:int>>>"
 
@@ -33,13 +39,27 @@ _HITS = "struct<n_words:long,items:array<string>,spans:array<struct<start:int,en
 _END, _BETWEEN_TEXTS, _ABSENT_WORD, _FIRST_WORD = range(4)
 
 
-class _Phrases(NamedTuple):
-    """Distinct windows as rows of numbers into a vocabulary, and for each the ids of the items that hold it."""
+class _Items(NamedTuple):
+    """``size`` bytes of a benchmark. Item ``i`` is ``words[bounds[i]:bounds[i + 1]]``, numbers into a vocabulary."""
 
+    ids: pa.Array
     vocabulary: pa.Array
-    windows: np.ndarray
+    words: np.ndarray
+    bounds: np.ndarray
+    size: int
+
+
+class _Phrases(NamedTuple):
+    """The distinct phrases that occur in a shard: their rows in its index, and a list of items for each."""
+
+    first_rows: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+    items: np.ndarray
     item_bounds: np.ndarray
-    item_ids: pa.Array
+
+
+_Sized = TypeVar("_Sized", Row, _Items)
 
 
 def find_contamination(
@@ -98,69 +118,103 @@ def _is_contaminated(hits: Column, percent: int) -> Column:
 def _with_hits(docs: DataFrame, name: str, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
     docs = docs.withColumn(name, F.struct(F.lit(0), F.array(), F.array()).cast(_HITS))
     for number, items in enumerate(_parts(benchmark, part_bytes)):
-        search = _searcher(docs.sparkSession, _phrases(items, window))
+        search = _searcher(docs.sparkSession, items, window)
         docs = (materialize(docs) if number else docs).withColumn(name, search(F.col("text").cast("string"), name))
     return docs
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[Row]]:
-    """At least one list of items. Each holds at most ``part_bytes``, or a single longer item."""
+def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[_Items]:
+    """At least one part. Each holds at most ``part_bytes``, or a single longer item."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where(F.col("text") != "")
-    part, size = [], 0
-    for item in items.withColumn("size", F.octet_length(F.concat_ws("", "item_id", "text"))).toLocalIterator():
-        if part and size + item.size > part_bytes:
-            yield part
-            part, size = [], 0
-        part.append(item)
-        size += item.size
-    yield part
-
-
-def _phrases(items: list[Row], window: int) -> _Phrases:
-    words = split_words(pa.array([item.text for item in items], pa.string()), ALPHANUMERIC, lower=True)
-    per_item = np.where(words.counts > 0, np.maximum(words.counts - window + 1, 1), 0)
-    owners = owners_of(per_item)
-    firsts, ends = ranges(words.bounds[:-1], per_item), words.bounds[owners + 1]
-    columns = [np.where(firsts + i < ends, words.ids.take(firsts + i, mode="clip"), NO_SYMBOL) for i in range(window)]
-    windows, numbers, holders = np.unique(np.stack(columns, axis=1), axis=0, return_inverse=True, return_counts=True)
-    item_ids = pa.array([item.item_id for item in items], pa.string()).take(owners[numbers.argsort()])
-    return _Phrases(words.vocabulary, windows, bounds_of(holders), item_ids)
-
-
-def _searcher(spark: SparkSession, phrases: _Phrases) -> Callable[..., Column]:
-    shared = spark.sparkContext.broadcast(tuple(phrases))
-    return text_function(lambda texts, earlier: _search_shard(texts, earlier, _Phrases(*shared.value)), _HITS)
-
-
-def _search_shard(texts: pa.Array, earlier: pa.StructArray, phrases: _Phrases) -> pa.StructArray:
-    """Add the occurrences of some phrases to the hits that earlier passes found in the same texts."""
-    words = split_words(texts, ALPHANUMERIC, lower=True)
-    found, firsts = _occurrences(words, phrases)
-    lengths = (phrases.windows[found] != NO_SYMBOL).sum(axis=1)
-    items = _items(words.text_of(firsts), found, phrases, earlier.field("items"))
-    spans = _merged_spans(words, firsts, lengths, earlier.field("spans"))
-    return pa.StructArray.from_arrays([pa.array(words.counts), items, spans], ["n_words", "items", "spans"])
+    rows = items.withColumn("size", F.octet_length(F.concat_ws("", "item_id", "text"))).toLocalIterator()
+    slices = map(_numbered, _filled(rows, min(part_bytes, SLICE_BYTES)))
+    return map(_joined, _filled(slices, part_bytes))
+
+
+def _filled(pieces: Iterable[_Sized], limit: int) -> Iterator[list[_Sized]]:
+    held, size = [], 0
+    for piece in pieces:
+        if held and size + piece.size > limit:
+            yield held
+            held, size = [], 0
+        held.append(piece)
+        size += piece.size
+    yield held
 
 
-def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray]:
-    """The phrase and the first word of every occurrence."""
+def _numbered(rows: list[Row]) -> _Items:
+    words = split_words(pa.array([row.text for row in rows], pa.string()), ALPHANUMERIC, lower=True)
+    ids = pa.array([row.item_id for row in rows], pa.string())
+    return _Items(ids, words.vocabulary, words.ids, words.bounds, sum(row.size for row in rows))
+
+
+def _joined(slices: list[_Items]) -> _Items:
+    ids, vocabularies, numbers, bounds, sizes = zip(*slices)
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    renumberings = np.split(merged.indices.to_numpy(), bounds_of([len(known) for known in vocabularies])[1:-1])
+    words = np.concatenate([renumbering.take(own) for renumbering, own in zip(renumberings, numbers)])
+    counts = np.concatenate([np.diff(own) for own in bounds])
+    return _Items(pa.concat_arrays(ids), merged.dictionary, words, bounds_of(counts), sum(sizes))
+
+
+def _searcher(spark: SparkSession, items: _Items, window: int) -> Callable[..., Column]:
+    shared = spark.sparkContext.broadcast(tuple(items))
+
+    def search(texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
+        return _search_shard(texts, earlier, _Items(*shared.value), window)
+
+    return text_function(search, _HITS, min(max(items.size, SLICE_BYTES), _LARGEST_SHARD_BYTES))
+
+
+def _search_shard(texts: pa.Array, earlier: pa.StructArray, items: _Items, window: int) -> pa.StructArray:
+    """Add the occurrences of some items' phrases to the hits that earlier passes found in the same texts."""
+    words = split_words(texts, ALPHANUMERIC, lower=True)
     symbols = np.insert(words.ids + _FIRST_WORD, words.bounds[1:], _BETWEEN_TEXTS)
     symbols[-1] = _END
     index = FMIndex(symbols, len(words.vocabulary) + _FIRST_WORD)
 
-    in_shard = pc.add(pc.index_in(phrases.vocabulary, words.vocabulary), _FIRST_WORD).fill_null(_ABSENT_WORD)
-    first_rows, counts = index.search(np.append(in_shard.to_numpy(), NO_SYMBOL).astype(np.int32)[phrases.windows])
-    positions = index.locate(ranges(first_rows, counts))
+    in_shard = pc.add(pc.index_in(items.vocabulary, words.vocabulary), _FIRST_WORD).fill_null(_ABSENT_WORD)
+    phrases = _occurring_phrases(index, in_shard.to_numpy().astype(np.int32)[items.words], items.bounds, window)
+    found, positions = owners_of(phrases.counts), index.locate(ranges(phrases.first_rows, phrases.counts))
     separators = words.bounds[1:] + np.arange(len(words.counts))
-    return owners_of(counts), positions - separators.searchsorted(positions)
-
-
-def _items(texts: np.ndarray, found: np.ndarray, phrases: _Phrases, earlier: pa.ListArray) -> pa.ListArray:
+    firsts = positions - separators.searchsorted(positions)
+
+    listed = _listed_items(words.text_of(firsts), found, phrases, items.ids, earlier.field("items"))
+    spans = _merged_spans(words, firsts, phrases.lengths[found], earlier.field("spans"))
+    return pa.StructArray.from_arrays([pa.array(words.counts), listed, spans], ["n_words", "items", "spans"])
+
+
+def _occurring_phrases(index: FMIndex, symbols: np.ndarray, bounds: np.ndarray, window: int) -> _Phrases:
+    """Search the items' anchors, and then the phrases whose first anchor occurs."""
+    stride, sizes = (window + 1) // 2, np.diff(bounds)
+    lengths = np.minimum(sizes, window)
+    per_item = np.where(sizes > 0, -(-(sizes - lengths) // stride) + 1, 0)
+    items, anchors = owners_of(per_item), ranges(0, per_item) * stride
+    _, counts = index.search(symbols, bounds[items] + anchors, np.minimum(sizes, stride)[items])
+
+    items, anchors = items[counts > 0], anchors[counts > 0]
+    earliest = np.maximum(anchors - stride + 1, 0)
+    per_anchor = np.minimum(anchors, (sizes - lengths)[items]) - earliest + 1
+    starts, items = ranges(bounds[items] + earliest, per_anchor), np.repeat(items, per_anchor)
+    first_rows, counts = index.search(symbols, starts, lengths[items])
+
+    # Equal phrases lead to the same rows. One that many items share, such as an instruction, is located only once.
+    items, first_rows, counts = (values[counts > 0] for values in (items, first_rows, counts))
+    _, distinct, numbers = np.unique(first_rows << 32 | lengths[items], return_index=True, return_inverse=True)
+    numbers, holders = np.divmod(sorted_distinct(numbers << 32 | items), 1 << 32)
+    holder_bounds = bounds_of(np.bincount(numbers))
+    return _Phrases(first_rows[distinct], counts[distinct], lengths[items[distinct]], holders, holder_bounds)
+
+
+def _listed_items(
+    texts: np.ndarray, found: np.ndarray, phrases: _Phrases, item_ids: pa.Array, earlier: pa.ListArray
+) -> pa.ListArray:
     texts, found = np.divmod(sorted_distinct(texts << 32 | found), 1 << 32)
     firsts = phrases.item_bounds[found]
     holders = phrases.item_bounds[found + 1] - firsts
     texts = np.concatenate((np.repeat(texts, holders), pc.list_parent_indices(earlier).to_numpy()))
-    items = pa.concat_arrays([phrases.item_ids.take(ranges(firsts, holders)), earlier.flatten().cast(pa.string())])
+    added = item_ids.take(phrases.items[ranges(firsts, holders)])
+    items = pa.concat_arrays([added, earlier.flatten().cast(pa.string())])
     pairs = pa.table({"text": texts, "item": items}).drop_null().group_by(["text", "item"], use_threads=False)
     pairs = pairs.aggregate([]).sort_by([("text", "ascending"), ("item", "ascending")])
     return lists_by_owner(pairs["text"].to_numpy(), pairs["item"].combine_chunks(), len(earlier))

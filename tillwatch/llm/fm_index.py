@@ -7,8 +7,8 @@ from tillwatch.llm.ragged import bounds_of, run_starts
 # Every so many positions of the text keep their suffix array entry. Locating takes fewer steps than this.
 SAMPLE_RATE = 8
 
-# Fills up the phrases that are shorter than the others.
-NO_SYMBOL = -1
+# Phrases that are searched together. Their working arrays stay in the processor's cache.
+_PHRASES_AT_ONCE = 1 << 14
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -75,19 +75,21 @@ class FMIndex:
     def __init__(self, symbols: np.ndarray, alphabet: int):
         suffixes = suffix_array(symbols)
         is_sampled = suffixes % SAMPLE_RATE == 0
-        self.size = len(symbols)
+        self.symbol_rows = bounds_of(np.bincount(symbols, minlength=alphabet))
         self.preceding = WaveletTree(symbols.take(suffixes - 1), alphabet)
         self.sampled = RankedBits(is_sampled)
         self.samples = suffixes.compress(is_sampled)
 
-    def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Backward search: for each row of symbols, the first sorted suffix that starts with it, and how many do."""
-        rows = np.tile([[0], [self.size]], len(phrases))
-        alive = np.arange(len(phrases))
-        for symbols in phrases.T[::-1]:
-            moving = alive[symbols[alive] != NO_SYMBOL]
-            rows[:, moving] = self.preceding.follow(rows[:, moving], symbols[moving])
-            alive = alive[rows[0, alive] < rows[1, alive]]
+    def search(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Backward search for non-empty runs of symbols: the first sorted suffix that each begins, and how many."""
+        last = symbols.take(starts + lengths - 1)
+        rows = self.symbol_rows.take(np.stack((last, last + 1)))
+        alive, matched = np.arange(len(starts)), 1
+        while len(alive := alive[(rows[0, alive] < rows[1, alive]) & (lengths[alive] > matched)]):
+            matched += 1
+            for some in np.split(alive, range(_PHRASES_AT_ONCE, len(alive), _PHRASES_AT_ONCE)):
+                earlier = symbols.take(starts[some] + lengths[some] - matched)
+                rows[:, some] = self.preceding.follow(rows.take(some, axis=1), earlier)
         return rows[0], rows[1] - rows[0]
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
