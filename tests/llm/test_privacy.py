@@ -1,5 +1,6 @@
 """Surrogates for personal data. Every name, address and number here is made up for the tests."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -23,6 +24,8 @@ IDENTIFIERS = {
     "900-12-3456": "ssn",
     "192.0.2.44": "ipv4",
     "2001:db8::ff00:42": "ipv6",
+    "00:00:5E:00:53:AF": "mac",
+    "00-00-5e-00-53-af": "mac",
     "GB82 WEST 1234 5698 7654 32": "iban",
 }
 
@@ -66,7 +69,8 @@ def test_an_identifier_is_found_and_its_surrogate_is_one_of_its_kind_and_format(
     "text",
     ["Version 2.0, 10.1.2.3.4 and 999.1.1.1", "2024-03-13 08:00:00", "pi is 3.14159265358979", "General Public License"]
     + ["a4111111111111111f", "GB00 WEST 1234 56", "Maria sings", "a" * 100_000 + "@", "1 " * 50_000]
-    + ["Mr. " * 50_000],
+    + ["Mr. " * 50_000, "at 1710316800000 ms", "ISBN 9780000000002", "In 2008 Wall Street fell", "stubborn 1984-03-12"]
+    + ["born 30.02.1984", "2024-03-13 " * 20_000, "Street " + "1 Abc " * 20_000],
     ids=lambda text: text[:20],
 )
 def test_what_only_resembles_personal_data_is_left_alone(text):
@@ -88,6 +92,32 @@ def test_mentions_of_one_entity_corefer_across_formats_and_documents(spark):
     assert replaced(spark, texts)[2] == phones != replaced(spark, texts, b"another")[2]
 
 
+def test_a_date_of_birth_stays_one_date_in_every_format(spark):
+    texts = ["born on 1984-03-25", "DOB: 03/25/1984", "geboren am 25.3.1984", "née le 25/03/1984", "Born 1984-03-26"]
+    [iso], *others, [next_day] = replaced(spark, texts)
+    date = dt.date.fromisoformat(iso)
+    assert others == [[f"{date:%m/%d/%Y}"], [f"{date.day}.{date.month}.{date.year}"], [f"{date:%d/%m/%Y}"]]
+    assert len({iso, next_day, "1984-03-25", "1984-03-26"}) == 4 and abs(date.year - 1984) <= 5
+
+
+def test_a_street_address_keeps_its_form_and_loses_its_name(spark):
+    forms = {
+        "at 221 Quill Street, upstairs": r"at (\d{3} \w+) Street, upstairs",
+        "221 Quill St.": r"(\d{3} \w+) St\.",
+        "in der Quillstraße 5a": r"in der (\w+straße \d)a",
+        "12, Rue de la Quill": r"(\d\d, Rue de la \w+)",
+        "Calle del Quill Alto, 17": r"Calle del (\w+ \w+, \d\d)",
+    }
+    texts = [row.text for row in sorted(replace_personal_data(table(spark, enumerate(forms)), KEY).collect())]
+    invented = [re.fullmatch(form, text)[1] for form, text in zip(forms.values(), texts, strict=True)]
+    assert invented[0] == invented[1] and len(set(invented)) == 4 and "Quill" not in "".join(texts)
+
+
+def test_people_who_introduce_themselves_are_found(spark):
+    english, russian = replaced(spark, ["Hello, my name is Tobiah. Yours, Tobiah", "Меня зовут Ветров"])
+    assert english == [english[0]] * 2 != ["Tobiah"] * 2 and len(russian) == 1 and not russian[0].isascii()
+
+
 def test_names_keep_their_gender_and_script(spark):
     people = {
         "LATIN": ("Emma Quill", "Mr. Tobiah Quill"),

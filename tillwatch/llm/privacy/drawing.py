@@ -6,8 +6,10 @@ import string
 import unicodedata
 from random import Random
 
+from tillwatch.llm.privacy.birth_dates import dated_like, draw_birth_date
 from tillwatch.llm.privacy.entities import iban_remainder
 from tillwatch.llm.privacy.names import draw_name, feminine, masculine, script_of
+from tillwatch.llm.privacy.streets import draw_street
 
 # After so many collisions a format is taken to be nearly used up, and its surrogates get more room.
 _STRICT_ATTEMPTS = 24
@@ -19,6 +21,13 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     room = attempt // _STRICT_ATTEMPTS
     if kind.endswith("_name"):
         return draw_name(value, kind.removesuffix("_name"), attempt, random)
+    if kind == "street":
+        return draw_street(value, attempt, random)
+    if kind == "birth_date":
+        return draw_birth_date(value, attempt, random)
+    if kind == "mac":
+        # The first byte marks the address as locally assigned, so it is no manufacturer's.
+        return f"{random.getrandbits(6) << 2 | 2:02x}{random.getrandbits(40):010x}"
     if kind == "email":
         address, _, top_level = value.rpartition(".")
         return f"{_scrambled('x' * room + address, random)}.{top_level}"
@@ -58,8 +67,12 @@ def _alike(character: str) -> str:
 
 def written_like(mention: str, kind: str, surrogate: str) -> str:
     """Give a surrogate a mention's punctuation, digits, case and grammatical gender."""
-    if kind in ("card", "phone", "ssn", "iban"):
-        fresh = iter(surrogate)
+    if kind == "street":
+        return surrogate
+    if kind == "birth_date":
+        return dated_like(mention, surrogate)
+    if kind in ("card", "phone", "ssn", "iban", "mac"):
+        fresh = iter(surrogate.upper() if mention.isupper() else surrogate)
         return "".join(_same_digits(old, next(fresh)) if old.isalnum() else old for old in mention) + "".join(fresh)
     if kind == "family_name" and masculine(mention.lower()) != mention.lower():
         surrogate = feminine(surrogate)
@@ -69,4 +82,4 @@ def written_like(mention: str, kind: str, surrogate: str) -> str:
 
 
 def _same_digits(old: str, new: str) -> str:
-    return chr(ord(old) - unicodedata.decimal(old) + int(new)) if old.isdecimal() else new
+    return new if old.isascii() else chr(ord(old) - unicodedata.decimal(old) + int(new))

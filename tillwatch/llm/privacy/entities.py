@@ -11,7 +11,9 @@ from typing import NamedTuple
 
 import regex
 
+from tillwatch.llm.privacy.birth_dates import birth_dates
 from tillwatch.llm.privacy.names import FEMALE, GENDER_OF, MALE, SCRIPTS, TITLES, UNKNOWN, masculine
+from tillwatch.llm.privacy.streets import street_spans
 
 
 class Mention(NamedTuple):
@@ -28,7 +30,7 @@ _SPACED_TITLES = "|".join(title for title in TITLES if title not in _HAN_TITLES)
 _GIVEN = "|".join(form for name in GENDER_OF if name.islower() for form in (name.title(), name.upper()))
 
 # A cheap test in RE2 syntax that every text with a mention passes, and few others.
-MAY_HOLD_MENTIONS = rf"[@\p{{Nd}}]|::|(?:[0-9A-Fa-f]+:){{7}}|(?:{_SPACED_TITLES}|{_GIVEN})\.? +\p{{Lu}}|{_HAN_NAME}"
+MAY_HOLD_MENTIONS = rf"[@\p{{Nd}}]|::|(?:[0-9A-Fa-f]+:){{5}}|(?:{_SPACED_TITLES}|{_GIVEN})\.? +\p{{Lu}}|{_HAN_NAME}"
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
@@ -41,6 +43,7 @@ _PATTERNS = {
     "ssn": r"(?<![A-Za-z\d-])(?P<it>\d{3}-\d{2}-\d{4})(?![A-Za-z\d]|-\d)",
     "ipv4": rf"(?<![A-Za-z\d])(?<!\d\.)(?P<it>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)",
     "ipv6": r"(?<![\w:])(?P<it>[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){1,6}:[0-9A-Fa-f]{1,4})(?![\w:])",
+    "mac": r"(?<![\w:-])(?P<it>[0-9A-Fa-f]{2}([:-])(?:[0-9A-Fa-f]{2}\2){4}[0-9A-Fa-f]{2})(?![:-]?\w)",
     "phone": r"(?<![A-Za-z\d])(?:\+(?:[17]|\d{2,3}(?=[ .(-])|\d\d)[ .-]?"
     r"(?P<it>\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,10})"
     r"|(?P<it>(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}))(?!\d)",
@@ -79,6 +82,8 @@ def _identifiers(text: str) -> Iterator[Mention]:
             for match in pattern.finditer(text, *suspect.span()):
                 if value := _normal_form(kind, match["it"]):
                     yield Mention(*match.span("it"), kind, value)
+    yield from (Mention(start, end, "birth_date", date) for start, end, date in birth_dates(text))
+    yield from (Mention(start, end, "street", text[start:end]) for start, end in street_spans(text))
 
 
 def _normal_form(kind: str, written: str) -> str | None:
@@ -94,7 +99,11 @@ def _normal_form(kind: str, written: str) -> str | None:
             return str(ipaddress.IPv6Address(written))
         except ValueError:
             return None
-    return "".join(str(unicodedata.decimal(character)) for character in written if character.isdecimal())
+    if kind == "mac":
+        return "".join(filter(str.isalnum, written.lower()))
+    digits = "".join(str(unicodedata.decimal(character)) for character in written if character.isdecimal())
+    # At an unusual length, only a network's first digit tells a card from a timestamp or a book's number.
+    return None if kind == "card" and len(digits) != 16 and digits[0] not in "23456" else digits
 
 
 def _names(text: str) -> Iterator[Mention]:

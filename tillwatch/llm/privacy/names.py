@@ -66,11 +66,12 @@ SCRIPTS = {
     ),
 }
 
-# Forms of address, and the gender that each tells.
+# Forms of address and of introducing oneself, and the gender that each tells.
 TITLES = {
     **dict.fromkeys(["Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "г-н", "Господин", "先生"], MALE),
     **dict.fromkeys(["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "г-жа", "Госпожа", "女士"], FEMALE),
     **dict.fromkeys(["Dr", "Prof"], UNKNOWN),
+    **dict.fromkeys(["My name is", "my name is", "Ich heiße", "Je m'appelle", "Me llamo", "Меня зовут"], UNKNOWN),
 }
 
 GENDER_OF = {
