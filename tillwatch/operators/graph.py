@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwatch.operators.frames import overall, stack
@@ -80,8 +80,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
                 weighted = lookup(moves, scores, ["origin"])
             arrivals = weighted.groupBy(F.col("to").alias("origin"))
             scores = arrivals.agg((jump + damping * F.sum(F.col("chance") * F.col("score"))).alias("score"))
-        scores = materialize(scores)
-        if _relative_change(earlier, scores) * shrink / (1 - shrink) < tolerance:
+        scores, change = _stored_with_change(earlier, scores)
+        if change * shrink / (1 - shrink) < tolerance:
             break
 
     visits = overall(scores.where(F.col("origin") != HUB), F.sum("score"))
@@ -104,6 +104,9 @@ def _moves(numbered: DataFrame, edges: DataFrame, count: int) -> DataFrame:
     ).select("origin", "to", "chance")
 
 
-def _relative_change(earlier: DataFrame, later: DataFrame) -> float:
-    both = later.join(earlier.withColumnRenamed("score", "earlier"), "origin").where(F.col("origin") != HUB)
-    return both.agg(F.max(F.abs(F.col("earlier") / F.col("score") - 1))).first()[0]
+def _stored_with_change(earlier: DataFrame, later: DataFrame) -> tuple[DataFrame, float]:
+    """Store the later scores. The same job measures the greatest relative change, which retried tasks can't alter."""
+    both, measured = later.join(earlier.withColumnRenamed("score", "earlier"), "origin"), Observation()
+    change = F.when(F.col("origin") != HUB, F.abs(F.col("earlier") / F.col("score") - 1))
+    stored = materialize(both.observe(measured, F.max(change).alias("change")).drop("earlier"))
+    return stored, measured.get["change"]
