@@ -12,10 +12,13 @@ from tests.live import SteppedJob
 from tests.shops import at, cpu_line, login_line, message, signup_line
 from tillwatch.catalog import LIVE_JOBS
 from tillwatch.functions.dates import HOUR
+from tillwatch.models.host_anomalies import MODEL_NAME, fit_host_profiles
+from tillwatch.models.training import run_folder
 from tillwatch.sinks import live_tables, snapshots
 from tillwatch.sinks.folders import Folder
 from tillwatch.sinks.live_tables import LiveTable
 from tillwatch.sinks.snapshots import Snapshots
+from tillwatch.sources.warehouse import read_feed
 from tillwatch.streaming.accounts.sessions import SESSION_KEEPER
 from tillwatch.streaming.accounts.signups import advance_activations
 from tillwatch.streaming.hosts.alerts import OVERLOAD_KEEPER, advance_silences
@@ -104,7 +107,7 @@ def test_snapshots_take_a_fixed_number_of_folders(spark, tmp_path, monkeypatch):
     assert [rows_of(table.read(spark, str(tmp_path), before)) for before in (None, 6)] == [[(6,)], [(5,)]]
 
 
-@pytest.mark.parametrize("name", [name for name in LIVE_JOBS if name != "host_anomalies"])
+@pytest.mark.parametrize("name", LIVE_JOBS)
 def test_a_job_fetches_each_message_once(spark, concurrently, tmp_path, name):
     lines = {"order": "o1,p1,1", "login": login_line("u1"), "registration": signup_line("u1"), "host": cpu_line(95)}
     feeds = {f"{feed}_messages": [message("13 10:00", line, "h1")] for feed, line in lines.items()}
@@ -113,6 +116,8 @@ def test_a_job_fetches_each_message_once(spark, concurrently, tmp_path, name):
     def check(name):
         # About half of the jobs get a lateness, so that plans with and without a watermark are covered.
         job = SteppedJob(spark, tmp_path / name, name, feeds, lateness=dt.timedelta(hours=1) if len(name) % 2 else None)
+        if name == "host_anomalies":
+            fit_host_profiles(read_feed(spark, job.source, "host"), run_folder(spark, job.settings.target, MODEL_NAME))
         job.deliver("order")
         assert sum(progress.numInputRows for progress in job.progress) == (2 if name == "signup_activation" else 1)
 
