@@ -143,6 +143,13 @@ def test_crowded_formats_still_give_distinct_surrogates_that_are_not_real(spark)
     assert len({row[2] for row in given} - {value for _, value in entities}) == len(entities)
 
 
+def test_surrogate_dates_move_to_other_years_when_every_day_is_taken(spark):
+    days = {str(dt.date(1980, 1, 1) + dt.timedelta(n)) for n in range(1000)}
+    given = assign_surrogates(table(spark, [("birth_date", day) for day in days], "kind string, value string"), KEY)
+    invented = {str(dt.date.fromisoformat(row.surrogate)) for row in given.collect()}
+    assert len(invented - days) == len(days)
+
+
 def test_odd_documents_keep_their_rows_and_columns(spark):
     docs = [*odd_documents(), *[(None, "at a@b.example")] * 2, (1, f"{odd_documents()[-1][1]} a@b.example")]
     result = replace_personal_data(with_clashing_columns(table(spark, docs)), KEY).drop("replacements")
