@@ -70,7 +70,8 @@ def test_an_identifier_is_found_and_its_surrogate_is_one_of_its_kind_and_format(
     ["Version 2.0, 10.1.2.3.4 and 999.1.1.1", "2024-03-13 08:00:00", "pi is 3.14159265358979", "General Public License"]
     + ["a4111111111111111f", "GB00 WEST 1234 56", "Maria sings", "a" * 100_000 + "@", "1 " * 50_000]
     + ["Mr. " * 50_000, "at 1710316800000 ms", "ISBN 9780000000002", "In 2008 Wall Street fell", "stubborn 1984-03-12"]
-    + ["born 30.02.1984", "2024-03-13 " * 20_000, "Street " + "1 Abc " * 20_000],
+    + ["born 30.02.1984", "2024-03-13 " * 20_000, "Street " + "1 Abc " * 20_000]
+    + ["Dann fuhr Peter von Hamburg heim", "over 62704 Visitors", "Mr. " + "A. " * 50_000],
     ids=lambda text: text[:20],
 )
 def test_what_only_resembles_personal_data_is_left_alone(text):
@@ -118,6 +119,38 @@ def test_people_who_introduce_themselves_are_found(spark):
     assert english == [english[0]] * 2 != ["Tobiah"] * 2 and len(russian) == 1 and not russian[0].isascii()
 
 
+def test_names_are_found_behind_initials_and_particles(spark):
+    texts = ["Mr. J. R. Quill", "Mme J.-P. Quill", "Herr von Quill", "Dr. van der Quill", "Maria de la Quill"]
+    *titled, (maria, quill), (tobiah, last) = replaced(spark, [*texts, "Mr. Tobiah K. Quill"])
+    assert titled == [[quill]] * 4 and last == quill and len({maria, tobiah, quill, "Maria", "Tobiah", "Quill"}) == 6
+
+
+@pytest.mark.parametrize(
+    "text, kinds",
+    [
+        ("Ask Tobiah Quill <t.quill7@example.org>. Quill knows.", ["male_name", "family_name", "email", "family_name"]),
+        ("quill_rosalia@example.org is Rosalía Quill", ["email", "female_name", "family_name"]),
+        ("Mr Quill <mquill@example.org>", ["family_name", "email"]),
+        ("Customer Support <customer.support@example.org>", ["email"]),
+        ("Annual Report, from t.quill@example.org", ["email"]),
+    ],
+)
+def test_an_address_gives_away_the_name_that_it_is_spelled_from(text, kinds):
+    assert [mention.kind for mention in find_mentions(text)] == kinds
+
+
+def test_a_postcode_after_a_street_keeps_its_format(spark):
+    forms = {
+        "221 Quill St., New Quillton, IL 62704-0001": r"\d{5}-\d{4}",
+        "7 Quill Road\nQuillton\nZZ9 9ZZ": r"[A-Z]{2}\d \d[A-Z]{2}",
+        "Quillstraße 5a, 01234 Quillstadt": r"\d{5}",
+        "12, Rue de la Quill 01234 Quillville": r"\d{5}",
+    }
+    postcodes = [postcode for _, postcode in replaced(spark, list(forms))]
+    assert all(re.fullmatch(forms[text], new) and new not in text for text, new in zip(forms, postcodes, strict=True))
+    assert postcodes[2] == postcodes[3]
+
+
 def test_names_keep_their_gender_and_script(spark):
     people = {
         "LATIN": ("Emma Quill", "Mr. Tobiah Quill"),

@@ -25,6 +25,8 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         return draw_street(value, attempt, random)
     if kind == "birth_date":
         return draw_birth_date(value, attempt, random)
+    if kind == "postcode":
+        return _scrambled(value.lower() + "0" * room, random).upper()
     if kind == "mac":
         # The first byte marks the address as locally assigned, so it is no manufacturer's.
         return f"{random.getrandbits(6) << 2 | 2:02x}{random.getrandbits(40):010x}"
@@ -71,7 +73,7 @@ def written_like(mention: str, kind: str, surrogate: str) -> str:
         return surrogate
     if kind == "birth_date":
         return dated_like(mention, surrogate)
-    if kind in ("card", "phone", "ssn", "iban", "mac"):
+    if kind in ("card", "phone", "ssn", "iban", "mac", "postcode"):
         fresh = iter(surrogate.upper() if mention.isupper() else surrogate)
         return "".join(_same_digits(old, next(fresh)) if old.isalnum() else old for old in mention) + "".join(fresh)
     if kind == "family_name" and masculine(mention.lower()) != mention.lower():

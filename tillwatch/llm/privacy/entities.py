@@ -12,8 +12,18 @@ from typing import NamedTuple
 import regex
 
 from tillwatch.llm.privacy.birth_dates import birth_dates
-from tillwatch.llm.privacy.names import FEMALE, GENDER_OF, MALE, SCRIPTS, TITLES, UNKNOWN, masculine
-from tillwatch.llm.privacy.streets import street_spans
+from tillwatch.llm.privacy.names import (
+    DEPARTMENTS,
+    GENDER_OF,
+    PARTICLES,
+    PARTICLES_AFTER_TITLES,
+    SCRIPTS,
+    TITLES,
+    UNKNOWN,
+    likely_gender,
+    masculine,
+)
+from tillwatch.llm.privacy.streets import postcode_after, street_spans
 
 
 class Mention(NamedTuple):
@@ -28,9 +38,12 @@ _HAN_TITLES = "先生|女士"
 _HAN_NAME = f"({_HAN.family})(?:({_HAN.female} {_HAN.male})|{_HAN_TITLES})".replace(" ", "|")
 _SPACED_TITLES = "|".join(title for title in TITLES if title not in _HAN_TITLES)
 _GIVEN = "|".join(form for name in GENDER_OF if name.islower() for form in (name.title(), name.upper()))
+_PARTICLE, _TITLED_PARTICLE = (f"(?:(?:{'|'.join(words)}) )?" for words in (PARTICLES, PARTICLES_AFTER_TITLES))
 
 # A cheap test in RE2 syntax that every text with a mention passes, and few others.
-MAY_HOLD_MENTIONS = rf"[@\p{{Nd}}]|::|(?:[0-9A-Fa-f]+:){{5}}|(?:{_SPACED_TITLES}|{_GIVEN})\.? +\p{{Lu}}|{_HAN_NAME}"
+MAY_HOLD_MENTIONS = (
+    rf"[@\p{{Nd}}]|::|(?:[0-9A-Fa-f]+:){{5}}|(?:{_SPACED_TITLES}|{_GIVEN})\.? +{_TITLED_PARTICLE}\p{{Lu}}|{_HAN_NAME}"
+)
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
@@ -55,17 +68,22 @@ _SUSPECT = regex.compile(r"(?<!\S)(?:[^\s\d@:]*+[\d@:]\S*+(?: [A-Z]{4}\b)*+ ?)++
 
 _CAPITALIZED = r"(?=[\p{Latin}\p{Cyrillic}\p{Greek}])\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]++"
 _NAME_WORD = regex.compile(rf"\b{_CAPITALIZED}")
+_NAME_PAIR = regex.compile(rf"\b({_CAPITALIZED})(?= ({_CAPITALIZED}))")
+_INITIALS = r"(?:\p{Lu}\.[ -]?){0,3}"
 _PERSON = regex.compile(
-    rf"\b(?:(?P<title>{_SPACED_TITLES})\.? ++){{1,3}}+(?P<names>{_CAPITALIZED}(?:[ -]{_CAPITALIZED}){{0,2}})"
-    rf"|\b(?P<names>(?:{_GIVEN})(?:[ -](?:{_GIVEN}))? (?:\p{{Lu}}\. )?{_CAPITALIZED}(?:-{_CAPITALIZED})?)"
+    rf"\b(?:(?P<title>{_SPACED_TITLES})\.? ++){{1,3}}+{_INITIALS}{_TITLED_PARTICLE}"
+    rf"(?P<names>{_CAPITALIZED}(?:[ -]{_INITIALS}{_PARTICLE}{_CAPITALIZED}){{0,2}})"
+    rf"|\b(?P<names>(?:{_GIVEN})(?:[ -](?:{_GIVEN}))? {_INITIALS}{_PARTICLE}{_CAPITALIZED}(?:-{_CAPITALIZED})?)"
 )
 _HAN_PERSON = regex.compile(_HAN_NAME)
 
 
 def find_mentions(text: str) -> list[Mention]:
     """The mentions in a text, from left to right. Of two that overlap, the earlier and then the longer stays."""
+    identifiers = list(_identifiers(text))
+    mailboxes = {_letters(found.value.partition("@")[0]) for found in identifiers if found.kind == "email"}
     kept: list[Mention] = []
-    for mention in sorted([*_identifiers(text), *_names(text)], key=lambda found: (found.start, -found.end)):
+    for mention in sorted([*identifiers, *_names(text, mailboxes)], key=lambda found: (found.start, -found.end)):
         if not kept or kept[-1].end <= mention.start:
             kept.append(mention)
     return kept
@@ -83,7 +101,10 @@ def _identifiers(text: str) -> Iterator[Mention]:
                 if value := _normal_form(kind, match["it"]):
                     yield Mention(*match.span("it"), kind, value)
     yield from (Mention(start, end, "birth_date", date) for start, end, date in birth_dates(text))
-    yield from (Mention(start, end, "street", text[start:end]) for start, end in street_spans(text))
+    for start, end in street_spans(text):
+        yield Mention(start, end, "street", text[start:end])
+        if span := postcode_after(text, end):
+            yield Mention(*span, "postcode", "".join(filter(str.isalnum, text[slice(*span)])))
 
 
 def _normal_form(kind: str, written: str) -> str | None:
@@ -106,17 +127,34 @@ def _normal_form(kind: str, written: str) -> str | None:
     return None if kind == "card" and len(digits) != 16 and digits[0] not in "23456" else digits
 
 
-def _names(text: str) -> Iterator[Mention]:
-    """A title or a common given name introduces a person. The parts of their name then count wherever they recur."""
-    introduced: dict[str, tuple[str, str]] = {}
+def _letters(written: str) -> str:
+    """A name as an address spells it, without accents, digits and punctuation."""
+    return "".join(filter(str.isalpha, unicodedata.normalize("NFD", written.lower())))
+
+
+def _people(text: str, mailboxes: set[str]) -> Iterator[tuple[list[str], str]]:
+    """The lower-case words of each person's name, and the gender that their title tells.
+
+    A person is introduced by a title, by a common given name, or by an address that is spelled from their name.
+    """
     for person in _PERSON.finditer(text):
         words = [word.lower() for word in _NAME_WORD.findall(person["names"]) if word not in TITLES]
-        gender = max((TITLES[title] for title in person.captures("title")), default=UNKNOWN)
+        yield words, max((TITLES[title] for title in person.captures("title")), default=UNKNOWN)
+    for pair in _NAME_PAIR.findall(text) if mailboxes else ():
+        given, family = map(_letters, pair)
+        if family not in DEPARTMENTS and mailboxes & {given + family, given[0] + family, family + given}:
+            yield [word.lower() for word in pair if word not in TITLES], UNKNOWN
+
+
+def _names(text: str, mailboxes: set[str]) -> Iterator[Mention]:
+    """Once a person is introduced, the parts of their name count wherever they stand in the text."""
+    introduced: dict[str, tuple[str, str]] = {}
+    for words, gender in _people(text, mailboxes):
         for place, word in enumerate(words, 1):
             if word in GENDER_OF and (place < len(words) or len(words) == 1):
                 introduced.setdefault(word, (f"{GENDER_OF[word]}_name", word))
-            elif place == 1 < len(words) and gender in (FEMALE, MALE):
-                introduced.setdefault(word, (f"{gender}_name", word))
+            elif place == 1 < len(words):
+                introduced.setdefault(word, (f"{gender or likely_gender(word)}_name", word))
             else:
                 introduced.setdefault(word, ("family_name", masculine(word)))
     for word in _NAME_WORD.finditer(text) if introduced else ():

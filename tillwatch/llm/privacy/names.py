@@ -74,6 +74,13 @@ TITLES = {
     **dict.fromkeys(["My name is", "my name is", "Ich heiße", "Je m'appelle", "Me llamo", "Меня зовут"], UNKNOWN),
 }
 
+# Lower-case words that belong to a family name. Those of the second row also mean "of", so they need a title.
+PARTICLES = ("van der", "van den", "van", "de la", "da", "di", "bin")
+PARTICLES_AFTER_TITLES = (*PARTICLES, "von der", "von", "del", "de", "du")
+
+# The last words of shared mailboxes' names, such as Customer Support.
+DEPARTMENTS = frozenset("admin care desk department info office relations resources sales service support team".split())
+
 GENDER_OF = {
     name: gender
     for script in SCRIPTS.values()
@@ -86,6 +93,12 @@ def script_of(name: str) -> Script:
     return SCRIPTS.get(unicodedata.name(name[0], "").split(" ")[0], SCRIPTS["LATIN"])
 
 
+def likely_gender(given_name: str) -> str:
+    """A guess for a lower-case name that isn't a common one, from how women's names end in its script."""
+    last_letters = {ending[-1] for ending in script_of(given_name).female_endings.split()}
+    return FEMALE if given_name[-1] in last_letters else MALE
+
+
 def masculine(family_name: str) -> str:
     """The man's form of a lower-case family name, under which a whole family is one entity."""
     return _with_ending(family_name, [(woman, man) for man, woman in script_of(family_name).feminine_forms])

@@ -30,6 +30,14 @@ _ADDRESSES = [
 _STREET_WORD = regex.compile(rf"(?:{_ENGLISH}|{_GERMAN}|{_FRENCH}|{_SPANISH})\b")
 _IDENTIFYING = regex.compile(rf"[0-9]+|(?!(?:{_FRENCH})\b)\p{{Lu}}\p{{Ll}}+?(?=(?:{_GERMAN})?\b)")
 
+# What may follow a street: a continental postcode before its town, or an American or British one after it.
+_TOWN = rf"{_NAME}(?:[ -]{_NAME}){{0,2}}"
+_POSTCODE = regex.compile(
+    rf"(?:[a-z]| (?:{_ENGLISH})\.?)?,?\s{{1,3}}(?:(?P<it>[0-9]{{5}}) \p{{Lu}}"
+    rf"|{_TOWN},? [A-Z]{{2}} (?P<it>[0-9]{{5}}(?:-[0-9]{{4}})?)\b"
+    rf"|(?:{_TOWN},?\s{{1,3}})?(?P<it>[A-Z]{{1,2}}[0-9][A-Z0-9]? [0-9][A-Z]{{2}})\b)"
+)
+
 
 def street_spans(text: str) -> Iterator[tuple[int, int]]:
     """Where a house number stands together with a street's name."""
@@ -37,6 +45,12 @@ def street_spans(text: str) -> Iterator[tuple[int, int]]:
         yield from (match.span("it") for pattern in _ADDRESSES for match in pattern.finditer(text))
 
 
+def postcode_after(text: str, street_end: int) -> tuple[int, int] | None:
+    """Where the postcode stands in the rest of an address. Away from a street, such a number could be anything."""
+    rest = _POSTCODE.match(text, street_end)
+    return rest and rest.span("it")
+
+
 def draw_street(like: str, attempt: int, random: Random) -> str:
     """A number of as many digits, in a street that is named after a family. All other words stay."""
 

@@ -28,8 +28,8 @@ _REPLACEMENTS = "array<struct<start:int,end:int,kind:string>>"
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in ``text`` by look-alikes.
 
-    These are names, dates of birth, street, e-mail, IP and hardware addresses, and phone, card, account and
-    social security numbers.
+    These are names, dates of birth, streets with their postcodes, e-mail, IP and hardware addresses, and phone,
+    card, account and social security numbers.
 
     An entity gets the same surrogate all over the corpus, no two get the same, and none gets a value that is
     detected anywhere in it. The same key and corpus give the same result. A column ``replacements`` tells the
