@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import in_order, stored, table, tuples, with_clashing_columns
-from tillwatch.llm.chat import INSTRUCT, TurnFormat, chat_segments, render_chats
+from tillwatch.llm.chat import INSTRUCT, TurnFormat, chat_segments, render_chat_blocks, render_chats
 from tillwatch.llm.queries import chat_digests
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -76,6 +76,16 @@ def test_the_state_is_carried_across_the_blocks_of_a_long_conversation(spark):
     assert tuples(contents.select("position", "text", "in_order", "complete")) == expected
 
 
+def test_the_blocks_of_a_long_conversation_add_up_to_its_whole_text(spark):
+    turns = [(1, n, "assistant" if n % 2 else "user", f"é{n}") for n in range(-20, 580)] + [(1, None, "system", None)]
+    rows = with_clashing_columns(table(spark, turns, TURNS))
+    blocks = render_chat_blocks(rows, block_turns=10).orderBy("block").collect()
+    learned = [block.formatted[span.start : span.end] for block in blocks for span in block.loss_spans]
+    assert "".join(block.formatted for block in blocks) == render_chats(rows).first().formatted
+    assert learned == [text for _, _, role, text in turns if role == "assistant"]
+    assert [(block.in_order, block.complete) for block in blocks] == [(True, False)] + [(True, True)] * 60
+
+
 def test_a_template_declares_its_own_order_and_loss(spark):
     template = replace(
         INSTRUCT,
@@ -103,3 +113,4 @@ def test_an_ambiguous_template_is_refused(change):
 
 def test_an_empty_table(spark):
     assert tuples(chat_digests(table(spark, [], TURNS))) == []
+    assert tuples(render_chat_blocks(table(spark, [], TURNS))) == []

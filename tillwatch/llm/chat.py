@@ -117,7 +117,7 @@ def chat_segments(turns: DataFrame, template: ChatTemplate = INSTRUCT, block_tur
     A null role or text is empty, and long texts stay whole. Rows without a ``conv_id`` form one conversation.
     Other columns are ignored, and an empty table gives no rows.
     """
-    return _formatted(turns, template, block_turns, spread_by=["conv_id", "block"])
+    return _formatted(turns, template, block_turns, spread_by=["conv_id", "block"]).drop("block")
 
 
 def _formatted(turns: DataFrame, template: ChatTemplate, block_turns: int, spread_by: list[str]) -> DataFrame:
@@ -137,12 +137,13 @@ def _formatted(turns: DataFrame, template: ChatTemplate, block_turns: int, sprea
         lambda seen, role: F.array_append(seen, template.next_state(F.element_at(seen, -1), role)),
     )
     steps = F.arrays_zip("turns", F.slice(states, 2, F.size("turns")).alias("state"))
-    spoken = blocks.select("conv_id", "before", F.posexplode(steps).alias("place", "step"))
-    spoken = spoken.select("conv_id", (F.col("before") + F.col("place")).alias("number"), "step.turns.*", "step.state")
+    spoken = blocks.select("conv_id", "block", "before", F.posexplode(steps).alias("place", "step"))
+    spoken = spoken.selectExpr("conv_id", "block", "before + place AS number", "step.turns.*", "step.state")
 
     final = [number for number, name in enumerate(template.transitions) if name in template.final_states]
     return spoken.select("*", F.posexplode(_segments(template)).alias("part", "segment")).select(
         "conv_id",
+        "block",
         (3 * F.col("number") + F.col("part")).alias("position"),
         "role",
         "segment.*",
@@ -198,6 +199,22 @@ def render_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
     The result has ``conv_id``, the ``formatted`` text, the ``loss_spans`` in it (code points, end exclusive),
     and whether the conversation as a whole is ``in_order`` and ``complete``.
     """
+    return _rendered(turns, template, BLOCK_TURNS, per=["conv_id"])
+
+
+def render_chat_blocks(
+    turns: DataFrame, template: ChatTemplate = INSTRUCT, block_turns: int = BLOCK_TURNS
+) -> DataFrame:
+    """:func:`render_chats` for conversations of any length: a row per ``block`` of so many turn numbers.
+
+    No task holds a whole conversation. Its blocks' texts, joined in order with a null block first, are the whole
+    text. ``loss_spans`` count from the block's start, and the two flags tell how things stand at its end.
+    """
+    return _rendered(turns, template, block_turns, per=["conv_id", "block"])
+
+
+def _rendered(turns: DataFrame, template: ChatTemplate, block_turns: int, per: list[str]) -> DataFrame:
+    """Joins the segments in the task that formatted them, so there is no further shuffle."""
 
     def span(part: Column, start: Column) -> Column:
         return F.when(part["loss"], F.struct(start.alias("start"), (start + F.length(part["text"])).alias("end")))
@@ -205,11 +222,11 @@ def render_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
     parts = F.sort_array(F.collect_list(F.struct("position", "text", "loss", "in_order", "complete"))).alias("parts")
     starts = running(F.transform("parts.text", lambda text: F.length(text)), lambda total, length: total + length)
     return (
-        _formatted(turns, template, BLOCK_TURNS, spread_by=["conv_id"])
-        .groupBy("conv_id")
+        _formatted(turns, template, block_turns, spread_by=per)
+        .groupBy(*per)
         .agg(parts)
         .select(
-            "conv_id",
+            *per,
             F.array_join("parts.text", "").alias("formatted"),
             F.array_compact(F.zip_with("parts", starts, span)).alias("loss_spans"),
             *(F.element_at("parts", -1)[name].alias(name) for name in ("in_order", "complete")),
