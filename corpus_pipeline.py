@@ -5,7 +5,8 @@ All but the last return the documents' own columns, further ones included. The o
 happens to nulls, empty texts and repeated rows; an empty table stays empty.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from tillwatch.llm.queries import TOKENIZER, training_labels
 from tillwatch.llm.secret_scan import redact_secrets
 from tillwatch.llm.tables import read_corpus_table
 from tillwatch.llm.tokens import tokenizer_file
+from tillwatch.session import build_session
+from tillwatch.sinks.folders import Folder
 from tillwatch.sinks.scratch import distilled
 
 
@@ -67,8 +70,55 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read again by the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = distilled(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read again by the next.
+
+    It is freed once the next one is written, so the folder never holds more than two stages' results.
+    """
+    return _applied(spark, sf_dir, len(STAGES), lambda _, build: distilled(spark, build))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, target: str) -> DataFrame:
+    """Like :func:`run`, but each result stays under ``<target>/<stage>/attempt=<n>``, and nothing there is removed.
+
+    A rerun carries on after the last stage that was finished, so a changed corpus needs a new target.
+    """
+    return _applied(spark, sf_dir, len(STAGES), lambda name, build: _stored_once(Folder(spark, target) / name, build))
+
+
+def _applied(
+    spark: SparkSession, sf_dir: str, count: int, store: Callable[[str, Callable[[], DataFrame]], DataFrame]
+) -> DataFrame:
+    """The result of the first ``count`` stages. Those before the last run only when ``store`` asks for its rows."""
+    if count == 0:
+        return read_corpus_table(spark, sf_dir, "documents")
+    name, stage = STAGES[count - 1]
+    return store(name, lambda: stage(spark, _applied(spark, sf_dir, count - 1, store), sf_dir))
+
+
+def _stored_once(folder: Folder, build: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of the folder's last attempt if that was completed, and otherwise those of a new one."""
+    last = max(folder.numbers("attempt"), default=0)
+    attempt = folder / f"attempt={last}"
+    if not attempt.is_complete():
+        attempt = folder / f"attempt={last + 1}"
+        build().write.parquet(attempt.path)
+        attempt.mark_complete()
+    return folder.spark.read.parquet(attempt.path)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--source", required=True, help="a folder of tables, or catalog://<database>")
+    parser.add_argument("--target", required=True, help="a folder for each stage's result; a rerun resumes from it")
+    arguments = parser.parse_args(argv)
+
+    spark = SparkSession.getActiveSession() or build_session("tillwatch corpus pipeline")
+    run_resumably(spark, arguments.source, arguments.target).agg(
+        F.count_if(F.col("start") == 0).alias("documents"),
+        F.sum("length").alias("tokens"),
+        (F.max("sequence_id") + 1).alias("sequences"),
+    ).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -3,10 +3,12 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, run_resumably
 from tests.llm.corpora import odd_documents, stored, table, tuples, with_clashing_columns
+from tillwatch.sinks.folders import Folder
 from tillwatch.sinks.scratch import materialize
 
 
@@ -43,6 +45,35 @@ def test_each_stage_removes_its_planted_case_and_leaves_clean_documents_alone(sp
     assert tuples(pieces.where("start = 0").select("doc_id")) == tuples(rows.select("doc_id"))
 
 
+def test_a_stage_s_result_is_freed_once_the_next_is_written(spark, small_shop, monkeypatch):
+    inputs, still_stored = [], []
+
+    def stage(spark, docs, _):
+        inputs.append(Folder(spark, docs.inputFiles()[0]))
+        still_stored.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("unchanged", stage)] * 4)
+    assert run(spark, small_shop).count() == len(stored(small_shop, "documents", "doc_id"))
+    assert still_stored[-1] == [True, False, False, True]
+
+
+def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, small_shop, tmp_path, monkeypatch):
+    started, marks = [], iter([F.lit("a"), F.raise_error("stopped").cast("string"), F.lit("b"), F.lit("c")])
+
+    def marking(name):
+        return name, lambda spark, docs, _: started.append(name) or docs.withColumn(name, next(marks))
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [marking(name) for name in ("first", "second", "third")])
+    with pytest.raises(Exception, match="stopped"):
+        run_resumably(spark, small_shop, str(tmp_path))
+    expected = [(doc_id, "a", "b", "c") for (doc_id,) in sorted(stored(small_shop, "documents", "doc_id"))]
+    for _ in range(2):
+        result = run_resumably(spark, small_shop, str(tmp_path))
+        assert tuples(result.select("doc_id", *result.columns[-3:])) == expected
+    assert started == ["first", "second", "second", "third"]
+
+
 def test_empty_tables_give_no_sequences(spark, small_shop, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{small_shop}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
