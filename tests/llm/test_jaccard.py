@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import CLASHING, in_order, odd_documents, prose, stored, table, tuples, with_clashing_columns
 from tillwatch.llm.jaccard import join
 from tillwatch.llm.jaccard.bundles import bundle_up, overlaps
-from tillwatch.llm.jaccard.index import reachable_entries
+from tillwatch.llm.jaccard.index import candidate_families, reachable_entries
 from tillwatch.llm.jaccard.join import drop_near_duplicates, jaccard_join
-from tillwatch.llm.jaccard.sets import least_overlap, shared_in_prefix
+from tillwatch.llm.jaccard.sets import least_overlap, profile, shared_in_prefix
 from tillwatch.llm.queries import near_copy_components
+from tillwatch.sinks.scratch import materialize
 
 
 def shingles_of(text: str | None, width: int) -> frozenset:
@@ -100,6 +101,13 @@ def test_an_empty_table_and_bad_settings(spark):
         jaccard_join(table(spark, []), similarity=0)
 
 
+def test_the_candidates_are_the_same_however_many_buckets_the_index_has(spark):
+    docs, threshold = table(spark, [*enumerate(related_texts(8)), *odd_documents()]), Fraction(4, 5)
+    profiles = materialize(docs.select(profile(docs, 5, threshold).alias("set")).select("set.*"))
+    in_few, in_many = (tuples(candidate_families(profiles, threshold, entries)) for entries in (10**9, 1))
+    assert in_few == in_many != []
+
+
 def test_skipping_blocks_reads_exactly_the_entries_that_pass():
     rng, threshold = random.Random(6), Fraction(4, 5)
     entries = sorted((rng.randrange(3), rng.randrange(25, 55), rng.randrange(15)) for _ in range(300))

@@ -6,6 +6,9 @@ entry that fails, and skips the rest.
 
 Lists hold families, not sets. A family is named after a shingle at least as common as any in its prefixes, and
 very common shingles are few, so the list of a shingle that a third of all documents share is still short.
+
+The lists are dealt into *buckets*, as many as it takes to keep each small. A task ships its entries for a bucket
+as one packed row, so Spark sorts only those rows, and only by one number.
 """
 
 from collections.abc import Iterator
@@ -17,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import whole_groups
-from tillwatch.llm.jaccard.sets import least_overlap, least_size, shared_in_prefix
-from tillwatch.llm.ragged import portions, ranges, run_starts
+from tillwatch.llm.jaccard.sets import least_overlap, least_size, prefix_length, shared_in_prefix
+from tillwatch.llm.ragged import contains, portions, ranges, run_starts
+from tillwatch.llm.words import text_slices
 
 # Blocks, or entries of blocks, that a task looks at in one step.
 _STEP = 1 << 19
@@ -26,23 +30,37 @@ _STEP = 1 << 19
 # A hit is worth its share of the hits that a similar pair must have, out of this many votes.
 _ENOUGH_VOTES = 1 << 20
 
+# A bucket has at most about this many entries, and is probed at once.
+BUCKET_ENTRIES = 1 << 17
+_BUCKETS_PER_PARTITION = 32
+
+_ENTRY = np.dtype([("shingle", "<i8"), ("size", "<i4"), ("position", "<i4"), ("family", "<i8")])
+
 
-def candidate_families(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+def candidate_families(profiles: DataFrame, threshold: Fraction, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
     """Pairs of ``family`` and a greater ``other_family``. Every link between two families lies in one of them."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lists in whole_groups(batches, ["shingle"]):
-            yield from _probe_lists(lists, threshold)
+        slices = (batch[rows] for batch in batches for rows in text_slices(batch["entries"]))
+        for rows in whole_groups(slices, ["bucket"]):
+            yield from _probe_lists(np.frombuffer(b"".join(rows["entries"].to_numpy(False)), _ENTRY), threshold)
 
-    layout = "shingle long, size int, position int, family long"
-    entries = profiles.select("family", "size", "prefix").mapInArrow(_entries, layout)
-    lists = entries.repartition("shingle").sortWithinPartitions("shingle", "size", "position")
+    prefixes, buckets = profiles.select("family", "size", "prefix"), _bucket_count(profiles, threshold, bucket_entries)
+    packed = prefixes.mapInArrow(lambda batches: _dealt(_entries(batches), buckets), "bucket long, entries binary")
+    lists = packed.repartition("bucket").sortWithinPartitions("bucket")
     votes = lists.mapInArrow(probe, "family long, other_family long, votes long")
     pairs = votes.groupBy("family", "other_family").agg(F.sum("votes").alias("votes"))
     return pairs.where(F.col("votes") >= _ENOUGH_VOTES).drop("votes")
 
 
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bucket_count(profiles: DataFrame, threshold: Fraction, bucket_entries: int) -> int:
+    """Estimated from the sets' sizes. Every partition gets several, so that a small corpus is spread evenly too."""
+    sets, mean_size = profiles.agg(F.count("*"), F.ceil(F.avg("size"))).first()
+    partitions = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(sets * prefix_length(mean_size or 0, threshold) // bucket_entries, _BUCKETS_PER_PARTITION * partitions)
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """An entry for every shingle of every prefix; copies and near copies are merged before the shuffle."""
     for batch in batches:
         for rows in portions(batch["prefix"].value_lengths().to_numpy(), _STEP):
@@ -54,7 +72,20 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "position": ranges(0, lengths).astype(np.int32),
                 "family": np.repeat(part["family"].to_numpy(), lengths),
             }
-            yield from _earliest(pa.table(entries)).to_batches()
+            yield _earliest(pa.table(entries))
+
+
+def _dealt(tables: Iterator[pa.Table], buckets: int) -> Iterator[pa.RecordBatch]:
+    """A row for each ``bucket`` that a table reaches, with its packed ``entries``."""
+    for table in filter(len, tables):
+        entries = np.rec.fromarrays(table.columns, _ENTRY)
+        numbers = entries["shingle"] % buckets
+        order = numbers.argsort()
+        firsts = np.flatnonzero(run_starts(numbers.take(order)))
+        offsets = (np.append(firsts, len(order)) * _ENTRY.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.take(order))]
+        contents = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+        yield pa.record_batch({"bucket": numbers[order[firsts]], "entries": contents})
 
 
 def _earliest(entries: pa.Table) -> pa.Table:
@@ -63,13 +94,19 @@ def _earliest(entries: pa.Table) -> pa.Table:
     return merged.rename_columns({"position_min": "position"}).select(entries.column_names)
 
 
-def _probe_lists(lists: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def _in_mixed_lists(entries: np.ndarray) -> pa.Table:
+    """The entries of the few lists that hold more than one family."""
+    order = entries["shingle"].argsort()
+    shingles, families = entries["shingle"].take(order), entries["family"].take(order)
+    mixed = entries[order[contains(shingles[run_starts(families) & ~run_starts(shingles)], shingles)]]
+    return pa.table({name: mixed[name] for name in _ENTRY.names})
+
+
+def _probe_lists(lists: np.ndarray, threshold: Fraction) -> Iterator[pa.RecordBatch]:
     """Let every entry probe the entries before it in its list, and count the hits per pair of families."""
-    shingles, families = lists["shingle"].to_numpy(), lists["family"].to_numpy()
-    mixed = np.isin(shingles, shingles[run_starts(families) & ~run_starts(shingles)])
-    if not mixed.any():
+    entries = _earliest(_in_mixed_lists(lists)).sort_by([(name, "ascending") for name in _ENTRY.names])
+    if not len(entries):
         return
-    entries = _earliest(pa.table(lists.filter(mixed))).sort_by([(name, "ascending") for name in lists.column_names])
     shingles, sizes, positions, families = (column.to_numpy().astype(np.int64) for column in entries.columns)
 
     for probes, hits in reachable_entries(np.cumsum(run_starts(shingles)), sizes, positions, threshold):

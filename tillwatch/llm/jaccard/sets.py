@@ -54,6 +54,10 @@ def shared_in_prefix(sizes: np.ndarray | int) -> np.ndarray | int:
     return 3 + sizes // 40
 
 
+def prefix_length(size: int, threshold: Fraction) -> int:
+    return min(size - least_size(size, threshold) + shared_in_prefix(size), size)
+
+
 def commonness(docs: DataFrame, width: int) -> np.ndarray:
     """A hashed table of how common the shingles of all texts are, in powers of four.
 
@@ -92,7 +96,7 @@ def profile(docs: DataFrame, width: int, threshold: Fraction) -> Column:
         sizes, digests, families, prefixes = [], [], [], []
         for shingles in shingle_sets(texts, width):
             size, levels = len(shingles), shared.value.take(shingles & (COMMONNESS_CELLS - 1))
-            places = levels.argsort(kind="stable")[: size - least_size(size, threshold) + shared_in_prefix(size)]
+            places = levels.argsort(kind="stable")[: prefix_length(size, threshold)]
             sizes.append(size)
             prefixes.append(shingles.take(places))
             digests.append(xxhash.xxh3_128_digest(shingles))
