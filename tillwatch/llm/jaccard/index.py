@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from tillwatch.llm.batches import whole_groups
 from tillwatch.llm.jaccard.sets import least_overlap, least_size, prefix_length, shared_in_prefix
 from tillwatch.llm.ragged import contains, portions, ranges, run_starts
-from tillwatch.llm.words import text_slices
+from tillwatch.llm.words import SLICE_BYTES, text_slices
+from tillwatch.session import configured
+from tillwatch.sinks.scratch import materialize
 
 # Blocks, or entries of blocks, that a task looks at in one step.
 _STEP = 1 << 19
@@ -36,9 +38,12 @@ _BUCKETS_PER_PARTITION = 32
 
 _ENTRY = np.dtype([("shingle", "<i8"), ("size", "<i4"), ("position", "<i4"), ("family", "<i8")])
 
+# Packed rows are large, so Spark's usual limit on the rows of an Arrow batch would hardly bound its size.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def candidate_families(profiles: DataFrame, threshold: Fraction, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
-    """Pairs of ``family`` and a greater ``other_family``. Every link between two families lies in one of them."""
+    """Stored pairs of ``family`` and a greater ``other_family``. Every link between two families lies in one."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (batch[rows] for batch in batches for rows in text_slices(batch["entries"]))
@@ -50,7 +55,9 @@ def candidate_families(profiles: DataFrame, threshold: Fraction, bucket_entries:
     lists = packed.repartition("bucket").sortWithinPartitions("bucket")
     votes = lists.mapInArrow(probe, "family long, other_family long, votes long")
     pairs = votes.groupBy("family", "other_family").agg(F.sum("votes").alias("votes"))
-    return pairs.where(F.col("votes") >= _ENOUGH_VOTES).drop("votes")
+    spark = profiles.sparkSession
+    with configured(spark, {} if spark.conf.get(_BATCH_BYTES, None) else {_BATCH_BYTES: str(SLICE_BYTES)}):
+        return materialize(pairs.where(F.col("votes") >= _ENOUGH_VOTES).drop("votes"))
 
 
 def _bucket_count(profiles: DataFrame, threshold: Fraction, bucket_entries: int) -> int:

@@ -99,7 +99,7 @@ def _linked_rows(docs: DataFrame, width: int, similarity: float, bundle_sets: in
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
-    candidates = materialize(candidate_families(profiles, threshold))
+    candidates = candidate_families(profiles, threshold)
     bundles = materialize(_bundles(_parts(sets, candidates, bundle_sets), docs, width, threshold))
     links = materialize(_links_in_cliques(bundles).union(_links_by_comparison(bundles, candidates, threshold)))
 
