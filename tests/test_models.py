@@ -1,7 +1,9 @@
 """The models' accuracy on held-out days, and that those days don't leak into them."""
 
 import datetime as dt
+import itertools
 import json
+import math
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -18,10 +20,11 @@ from tillwatch.functions.dates import slot_start
 from tillwatch.models.churn import user_churn_scores
 from tillwatch.models.demand import product_demand_forecast
 from tillwatch.models.host_anomalies import MODEL_NAME, fit_host_profiles
-from tillwatch.models.recommendations import product_recommendations
+from tillwatch.models.recommendations import SHRINKAGE, fit_recommender, product_recommendations
 from tillwatch.models.reorders import reorder_prediction
 from tillwatch.models.segments import HABITS, assign_segments, buyer_segments
 from tillwatch.models.training import run_folder
+from tillwatch.operators.overlap import TILE
 from tillwatch.sources.warehouse import read_feed, read_table
 
 CUTOFF = dt.date(2024, 3, 6)
@@ -86,6 +89,30 @@ def test_recommendations(spark, request, tmp_path, shop, min_gain):
     assert hits >= min_gain * popular_hits
 
 
+@pytest.mark.parametrize("range_size", [TILE, TILE + 1])
+def test_neighbours_are_exact_whether_or_not_wholesalers_are_giants(spark, tmp_path, range_size):
+    rng = random.Random(5)
+    histories = [rng.sample(range(150), range_size) for _ in range(5)]
+    histories += [set(rng.choices(range(120), range(120, 0, -1), k=rng.randrange(1, 9))) for _ in range(200)]
+    owned = [(user, product) for user, history in enumerate(histories) for product in history]
+    buyers, weights = defaultdict(set), defaultdict(dict)
+    for user, product in owned:
+        buyers[product].add(user)
+    for item, partner in itertools.permutations(buyers, 2):
+        shared, support = len(buyers[item] & buyers[partner]), len(buyers[item])
+        excess = shared - support * (len(buyers[partner]) / len(histories)) - math.sqrt(shared)
+        if shared >= 3 and excess > 0:
+            weights[item][partner] = excess / (support + SHRINKAGE)
+    expected = sorted(
+        (item, *entry)
+        for item, partners in weights.items()
+        for entry in sorted(partners.items(), key=lambda entry: (-entry[1], entry[0]))[:4]
+    )
+
+    fit_recommender(spark.createDataFrame(owned, "user_name long, product_id long"), str(tmp_path), 4, 3)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/neighbours").select("item", "partner", "weight")) == expected
+
+
 def test_demand_forecast(spark, medium_shop, tmp_path):
     sales = {(product, day): sells for day, product, sells in rows_of(defined(medium_shop, "daily_product_sales"))}
     week_before = {20240307: 20240229} | {day: day - 7 for day in range(20240308, 20240314)}
