@@ -73,6 +73,26 @@ def test_texts_side_by_side_cut_short_and_repeated():
     assert 0.7 < most[0]["coverage"] < 0.8 and little == [] and len(repeated) == 500
 
 
+@pytest.mark.parametrize("added", [33, 300, 5000])
+@pytest.mark.parametrize("spdx, disclaimer", [("MIT", "THE SOFTWARE IS"), ("BSD-3-Clause", "THIS SOFTWARE IS")])
+def test_a_text_is_found_whole_across_an_added_clause_of_any_length(spdx, disclaimer, added):
+    # The clause is made up for the test.
+    text = FULL_TEXTS[spdx].replace(disclaimer, f"{prose(random.Random(2), added)} {disclaimer}")
+    [once], twice = matches_in(text, f"{text} {text}")
+    assert (once["license"], once["coverage"], once["start"], once["end"]) == (spdx, 1, 0, len(text) - 1)
+    assert twice == [once, once | {"start": len(text) + 1, "end": 2 * len(text)}]
+
+
+def test_parts_are_chained_only_in_order_and_hide_nothing_between_them():
+    # The license is taken apart on purpose, around made-up words.
+    cut, filler = FULL_TEXTS["MIT"].index("THE SOFTWARE IS"), prose(random.Random(3), 50)
+    grant, disclaimer = FULL_TEXTS["MIT"][:cut], FULL_TEXTS["MIT"][cut:]
+    swapped, nested = matches_in(
+        f"{disclaimer} {filler} {grant}", f"{grant} {filler} {FULL_TEXTS['Zlib']} {filler} {disclaimer}"
+    )
+    assert swapped == [] and [(match["license"], match["coverage"]) for match in nested] == [("MIT", 1), ("Zlib", 1)]
+
+
 def test_a_notice_does_not_run_from_one_document_into_the_next():
     assert matches_in("all rights", "reserved", "Apache License, Version 1.1") == [[], [], []]
 

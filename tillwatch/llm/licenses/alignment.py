@@ -1,5 +1,6 @@
 """Local alignment of two word sequences (Smith and Waterman), computed only in a band of diagonals."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,12 +9,28 @@ _MATCH, _MISMATCH, _GAP = 3, -2, -1
 
 
 class Alignment(NamedTuple):
-    """``matched`` words of the template were found, in order, between words ``first`` and ``last`` of the text."""
+    """``pairs`` has a row for each word that was found: its place in the template and in the text. Both ascend."""
 
     score: int
-    matched: int
-    first: int
-    last: int
+    pairs: np.ndarray
+
+    @property
+    def matched(self) -> int:
+        return len(self.pairs)
+
+    @property
+    def first(self) -> int:
+        return int(self.pairs[0, 1]) if self.matched else 0
+
+    @property
+    def last(self) -> int:
+        return int(self.pairs[-1, 1]) if self.matched else -1
+
+    def stretches(self, long_gap: int) -> list[slice]:
+        """The text's words from ``first`` to ``last``, without the gaps of more than ``long_gap`` words."""
+        places = self.pairs[:, 1]
+        runs = np.split(places, np.flatnonzero(np.diff(places) - 1 > long_gap) + 1)
+        return [slice(run[0], run[-1] + 1) for run in runs]
 
 
 def align_in_band(template: np.ndarray, text: np.ndarray, low: int, high: int) -> Alignment:
@@ -34,9 +51,37 @@ def align_in_band(template: np.ndarray, text: np.ndarray, low: int, high: int) -
         if scores[row, column] == scores[row - 1, column] + gains[row - 1, column]:
             row -= 1
             if equal[row, column]:
-                matched.append(int(places[row, column]))
+                matched.append((row, places[row, column]))
         elif scores[row, column] == scores[row - 1, column + 1] + _GAP:
             row, column = row - 1, column + 1
         else:
             column -= 1
-    return Alignment(best, len(matched), min(matched, default=0), max(matched, default=-1))
+    return Alignment(best, np.array(matched[::-1], np.int64).reshape(-1, 2))
+
+
+def chained(parts: list[Alignment], long_gap: int) -> list[Alignment]:
+    """The best chain that ends with each part of one template and text, where it beats the part alone.
+
+    A gap of any length costs no more than one of ``long_gap`` words.
+    """
+    done: list[tuple[Alignment, Alignment]] = []
+    for part in sorted(parts, key=lambda part: part.first):
+        best = part
+        for earlier, chain in reversed(done):
+            repeated = len(np.intersect1d(earlier.pairs[:, 0], part.pairs[:, 0])) if earlier.last < part.first else 0
+            # The same wording again belongs to the template's next copy.
+            if 2 * repeated > part.matched:
+                break
+            if 2 * repeated <= earlier.matched:
+                best = max([best, *_joined(chain.pairs, part.pairs, long_gap)], key=lambda found: found.score)
+        done.append((part, best))
+    return [chain for part, chain in done if chain is not part]
+
+
+def _joined(before: np.ndarray, after: np.ndarray, long_gap: int) -> Iterator[Alignment]:
+    """One run of pairs continued by another. Where they overlap, either may give way."""
+    for head, tail in (before, after[(after > before[-1]).all(1)]), (before[(before < after[0]).all(1)], after):
+        if len(head) and len(tail):
+            pairs = np.concatenate((head, tail))
+            skipped = np.minimum(np.diff(pairs, axis=0) - 1, long_gap).sum()
+            yield Alignment(int(_MATCH * len(pairs) + _GAP * skipped), pairs)

@@ -2,7 +2,8 @@
 
 Winnowing (Schleimer et al., SIGMOD 2003) picks a few fingerprints of each template for an inverted index. Every
 word triple of a document is looked up there, so any six words in a row that it shares with a template are
-noticed. Hits that lie on neighbouring diagonals make a candidate, and alignment in that band decides.
+noticed. Hits that follow one another on neighbouring diagonals are aligned in that band. Such parts are chained
+in order, however far apart they lie, and the coverage of the chain decides.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.licenses.alignment import Alignment, align_in_band
+from tillwatch.llm.licenses.alignment import Alignment, align_in_band, chained
 from tillwatch.llm.licenses.templates import TEMPLATES, Template
 from tillwatch.llm.ragged import lists_by_owner, ranges, run_starts
 from tillwatch.llm.tables import id_and_text
@@ -25,7 +26,7 @@ from tillwatch.llm.words import ALPHANUMERIC, Words, ngram_hashes, split_words,
 GRAM_WORDS = 3
 WINNOW_WINDOW = 4
 
-# Hits whose diagonals are this close belong to one candidate, whose band reaches as far beyond them.
+# Hits whose diagonals are this close belong to one part, whose band reaches as far beyond them.
 BAND = 32
 
 # The templates travel with the tasks. All licenses of the SPDX list together take a few megabytes.
@@ -39,6 +40,17 @@ _SIEVE_CELLS = 1 << 20
 _MATCHES = "array<struct<license:string,form:string,coverage:double,matched_words:int,start:int,end:int>>"
 
 
+class _Hit(NamedTuple):
+    """A fingerprint's ``place`` in its template, and the word of the text ``at`` which it was found."""
+
+    place: int
+    at: int
+
+    @property
+    def diagonal(self) -> int:
+        return self.at - self.place
+
+
 class _Match(NamedTuple):
     text: int
     template: int
@@ -51,7 +63,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, ba
     A match names the ``license`` and the ``form`` of its template, the ``coverage`` and number of the template's
     words that were found in order, and its ``start`` and exclusive ``end`` in code points. The case of A-Z and
     punctuation don't count. Of matches that overlap the best aligned stays, on a tie the earlier template. The
-    main one has most words, on a tie the first; without any, ``license`` is null and ``coverage`` 0.
+    main one has most words, on a tie the first; without any, ``license`` is null and ``coverage`` 0. A match
+    reaches across added passages, and one of more than ``band`` words may hold matches of its own.
 
     Null and empty texts have no matches, and long ones are scanned whole. Repeated rows and null ids are reported
     like any others. Other columns are ignored, and an empty table gives no rows.
@@ -90,9 +103,10 @@ class TemplateIndex:
     def scan(self, texts: pa.Array) -> pa.ListArray:
         words = _words(texts)
         by_text = groupby(self._matches(words), lambda match: match.text)
-        kept = [match for _, found in by_text for match in _without_overlaps(list(found))]
+        kept = [match for _, found in by_text for match in _without_overlaps(list(found), self.band)]
         texts_of, numbers = (np.array([match[field] for match in kept], np.int64) for field in range(2))
-        _, matched, first, last = np.array([match.alignment for match in kept], np.int32).reshape(-1, 4).T
+        extents = [(found.matched, found.first, found.last) for *_, found in kept]
+        matched, first, last = np.array(extents, np.int32).reshape(-1, 3).T
         starts, ends = words.spans(words.bounds[texts_of] + first, words.bounds[texts_of] + last)
         fields = {
             "license": pa.array([self.templates[number].license for number in numbers], pa.string()),
@@ -106,16 +120,21 @@ class TemplateIndex:
 
     def _matches(self, words: Words) -> Iterator[_Match]:
         hashes = words.hashes()
-        for text, number, low, high in self._candidates(words, ngram_hashes(hashes, GRAM_WORDS)):
+        for text, number, hits in self._candidates(words, ngram_hashes(hashes, GRAM_WORDS)):
             template, own = self.words[number], hashes[words.bounds[text] : words.bounds[text + 1]]
-            slack = min(self.band, len(template) // 3)
-            found = align_in_band(template, own, low - slack, high + slack)
-            covered = found.matched >= self.templates[number].min_coverage * len(template)
-            if covered and all(_holds(own[found.first : found.last + 1], key) for key in self.key_phrases[number]):
-                yield _Match(text, number, found)
-
-    def _candidates(self, words: Words, grams: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """A text, a template, and the lowest and highest diagonal on which enough of its fingerprints were hit."""
+            clusters = [cluster for cluster in self._clusters(hits) if len(cluster) >= min(2, self.least_hits[number])]
+            places, keys = {hit.place for cluster in clusters for hit in cluster}, self.key_phrases[number]
+            if len(places) < self.least_hits[number] or not all(_holds(own, key) for key in keys):
+                continue
+            parts = list(self._parts(template, own, clusters))
+            for found in parts + chained(parts, self.band):
+                if found.matched >= self.templates[number].min_coverage * len(template):
+                    wording = np.concatenate([own[stretch] for stretch in found.stretches(self.band)])
+                    if all(_holds(wording, key) for key in keys):
+                        yield _Match(text, number, found)
+
+    def _candidates(self, words: Words, grams: np.ndarray) -> Iterator[tuple[int, int, list[_Hit]]]:
+        """A text, a template of whose fingerprints it has enough, and those hits in the order of the text."""
         sieve = np.zeros(_SIEVE_CELLS, bool)
         sieve[self.fingerprints & (_SIEVE_CELLS - 1)] = True
         at = np.flatnonzero(sieve.take(grams & (_SIEVE_CELLS - 1)))
@@ -125,25 +144,49 @@ class TemplateIndex:
         at, entries = np.repeat(at, counts), ranges(firsts, counts)
 
         texts = words.text_of(at)
-        hits = np.stack((at - words.bounds[texts] - self.places[entries], self.owners[entries], texts))
-        order = np.lexsort(hits)
-        (diagonals, numbers, texts), entries = hits[:, order], entries[order]
+        hits = np.stack((self.places[entries], at - words.bounds[texts], self.owners[entries], texts))
+        places, at, numbers, texts = hits[:, np.lexsort(hits)]
         for first, end in pairwise([*np.flatnonzero(run_starts(texts, numbers)), len(texts)]):
-            for cluster in self._clusters(diagonals[first:end].tolist(), entries[first:end].tolist()):
-                if len(cluster) >= self.least_hits[numbers[first]]:
-                    yield texts[first], numbers[first], cluster[0], cluster[-1]
-
-    def _clusters(self, diagonals: list[int], entries: list[int]) -> Iterator[list[int]]:
-        """Runs of close diagonals. One that repeats most earlier hits belongs to the template's next copy."""
-        cluster, seen = [], set()
-        for diagonal, hits in groupby(zip(diagonals, entries), lambda hit: hit[0]):
-            found = {entry for _, entry in hits}
-            if cluster and (diagonal - cluster[-1] > self.band or 2 * len(found & seen) > len(seen)):
-                yield cluster
-                cluster, seen = [], set()
-            cluster += [diagonal] * len(found)
-            seen |= found
-        yield cluster
+            if end - first >= self.least_hits[numbers[first]]:
+                yield texts[first], numbers[first], list(map(_Hit, places[first:end].tolist(), at[first:end].tolist()))
+
+    def _clusters(self, hits: list[_Hit]) -> list[list[_Hit]]:
+        """Runs of hits that advance in both the template and the text, close together and on close diagonals."""
+        clusters, recent = [], []
+        for hit in hits:
+            recent = [cluster for cluster in recent if hit.at - cluster[-1].at <= 2 * self.band + WINNOW_WINDOW]
+            behind = [cluster for cluster in recent if cluster[-1].place < hit.place and cluster[-1].at < hit.at]
+            shifts = [abs(cluster[-1].diagonal - hit.diagonal) for cluster in behind]
+            if shifts and min(shifts) <= self.band:
+                behind[shifts.index(min(shifts))].append(hit)
+            else:
+                clusters.append([hit])
+                recent.append(clusters[-1])
+        return clusters
+
+    def _parts(self, template: np.ndarray, text: np.ndarray, clusters: list[list[_Hit]]) -> Iterator[Alignment]:
+        """The alignment around each cluster, unless that of a larger one has already taken its words."""
+        taken = set()
+        for cluster in sorted(clusters, key=len, reverse=True):
+            if not taken.issuperset(hit.at for hit in cluster):
+                part = self._aligned(template, text, cluster)
+                taken.update(part.pairs[:, 1].tolist())
+                if part.matched:
+                    yield part
+
+    def _aligned(self, template: np.ndarray, text: np.ndarray, cluster: list[_Hit]) -> Alignment:
+        """Align the template's words around the hits, and more of them as long as the alignment nears their end."""
+        diagonals, slack = [hit.diagonal for hit in cluster], min(self.band, len(template) // 3)
+        low, high, reach = min(diagonals) - slack, max(diagonals) + slack, 2 * self.band + GRAM_WORDS
+        while True:
+            start, end = max(cluster[0].place - reach, 0), cluster[-1].place + reach
+            score, pairs = align_in_band(template[start:end], text, low + start, high + start)
+            pairs += (start, 0)
+            open_start = start > 0 and (pairs[:, 0] <= start + self.band).any()
+            open_end = end < len(template) and (pairs[:, 0] >= end - 1 - self.band).any()
+            if not (open_start or open_end):
+                return Alignment(score, pairs)
+            reach *= 4
 
 
 def _words(texts: pa.Array) -> Words:
@@ -158,15 +201,15 @@ def _phrase_hashes(phrases: Sequence[str]) -> list[np.ndarray]:
 
 
 def _holds(text: np.ndarray, phrase: np.ndarray) -> bool:
-    return ngram_hashes(phrase, len(phrase))[0] in ngram_hashes(text, len(phrase))
+    return len(text) >= len(phrase) and ngram_hashes(phrase, len(phrase))[0] in ngram_hashes(text, len(phrase))
 
 
-def _without_overlaps(matches: list[_Match]) -> list[_Match]:
+def _without_overlaps(matches: list[_Match], band: int) -> list[_Match]:
     """The best matches of one text that share no words, from left to right."""
     covered, kept = np.zeros(max(match.alignment.last for match in matches) + 1, bool), []
     for match in sorted(matches, key=lambda match: (-match.alignment.score, match.template, match.alignment.first)):
-        place = covered[match.alignment.first : match.alignment.last + 1]
-        if not place.any():
-            place[:] = True
+        places = np.r_[*match.alignment.stretches(band)]
+        if not covered[places].any():
+            covered[places] = True
             kept.append(match)
     return sorted(kept, key=lambda match: match.alignment.first)
