@@ -15,6 +15,7 @@ from tillwatch.llm.licenses.templates import TEMPLATES, Template
 from tillwatch.llm.queries import license_report
 
 FULL_TEXTS = {template.license: template.text for template in TEMPLATES if template.form == "text"}
+HEADERS = {template.license: template.text for template in TEMPLATES if template.form == "header"}
 SAMPLE_NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -29,6 +30,10 @@ def matches_in(*texts: str) -> list[list[dict]]:
     return TemplateIndex(TEMPLATES, BAND).scan(pa.array(texts)).to_pylist()
 
 
+def wordings(spdx: str) -> list[str]:
+    return [texts[spdx] for texts in (FULL_TEXTS, HEADERS) if spdx in texts]
+
+
 def test_the_sample_corpus(spark, medium_shop):
     report = {row.doc_id: row for row in license_report(spark, medium_shop).collect()}
     for doc_id, text in stored(medium_shop, "documents", "doc_id", "text"):
@@ -48,11 +53,12 @@ def test_every_template_is_told_from_all_the_others():
 @pytest.mark.parametrize("spdx", ["MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0"])
 def test_an_edited_and_rewrapped_text_is_found_with_its_coverage(spdx):
     # The wording is corrupted on purpose.
-    words = FULL_TEXTS[spdx].replace('"', "“").split()
-    words[10::12] = ["other"] * len(words[10::12])
-    words[40:43] = prose(random.Random(1), 15).split()
-    [[match]] = matches_in("\n * ".join(words))
-    assert match["license"] == spdx and 0.78 < match["coverage"] < 0.93 and match["start"] == 0
+    for text in wordings(spdx):
+        words = text.replace('"', "“").split()
+        words[10::12] = ["other"] * len(words[10::12])
+        words[40:43] = prose(random.Random(1), 15).split()
+        [[match]] = matches_in("\n * ".join(words))
+        assert match["license"] == spdx and 0.78 < match["coverage"] < 0.93 and match["start"] == 0
 
 
 @pytest.mark.parametrize(
@@ -61,7 +67,24 @@ def test_an_edited_and_rewrapped_text_is_found_with_its_coverage(spdx):
 )
 def test_borrowed_wording_under_another_name_or_version_is_not_that_license(spdx, word, other):
     # These licenses are made up for the test.
-    assert matches_in(FULL_TEXTS[spdx].lower().replace(word, other)) == [[]]
+    header, whole = matches_in(*(texts[spdx].lower().replace(word, other) for texts in (HEADERS, FULL_TEXTS)))
+    reservations = ["LicenseRef-All-Rights-Reserved"] * FULL_TEXTS[spdx].count("All Rights Reserved")
+    assert header == [] and [match["license"] for match in whole] == reservations
+
+
+@pytest.mark.parametrize(
+    "spdx, words", [("GPL-3.0", 5600), ("Apache-2.0", 1500), ("MPL-2.0", 2300), ("BSL-1.0", 200), ("Unlicense", 185)]
+)
+def test_coverage_refers_to_the_whole_license(spdx, words):
+    text = FULL_TEXTS[spdx]
+    [whole], [most] = matches_in(text, text[: len(text) * 3 // 4])
+    assert (whole["license"], whole["coverage"]) == (spdx, 1) and whole["matched_words"] > words
+    assert most["license"] == spdx and 0.7 < most["coverage"] < 0.85
+
+
+def test_the_opening_of_a_license_is_only_a_notice():
+    [[match]] = matches_in(FULL_TEXTS["Unlicense"].partition("In jurisdictions")[0])
+    assert (match["license"], match["form"]) == ("Unlicense", "notice")
 
 
 def test_texts_side_by_side_cut_short_and_repeated():

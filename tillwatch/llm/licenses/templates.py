@@ -1,5 +1,6 @@
 """The standard wording of common licenses and of the notices that refer to them, under their SPDX identifiers."""
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -7,6 +8,7 @@ class Template(NamedTuple):
     """``min_coverage`` is the share of the words that must be found. Short notices differ by one word.
 
     Licenses borrow most of their wording from one another, so a match must also hold all the ``key_phrases``.
+    The ``form`` is a license's whole ``text``, the ``header`` that it asks files to carry, a ``notice`` or a ``tag``.
     """
 
     license: str
@@ -16,6 +18,11 @@ class Template(NamedTuple):
     key_phrases: tuple[str, ...] = ()
 
 
+def _stored_text(spdx: str) -> str:
+    """A long license, from its first word to its last."""
+    return (files(__package__) / "texts" / f"{spdx}.txt").read_text("utf-8").strip().rstrip(".!>]")
+
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -83,7 +90,12 @@ and transmit the Software, and to prepare derivative works of the Software, and
 Software is furnished to do so, all subject to the following: The copyright notices in the Software and this entire
 statement, including the above license grant, this restriction and the following disclaimer, must be included in all
 copies of the Software, in whole or in part, and all derivative works of the Software, unless such copies or derivative
-works are solely in the form of machine-executable object code generated by a source language processor."""
+works are solely in the form of machine-executable object code generated by a source language processor.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE, TITLE AND NON-INFRINGEMENT. IN NO EVENT SHALL THE
+COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE FOR ANY DAMAGES OR OTHER LIABILITY, WHETHER IN CONTRACT,
+TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
 
 _ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
 held liable for any damages arising from the use of this software. Permission is granted to anyone to use this software
@@ -95,7 +107,14 @@ original software. 3. This notice may not be removed or altered from any source
 
 _UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
 publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
-purpose, commercial or non-commercial, and by any means."""
+purpose, commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author or
+authors of this software dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this software under
+copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
 _GNU_LICENSES = {
     "GPL-1.0": ("GNU General Public License", "1"),
@@ -119,6 +138,14 @@ _COMMONS_TERMS = {
 }
 _COMMONS = [(code, terms, version) for code, terms in _COMMONS_TERMS.items() for version in ("3.0", "4.0")]
 
+# The long licenses lie in the folder ``texts``. They mention one another, so only their titles tell them apart.
+_TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0",
+    **{f"MPL-{version}": f"Mozilla Public License, Version {version}" for version in ("1.1", "2.0")},
+    **{spdx: f"{name}, Version {version}" for spdx, (name, version) in _GNU_LICENSES.items() if spdx != "AGPL-3.0"},
+    **{f"GFDL-{version}": f"GNU Free Documentation License, Version {version}" for version in ("1.2", "1.3")},
+}
+
 # Each license's wording, followed by its key phrases.
 _TEXTS = [
     ("MIT", _MIT),
@@ -127,12 +154,16 @@ _TEXTS = [
     ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{_BSD_CONDITIONS} 3. {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     ("BSD-4-Clause", f"{_BSD_CONDITIONS} 3. {_BSD_ADVERTISING} 4. {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}", "advertising"),
-    ("Apache-2.0", _APACHE, "Apache"),
-    ("MPL-1.1", _OLD_MOZILLA, "Mozilla Public License Version 1.1"),
-    ("MPL-2.0", _MOZILLA, "Mozilla"),
     ("Zlib", _ZLIB),
     ("BSL-1.0", _BOOST, "machine-executable object code"),
     ("Unlicense", _UNLICENSE),
+    *((spdx, _stored_text(spdx), title) for spdx, title in _TITLES.items()),
+]
+
+_HEADERS = [
+    ("Apache-2.0", _APACHE, "Apache"),
+    ("MPL-1.1", _OLD_MOZILLA, "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", _MOZILLA, "Mozilla"),
     *(
         (spdx, _GNU.format(name=name, version=version), name, f"version {version}")
         for spdx, (name, version) in _GNU_LICENSES.items()
@@ -159,6 +190,7 @@ _NOTICES = [
     ("PSF-2.0", "Python Software Foundation License Version 2"),
     ("Artistic-2.0", "Artistic License 2.0"),
     ("CC0-1.0", "CC0 1.0"),
+    ("Unlicense", "free and unencumbered software released into the public domain"),
     *((f"GFDL-{version}", f"GNU Free Documentation License, Version {version}") for version in _DOCUMENTATION_VERSIONS),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     *((spdx, f"{name}, version {version}") for spdx, (name, version) in _GNU_LICENSES.items()),
@@ -166,10 +198,11 @@ _NOTICES = [
     *((f"CC-{code}-{version}", f"Creative Commons {terms} {version}") for code, terms, version in _COMMONS),
 ]
 
-_IDENTIFIERS = dict.fromkeys(spdx for spdx, *_ in _TEXTS + _NOTICES)
+_IDENTIFIERS = dict.fromkeys(spdx for spdx, *_ in _TEXTS + _HEADERS + _NOTICES)
 
 TEMPLATES = (
     *(Template(spdx, "text", text, key_phrases=tuple(phrases)) for spdx, text, *phrases in _TEXTS),
+    *(Template(spdx, "header", text, key_phrases=tuple(phrases)) for spdx, text, *phrases in _HEADERS),
     *(Template(spdx, "notice", text, 1.0) for spdx, text in _NOTICES),
     *(Template(spdx, "tag", f"SPDX-License-Identifier: {spdx}", 1.0) for spdx in _IDENTIFIERS),
 )
