@@ -93,6 +93,21 @@ def test_unlabelled_random_keys_are_found_even_inside_padding(spark):
     assert sum(bool(spans) for _, spans in found_spans(spark, docs)) >= 495
 
 
+def test_short_keys_and_small_alphabets_are_redacted_but_prose_is_not(spark):
+    # The keys are made up for the test.
+    rng, lower, base32 = random.Random(4), string.ascii_lowercase + string.digits, string.ascii_uppercase + "234567"
+    cases = [(letters, k) for letters in (lower, lower.upper(), base32, base32.lower(), BASE64) for k in (20, 24, 32)]
+    docs = [(n, f"see {''.join(rng.choices(letters, k=k))} here") for n, (letters, k) in [*enumerate(cases)] * 400]
+    clean = (
+        "Uncharacteristically, the Bundesausbildungsfoerderungsgesetz COUNTERREVOLUTIONARIES of summerconference2024 "
+        "moved BaseHTTPRequestHandler to simd/x86_64/jcolor and ran x86_64-linux-gnu-gcc."
+    )
+    redacted = Counter(tuples(redact_secrets(table(spark, [*docs, (-1, clean)]))))
+    recall = {case: redacted[n, "see [REDACTED] here"] / 400 for n, case in enumerate(cases)}
+    assert min(recall.values()) >= 0.93, recall
+    assert redacted[-1, clean] == 1
+
+
 def test_the_allow_list_suppresses_entropy_findings_but_not_rules(spark):
     key = "".join(random.Random(3).sample(BASE64, 30))
     names = "TheQuickBrownFoxJumpsOverLazyDogs", "usr/lib/python3/WHEEL_2024-backup"

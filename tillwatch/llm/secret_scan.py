@@ -29,12 +29,16 @@ class Rule:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """ASCII characters, as inside a regular expression's brackets. ``bits`` per character make a window random."""
+    """ASCII characters, as inside a regular expression's brackets. ``bits`` per character make a window random.
+
+    ``allowed`` extends the allow list, if one is used, for this class alone.
+    """
 
     name: str
     characters: str
     window: int
     bits: float
+    allowed: tuple[str, ...] = ()
 
 
 RULES = (
@@ -43,8 +47,15 @@ RULES = (
     Rule("hex", "[0-9a-f]{16,}"),
 )
 
-# Random windows average 3.35 and 4.25 bits.
-CHARACTER_CLASSES = (CharacterClass("hex", "0-9A-Fa-f", 20, 3.0), CharacterClass("base64", "A-Za-z0-9+/_-", 24, 4.0))
+# Random windows average 3.35, 4.25, 3.85, 3.85 and 4.05 bits. The single-case classes include base32, at 3.8.
+CHARACTER_CLASSES = (
+    CharacterClass("hex", "0-9A-Fa-f", 20, 3.0),
+    CharacterClass("base64", "A-Za-z0-9+/_-", 24, 4.0),
+    CharacterClass("lower_case", "a-z0-9", 20, 3.3, (r"^\p{XDigit}++$",)),
+    CharacterClass("upper_case", "A-Z0-9", 20, 3.3, (r"^\p{XDigit}++$",)),
+    # Names and paths reach this entropy too, so a key must also mix the cases and hold at most one word.
+    CharacterClass("short_base64", "A-Za-z0-9+/_-", 20, 3.6, ("^[^A-Z]++$", "^[^a-z]++$", "[a-z]{4}.*[a-z]{4}")),
+)
 
 # Candidates that look random and are harmless.
 ALLOW_LIST = (
@@ -123,7 +134,7 @@ def _by_entropy(text: Column, characters: CharacterClass, allowed: Sequence[str]
     # Only the start of a run is tried, so that ordinary words are passed in linear time.
     candidates = _matches(text, f"(?<![{characters.characters}])[{characters.characters}]{{{characters.window},}}")
     if allowed:
-        explained = "|".join(f"(?:{pattern})" for pattern in allowed)
+        explained = "|".join(f"(?:{pattern})" for pattern in (*allowed, *characters.allowed))
         candidates = F.filter(candidates, lambda match: ~match["value"].rlike(explained))
     return F.filter(F.transform(candidates, measured), lambda span: span["bits"] >= characters.bits)
 
