@@ -85,3 +85,17 @@ def test_scores_are_exact_for_short_and_for_long_histories(spark, tmp_path, monk
         ]
         expected += [(user, rank, product, -score) for rank, (score, product) in enumerate(sorted(scores)[:4], 1)]
     assert rows_of(recommendations.recommend(owned, str(tmp_path), 4)) == expected
+
+
+def test_short_and_long_carts_count_each_step_once_per_order(spark):
+    picks = [("short", position, product) for position, product in [(1, "a"), (1, "a"), (2, "b"), (3, "a"), (4, "b")]]
+    picks += [("long", position, "abc"[position % 3]) for position in range(joins.TILE_ROWS + 1)]
+    steps = cart_steps(spark.createDataFrame(picks, "order_id string, cart_position int, product_id string"))
+    assert rows_of(steps) == [("a", "b", 2), ("b", "a", 1), ("b", "c", 1), ("c", "a", 1)]
+
+
+def test_a_large_walk_shuffles_packed_scores_and_not_its_moves(plans, monkeypatch):
+    monkeypatch.setattr(graph, "BROADCAST_NODES", 0)
+    plan = plans("product_centrality")
+    assert re.search(r"FlatMapCoGroupsInArrow.*\n.*InMemoryTableScan \[tile#", plan)
+    assert not re.search(r"hashpartitioning\(to#", plan)

@@ -1,12 +1,16 @@
 """Connected components and PageRank as iterated joins, with every iteration stored in the shared folder."""
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Observation
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.frames import overall, stack
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import hashed_lookup, lookup
+from tillwatch.session import cached
 from tillwatch.sinks.scratch import materialize
 
 # Steps of the random walk that are planned as one job, in which the shuffled edges are reused.
@@ -15,6 +19,11 @@ STEPS_PER_JOB = 4
 # Up to this many nodes, their scores (16 bytes each) are broadcast and the edges are never shuffled.
 BROADCAST_NODES = 1_000_000
 
+# Larger graphs are cut into blocks of nodes, and into a tile of moves (16 bytes each) for every two blocks.
+BLOCK_NODES = 4_000_000
+TILE_MOVES = 16_000_000
+MOVE = np.dtype([("origin", "<i4"), ("to", "<i4"), ("chance", "<f8")])
+
 # The number of an extra node that dead ends lead to and that leads everywhere. It conserves the walk's total
 # without a global sum in every step, and leaves the proportions between the real nodes as they are.
 HUB = -1
@@ -58,34 +67,118 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
 
     With probability ``damping`` the walk follows an edge (``source``, ``target``) in proportion to its
     ``weight``; otherwise, and from dead ends, it jumps to any node. It goes on until no score is still
-    moving by ``tolerance`` of itself. The edges are read twice.
+    moving by ``tolerance`` of itself. The edges are read several times.
     """
     numbered = materialize(nodes.select("node", F.monotonically_increasing_id().alias("origin")))
     count = numbered.count()
     if count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
+    if count <= BROADCAST_NODES:
+        scores = _walk_by_broadcast(_moves(numbered, edges, count), count, damping, tolerance)
+    else:
+        tiles = max(nodes.sparkSession.sparkContext.defaultParallelism, edges.count() / TILE_MOVES)
+        blocks = max(round(math.sqrt(tiles)), math.ceil(count / BLOCK_NODES))
+        block = F.pmod(F.xxhash64("node"), F.lit(blocks))
+        place = F.row_number().over(Window.partitionBy(block).orderBy("origin")).cast("long") - 1
+        numbered = materialize(numbered.withColumn("origin", place * blocks + block))
+        scores = _walk_in_tiles(numbered, _moves(numbered, edges, count), blocks, count, damping, tolerance)
+
+    visits = overall(scores.where(F.col("origin") != HUB), F.sum("score"))
+    return numbered.join(scores, "origin").select("node", (F.col("score") / visits).alias("score"))
+
+
+def _stopping_rule(count: int, damping: float, tolerance: float) -> tuple[int, float]:
+    """The most jobs that a walk takes, and the relative change in one job below which it is done."""
+    # Every job shrinks the error by ``shrink`` or better, so this many are enough even for the smallest score.
+    shrink = damping**STEPS_PER_JOB
+    return math.ceil(math.log(tolerance * (1 - damping) / (8 * count), shrink)), tolerance * (1 - shrink) / shrink
+
+
+def _walk_by_broadcast(moves: DataFrame, count: int, damping: float, tolerance: float) -> DataFrame:
     # With a node's incoming moves stored together, a step shuffles about one row per node, not one per task and node.
-    moves = materialize(_moves(numbered, edges, count).hint("rebalance", "to"))
+    moves = materialize(moves.hint("rebalance", "to"))
     jump = F.when(F.col("to") == HUB, 0.0).otherwise((1 - damping) / count)
 
     scores = moves.where(F.col("origin") == HUB).select(F.col("to").alias("origin"), F.col("chance").alias("score"))
-    shrink = damping**STEPS_PER_JOB
-    # Every job shrinks the error by ``shrink`` or better, so this many are enough even for the smallest score.
-    for _ in range(math.ceil(math.log(tolerance * (1 - damping) / (8 * count), shrink))):
+    jobs, settled = _stopping_rule(count, damping, tolerance)
+    for _ in range(jobs):
         earlier = scores
         for _ in range(STEPS_PER_JOB):
-            if count <= BROADCAST_NODES:
-                weighted = moves.join(F.broadcast(scores), "origin")
-            else:
-                weighted = lookup(moves, scores, ["origin"])
-            arrivals = weighted.groupBy(F.col("to").alias("origin"))
+            arrivals = moves.join(F.broadcast(scores), "origin").groupBy(F.col("to").alias("origin"))
             scores = arrivals.agg((jump + damping * F.sum(F.col("chance") * F.col("score"))).alias("score"))
         scores, change = _stored_with_change(earlier, scores)
-        if change * shrink / (1 - shrink) < tolerance:
+        if change < settled:
             break
+    return scores
 
-    visits = overall(scores.where(F.col("origin") != HUB), F.sum("score"))
-    return numbered.join(scores, "origin").select("node", (F.col("score") / visits).alias("score"))
+
+def _walk_in_tiles(
+    numbered: DataFrame, moves: DataFrame, blocks: int, count: int, damping: float, tolerance: float
+) -> DataFrame:
+    """The same walk with a row of packed ``scores`` per ``block``, which is a node's number modulo ``blocks``.
+
+    The moves are shuffled once and stay cached by the tile. A step shuffles only two packed rows per tile: the
+    scores of the block that its moves leave, and what arrives in the block that they lead to.
+    """
+    # The first place of each block is left to the hub.
+    width = numbered.agg(F.max("origin")).first()[0] // blocks + 2
+    packed, move = "block long, scores binary", MOVE
+
+    def pack_start(nodes: pa.Table) -> pa.Table:
+        scores = np.zeros(width)
+        scores[nodes["origin"].to_numpy() // blocks + 1] = 1 / count
+        return pa.table({"block": nodes["block"][:1], "scores": [scores.tobytes()]})
+
+    def pack_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            origin, to, chance = (batch[name].to_numpy() for name in move.names)
+            rows = np.rec.fromarrays([origin // blocks + 1, to // blocks + 1, chance], dtype=move)
+            tile = origin % blocks * blocks + to % blocks
+            present = np.unique(tile)
+            yield pa.record_batch({"tile": present, "moves": [rows[tile == number].tobytes() for number in present]})
+
+    def spread(key: tuple, tile: pa.Table, start: pa.Table) -> pa.Table:
+        scores, arrivals = np.frombuffer(start["scores"][0].as_buffer()), np.zeros(width)
+        for piece in tile["moves"]:
+            rows = np.frombuffer(piece.as_buffer(), move)
+            np.add.at(arrivals, rows["to"], rows["chance"] * scores[rows["origin"]])
+        return pa.table({"block": [key[0].as_py() % blocks], "scores": [arrivals.tobytes()]})
+
+    def gather(parts: pa.Table) -> pa.Table:
+        shares = parts["share"].to_pylist()
+        vectors = [np.frombuffer(part.as_buffer()) for part in parts["scores"]]
+        scores = sum(share * vector for share, vector in zip(shares, vectors) if share is not None)
+        real = np.flatnonzero(scores[1:]) + 1
+        change = np.abs(vectors[shares.index(None)][real] / scores[real] - 1).max(initial=0) if None in shares else 0.0
+        return pa.table({"block": parts["block"][:1], "scores": [scores.tobytes()], "change": [change]})
+
+    def unpack(row: pa.Table) -> pa.Table:
+        origins = np.arange(width - 1) * blocks + row["block"][0].as_py()
+        return pa.table({"origin": origins, "score": np.frombuffer(row["scores"][0].as_py())[1:]})
+
+    members = numbered.select("origin", (F.col("origin") % blocks).alias("block"))
+    scores = materialize(members.groupBy("block").applyInArrow(pack_start, packed))
+    jumps = scores.withColumn("share", F.lit(1 - damping))
+    own_tiles = F.explode(F.sequence(F.col("block") * blocks, (F.col("block") + 1) * blocks - 1)).alias("tile")
+    pieces = moves.mapInArrow(pack_moves, "tile long, moves binary")
+    jobs, settled = _stopping_rule(count, damping, tolerance)
+    with cached(pieces.repartition(blocks**2, "tile").sortWithinPartitions("tile")) as tiles:
+        # The planner learns how the tiles are laid out only once they are cached.
+        tiles.count()
+        for _ in range(jobs):
+            earlier = scores
+            for step in range(1, STEPS_PER_JOB + 1):
+                copies = scores.select(own_tiles, "scores").repartition(blocks**2, "tile")
+                arrivals = tiles.groupBy("tile").cogroup(copies.groupBy("tile")).applyInArrow(spread, packed)
+                parts = stack(arrivals.withColumn("share", F.lit(damping)), jumps)
+                # The earlier scores have no share; the last step measures its change against them.
+                parts = stack(parts, earlier) if step == STEPS_PER_JOB else parts
+                scores = parts.groupBy("block").applyInArrow(gather, f"{packed}, change double")
+            measured = Observation()
+            scores = materialize(scores.observe(measured, F.max("change").alias("change")).drop("change"))
+            if measured.get["change"] < settled:
+                break
+    return scores.groupBy("block").applyInArrow(unpack, "origin long, score double")
 
 
 def _moves(numbered: DataFrame, edges: DataFrame, count: int) -> DataFrame:
@@ -94,7 +187,8 @@ def _moves(numbered: DataFrame, edges: DataFrame, count: int) -> DataFrame:
     targets = numbered.select(F.col("node").alias("target"), F.col("origin").alias("to"))
     outflows = sources.join(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), "source", "left")
 
-    along_edges = lookup(edges, outflows, ["source"]).join(targets, "target")
+    typed = edges.withColumns({end: F.col(end).cast(numbered.schema["node"].dataType) for end in ("source", "target")})
+    along_edges = hashed_lookup(hashed_lookup(typed, outflows, ["source"]), targets, ["target"])
     hub_to_itself = numbered.sparkSession.range(HUB, HUB + 1, numPartitions=1).toDF("origin")
     return stack(
         along_edges.withColumn("chance", F.col("weight") / F.col("outflow")),

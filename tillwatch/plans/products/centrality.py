@@ -4,26 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.shop import or_zero
+from tillwatch.operators.frames import stack
 from tillwatch.operators.graph import page_rank
-from tillwatch.operators.joins import join_in_tiles
+from tillwatch.operators.joins import TILE_ROWS, in_parts, join_in_tiles
 from tillwatch.sinks.scratch import distilled, materialize
 from tillwatch.sources.warehouse import read_table
 
 
 def cart_steps(picks: DataFrame) -> DataFrame:
-    """The number of orders (``weight``) in which a ``target`` product was added right after a ``source``."""
-    position = F.col("cart_position").cast("long")
-    before = picks.select("order_id", (position + 1).alias("position"), F.col("product_id").alias("source"))
-    after = picks.select("order_id", position.alias("position"), F.col("product_id").alias("target"))
-    steps = join_in_tiles(before, after, ["order_id", "position"]).where(F.col("source") != F.col("target"))
-    return steps.groupBy("source", "target").agg(F.count_distinct("order_id").alias("weight"))
+    """The number of orders (``weight``) in which a ``target`` product was added right after a ``source``.
+
+    An ordinary cart is paired within one row. Only the long ones need a join.
+    """
+    count = picks.count()
+    picks = picks.select("order_id", F.col("cart_position").cast("long").alias("position"), "product_id")
+    long_orders = materialize(picks.groupBy("order_id").count().where(F.col("count") > TILE_ROWS).drop("count"))
+
+    short = in_parts(picks.join(long_orders, "order_id", "anti"), ["order_id"], count)
+    in_short_carts = (
+        short.groupBy("order_id")
+        .agg(F.collect_list(F.struct("position", "product_id")).alias("cart"))
+        .withColumn("before", F.explode("cart"))
+        .withColumn("after", F.explode("cart"))
+        .where(F.col("after.position") == F.col("before.position") + 1)
+        .select("order_id", F.col("before.product_id").alias("source"), F.col("after.product_id").alias("target"))
+    )
+
+    long = materialize(picks.join(long_orders, "order_id").distinct())
+    before = long.withColumn("position", F.col("position") + 1).withColumnRenamed("product_id", "source")
+    after = long.withColumnRenamed("product_id", "target")
+    in_long_carts = join_in_tiles(before, after, ["order_id", "position"]).drop("position")
+
+    steps = stack(in_short_carts.distinct(), in_long_carts.distinct()).where(F.col("source") != F.col("target"))
+    ends = ["source", "target"]
+    return in_parts(steps.select(ends), ends, count).groupBy(ends).agg(F.count("*").alias("weight"))
 
 
 def product_centrality(spark: SparkSession, source: str, damping: float = 0.85, tolerance: float = 5e-7) -> DataFrame:
     """Each product's PageRank over consecutive cart positions, and the number of products that lead to it."""
     lines = read_table(spark, source, "order_lines")
-    picks = materialize(lines.select("order_id", "cart_position", "product_id").dropna().distinct())
-    steps = materialize(cart_steps(picks))
+    picks = lines.select("order_id", "cart_position", "product_id").dropna()
+    steps = distilled(spark, lambda: cart_steps(picks))
     products = picks.select(F.col("product_id").alias("node")).distinct()
     scores = distilled(spark, lambda: page_rank(products, steps, damping, tolerance))
     sources = steps.groupBy(F.col("target").alias("node")).count()
