@@ -99,3 +99,15 @@ def test_a_large_walk_shuffles_packed_scores_and_not_its_moves(plans, monkeypatc
     plan = plans("product_centrality")
     assert re.search(r"FlatMapCoGroupsInArrow.*\n.*InMemoryTableScan \[tile#", plan)
     assert not re.search(r"hashpartitioning\(to#", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "order_value_distribution",
+    ],
+)
+def test_the_lines_of_a_best_seller_are_neither_sorted_nor_aggregated_in_its_task(plans, name):
+    plan = plans(name)
+    assert re.search(r"ShuffledHashJoin \[product_id#.*BuildRight", plan)
+    assert not re.search(r"Aggregate.*\n(.*Project.*\n)*.*Join \[product_id#", plan)

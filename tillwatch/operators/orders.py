@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.shop import IOS, PC, platform, total
 from tillwatch.operators.frames import on_valid_days
-from tillwatch.operators.joins import in_parts, lookup
+from tillwatch.operators.joins import hashed_lookup, in_parts, lookup
 
 # An order exists on one day: lines and headers match only if they carry the same day text.
 ORDER = ["order_id", "order_date"]
@@ -60,8 +60,9 @@ def line_values(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def order_values(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each order's ``line_rows``, its ``units`` (pairs of a line and a price row) and their ``money``."""
-    priced = lookup(_sold(lines), price_list(products), ["product_id"], "left")
-    return priced.groupBy(ORDER).agg(
+    priced = hashed_lookup(_sold(lines), price_list(products), ["product_id"], "left")
+    # Adding up before the shuffle would keep an entry for every order of a best seller in that product's task.
+    return priced.repartition(*ORDER).groupBy(ORDER).agg(
         F.count("*").alias("line_rows"), total("listings").alias("units"), total("price").alias("money")
     )
 
