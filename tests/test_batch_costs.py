@@ -44,6 +44,7 @@ def plans(spark, messy_shop, monkeypatch) -> Iterator[Callable[[str], str]]:
     "name",
     [
         "product_recommendations",
+        "approx_similar_products",
     ],
 )
 def test_the_pairs_of_a_group_are_counted_without_joining_it_to_itself(plans, name):
