@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import day_key
 from tillwatch.functions.shop import money_total
 from tillwatch.operators.frames import applying, on_valid_days
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import hashed_lookup, in_parts, lookup
 from tillwatch.operators.orders import ORDER, identified, order_headings, price_list
 from tillwatch.operators.windows import add_up
 from tillwatch.sources.warehouse import read_sales_tables
@@ -15,13 +15,15 @@ from tillwatch.sources.warehouse import read_sales_tables
 def order_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     """The orders that the sales report loses or miscounts, with one row per fault."""
     lines, headers, products = read_sales_tables(spark, source)
+    priced = hashed_lookup(identified(lines), price_list(products), ["product_id"], "left")
+    marked = priced.select(*ORDER, "cart_position", F.isnull("lowest_price").alias("is_unpriced"))
     positions = (
-        lookup(identified(lines), price_list(products), ["product_id"], "left")
+        in_parts(marked, ORDER, lines.count())
         .groupBy(*ORDER, "cart_position")
         .agg(
             F.count("*").alias("line_rows"),
             (F.count("cart_position") > 1).cast("int").alias("shared_positions"),
-            F.count_if(F.isnull("lowest_price")).alias("unpriced"),
+            F.count_if("is_unpriced").alias("unpriced"),
         )
     )
     clients = identified(headers).groupBy(*ORDER, "client").agg(F.count("*").alias("header_rows"))
