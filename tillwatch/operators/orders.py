@@ -33,7 +33,8 @@ def lines_with_client(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def priced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every pair of a line and a row of its product in the price list. Unlisted products drop out."""
-    return lines.join(products.select(F.col("productid").alias("product_id"), "category", "price"), "product_id")
+    listings = products.select(F.col("productid").alias("product_id"), "category", "price")
+    return hashed_lookup(lines, listings, ["product_id"])
 
 
 def client_slice(rows: DataFrame, *clients: str) -> DataFrame:
