@@ -113,6 +113,7 @@ def test_a_large_walk_shuffles_packed_scores_and_not_its_moves(plans, monkeypatc
         "order_integrity_audit",
         "revenue_overcount_audit",
         "listed_lines",
+        "sales_trend",
     ],
 )
 def test_the_lines_of_a_best_seller_are_neither_sorted_nor_aggregated_in_its_task(plans, name):
