@@ -114,6 +114,7 @@ def test_a_large_walk_shuffles_packed_scores_and_not_its_moves(plans, monkeypatc
         "revenue_overcount_audit",
         "listed_lines",
         "sales_trend",
+        "buyer_rfm",
     ],
 )
 def test_the_lines_of_a_best_seller_are_neither_sorted_nor_aggregated_in_its_task(plans, name):
