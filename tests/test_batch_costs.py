@@ -115,6 +115,7 @@ def test_a_large_walk_shuffles_packed_scores_and_not_its_moves(plans, monkeypatc
         "listed_lines",
         "sales_trend",
         "buyer_rfm",
+        "cohort_revenue",
     ],
 )
 def test_the_lines_of_a_best_seller_are_neither_sorted_nor_aggregated_in_its_task(plans, name):
