@@ -122,3 +122,13 @@ def test_the_lines_of_a_best_seller_are_neither_sorted_nor_aggregated_in_its_tas
     plan = plans(name)
     assert re.search(r"ShuffledHashJoin \[product_id#.*BuildRight", plan)
     assert not re.search(r"Aggregate.*\n(.*Project.*\n)*.*Join \[product_id#", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "product_abc_classes",
+    ],
+)
+def test_narrow_rows_are_shuffled_without_a_stored_hash(plans, name):
+    assert "xxhash64" not in plans(name)

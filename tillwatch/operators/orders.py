@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.shop import IOS, PC, platform, total
 from tillwatch.operators.frames import on_valid_days
-from tillwatch.operators.joins import hashed_lookup, in_parts, lookup
+from tillwatch.operators.joins import hashed_lookup, in_parts, lean_lookup, lookup
 
 # An order exists on one day: lines and headers match only if they carry the same day text.
 ORDER = ["order_id", "order_date"]
@@ -53,7 +53,7 @@ def price_list(products: DataFrame, *by: str) -> DataFrame:
 
 def line_values(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each listed line's ``units`` (its product's price rows) and their ``money``, per ``category``."""
-    priced = lookup(_sold(lines), price_list(products, "category"), ["product_id"])
+    priced = hashed_lookup(_sold(lines), price_list(products, "category"), ["product_id"])
     return priced.select(
         *ORDER, "product_id", "category", F.col("listings").alias("units"), F.col("price").alias("money")
     )
@@ -108,7 +108,7 @@ def credited(values: DataFrame, headers: DataFrame, *by: str) -> DataFrame:
     Adds the valid ``day``. Orders without a priced line drop out, and repeated headers multiply.
     """
     parties = identified(headers).withColumn("platform", platform()).groupBy(*ORDER, *by).count()
-    matched = lookup(values.where(F.col("units") > 0), on_valid_days(parties, "order_date"), ORDER)
+    matched = lean_lookup(values.where(F.col("units") > 0), on_valid_days(parties, "order_date"), ORDER)
     return matched.withColumns({name: F.col(name) * F.col("count") for name in ("units", "money")}).drop("count")
 
 
