@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.models.training import WEEK, aged, fit_and_score, hold_out_week, run_folder
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.frames import stack
+from tillwatch.operators.joins import hashed_lookup, in_parts
 from tillwatch.operators.orders import purchases
+from tillwatch.sinks.scratch import materialize
 from tillwatch.sources.warehouse import read_table
 
 PAIR = ["user_name", "product_id"]
@@ -21,14 +23,16 @@ def reorder_prediction(spark: SparkSession, source: str, target: str | None = No
 
 
 def _pairs(history: DataFrame, next_week: DataFrame) -> DataFrame:
-    pairs = history.groupBy(PAIR).agg(F.count("*").alias("bought_days"))
-    again = next_week.groupBy(PAIR).agg(F.lit(True).alias("reordered"))
+    both = stack(history.withColumn("again", F.lit(False)), next_week.withColumn("again", F.lit(True)))
+    pairs = in_parts(both, PAIR, both.count()).groupBy(PAIR).agg(
+        F.count_if(~F.col("again")).alias("bought_days"), F.max("again").alias("reordered")
+    )
+    pairs = materialize(pairs.where(F.col("bought_days") > 0))
     users = history.select("user_name", "age").distinct().groupBy("user_name").agg(
         F.count("*").alias("visits"), F.min("age").alias("idle_days"), F.max("age").alias("tenure")
     )
     products = pairs.groupBy("product_id").agg(F.sum("bought_days").alias("sales"), F.count("*").alias("buyers"))
-    outcomes = pairs.join(again, PAIR, "left").fillna({"reordered": False})
-    return lookup(lookup(outcomes, users, ["user_name"]), products, ["product_id"])
+    return hashed_lookup(hashed_lookup(pairs, products, ["product_id"]), users, ["user_name"])
 
 
 def _features() -> list[Column]:
