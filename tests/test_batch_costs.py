@@ -133,3 +133,7 @@ def test_the_lines_of_a_best_seller_are_neither_sorted_nor_aggregated_in_its_tas
 )
 def test_narrow_rows_are_shuffled_without_a_stored_hash(plans, name):
     assert "xxhash64" not in plans(name)
+
+
+def test_the_fact_table_is_priced_before_its_lines_are_widened_by_headers(plans):
+    assert re.findall(r"Join \[(\w+)#", plans("priced_order_lines")) == ["order_id", "product_id"]

@@ -25,10 +25,10 @@ def _sold(lines: DataFrame) -> DataFrame:
     return identified(lines).select(*ORDER, "product_id")
 
 
-def lines_with_client(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every pair of a line and a header of its order on the same valid ``day``."""
+def lines_with_client(lines: DataFrame, headers: DataFrame, *also: str) -> DataFrame:
+    """Every pair of a line and a header of its order on the same valid ``day``; ``also`` keeps more line columns."""
     parties = on_valid_days(headers.select(*ORDER, "user_name", "client"), "order_date")
-    return lines.select(*ORDER, "product_id", "cart_position").join(parties, ORDER)
+    return lines.select(*ORDER, "product_id", "cart_position", *also).join(parties, ORDER)
 
 
 def priced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:

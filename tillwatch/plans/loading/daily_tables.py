@@ -67,7 +67,8 @@ def priced_order_lines(spark: SparkSession, source: str, target: str | None = No
     to the nightly report's revenue. A rerun replaces the days it covers. Returns the stored table.
     """
     lines, headers, products = read_sales_tables(spark, source)
-    facts = priced_lines(lines_with_client(lines, headers), products).select(
+    # Headers are joined last, which leaves an order's rows together, where their repeated columns compress.
+    facts = lines_with_client(priced_lines(lines, products), headers, "category", "price").select(
         day_key("day").alias("order_date"),
         "order_id",
         "product_id",
