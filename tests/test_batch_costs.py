@@ -129,6 +129,7 @@ def test_the_lines_of_a_best_seller_are_neither_sorted_nor_aggregated_in_its_tas
     [
         "product_abc_classes",
         "reorder_prediction",
+        "top_products_by_segment",
     ],
 )
 def test_narrow_rows_are_shuffled_without_a_stored_hash(plans, name):
