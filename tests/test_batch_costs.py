@@ -138,3 +138,17 @@ def test_narrow_rows_are_shuffled_without_a_stored_hash(plans, name):
 
 def test_the_fact_table_is_priced_before_its_lines_are_widened_by_headers(plans):
     assert re.findall(r"Join \[(\w+)#", plans("priced_order_lines")) == ["order_id", "product_id"]
+
+
+def test_the_cube_counts_members_without_windows(plans):
+    assert not re.search("Window|Cartesian|NestedLoop|Python|InArrow|InPandas", plans("sales_cube"))
+
+
+def test_an_order_on_two_platforms_counts_once_in_the_cubes_totals(spark, tmp_path):
+    source = write_shop(
+        tmp_path,
+        order_lines=[("o1", "p1", 1, "20240301")],
+        order_headers=[("o1", "u1", client, "20240301") for client in ("pc", "iOS", "iOS")],
+        products=[("p1", "Lamp", None, Decimal("2.50"))],
+    )
+    assert_same(FINITE_JOBS["sales_cube"](spark, source), defined(source, "sales_cube"))

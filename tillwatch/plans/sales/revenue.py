@@ -1,11 +1,14 @@
 """Revenue by week, platform, category and order. All of it adds up to the nightly report's figures."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import day_key, week_start
 from tillwatch.functions.shop import PLATFORMS, money_total, or_zero, total
-from tillwatch.operators.frames import days_spanned
+from tillwatch.operators.frames import days_spanned, stack
+from tillwatch.operators.joins import in_parts
 from tillwatch.operators.orders import ORDER, credited, line_values, matched_orders, order_values
 from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.running import distribution, percentile
@@ -27,46 +30,52 @@ def sales_cube(spark: SparkSession, source: str) -> DataFrame:
     ``rolled_up`` adds 4 for an omitted week, 2 for an omitted platform and 1 for an omitted category, which
     tells a subtotal from the null category.
 
-    A cube with two distinct counts would copy every line 24 times. Instead each order and each buyer is marked
-    in the first of its cells within every subtotal; the marks then add up like any other figure.
+    A cube with two distinct counts would shuffle every line 24 times. Instead the rows are shuffled once by order
+    and once by buyer, and each task counts its own orders or buyers.
     """
     lines, headers, products = read_sales_tables(spark, source)
-    sums = [F.sum("units").alias("units"), F.sum("money").alias("money")]
-    sold = _segmented(line_values(lines, products).groupBy(*ORDER, "category").agg(*sums), headers, "user_name")
-    members = sold.select("*", F.posexplode(F.array("order_id", "user_name")).alias("is_buyer", "member"))
-    cells = members.where(F.col("member").isNotNull()).groupBy("is_buyer", "member", *SEGMENT).agg(*sums)
-
-    marks = _first_cell_marks(Window.partitionBy("member", "is_buyer"))
-    counts = F.create_map(*(part for level in marks for part in (F.lit(level), F.count_if(f"first_{level}"))))
-    marked = cells.withColumns({f"first_{level}": mark for level, mark in marks.items()})
-    condensed = marked.groupBy("is_buyer", *SEGMENT).agg(*sums, counts.alias("counts"))
-
-    kept = (F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in BITS.items())
-    is_buyer = F.col("is_buyer") == 1
-    return (
-        condensed.select("*", F.explode("counts").alias("rolled_up", "members"))
-        .groupBy("rolled_up", *kept)
-        .agg(
-            total(F.when(~is_buyer, F.col("units"))).alias("units"),
-            total(F.when(~is_buyer, F.col("members"))).alias("order_count"),
-            total(F.when(is_buyer, F.col("members"))).alias("buyers"),
-            money_total(F.when(~is_buyer, F.col("money"))).alias("money_sum"),
-        )
+    count, sums = lines.count(), [F.sum("units").alias("units"), F.sum("money").alias("money")]
+    values = in_parts(line_values(lines, products), ORDER, count).groupBy(*ORDER, "category").agg(*sums)
+    sold = _segmented(values, headers, "user_name")
+    sold = materialize(sold.select("order_id", "user_name", *SEGMENT, "units", "money"))
+
+    cells = sold.groupBy(SEGMENT).agg(*sums)
+    orders = _distinct_members(sold, "order_id", count).withColumnRenamed("members", "order_count")
+    buyers = _distinct_members(sold, "user_name", count).withColumnRenamed("members", "buyers")
+    return stack(_at_levels(cells, range(2 ** len(BITS))), orders, buyers).groupBy("rolled_up", *SEGMENT).agg(
+        *(total(name).alias(name) for name in ("units", "order_count", "buyers")),
+        money_total("money").alias("money_sum"),
     )
 
 
-def _first_cell_marks(member: WindowSpec) -> dict[int, Column]:
-    """For each ``rolled_up`` level, whether a cell is the member's first one in its subtotal.
+def _distinct_members(sold: DataFrame, member: str, count: int) -> DataFrame:
+    """Rows that add up to every subtotal's number of distinct ``members``.
 
-    Every subset of three dimensions starts one of their three rotations, so three sorts serve all levels.
+    A member's platforms are kept as a set of bits, which halves the groupings. The sets are taken apart only
+    after their members have been counted.
     """
-    marks = {0: F.lit(True), sum(BITS.values()): F.row_number().over(member.orderBy(SEGMENT)) == 1}
-    for turn in range(len(SEGMENT)):
-        order = SEGMENT[turn:] + SEGMENT[:turn]
-        for size in (1, 2):
-            subtotal, level = F.struct(*order[:size]), sum(BITS[name] for name in order[size:])
-            marks[level] = ~subtotal.eqNullSafe(F.lag(subtotal).over(member.orderBy(order)))
-    return marks
+    bit = F.create_map(*(F.lit(part) for n, name in enumerate(PLATFORMS) for part in (name, 1 << n)))[F.col("platform")]
+    named = sold.where(F.col(member).isNotNull()).withColumn("bit", bit)
+    with_platform = [level for level in range(2 ** len(BITS)) if not level & BITS["platform"]]
+    counted = (
+        _at_levels(in_parts(named, [member], count), with_platform)
+        .groupBy(member, "rolled_up", "week", "category")
+        .agg(F.bit_or("bit").alias("platforms"))
+        .groupBy("rolled_up", "week", "category", "platforms")
+        .agg(F.count("*").alias("members"))
+    )
+    is_total = F.isnull("platform")
+    return (
+        counted.withColumn("platform", F.explode(F.lit([*PLATFORMS, None])))
+        .where(is_total | (F.col("platforms").bitwiseAND(bit) > 0))
+        .withColumn("rolled_up", F.col("rolled_up") + is_total.cast("int") * BITS["platform"])
+    )
+
+
+def _at_levels(rows: DataFrame, levels: Iterable[int]) -> DataFrame:
+    """A copy of each row for every ``rolled_up`` level, with null in the dimensions that the level omits."""
+    kept = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in BITS.items()}
+    return rows.withColumn("rolled_up", F.explode(F.lit(list(levels)))).withColumns(kept)
 
 
 def top_products_by_segment(spark: SparkSession, source: str, n: int = 3) -> DataFrame:
