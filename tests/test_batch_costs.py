@@ -46,6 +46,7 @@ def plans(spark, messy_shop, monkeypatch) -> Iterator[Callable[[str], str]]:
         "product_recommendations",
         "approx_similar_products",
         "products_bought_together",
+        "product_families",
     ],
 )
 def test_the_pairs_of_a_group_are_counted_without_joining_it_to_itself(plans, name):
