@@ -153,3 +153,9 @@ def test_an_order_on_two_platforms_counts_once_in_the_cubes_totals(spark, tmp_pa
         products=[("p1", "Lamp", None, Decimal("2.50"))],
     )
     assert_same(FINITE_JOBS["sales_cube"](spark, source), defined(source, "sales_cube"))
+
+
+def test_distinct_rows_are_counted_in_parts_that_grow_in_number_with_the_table(spark, plans, messy_shop, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 1)
+    parts = max(spark.read.parquet(f"{messy_shop}/order_lines.parquet").count(), spark.sparkContext.defaultParallelism)
+    assert re.search(rf"partial_count.*\n.*hashpartitioning\(order_id#.*, {parts}\)", plans("load_daily_tables"))

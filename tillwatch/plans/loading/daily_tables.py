@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import day_key
 from tillwatch.functions.shop import platform
 from tillwatch.operators.frames import on_valid_days, stack
+from tillwatch.operators.joins import in_parts
 from tillwatch.operators.orders import lines_with_client, priced_lines
 from tillwatch.session import side_by_side
 from tillwatch.sinks.scratch import new_target
@@ -53,7 +54,8 @@ def _load(extract: DataFrame, name: str, table: str, target: str) -> DataFrame:
     )
     date = F.when(F.col("load_status") == "loaded", day_text.try_cast("long"))
     return (
-        written.groupBy(written.columns)
+        in_parts(written, written.columns, extract.count())
+        .groupBy(written.columns)
         .agg(F.count("*").alias("row_copies"))
         .groupBy(F.lit(table).alias("table_name"), F.col("load_status").alias("status"), date.alias("date"))
         .agg(F.sum("row_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
