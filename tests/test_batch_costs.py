@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 
@@ -159,3 +160,17 @@ def test_distinct_rows_are_counted_in_parts_that_grow_in_number_with_the_table(s
     monkeypatch.setattr(joins, "TASK_ROWS", 1)
     parts = max(spark.read.parquet(f"{messy_shop}/order_lines.parquet").count(), spark.sparkContext.defaultParallelism)
     assert re.search(rf"partial_count.*\n.*hashpartitioning\(order_id#.*, {parts}\)", plans("load_daily_tables"))
+
+
+def test_items_too_common_to_be_similar_are_not_sent_as_followers(spark, monkeypatch):
+    sent, counted = [], overlap._counted
+
+    def noted(followers):
+        sent.extend((row.a, b) for row in followers.collect() for b in row.followers or ())
+        return counted(followers)
+
+    monkeypatch.setattr(overlap, "_counted", noted)
+    rows = [(group, item) for item, support in {1: 3, 2: 10, 3: 12, 4: 40, 5: 200}.items() for group in range(support)]
+    found = overlap.overlapping_pairs(spark.createDataFrame(rows, "group long, item long"), 2, Fraction("0.3"))
+    assert rows_of(found) == [(1, 2, 3, 10, 3), (2, 3, 10, 12, 10), (3, 4, 12, 40, 12)]
+    assert sorted(set(sent)) == [(1, 2), (2, 3), (3, 4)]
