@@ -174,3 +174,30 @@ def test_items_too_common_to_be_similar_are_not_sent_as_followers(spark, monkeyp
     found = overlap.overlapping_pairs(spark.createDataFrame(rows, "group long, item long"), 2, Fraction("0.3"))
     assert rows_of(found) == [(1, 2, 3, 10, 3), (2, 3, 10, 12, 10), (3, 4, 12, 40, 12)]
     assert sorted(set(sent)) == [(1, 2), (2, 3), (3, 4)]
+
+
+@pytest.fixture
+def shuffles(spark, plans, messy_shop, monkeypatch) -> Callable[[str], dict[str, list[bool]]]:
+    """Gives, by their keys, whether each of a job's shuffles has more parts because its table is large."""
+    tables = ("order_lines", "order_headers", "logins")
+    fewest = min(spark.read.parquet(f"{messy_shop}/{table}.parquet").count() for table in tables)
+    fixed = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    monkeypatch.setattr(joins, "TASK_ROWS", fewest / (fixed + 1))
+
+    def of(name: str) -> dict[str, list[bool]]:
+        found = defaultdict(list)
+        for keys, parts in re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]", plans(name)):
+            found[re.sub(r"#\w+", "", keys)].append(int(parts) > fixed)
+        return found
+
+    return of
+
+
+def shuffles_by_order(found: dict[str, list[bool]]) -> list[bool]:
+    return [grows for keys, each in found.items() if keys.startswith(("order_id", "known_order_id")) for grows in each]
+
+
+def test_a_backfill_keeps_orders_logins_and_product_days_in_bounded_parts(shuffles):
+    found = shuffles("daily_reports_backfill")
+    assert shuffles_by_order(found) == [True, True]
+    assert found["login_date, user_name"] == found["order_date, product_id"] == [True]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.frames import on_valid_days
+from tillwatch.operators.joins import in_parts
 
 
 def info_rows(log: DataFrame) -> DataFrame:
@@ -24,7 +25,8 @@ def daily_active_users(logins: DataFrame) -> DataFrame:
     ``dau`` is the published figure. It counts distinct whole rows, so a user counts once for every
     combination of action and client; ``distinct_users`` counts names.
     """
-    per_user = info_rows(logins).distinct().groupBy("login_date", "user_name").count()
+    user_day = ["login_date", "user_name"]
+    per_user = in_parts(info_rows(logins), user_day, logins.count()).distinct().groupBy(user_day).count()
     per_day = per_user.groupBy("login_date").agg(
         F.sum("count").alias("dau"), F.count("user_name").alias("distinct_users")
     )

@@ -59,18 +59,23 @@ def line_values(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def order_values(lines: DataFrame, products: DataFrame) -> DataFrame:
+def order_rows(lines: DataFrame, headers: DataFrame) -> int:
+    """The ``count`` that cuts lines and headers into the same bounded parts, which join without another shuffle."""
+    return max(lines.count(), headers.count())
+
+
+def order_values(lines: DataFrame, products: DataFrame, count: int | None = None) -> DataFrame:
     """Each order's ``line_rows``, its ``units`` (pairs of a line and a price row) and their ``money``."""
     priced = hashed_lookup(_sold(lines), price_list(products), ["product_id"], "left")
     # Adding up before the shuffle would keep an entry for every order of a best seller in that product's task.
-    return priced.repartition(*ORDER).groupBy(ORDER).agg(
+    return in_parts(priced, ORDER, count or lines.count()).groupBy(ORDER).agg(
         F.count("*").alias("line_rows"), total("listings").alias("units"), total("price").alias("money")
     )
 
 
-def order_headings(headers: DataFrame) -> DataFrame:
+def order_headings(headers: DataFrame, count: int | None = None) -> DataFrame:
     """Each order on a valid ``day``, with its smallest ``client`` and how many headers it has per platform."""
-    headings = identified(headers).groupBy(ORDER).agg(
+    headings = in_parts(identified(headers), ORDER, count or headers.count()).groupBy(ORDER).agg(
         F.min("client").alias("client"),
         F.count("*").alias("header_rows"),
         F.count_if(F.col("client") == PC).alias("pc_rows"),
@@ -81,7 +86,8 @@ def order_headings(headers: DataFrame) -> DataFrame:
 
 def matched_orders(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order with both a line and a header: its :func:`order_values` and :func:`order_headings`."""
-    return order_values(lines, products).join(order_headings(headers), ORDER)
+    count = order_rows(lines, headers)
+    return order_values(lines, products, count).join(order_headings(headers, count), ORDER)
 
 
 def order_counts() -> list[Column]:

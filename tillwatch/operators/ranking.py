@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.frames import on_valid_days
+from tillwatch.operators.joins import in_parts
 
 PLACES = ("first", "second", "third")
 UNFILLED = {"product_id": "", "sells": 0}
@@ -23,11 +24,9 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 
 def product_sales(lines: DataFrame) -> DataFrame:
     """Each product's ``sells`` per valid ``day``: its lines that name an order, with or without a header."""
-    counted = (
-        lines.where(F.col("product_id").isNotNull())
-        .groupBy("order_date", "product_id")
-        .agg(F.count("order_id").alias("sells"))
-    )
+    product_day = ["order_date", "product_id"]
+    sold = lines.where(F.col("product_id").isNotNull()).select(*product_day, F.isnotnull("order_id").alias("ordered"))
+    counted = in_parts(sold, product_day, lines.count()).groupBy(product_day).agg(F.count_if("ordered").alias("sells"))
     return on_valid_days(counted, "order_date").drop("order_date")
 
 

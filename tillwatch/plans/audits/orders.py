@@ -7,7 +7,7 @@ from tillwatch.functions.dates import day_key
 from tillwatch.functions.shop import money_total
 from tillwatch.operators.frames import applying, on_valid_days
 from tillwatch.operators.joins import hashed_lookup, in_parts
-from tillwatch.operators.orders import ORDER, identified, order_headings, price_list
+from tillwatch.operators.orders import ORDER, identified, order_headings, order_rows, price_list
 from tillwatch.operators.windows import add_up
 from tillwatch.sources.warehouse import read_sales_tables
 
@@ -47,14 +47,15 @@ def order_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
 def revenue_overcount_audit(spark: SparkSession, source: str) -> DataFrame:
     """Each day's reported revenue, and what is left as repeated headers, prices and lines are removed in turn."""
     lines, headers, products = read_sales_tables(spark, source)
-    priced = in_parts(hashed_lookup(identified(lines), price_list(products), ["product_id"]), ORDER, lines.count())
+    count = order_rows(lines, headers)
+    priced = in_parts(hashed_lookup(identified(lines), price_list(products), ["product_id"]), ORDER, count)
     distinct_lines = priced.groupBy(*ORDER, "product_id", "cart_position", "price", "lowest_price").count()
     orders = distinct_lines.groupBy(ORDER).agg(
         F.sum(F.col("count") * F.col("price")).alias("all_prices"),
         F.sum(F.col("count") * F.col("lowest_price")).alias("one_price"),
         F.sum("lowest_price").alias("one_line"),
     )
-    return orders.join(order_headings(headers), ORDER).groupBy(day_key("day").alias("order_date")).agg(
+    return orders.join(order_headings(headers, count), ORDER).groupBy(day_key("day").alias("order_date")).agg(
         money_total(F.col("all_prices") * F.col("header_rows")).alias("reported_money"),
         money_total("all_prices").alias("one_header_money"),
         money_total("one_price").alias("one_price_money"),
