@@ -201,3 +201,7 @@ def test_a_backfill_keeps_orders_logins_and_product_days_in_bounded_parts(shuffl
     found = shuffles("daily_reports_backfill")
     assert shuffles_by_order(found) == [True, True]
     assert found["login_date, user_name"] == found["order_date, product_id"] == [True]
+
+
+def test_the_sales_history_shuffles_lines_and_headers_once_into_bounded_parts(shuffles):
+    assert shuffles_by_order(shuffles("sales_history")) == [True, True]
