@@ -205,3 +205,8 @@ def test_a_backfill_keeps_orders_logins_and_product_days_in_bounded_parts(shuffl
 
 def test_the_sales_history_shuffles_lines_and_headers_once_into_bounded_parts(shuffles):
     assert shuffles_by_order(shuffles("sales_history")) == [True, True]
+
+
+def test_baskets_are_stored_whole_and_in_bounded_parts(shuffles):
+    found = shuffles("products_bought_together")
+    assert shuffles_by_order(found) == found["order_id"] == [True]

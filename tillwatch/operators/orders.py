@@ -136,5 +136,8 @@ def purchases(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def basket_contents(lines: DataFrame) -> DataFrame:
-    """Distinct ``order_id`` and ``product_id`` pairs, whatever their day."""
-    return lines.select("order_id", "product_id").dropna().distinct()
+    """Distinct ``order_id`` and ``product_id`` pairs, whatever their day.
+
+    A basket's rows stay together, so that a later count by basket shuffles one row for it and not one per product.
+    """
+    return in_parts(lines.select("order_id", "product_id").dropna(), ["order_id"], lines.count()).distinct()
