@@ -210,3 +210,7 @@ def test_the_sales_history_shuffles_lines_and_headers_once_into_bounded_parts(sh
 def test_baskets_are_stored_whole_and_in_bounded_parts(shuffles):
     found = shuffles("products_bought_together")
     assert shuffles_by_order(found) == found["order_id"] == [True]
+
+
+def test_daily_revenue_shuffles_lines_and_headers_once_into_bounded_parts(shuffles):
+    assert shuffles_by_order(shuffles("daily_revenue")) == [True, True]
