@@ -214,3 +214,7 @@ def test_baskets_are_stored_whole_and_in_bounded_parts(shuffles):
 
 def test_daily_revenue_shuffles_lines_and_headers_once_into_bounded_parts(shuffles):
     assert shuffles_by_order(shuffles("daily_revenue")) == [True, True]
+
+
+def test_the_trend_credits_orders_in_the_bounded_parts_that_add_them_up(shuffles):
+    assert shuffles_by_order(shuffles("sales_trend")) == [True, True]

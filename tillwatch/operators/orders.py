@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.shop import IOS, PC, platform, total
 from tillwatch.operators.frames import on_valid_days
-from tillwatch.operators.joins import hashed_lookup, in_parts, lean_lookup, lookup
+from tillwatch.operators.joins import hashed_lookup, in_parts, lookup
 
 # An order exists on one day: lines and headers match only if they carry the same day text.
 ORDER = ["order_id", "order_date"]
@@ -108,16 +108,25 @@ def revenues() -> list[Column]:
     return [amount.cast("double").alias(name) for name, amount in sums.items()]
 
 
-def credited(values: DataFrame, headers: DataFrame, *by: str) -> DataFrame:
+def credited(values: DataFrame, headers: DataFrame, *by: str, count: int | None = None) -> DataFrame:
     """Credit line or order values to their headers' ``user_name``, ``platform`` or both.
 
-    Adds the valid ``day``. Orders without a priced line drop out, and repeated headers multiply.
+    Adds the valid ``day``. Orders without a priced line drop out, and repeated headers multiply. A task keeps
+    one part of the headers, cut by ``count`` (see :func:`order_rows`), and streams the values past it.
     """
-    parties = identified(headers).withColumn("platform", platform()).groupBy(*ORDER, *by).count()
-    matched = lean_lookup(values.where(F.col("units") > 0), on_valid_days(parties, "order_date"), ORDER)
+    count = count or headers.count()
+    parties = in_parts(identified(headers).withColumn("platform", platform()), ORDER, count)
+    parties = on_valid_days(parties.groupBy(*ORDER, *by).count(), "order_date")
+    matched = in_parts(values.where(F.col("units") > 0), ORDER, count).join(parties.hint("shuffle_hash"), ORDER)
     return matched.withColumns({name: F.col(name) * F.col("count") for name in ("units", "money")}).drop("count")
 
 
+def credited_orders(lines: DataFrame, headers: DataFrame, products: DataFrame, *by: str) -> DataFrame:
+    """The :func:`order_values`, :func:`credited` in the same tasks that add them up."""
+    count = order_rows(lines, headers)
+    return credited(order_values(lines, products, count), headers, *by, count=count)
+
+
 def fulfilled_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The headers that name a user and whose order has a line on the same valid ``day``."""
     named = on_valid_days(headers.where(F.col("user_name").isNotNull()), "order_date")

@@ -9,7 +9,7 @@ from tillwatch.functions.dates import day_key, week_start
 from tillwatch.functions.shop import PLATFORMS, money_total, or_zero, total
 from tillwatch.operators.frames import days_spanned, stack
 from tillwatch.operators.joins import in_parts
-from tillwatch.operators.orders import ORDER, credited, line_values, matched_orders, order_values
+from tillwatch.operators.orders import ORDER, credited, credited_orders, line_values, matched_orders, order_rows
 from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.running import distribution, percentile
 from tillwatch.sinks.scratch import materialize
@@ -20,8 +20,8 @@ BITS = {"week": 4, "platform": 2, "category": 1}
 SEGMENT = list(BITS)
 
 
-def _segmented(values: DataFrame, headers: DataFrame, *by: str) -> DataFrame:
-    return credited(values, headers, "platform", *by).withColumn("week", day_key(week_start("day")))
+def _segmented(values: DataFrame, headers: DataFrame, *by: str, count: int | None = None) -> DataFrame:
+    return credited(values, headers, "platform", *by, count=count).withColumn("week", day_key(week_start("day")))
 
 
 def sales_cube(spark: SparkSession, source: str) -> DataFrame:
@@ -34,9 +34,9 @@ def sales_cube(spark: SparkSession, source: str) -> DataFrame:
     and once by buyer, and each task counts its own orders or buyers.
     """
     lines, headers, products = read_sales_tables(spark, source)
-    count, sums = lines.count(), [F.sum("units").alias("units"), F.sum("money").alias("money")]
+    count, sums = order_rows(lines, headers), [F.sum("units").alias("units"), F.sum("money").alias("money")]
     values = in_parts(line_values(lines, products), ORDER, count).groupBy(*ORDER, "category").agg(*sums)
-    sold = _segmented(values, headers, "user_name")
+    sold = _segmented(values, headers, "user_name", count=count)
     sold = materialize(sold.select("order_id", "user_name", *SEGMENT, "units", "money"))
 
     cells = sold.groupBy(SEGMENT).agg(*sums)
@@ -91,7 +91,7 @@ def top_products_by_segment(spark: SparkSession, source: str, n: int = 3) -> Dat
 def sales_trend(spark: SparkSession, source: str) -> DataFrame:
     """Each platform's daily revenue against its seven-day mean, the week before and the month so far."""
     lines, headers, products = read_sales_tables(spark, source)
-    orders = credited(order_values(lines, products), headers, "platform")
+    orders = credited_orders(lines, headers, products, "platform")
     earned = materialize(orders.groupBy("day", "platform").agg(F.sum("money").alias("money")))
     grid = days_spanned(earned).withColumn("platform", F.explode(F.lit(list(PLATFORMS))))
     series = grid.join(earned, ["day", "platform"], "left").withColumn("money", or_zero("money"))
