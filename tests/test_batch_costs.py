@@ -218,3 +218,9 @@ def test_daily_revenue_shuffles_lines_and_headers_once_into_bounded_parts(shuffl
 
 def test_the_trend_credits_orders_in_the_bounded_parts_that_add_them_up(shuffles):
     assert shuffles_by_order(shuffles("sales_trend")) == [True, True]
+
+
+def test_the_distinct_orders_of_buyers_are_counted_in_bounded_parts(shuffles):
+    found = shuffles("buyer_rfm")
+    assert shuffles_by_order(found) == [True, True]
+    assert found["user_name, order_id"] == [True]

@@ -7,7 +7,8 @@ from tillwatch.functions.dates import day_key
 from tillwatch.functions.shop import platform
 from tillwatch.operators.accounts import named_info_rows
 from tillwatch.operators.frames import on_valid_days, overall
-from tillwatch.operators.orders import credited, fulfilled_headers, order_values, purchases
+from tillwatch.operators.joins import in_parts
+from tillwatch.operators.orders import credited_orders, fulfilled_headers, purchases
 from tillwatch.operators.running import distribution, percentile
 from tillwatch.operators.windows import add_up
 from tillwatch.sinks.scratch import materialize
@@ -23,9 +24,9 @@ def buyer_rfm(spark: SparkSession, source: str) -> DataFrame:
     equal scores and the buyers are never sorted as one group.
     """
     lines, headers, products = read_sales_tables(spark, source)
-    orders = credited(order_values(lines, products), headers.where(F.col("user_name").isNotNull()), "user_name")
+    orders = credited_orders(lines, headers.where(F.col("user_name").isNotNull()), products, "user_name")
     buyers = materialize(
-        orders.groupBy("user_name").agg(
+        in_parts(orders, ["user_name", "order_id"], headers.count()).groupBy("user_name").agg(
             F.unix_date(F.max("day")).alias("last_day"),
             F.count_distinct("order_id").alias("order_count"),
             F.sum("money").alias("money"),
