@@ -224,3 +224,9 @@ def test_the_distinct_orders_of_buyers_are_counted_in_bounded_parts(shuffles):
     found = shuffles("buyer_rfm")
     assert shuffles_by_order(found) == [True, True]
     assert found["user_name, order_id"] == [True]
+
+
+def test_the_spending_of_cohorts_is_added_up_and_joined_in_bounded_parts(shuffles):
+    found = shuffles("cohort_revenue")
+    assert shuffles_by_order(found) == [True, True]
+    assert found["user_name, day"] == [True] and found["user_name"].count(True) == 2

@@ -7,7 +7,8 @@ from tillwatch.functions.dates import day_key
 from tillwatch.functions.shop import or_zero
 from tillwatch.operators.accounts import active_days, cohorts
 from tillwatch.operators.frames import overall
-from tillwatch.operators.orders import credited, fulfilled_headers, order_values
+from tillwatch.operators.joins import in_parts
+from tillwatch.operators.orders import credited_orders, fulfilled_headers
 from tillwatch.sinks.scratch import materialize
 from tillwatch.sources.warehouse import read_sales_tables, read_table
 
@@ -39,12 +40,13 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
 def cohort_revenue(spark: SparkSession, source: str) -> DataFrame:
     """How each cohort's revenue per registered user builds up in the weeks after sign-up."""
     lines, headers, products = read_sales_tables(spark, source)
-    members = cohorts(read_table(spark, source, "registrations"))
-    orders = credited(order_values(lines, products), headers, "user_name")
+    registrations = read_table(spark, source, "registrations")
+    members, count = cohorts(registrations), max(headers.count(), registrations.count())
+    orders = in_parts(credited_orders(lines, headers, products, "user_name"), ["user_name", "day"], count)
+    spent = orders.groupBy("user_name", "day").agg(F.sum("money").alias("money"))
     weeks = (
-        orders.groupBy("user_name", "day")
-        .agg(F.sum("money").alias("money"))
-        .join(members, "user_name")
+        in_parts(spent, ["user_name"], count)
+        .join(in_parts(members, ["user_name"], count), "user_name")
         .where(F.col("day") >= F.col("cohort"))
         .groupBy("cohort", F.floor(F.datediff("day", "cohort") / 7).cast("int").alias("age_weeks"))
         .agg(F.count_distinct("user_name").alias("buyers"), F.sum("money").alias("money"))
