@@ -230,3 +230,9 @@ def test_the_spending_of_cohorts_is_added_up_and_joined_in_bounded_parts(shuffle
     found = shuffles("cohort_revenue")
     assert shuffles_by_order(found) == [True, True]
     assert found["user_name, day"] == [True] and found["user_name"].count(True) == 2
+
+
+def test_the_earnings_of_segments_are_added_up_and_ranked_in_bounded_parts(shuffles):
+    found = shuffles("top_products_by_segment")
+    assert shuffles_by_order(found) == [True, True]
+    assert found["week, platform, category, product_id"] == [True]

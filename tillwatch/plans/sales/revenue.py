@@ -81,7 +81,8 @@ def _at_levels(rows: DataFrame, levels: Iterable[int]) -> DataFrame:
 def top_products_by_segment(spark: SparkSession, source: str, n: int = 3) -> DataFrame:
     """The products that earn most in each week, platform and category."""
     lines, headers, products = read_sales_tables(spark, source)
-    earnings = _segmented(line_values(lines, products), headers).groupBy(*SEGMENT, "product_id").agg(
+    sold, earner = _segmented(line_values(lines, products), headers), [*SEGMENT, "product_id"]
+    earnings = in_parts(sold, earner, lines.count()).groupBy(earner).agg(
         F.sum("units").alias("units"), F.sum("money").alias("money")
     )
     ranked = top_rows(earnings, SEGMENT, [F.desc("money"), "product_id"], n)
