@@ -236,3 +236,9 @@ def test_the_earnings_of_segments_are_added_up_and_ranked_in_bounded_parts(shuff
     found = shuffles("top_products_by_segment")
     assert shuffles_by_order(found) == [True, True]
     assert found["week, platform, category, product_id"] == [True]
+
+
+def test_families_shuffle_whole_baskets_and_only_the_followers_in_reach(plans):
+    plan = plans("product_families")
+    assert re.search(r"hashpartitioning\(order_id#\d+, \d+\), REPARTITION_BY_NUM", plan)
+    assert re.search(r"filter\(followers#.* < end#", plan)
