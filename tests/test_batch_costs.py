@@ -242,3 +242,25 @@ def test_families_shuffle_whole_baskets_and_only_the_followers_in_reach(plans):
     plan = plans("product_families")
     assert re.search(r"hashpartitioning\(order_id#\d+, \d+\), REPARTITION_BY_NUM", plan)
     assert re.search(r"filter\(followers#.* < end#", plan)
+
+
+@pytest.mark.parametrize("name", ["sales_history", "daily_order_counts"])
+def test_orders_are_counted_per_platform_without_sorting_their_headers(plans, name):
+    assert not re.search(r"SortAggregate\(key=\[order_id#", plans(name))
+
+
+def test_repeated_headers_are_dropped_before_the_sort_that_names_an_orders_client(plans):
+    assert re.search(r"HashAggregate\(keys=\[order_id#\d+, order_date#\d+, client#\d+\]", plans("counted_orders"))
+
+
+def test_an_order_counts_under_its_smallest_client_whatever_its_others_are(spark, tmp_path):
+    clients = [None, "", "PC", "android", "iOS", "iOS ", "pc", "web"]
+    orders = {f"o{n}": trio for n, trio in enumerate(itertools.combinations_with_replacement(clients, 3))}
+    source = write_shop(
+        tmp_path,
+        order_lines=[(order, "p1", 1, "20240301") for order in orders],
+        order_headers=[(order, "u1", client, "20240301") for order, trio in orders.items() for client in trio],
+        products=[("p1", "Lamp", None, Decimal("2.50"))],
+    )
+    for name in ("sales_history", "counted_orders"):
+        assert_same(FINITE_JOBS[name](spark, source), defined(source, name))

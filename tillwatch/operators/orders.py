@@ -8,7 +8,7 @@ multiplication is done on counts, which keeps a much-repeated order or product f
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.shop import IOS, PC, platform, total
+from tillwatch.functions.shop import ANDROID, IOS, PC, platform, total
 from tillwatch.operators.frames import on_valid_days
 from tillwatch.operators.joins import hashed_lookup, in_parts, lookup
 
@@ -73,10 +73,19 @@ def order_values(lines: DataFrame, products: DataFrame, count: int | None = None
     )
 
 
+def _is_smallest(client: str) -> Column:
+    return F.bool_or(F.col("client") == client) & F.bool_and(F.col("client") >= client)
+
+
 def order_headings(headers: DataFrame, count: int | None = None) -> DataFrame:
-    """Each order on a valid ``day``, with its smallest ``client`` and how many headers it has per platform."""
+    """Each order on a valid ``day``: its smallest ``client``, that one's ``platform`` and its headers per platform.
+
+    Spark finds a smallest text by sorting, so reading ``client`` holds all of an order's headers in one task (see
+    :func:`order_clients`). The other columns take one entry per order, however often it is repeated.
+    """
     headings = in_parts(identified(headers), ORDER, count or headers.count()).groupBy(ORDER).agg(
         F.min("client").alias("client"),
+        F.when(_is_smallest(PC), PC).when(_is_smallest(IOS), IOS).otherwise(ANDROID).alias("platform"),
         F.count("*").alias("header_rows"),
         F.count_if(F.col("client") == PC).alias("pc_rows"),
         F.count_if(F.col("client") == IOS).alias("ios_rows"),
@@ -84,6 +93,11 @@ def order_headings(headers: DataFrame, count: int | None = None) -> DataFrame:
     return on_valid_days(headings, "order_date")
 
 
+def order_clients(headers: DataFrame) -> DataFrame:
+    """One header per order and ``client``, for jobs that name an order's client and don't count its headers."""
+    return in_parts(identified(headers).select(*ORDER, "client"), ORDER, headers.count()).distinct()
+
+
 def matched_orders(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order with both a line and a header: its :func:`order_values` and :func:`order_headings`."""
     count = order_rows(lines, headers)
@@ -92,7 +106,7 @@ def matched_orders(lines: DataFrame, headers: DataFrame, products: DataFrame) ->
 
 def order_counts() -> list[Column]:
     """Aggregates :func:`matched_orders` to the number of orders, in total and per platform."""
-    orders, pc, ios = F.count("*"), F.count_if(F.col("client") == PC), F.count_if(F.col("client") == IOS)
+    orders, pc, ios = F.count("*"), F.count_if(F.col("platform") == PC), F.count_if(F.col("platform") == IOS)
     return [
         orders.alias("total_orders"),
         pc.alias("pc_count"),

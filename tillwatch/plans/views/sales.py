@@ -51,7 +51,9 @@ def listed_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def counted_orders(spark: SparkSession, source: str) -> DataFrame:
     """The orders that the sales report counts, each with the client that it counts under."""
-    return _dated(orders.matched_orders(*read_sales_tables(spark, source)).select("day", "order_id", "client"))
+    lines, headers, products = read_sales_tables(spark, source)
+    matched = orders.matched_orders(lines, orders.order_clients(headers), products)
+    return _dated(matched.select("day", "order_id", "client"))
 
 
 def daily_order_counts(spark: SparkSession, source: str) -> DataFrame:
