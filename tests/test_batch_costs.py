@@ -264,3 +264,9 @@ def test_an_order_counts_under_its_smallest_client_whatever_its_others_are(spark
     )
     for name in ("sales_history", "counted_orders"):
         assert_same(FINITE_JOBS[name](spark, source), defined(source, name))
+
+
+@pytest.mark.parametrize("name", ["daily_revenue", "sales_history"])
+def test_order_values_stream_past_their_headings_unsorted(plans, name):
+    plan = plans(name)
+    assert re.search(r"ShuffledHashJoin \[order_id#.*BuildRight", plan) and "Sort [order_id#" not in plan

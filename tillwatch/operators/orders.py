@@ -101,7 +101,8 @@ def order_clients(headers: DataFrame) -> DataFrame:
 def matched_orders(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order with both a line and a header: its :func:`order_values` and :func:`order_headings`."""
     count = order_rows(lines, headers)
-    return order_values(lines, products, count).join(order_headings(headers, count), ORDER)
+    # A part's headings are bounded, so they can be hashed. A merge join would keep a sorted copy of both sides.
+    return order_values(lines, products, count).join(order_headings(headers, count).hint("shuffle_hash"), ORDER)
 
 
 def order_counts() -> list[Column]:
