@@ -15,7 +15,7 @@ from tests.comparison import assert_same, defined, rows_of
 from tests.shops import write_shop
 from tillwatch.catalog import FINITE_JOBS
 from tillwatch.models import recommendations
-from tillwatch.operators import graph, joins, overlap
+from tillwatch.operators import graph, joins, orders, overlap
 from tillwatch.plans.products.centrality import cart_steps
 from tillwatch.session import configured
 
@@ -255,11 +255,11 @@ def test_repeated_headers_are_dropped_before_the_sort_that_names_an_orders_clien
 
 def test_an_order_counts_under_its_smallest_client_whatever_its_others_are(spark, tmp_path):
     clients = [None, "", "PC", "android", "iOS", "iOS ", "pc", "web"]
-    orders = {f"o{n}": trio for n, trio in enumerate(itertools.combinations_with_replacement(clients, 3))}
+    trios = {f"o{n}": trio for n, trio in enumerate(itertools.combinations_with_replacement(clients, 3))}
     source = write_shop(
         tmp_path,
-        order_lines=[(order, "p1", 1, "20240301") for order in orders],
-        order_headers=[(order, "u1", client, "20240301") for order, trio in orders.items() for client in trio],
+        order_lines=[(order, "p1", 1, "20240301") for order in trios],
+        order_headers=[(order, "u1", client, "20240301") for order, trio in trios.items() for client in trio],
         products=[("p1", "Lamp", None, Decimal("2.50"))],
     )
     for name in ("sales_history", "counted_orders"):
@@ -270,3 +270,20 @@ def test_an_order_counts_under_its_smallest_client_whatever_its_others_are(spark
 def test_order_values_stream_past_their_headings_unsorted(plans, name):
     plan = plans(name)
     assert re.search(r"ShuffledHashJoin \[order_id#.*BuildRight", plan) and "Sort [order_id#" not in plan
+
+
+def test_families_shuffle_basket_numbers_and_take_the_sizes_as_stored(plans):
+    plan = plans("product_families")
+    assert re.search(r"ReadSchema: struct<group:bigint,item:string,size:bigint>", plan)
+    assert "group:string" not in plan and not re.search(r"keys=\[group#\w+\], functions=\[partial_count", plan)
+
+
+def test_baskets_get_one_number_each_and_count_every_product_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 40)
+    contents = {f"o{n}": [f"p{product}" for product in range(n % 7 + 1)] for n in range(60)}
+    lines = [(order, product) for order, products in contents.items() for product in [*products, *products, None]]
+    lines = spark.createDataFrame([*lines, (None, "p0"), ("empty", None)], "order_id string, product_id string")
+    found = defaultdict(list)
+    for basket, product, size in rows_of(orders.numbered_baskets(lines)):
+        found[basket].append((product, size))
+    assert sorted(found.values()) == sorted([(product, len(held)) for product in held] for held in contents.values())

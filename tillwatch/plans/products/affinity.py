@@ -11,7 +11,7 @@ from tillwatch.operators.frames import overall
 from tillwatch.operators.graph import connected_components
 from tillwatch.operators.itemsets import frequent_sets
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.orders import basket_contents, purchases
+from tillwatch.operators.orders import numbered_baskets, purchases
 from tillwatch.operators.overlap import in_both_directions, overlapping_pairs, paired_items
 from tillwatch.operators.ranking import top_rows
 from tillwatch.sinks.scratch import materialize
@@ -19,7 +19,7 @@ from tillwatch.sources.warehouse import read_table
 
 
 def _baskets(spark: SparkSession, source: str) -> DataFrame:
-    return materialize(basket_contents(read_table(spark, source, "order_lines")).toDF("group", "item"))
+    return materialize(numbered_baskets(read_table(spark, source, "order_lines")).toDF("group", "item", "size"))
 
 
 def products_bought_together(spark: SparkSession, source: str, n: int = 5, min_orders: int = 3) -> DataFrame:
