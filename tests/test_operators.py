@@ -1,5 +1,6 @@
 """The general operators, against brute force."""
 
+import datetime as dt
 import itertools
 import random
 from collections import Counter, defaultdict
@@ -11,11 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
+from tests.shops import at, write_shop
+from tillwatch.functions.dates import utc_day
 from tillwatch.operators import graph, overlap
+from tillwatch.operators.closing import closings, horizons, with_lateness
 from tillwatch.operators.joins import join_in_tiles, join_static, lookup
 from tillwatch.operators.running import distribution, in_range_blocks, percentile, running_maxima, running_sums
 from tillwatch.operators.windows import thinned
 from tillwatch.session import configured
+from tillwatch.sources.warehouse import read_feed
 
 MANY_BLOCKS = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -90,6 +95,19 @@ def test_tiled_and_salted_joins_give_the_plain_join(spark):
     assert rows_of(salted) == rows_of(left.join(right, "key", "left"))
 
 
+def test_marking_late_messages_reads_the_feed_once_and_shuffles_nothing(spark, tmp_path):
+    # Made-up messages: a late one sent twice, one that shares the closing offset, and two that lack a value.
+    sent = [(1, "12 09:00"), (2, "13 00:10"), (2, "12 10:00"), (3, "12 11:00"), (3, "12 11:00"), (None, "12 12:00")]
+    feed = [("a", 0, offset, time and at(time), None, None) for offset, time in [*sent, (4, None)]]
+    messages = read_feed(spark, write_shop(tmp_path, order_messages=feed), "order").withColumn("day", utc_day("ts"))
+    marked = with_lateness(messages, closings(horizons(messages, dt.timedelta(minutes=10)), messages.select("day")))
+    expected = [(1, False), (2, False), (2, False), (3, True), (3, True), (None, False)]
+    assert rows_of(marked.select("msg_offset", "is_late")) == expected
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "msg_offset" in line for line in plan.splitlines()) == 1
+    assert "hashpartitioning" not in plan
+
+
 def test_thinning_leaves_one_copy_of_a_hot_value_per_task(spark):
     rows = spark.range(0, 4000, numPartitions=4).select(
         F.struct(F.lit(1)).alias("window"), (F.col("id") % 2).alias("user")

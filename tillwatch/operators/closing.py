recount_closed_day: work out closed days once per feed

Symptom: Every use of the lateness marks scanned a feed three times and shuffled it by day, and listing the result's days did all of that again.
Evidence: In Spark's event log at 10 times sf0.1, those passes took 13.4 of the 21.5 million rows read and 143 of the 300 MB shuffled.
Fix: closings stores its one row per day, so joins reuse it and know how small it is, and a feed is searched for late messages again only if a day that the recount leaves alone is closed.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1768 -> 1906 s, shuffle 6.25 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.86 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 9152 -> 6223 s, shuffle 52.19 -> 24.73 GB, spill 0.00 -> 0.00 GB, read 22.14 -> 23.29 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 1824 -> 1722 s, shuffle 6.25 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.88 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -5,6 +5,7 @@ with a strictly smaller offset closes its day. Offsets are compared across topic
 """
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import shifted, utc_day
 from tillwatch.operators.frames import stack
 from tillwatch.operators.joins import lookup
+from tillwatch.sinks.scratch import materialize
 
 
 def horizons(messages: DataFrame, lateness: dt.timedelta) -> DataFrame:
@@ -20,14 +22,21 @@ def horizons(messages: DataFrame, lateness: dt.timedelta) -> DataFrame:
     return messages.select(day.alias("day"), F.col("msg_offset").alias("reached_at"))
 
 
-def closings(*days: DataFrame) -> DataFrame:
-    """A row per ``day`` among :func:`horizons` and other rows, with the offset that it was ``closed_at``, if any."""
+def closings(*days: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """A row per ``day`` among :func:`horizons` and other rows, with the offset that it was ``closed_at``, if any.
+
+    ``store`` writes the rows and reads them back. Otherwise every use would scan the feed again, and a join, not
+    knowing how few they are, would shuffle each day's messages into one task.
+    """
     reached = stack(*days).groupBy("day").agg(F.min("reached_at").alias("reached_at"))
     later_days = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    return reached.withColumn("closed_at", F.min("reached_at").over(later_days))
+    return store(reached.withColumn("closed_at", F.min("reached_at").over(later_days)))
 
 
 def with_lateness(rows: DataFrame, closed_days: DataFrame) -> DataFrame:
     """Add ``is_late`` to rows with a ``day`` and a ``msg_offset``, by the :func:`closings` of all their days."""
-    dated = lookup(rows, closed_days.select("day", "closed_at"), ["day"])
-    return dated.withColumn("is_late", (F.col("closed_at") < F.col("msg_offset")).eqNullSafe(True)).drop("closed_at")
+    # Taking ``day`` from the closings and spelling out the null tests lets a filter for some days' late rows narrow
+    # the closings first. If none of those days is closed, Spark then doesn't read the rows at all.
+    dated = lookup(closed_days.select("day", "closed_at"), rows, ["day"])
+    is_late = F.isnotnull("closed_at") & F.isnotnull("msg_offset") & (F.col("closed_at") < F.col("msg_offset"))
+    return dated.withColumn("is_late", is_late).drop("closed_at")

@@ -56,8 +56,9 @@ def _advance(job: LiveJob, batch: DataFrame, batch_id: int) -> None:
     with cached(batch):
         messages = batch.where(F.col("ts").isNotNull())
         known = CLOSED_DAYS.read(spark, target, before_batch=batch_id)
-        closed = closings(horizons(messages, job.settings.lateness), messages.select("day"), known)
-        logins = with_lateness(batch.where(F.col("user_name").isNotNull()), CLOSED_DAYS.write(closed, target, batch_id))
+        snapshot = partial(CLOSED_DAYS.write, target=target, batch_id=batch_id)
+        closed = closings(horizons(messages, job.settings.lateness), messages.select("day"), known, store=snapshot)
+        logins = with_lateness(batch.where(F.col("user_name").isNotNull()), closed)
 
         late = logins.where(F.col("ts").isNotNull() & F.col("is_late"))
         gained = logins.where(F.isnull("ts") & ~F.col("is_late"))
