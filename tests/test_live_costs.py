@@ -1,14 +1,16 @@
 """What a batch reads follows the batch, not the history that is stored."""
 
 import datetime as dt
+import re
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import rows_of
-from tests.live import SteppedJob
+from tests.comparison import assert_same, defined, rows_of
+from tests.live import SteppedJob, draining
 from tests.shops import at, cpu_line, login_line, message, signup_line
 from tillwatch.catalog import LIVE_JOBS
 from tillwatch.functions.dates import HOUR
@@ -23,6 +25,7 @@ from tillwatch.streaming.accounts.sessions import SESSION_KEEPER
 from tillwatch.streaming.accounts.signups import advance_activations
 from tillwatch.streaming.hosts.alerts import OVERLOAD_KEEPER, advance_silences
 from tillwatch.streaming.orders.baskets import BASKET_KEEPER
+from tillwatch.streaming.orders.totals import CATEGORY_SALES, start_sales_by_category
 from tillwatch.streaming.rebuilding import shelf_of, shelves_near
 
 START = int(at("01 00:00").replace(tzinfo=dt.UTC).timestamp())
@@ -122,3 +125,29 @@ def test_a_job_fetches_each_message_once(spark, concurrently, tmp_path, name):
         assert sum(progress.numInputRows for progress in job.progress) == (2 if name == "signup_activation" else 1)
 
     concurrently(check)
+
+
+def category_sales_shuffles(spark, source: str, folder: Path) -> list[str]:
+    """Runs the job and checks its table; gives the keys of every shuffle that its batch writes."""
+    settings = draining(source, folder)
+    query = start_sales_by_category(spark, settings)
+    query.awaitTermination()
+    assert_same(CATEGORY_SALES.read(spark, settings.target).drop("day"), defined(source, "live_sales_by_category"))
+    plan = re.sub(r"#\w+", "", query._jsq.explainInternal(False))
+    return re.findall(r"- Exchange hashpartitioning\((.*), \d+\)", plan)
+
+
+def test_category_sums_and_order_counts_share_one_shuffle_of_the_lines(spark, messy_shop, tmp_path):
+    shuffles = category_sales_shuffles(spark, messy_shop, tmp_path)
+    assert shuffles == ["window, listed, category", "window, listed, category, order_id"]
+
+
+def test_resent_lines_add_category_sales_but_no_orders_in_any_batch(spark, tmp_path):
+    # Made-up products and messages, with repeats and missing values.
+    products = [("p1", "Lamp", "home", Decimal("2.50"))] * 2 + [("p2", None, None, None), (None, None, "home", None)]
+    job = SteppedJob(spark, tmp_path, "sales_by_category", {"products": products})
+    for _ in range(2):
+        lines = "o1,p1,1", "o1,p1,1", ",p1,1", "o1,p2,2", "o1,p2,2", "o1,,3", "o2,p1", None
+        job.deliver("order", *(message("13 10:00", line) for line in lines))
+    figures = job.rows("category_sales", "listed", "category", "units", "order_count", "money_sum")
+    assert figures == [(False, None, 2, 1, 0), (True, "home", 12, 2, 30), (True, None, 4, 1, 0)]

@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
@@ -115,6 +116,14 @@ def test_thinning_leaves_one_copy_of_a_hot_value_per_task(spark):
     assert thinned(rows, ["window", "user"]).count() == 8
 
 
+def test_thinning_adds_the_figures_of_dropped_copies_to_the_one_it_leaves(spark):
+    price = Decimal("9999999999999999.99")
+    sales = [("hot", 1, price)] * 3 + [("hot", 2, None), (None, 1, None), (None, 1, None), ("", 1, -price)]
+    rows = spark.createDataFrame(sales, "order string, units long, price decimal(28, 2)").coalesce(1)
+    merged = thinned(rows, ["order"], ["units", "price"])
+    assert rows_of(merged) == [("", 1, -price), ("hot", 5, 3 * price), (None, 2, None)]
+
+
 @pytest.mark.parametrize(("min_shared", "min_similarity"), [(1, "0"), (3, "0"), (5, "0.1"), (2, "0.3"), (12, "0")])
 def test_overlapping_pairs_are_exact_with_large_groups(spark, min_shared, min_similarity):
     rng, similarity = random.Random(min_shared), Fraction(min_similarity)

live_sales_by_category: shuffle the priced lines once

Symptom: Every priced line was shuffled with its message id to feed the sums, and then shuffled again to count distinct orders.
Evidence: At 10 times sf0.1 those two shuffles wrote 40 and 20 of the job's 83 MB, for 0.03 GB of input.
Fix: Each task first adds up an order's lines per window and category, which also thins out hot orders, and one shuffle by those keys serves both the sums and the distinct count.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 764 -> 658 s, shuffle 2.71 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 1.11 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2524 -> 2504 s, shuffle 14.93 -> 8.39 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 6.75 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 252 -> 134 MB; with hot keys, at 1 GB of input CPU 671 -> 745 s, shuffle 2.71 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 1.11 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -84,13 +84,20 @@ def sliding_aggregate(
     return spans.groupBy("window", *keys).agg(windows.alias("windows")).select(*keys, F.inline("windows"))
 
 
-def read_once(events: DataFrame, *columns: str) -> DataFrame:
+def read_once(events: DataFrame, *columns: str, summed: Sequence[str] = ()) -> DataFrame:
     """Some columns of parsed messages, for a plan with several branches.
 
     Each branch would fetch and parse the feed anew. Behind a shuffle they share its output instead, provided
     that none can prune it differently, which is why every column is a key. The message ids spread hot values.
     Only the first branch may keep state, because Spark passes no watermark through a shared shuffle.
+
+    Figures that are only ever ``summed`` are added up ahead of the shuffle, which leaves no hot values to spread.
+    They aren't keys, so the same shuffle serves a :func:`distinct_tally` of the columns.
     """
+    if summed:
+        shuffled = thinned(events.select(*columns, *summed), columns, summed).repartition(*columns)
+        # No branch can prune what a generator takes in.
+        return shuffled.select(*columns, F.inline(F.array(F.struct(*summed))))
     return events.select(*MESSAGE_ID, *columns).repartition(*MESSAGE_ID, *columns)
 
 
@@ -100,32 +107,38 @@ def aggregated_noting_new(stream: DataFrame, keys: Sequence[str], *aggregates: C
     return stream.withColumn("read_at", F.current_timestamp()).groupBy(*keys).agg(*aggregates, is_new)
 
 
-def thinned(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def thinned(rows: DataFrame, columns: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
     """Drop most rows that repeat an earlier one in ``columns``, without a shuffle and without state.
 
     A stream's deduplication has no map-side step, so all copies of a hot value would meet in one task. Ahead
-    of it, this leaves one copy per Arrow batch.
+    of it, this leaves one copy per Arrow batch, which takes over the ``summed`` figures of the others.
     """
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = pa.table(batch).select(columns).flatten()
+            values = pa.table(batch).select([*columns, *summed]).flatten()
             numbered = values.append_column("row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(values.column_names, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+            copies = numbered.group_by([name for name in values.column_names if name not in summed], use_threads=False)
+            merged = copies.aggregate([("row", "min"), *((name, "sum") for name in summed)])
+            firsts = batch.take(merged["row_min"].combine_chunks())
+            sums = {name: merged[f"{name}_sum"].combine_chunks() for name in summed}
+            yield pa.record_batch([sums.get(name, firsts[name]) for name in batch.column_names], schema=batch.schema)
 
     return rows.mapInArrow(first_of_each, rows.schema)
 
 
-def first_sightings(rows: DataFrame, *columns: str) -> DataFrame:
-    """Each combination of values once, when it is first seen."""
+def first_sightings(rows: DataFrame, *columns: str, thin: bool = True) -> DataFrame:
+    """Each combination of values once, when it is first seen.
+
+    Don't ``thin`` rows that are :func:`thinned` and shuffled by these columns already, or they are shuffled again.
+    """
     values = rows.select(*columns)
-    return (thinned(values, columns) if rows.isStreaming else values).dropDuplicates()
+    return (thinned(values, columns) if thin and rows.isStreaming else values).dropDuplicates()
 
 
-def distinct_tally(rows: DataFrame, keys: Sequence[str], member: str, name: str) -> DataFrame:
+def distinct_tally(rows: DataFrame, keys: Sequence[str], member: str, name: str, thin: bool = True) -> DataFrame:
     """A part for :func:`add_up` that counts each group's distinct members exactly."""
-    return first_sightings(rows, *keys, member).select(*keys, F.lit(1).alias(name))
+    return first_sightings(rows, *keys, member, thin=thin).select(*keys, F.lit(1).alias(name))
 
 
 def add_up(keys: Sequence[str], *parts: DataFrame) -> DataFrame:

@@ -72,13 +72,13 @@ def start_sales_by_category(spark: SparkSession, settings: LiveSettings) -> Stre
     """Report sales per category for every five minutes. Products missing from the price list show as unlisted."""
     job = LiveJob(spark, settings, "sales_by_category", ORDER_INTERVAL)
     lines = time_buckets(job.events("order", parse_orders), CATEGORY_WINDOW, lateness=settings.lateness)
-    priced = read_once(job.priced(lines, "category"), "window", "category", "listings", "order_id", "price")
-    priced, keys = priced.withColumn("listed", F.col("listings").isNotNull()), ["window", "listed", "category"]
-    totals = add_up(
-        keys,
-        distinct_tally(priced, keys, "order_id", "order_count"),
-        priced.select(*keys, F.coalesce("listings", F.lit(1)).alias("units"), "price"),
+    priced = job.priced(lines, "category").withColumns(
+        {"listed": F.col("listings").isNotNull(), "units": F.coalesce("listings", F.lit(1))}
     )
+    keys, figures = ["window", "listed", "category"], ["units", "price"]
+    sales = read_once(priced, *keys, "order_id", summed=figures)
+    orders = distinct_tally(sales, keys, "order_id", "order_count", thin=False)
+    totals = add_up(keys, orders, sales.select(*keys, *figures))
     return job.start_publishing(_with_money(totals.withColumn("window_start", F.col("window.start"))), CATEGORY_SALES)
 
 
