@@ -3,6 +3,7 @@
 import datetime as dt
 import re
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from tillwatch.catalog import LIVE_JOBS
 from tillwatch.functions.dates import HOUR
 from tillwatch.models.host_anomalies import MODEL_NAME, fit_host_profiles
 from tillwatch.models.training import run_folder
+from tillwatch.operators.joins import join_static
 from tillwatch.sinks import live_tables, snapshots
 from tillwatch.sinks.folders import Folder
 from tillwatch.sinks.live_tables import LiveTable
@@ -134,7 +136,8 @@ def category_sales_shuffles(spark, source: str, folder: Path) -> list[str]:
     query.awaitTermination()
     assert_same(CATEGORY_SALES.read(spark, settings.target).drop("day"), defined(source, "live_sales_by_category"))
     plan = re.sub(r"#\w+", "", query._jsq.explainInternal(False))
-    return re.findall(r"- Exchange hashpartitioning\((.*), \d+\)", plan)
+    # The plan also shows the shuffle by number that filled the price list's cache before the stream started.
+    return re.findall(r"- Exchange hashpartitioning\((.*), \d+\), (?!REPARTITION_BY_NUM)", plan)
 
 
 def test_category_sums_and_order_counts_share_one_shuffle_of_the_lines(spark, messy_shop, tmp_path):
@@ -142,6 +145,12 @@ def test_category_sums_and_order_counts_share_one_shuffle_of_the_lines(spark, me
     assert shuffles == ["window, listed, category", "window, listed, category, order_id"]
 
 
+def test_the_first_batch_does_not_shuffle_a_large_price_list_again(spark, messy_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwatch.streaming.runner.join_static", partial(join_static, broadcast_bytes=0))
+    shuffles = category_sales_shuffles(spark, messy_shop, tmp_path)
+    assert shuffles == ["window, listed, category", "window, listed, category, order_id", "salt, product_id"]
+
+
 def test_resent_lines_add_category_sales_but_no_orders_in_any_batch(spark, tmp_path):
     # Made-up products and messages, with repeats and missing values.
     products = [("p1", "Lamp", "home", Decimal("2.50"))] * 2 + [("p2", None, None, None), (None, None, "home", None)]

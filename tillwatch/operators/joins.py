live_sales_by_category: don't reshuffle a large price list

Symptom: With a price list too large to broadcast, the first batch after every start shuffled and sorted its cached copies a second time.
Evidence: In Spark's event log at 100 times sf0.1, a stage read the cache and wrote its 18.9 million rows again, 332 MB, as Spark knows a cache's layout only once it is filled.
Fix: join_static fills the cache before the stream is planned, for every live job that uses it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 764 -> 658 s, shuffle 2.71 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 1.11 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2524 -> 2504 s, shuffle 14.93 -> 8.39 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 6.75 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 252 -> 134 MB; with hot keys, at 1 GB of input CPU 671 -> 745 s, shuffle 2.71 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 1.11 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -95,4 +95,6 @@ def join_static(
     copies = static.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     partitions = int(static.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = copies.repartition(partitions, "salt", *keys).sortWithinPartitions("salt", *keys).persist()
+    # Spark learns how cached rows are laid out only by computing them. Until then a join shuffles and sorts them again.
+    copies.count()
     return salted.join(copies.hint("merge"), ["salt", *keys], how).drop("salt")
