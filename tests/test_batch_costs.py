@@ -9,13 +9,14 @@ from collections.abc import Callable, Iterator
 from decimal import Decimal
 from fractions import Fraction
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same, defined, rows_of
 from tests.shops import write_shop
 from tillwatch.catalog import FINITE_JOBS
 from tillwatch.models import recommendations
-from tillwatch.operators import graph, joins, orders, overlap
+from tillwatch.operators import day_parts, graph, joins, orders, overlap
 from tillwatch.plans.products.centrality import cart_steps
 from tillwatch.session import configured
 
@@ -142,6 +143,52 @@ def test_the_fact_table_is_priced_before_its_lines_are_widened_by_headers(plans)
     assert re.findall(r"Join \[(\w+)#", plans("priced_order_lines")) == ["order_id", "product_id"]
 
 
+def test_the_fact_table_is_written_by_the_tasks_that_join_its_headers(plans):
+    plan = plans("priced_order_lines")
+    assert "Exchange" not in plan.partition("Join [order_id#")[0]
+    assert len(re.findall(r"- Exchange ", plan)) == 4
+
+
+def test_a_large_day_of_facts_is_cut_into_even_files_and_a_small_one_is_not(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(day_parts, "PART_ROWS", 400)
+    sizes = {"20240301": 10, "20240302": 980, "20240303": 10}
+    placed = [(f"o{number}", day) for day, size in sizes.items() for number in range(size)]
+    source = write_shop(
+        tmp_path,
+        order_lines=[(order, "p1", 1, day) for order, day in placed],
+        order_headers=[(order, "u1", "pc", day) for order, day in placed],
+        products=[("p1", "Lamp", None, Decimal("2.50"))],
+    )
+    files = [path.removeprefix("file://") for path in FINITE_JOBS["priced_order_lines"](spark, source).inputFiles()]
+    assert [sum(f"order_date={day}" in path for path in files) for day in sizes] == [1, 5, 1]
+    assert max(pq.read_metadata(path).num_rows for path in files) < 250
+
+
+@pytest.mark.parametrize(("partitions", "parts"), [("24", [1, 4, 200, 4000]), ("500", [1, 4, 400, 40_000])])
+def test_parts_of_facts_grow_in_number_but_put_off_a_buffered_shuffle(spark, partitions, parts):
+    with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert [day_parts.part_count(spark, rows) for rows in (0, 10**6, 10**8, 10**10)] == parts
+
+
+@pytest.mark.parametrize("part_rows", [1, 6, 50])
+def test_crowded_orders_take_a_join_that_can_be_split_and_lose_no_row(spark, plans, messy_shop, monkeypatch, part_rows):
+    monkeypatch.setattr(day_parts, "PART_ROWS", part_rows)
+    assert len(re.findall(r"hashpartitioning\(order_id#.*ENSURE_REQUIREMENTS", plans("priced_order_lines"))) == 2
+    assert_same(FINITE_JOBS["priced_order_lines"](spark, messy_shop), defined(messy_shop, "priced_order_lines"))
+
+
+def test_repeated_rows_multiply_facts_and_rows_without_a_key_or_valid_day_make_none(spark, tmp_path):
+    keys = list(itertools.product(["", None], ["20240301", "00010101", "20240301 ", "+20240301", "20240230", "", None]))
+    source = write_shop(
+        tmp_path,
+        order_lines=[(order, product, None, day) for order, day in keys for product in ("", "", None, "unlisted")],
+        order_headers=[(order, None, None, day) for order, day in keys] * 2,
+        products=[("", None, None, None)] * 2 + [(None, "Lamp", "home", Decimal("2.50"))],
+    )
+    facts = Counter(rows_of(FINITE_JOBS["priced_order_lines"](spark, source)))
+    assert facts == {(day, "", "", None, None, None, "android", None, None): 8 for day in (10101, 20240301)}
+
+
 def test_the_cube_counts_members_without_windows(plans):
     assert not re.search("Window|Cartesian|NestedLoop|Python|InArrow|InPandas", plans("sales_cube"))
 

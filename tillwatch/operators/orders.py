@@ -5,10 +5,13 @@ multiply. Except where those combinations are themselves the result, each side i
 multiplication is done on counts, which keeps a much-repeated order or product from blowing up a join.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.shop import ANDROID, IOS, PC, platform, total
+from tillwatch.operators.day_parts import join_by_day
 from tillwatch.operators.frames import on_valid_days
 from tillwatch.operators.joins import hashed_lookup, in_parts, lookup
 
@@ -25,10 +28,14 @@ def _sold(lines: DataFrame) -> DataFrame:
     return identified(lines).select(*ORDER, "product_id")
 
 
-def lines_with_client(lines: DataFrame, headers: DataFrame, *also: str) -> DataFrame:
-    """Every pair of a line and a header of its order on the same valid ``day``; ``also`` keeps more line columns."""
+def lines_with_client(lines: DataFrame, headers: DataFrame, *also: str, days: Sequence[Row] | None = None) -> DataFrame:
+    """Every pair of a line and a header of its order on the same valid ``day``; ``also`` keeps more line columns.
+
+    Given the sizes of the ``days``, the pairs come in balanced parts that follow the days (see :func:`join_by_day`).
+    """
     parties = on_valid_days(headers.select(*ORDER, "user_name", "client"), "order_date")
-    return lines.select(*ORDER, "product_id", "cart_position", *also).join(parties, ORDER)
+    sold = lines.select(*ORDER, "product_id", "cart_position", *also)
+    return sold.join(parties, ORDER) if days is None else join_by_day(sold, parties, ORDER, days)
 
 
 def priced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:

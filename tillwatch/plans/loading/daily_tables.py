@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import day_key
 from tillwatch.functions.shop import platform
+from tillwatch.operators.day_parts import day_sizes
 from tillwatch.operators.frames import on_valid_days, stack
 from tillwatch.operators.joins import in_parts
 from tillwatch.operators.orders import lines_with_client, priced_lines
@@ -69,9 +70,13 @@ def priced_order_lines(spark: SparkSession, source: str, target: str | None = No
     to the nightly report's revenue. A rerun replaces the days it covers. Returns the stored table.
     """
     lines, headers, products = read_sales_tables(spark, source)
-    # Headers are joined last, which leaves an order's rows together, where their repeated columns compress.
-    facts = lines_with_client(priced_lines(lines, products), headers, "category", "price").select(
-        day_key("day").alias("order_date"),
+    days = day_sizes(lines, headers)
+    # Headers are joined last and in the tasks that write, so the full rows are never shuffled.
+    sold = lines_with_client(priced_lines(lines, products), headers, "category", "price", days=days)
+    # An order's rows are stored together, where their repeated columns compress.
+    in_order = sold.withColumn("order_date", day_key("day")).sortWithinPartitions("order_date", "order_id")
+    facts = in_order.select(
+        "order_date",
         "order_id",
         "product_id",
         "cart_position",
@@ -82,5 +87,5 @@ def priced_order_lines(spark: SparkSession, source: str, target: str | None = No
         F.col("price").cast("double"),
     )
     path = table_path(target or new_target(spark, "warehouse"), "priced_order_lines")
-    replace_partitions(facts, path, "order_date")
+    replace_partitions(facts, path, "order_date", rebalance=False)
     return read_partitions(spark, path, facts.schema).select(facts.columns)

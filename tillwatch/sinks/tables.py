@@ -17,13 +17,15 @@ def replace_partitions(
     *columns: str,
     file_format: str = "parquet",
     observing: tuple[Observation, Column] | None = None,
+    rebalance: bool = True,
 ) -> None:
     """Write rows split by ``columns``, replacing the partitions they fall in and leaving all others alone.
 
-    Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
+    Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs. Rows
+    that are laid out like that already need no ``rebalance``.
     ``observing`` takes a figure about the rows as they are written.
     """
-    balanced = rows.hint("rebalance", *columns)
+    balanced = rows.hint("rebalance", *columns) if rebalance else rows
     (
         (balanced.observe(*observing) if observing else balanced)
         .write.partitionBy(*columns)
