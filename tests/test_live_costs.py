@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from dataclasses import replace
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -27,8 +28,9 @@ from tillwatch.streaming.accounts.sessions import SESSION_KEEPER
 from tillwatch.streaming.accounts.signups import advance_activations
 from tillwatch.streaming.hosts.alerts import OVERLOAD_KEEPER, advance_silences
 from tillwatch.streaming.orders.baskets import BASKET_KEEPER
-from tillwatch.streaming.orders.totals import CATEGORY_SALES, start_sales_by_category
+from tillwatch.streaming.orders.totals import CATEGORY_SALES, ORDER_TOTALS, start_sales_by_category
 from tillwatch.streaming.rebuilding import shelf_of, shelves_near
+from tillwatch.streaming.recount import recount_days
 
 START = int(at("01 00:00").replace(tzinfo=dt.UTC).timestamp())
 KEEPERS = {
@@ -160,3 +162,24 @@ def test_resent_lines_add_category_sales_but_no_orders_in_any_batch(spark, tmp_p
         job.deliver("order", *(message("13 10:00", line) for line in lines))
     figures = job.rows("category_sales", "listed", "category", "units", "order_count", "money_sum")
     assert figures == [(False, None, 2, 1, 0), (True, "home", 12, 2, 30), (True, None, 4, 1, 0)]
+
+
+@pytest.mark.parametrize(("options", "shuffles"), [({}, 0), ({"maxFilesPerTrigger": "1"}, 1)])
+def test_a_recounted_day_is_gathered_only_if_several_batches_wrote_it(spark, tmp_path, monkeypatch, options, shuffles):
+    # Made-up messages. Those of the second delivery come too late, and one is resent and one empty.
+    job = SteppedJob(spark, tmp_path, "order_totals", lateness=dt.timedelta(hours=1))
+    job.deliver("order", message("12 10:00", "o1,p1,1"), message("14 10:00", "o2,p1,1"))
+    job.deliver("order", *(message("12 11:00", line) for line in ("o3,p1,1", "o3,p1,1", None)))
+    frame_type, plans = type(spark.range(0)), []
+    write = frame_type.write.fget
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(noted))
+    settings = replace(job.settings, subscription=replace(job.settings.subscription, options=options))
+    recount_days(spark, settings, None, dt.date(2024, 3, 12), [ORDER_TOTALS], LIVE_JOBS["order_totals"])
+    assert sum("FileScan json" in plan and "Exchange" in plan for plan in plans) == shuffles
+    assert job.rows("today_order_count", "order_date", "order_count") == [(20240312, 1), (20240312, 1), (20240314, 1)]
+    assert len(list(Path(settings.target).glob("today_order_count/day=20240312/*/*.json"))) == 1

recount_closed_day: stage recounted days without a shuffle

Symptom: Every recounted day of every table was shuffled on its way into the store, although it had just been written in balanced files.
Evidence: In Spark's event log at 10 times sf0.1, 24 of the 168 stages were that shuffle, one for each of four tables and six days.
Fix: A recounted day is rebalanced only if several batches wrote it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1768 -> 1906 s, shuffle 6.25 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.86 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 9152 -> 6223 s, shuffle 52.19 -> 24.73 GB, spill 0.00 -> 0.00 GB, read 22.14 -> 23.29 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 1824 -> 1722 s, shuffle 6.25 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.88 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -123,9 +123,13 @@ class LiveTable:
         if self.documents:
             index.put(revised, f"{self.name}-{{day}}", ["day", *(self.key or ["revision"])])
 
-    def write_whole(self, rows: DataFrame, copy: Folder) -> None:
-        """Write all rows of one period to a folder, and only then mark it complete."""
-        writer = rows.select(self.columns).hint("rebalance").write.option("ignoreNullFields", False)
+    def write_whole(self, rows: DataFrame, copy: Folder, rebalance: bool = True) -> None:
+        """Write all rows of one period to a folder, and only then mark it complete.
+
+        Rows read from a single revision were balanced when that was written, and need no ``rebalance``.
+        """
+        stored = rows.select(self.columns)
+        writer = (stored.hint("rebalance") if rebalance else stored).write.option("ignoreNullFields", False)
         writer.save(copy.path, self.file_format, "overwrite")
         copy.mark_complete()
 

@@ -41,13 +41,13 @@ def compact_closed_days(spark: SparkSession, run_date: dt.date, target: str, tab
     return compacted
 
 
-def replace_day(table: LiveTable, rows: DataFrame, target: str, day: int, after: int) -> bool:
+def replace_day(table: LiveTable, rows: DataFrame, target: str, day: int, after: int, rebalance: bool = True) -> bool:
     """Put rows in the place of a day, unless its newest revision is no longer ``after``; tells whether it did."""
     spark, revision = rows.sparkSession, after | 1
     root = Folder(spark, target) / table.name
     staged = root / STAGING / f"{day}-{revision}-{uuid.uuid4().hex}"
     with staged.made_until_done():
-        table.write_whole(rows, staged / "rows")
+        table.write_whole(rows, staged / "rows", rebalance)
         is_unchanged = newest_revision(spark, target, table, day) == after
         if is_unchanged:
             staged.mark_complete()

@@ -46,10 +46,10 @@ def recount_days(
     )
     run(spark, afresh, *starters)
 
-    def restate(table: LiveTable, day: int) -> None:
+    def restate(table: LiveTable, day: int, revisions: list[int]) -> None:
         recounted = table.read(spark, afresh.target, [day])
         newest = newest_revision(spark, settings.target, table, day)
-        if not replace_day(table, recounted, settings.target, day, after=newest):
+        if not replace_day(table, recounted, settings.target, day, after=newest, rebalance=len(revisions) > 1):
             raise RuntimeError(f"a live job is still revising {day} in {table.name}")
         if settings.index:
             table.mirror(recounted.withColumn("revision", F.lit(newest | 1)), settings.index)
@@ -58,8 +58,8 @@ def recount_days(
     for table in written:
         finish_staged_days(spark, settings.target, table)
         days = table.revisions(spark, afresh.target)
-        chosen += [(table, day) for day in days if key_of(first or dt.date.min) <= day <= key_of(last)]
-    side_by_side(spark, lambda pair: restate(*pair), chosen)
+        chosen += [(table, day, days[day]) for day in days if key_of(first or dt.date.min) <= day <= key_of(last)]
+    side_by_side(spark, lambda choice: restate(*choice), chosen)
     return [table.name for table in written]
 
 
